@@ -1,40 +1,18 @@
 """Comparison of results as multisets of rows, with a tolerance for doubles."""
 
 import math
+from importlib import import_module
 
 import duckdb
 
-from wickline.plans import (
-    feed,
-    feed_sql,
-    history,
-    history_sql,
-    learning,
-    learning_sql,
-    messages,
-    messages_sql,
-    signals,
-    signals_sql,
-    streams,
-    streams_sql,
-)
+from wickline.plans.catalog import QUERIES
 from wickline.sources.tables import INPUT_TABLES, table_path
 
-_MODULES = {
-    feed: feed_sql,
-    history: history_sql,
-    learning: learning_sql,
-    messages: messages_sql,
-    signals: signals_sql,
-    streams: streams_sql,
-}
-
-# Each query that has a DuckDB statement, by name, with that statement.
+# Each query that has a DuckDB statement beside it, by name, with that statement.
 STATED_QUERIES = {
-    name: (query, getattr(statements, name.upper()))
-    for module, statements in _MODULES.items()
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
+    name: (query, statement)
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
 

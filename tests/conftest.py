@@ -6,6 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.builders import write
+from tests.odd_tables import write_odd_tables
+from wickline.sources.tables import INPUT_TABLES
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -35,3 +39,20 @@ def data_root():
 def sample_dir(data_root):
     """Sample tables that are large enough for the learned models."""
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """Small tables that are dense in awkward cases."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """All input tables, without a row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in INPUT_TABLES.items():
+        write(folder / f"{name}.parquet", [], schema)
+    return str(folder)

@@ -15,6 +15,15 @@ def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in formulas.items()})
 
 
+def keep_where(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on columns that are costly to compute.
+
+    Catalyst pushes a plain filter down by copying their formulas into it, once for each mention,
+    until the generated method is too long for the JIT compiler. It cannot pass a generator.
+    """
+    return rows.selectExpr("*", f"explode(array({condition})) AS is_kept").where("is_kept").drop("is_kept")
+
+
 def named(**formulas: str) -> list[Column]:
     """One named column for each formula, for use in ``select`` or ``agg``."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in formulas.items()]

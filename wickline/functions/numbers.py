@@ -12,7 +12,12 @@ def finite(*values: str) -> str:
     return f"({' AND '.join(checks)})"
 
 
-def above(left: str | float, right: str | float) -> str:
+def finite_or_null(value: str) -> str:
+    """The value, unless it is NaN or infinite."""
+    return f"IF({finite(value)}, {value}, NULL)"
+
+
+def above(left: str, right: str) -> str:
     """True if ``left`` is the greater one by more than floating-point noise.
 
     The short and the long average of a flat price are equal on paper but seldom as doubles.
@@ -20,6 +25,16 @@ def above(left: str | float, right: str | float) -> str:
     return f"(({left}) - ({right}) > {RELATIVE_TOLERANCE} * greatest(abs({left}), abs({right})))"
 
 
+def over_limit(value: str, limit: float) -> str:
+    """``above`` for a constant limit, with the tolerance worked into the constant."""
+    return f"({value} > {limit + RELATIVE_TOLERANCE * abs(limit)!r}D)"
+
+
+def under_limit(value: str, limit: float) -> str:
+    """True if the value is below a constant limit by more than floating-point noise."""
+    return f"({value} < {limit - RELATIVE_TOLERANCE * abs(limit)!r}D)"
+
+
 def percent_change(start: str, end: str) -> str:
     """The change from ``start`` to ``end`` in percent, null if ``start`` is 0."""
     return f"try_divide(100 * ({end} - {start}), {start})"
@@ -33,9 +48,9 @@ def clip(value: str, lowest: float, highest: float) -> str:
 def round_half_even(value: str, decimals: int) -> str:
     """Round so that halves, and values that miss a half by noise only, go to the even digit.
 
-    A negative value that rounds to zero keeps its sign.
+    The value is first snapped to a fine grid that holds the halves. A negative value that rounds
+    to zero keeps its sign.
     """
-    scaled = f"({value} * 1e{decimals})"
-    is_half = f"abs(abs({scaled} - rint({scaled})) - 0.5D) <= {HALF_TOLERANCE}"
-    whole = f"IF({is_half}, 2 * rint({scaled} / 2), rint({scaled}))"
-    return f"IF(abs({value}) < 1e15, {whole} / 1e{decimals}, {value})"
+    steps = round(1 / (2 * HALF_TOLERANCE))
+    snapped = f"rint({value} * 1e{decimals} * {steps}) / {steps}"
+    return f"IF(abs({value}) < 1e15, rint({snapped}) / 1e{decimals}, {value})"

@@ -1,65 +1,94 @@
 """Strict reading and writing of JSON message payloads.
 
 Left alone, ``from_json`` accepts single quotes, ``NaN`` and text after the closing brace, and it
-blurs the line between ``1.5`` and ``"1.5"``. Here a payload counts only if it is exactly one
-object in standard JSON, and a field whose JSON type matters is read as a ``variant``.
+cannot tell a broken message from one with a field of the wrong type. Here a payload counts only
+if it is exactly one object in standard JSON, and a bad field leaves the others intact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from wickline.functions.numbers import finite
+from pyspark.sql import DataFrame
 
 _CORRUPT = "_corrupt_payload"
 _STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                   'columnNameOfCorruptRecord', '{_CORRUPT}')"""
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_OTHER_LITERAL = r"\A(?:[-\d\[{\x22]|true\z|false\z)"
 
 
-def with_payload(messages: DataFrame, schema: str) -> DataFrame:
-    """Add ``payload``, the declared fields of ``msg_value``; null unless that is one object."""
-    parsed = f"from_json(msg_value, '{schema}, {_CORRUPT} string', {_STRICT})"
-    # Catalyst would copy the parse into every filter on its fields; it cannot pass a generator.
-    messages = messages.selectExpr("*", f"explode(array({parsed})) AS parsed")
-    valid = f"IF({_is_flat('msg_value')}, {_is_intact('parsed')}, {is_object('msg_value')})"
-    payload = f"explode(array(IF({valid}, parsed, NULL))) AS payload"
-    return messages.selectExpr("*", payload).drop("parsed")
+@dataclass(frozen=True)
+class Kind:
+    """The Spark type of a field, and whether its value must be in quotes, must not, or may."""
 
+    spark_type: str
+    quoted: bool | None
 
-def is_object(text: str) -> str:
-    """True if the text is one object in standard JSON with nothing but white space around it."""
-    parsed = f"from_json({text}, '{_CORRUPT} string', {_STRICT})"
-    starts_well = f"{parsed} <=> named_struct('{_CORRUPT}', string(NULL))"
-    # Whatever trails the object spoils it as an array's only item or as an object's only value.
-    stands_alone = f"""json_array_length('[' || {text} || ']') <=> 1
-        AND size(json_object_keys('{{"only":' || {text} || '}}')) <=> 1"""
-    return f"({starts_well} AND ({_is_flat(text)} OR {stands_alone}))"
 
+TEXT = Kind("string", quoted=None)
+STRING = Kind("string", quoted=True)
+NUMBER = Kind("double", quoted=False)
+INTEGER = Kind("bigint", quoted=False)
 
-def _is_flat(text: str) -> str:
-    """True if the first closing brace ends the text, so that nothing can trail the object."""
-    return f"(instr({text}, '}}') = length({text}))"
 
+def with_payload(messages: DataFrame, fields: Mapping[str, Kind]) -> DataFrame:
+    """Add ``payload``, the declared fields of ``msg_value``; null unless that is one object.
 
-def _is_intact(parsed: str) -> str:
-    return f"({parsed} IS NOT NULL AND {parsed}.{_CORRUPT} IS NULL)"
+    A field of the wrong kind is null, but ``TEXT`` gives any value's JSON text. Of a repeated
+    name the last counts. A regular message is parsed once; only odd ones get a closer look.
+    """
+    text = "msg_value"
+    typed = _parse(text, {name: kind.spark_type for name, kind in fields.items()})
+    is_regular = " AND ".join(
+        [
+            _is_whole("quick", text),
+            *(f"quick.{name} NOT RLIKE r'{_OTHER_LITERAL}'" for name in fields if fields[name].quoted),
+        ]
+    )
+    payload = f"IF({is_regular}, quick, IF({is_object(text)}, {_read_closely(text, fields)}, NULL))"
+    # Catalyst would copy the parse into every filter on its fields; it cannot pass a generator.
+    return messages.selectExpr("*", f"explode(transform(array({typed}), quick -> {payload})) payload")
 
 
-def json_number(field: str) -> str:
-    """A variant as a double if it is a finite JSON number, else null."""
-    number = f"try_cast(to_json({field}) AS DOUBLE)"
-    return f"IF({finite(number)}, {number}, NULL)"
+def _parse(text: str, types: Mapping[str, str]) -> str:
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**types, _CORRUPT: "string"}.items())
+    return f"from_json({text}, '{schema}', {_STRICT})"
 
 
-def json_integer(field: str) -> str:
-    """A variant as a bigint if it was written as an integer that fits, else null."""
-    return f"IF(schema_of_variant({field}) = 'BIGINT', try_cast({field} AS BIGINT), NULL)"
+def _tag_strings(text: str) -> str:
+    """Put an ``s`` in front of every name and string, so that a value's text shows its type."""
+    return f"""regexp_replace({text}, r'{_STRING_LITERAL}', '"s$1"')"""
 
 
-def json_string(field: str) -> str:
-    """A variant as text if it is a JSON string, else null."""
-    return f"""IF(startswith(to_json({field}), '"'), try_cast({field} AS STRING), NULL)"""
+def _read_closely(text: str, fields: Mapping[str, Kind]) -> str:
+    """The fields of a valid object, each converted from its text if it was quoted as it should."""
+    plain = _parse(text, dict.fromkeys(fields, "string"))
+    tagged = _parse(_tag_strings(text), {f"s{name}": "string" for name in fields})
+    values = []
+    for name, kind in fields.items():
+        value = f"try_cast(texts.plain.{name} AS {kind.spark_type})"
+        if kind.quoted is not None:
+            value = f"IF(startswith(texts.tagged.s{name}, 's') = {kind.quoted}, {value}, NULL)"
+        values.append(f"'{name}', {value}")
+    record = f"named_struct({', '.join(values)}, '{_CORRUPT}', string(NULL))"
+    return f"transform(array(struct({plain} AS plain, {tagged} AS tagged)), texts -> {record})[0]"
+
+
+def is_object(text: str) -> str:
+    """True if the text is one object in standard JSON with nothing but white space around it."""
+    return f"exists(array({_parse(text, {})}), bare -> {_is_whole('bare', text)})"
+
+
+def _is_whole(parsed: str, text: str) -> str:
+    """True if the parse met no error and nothing trails the object that it read."""
+    ends_at_first_brace = f"octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
+    # Whatever trails the object spoils it as an array's only item or as an object's only value.
+    stands_alone = f"""json_array_length('[' || {text} || ']') <=> 1
+        AND size(json_object_keys('{{"only":' || {text} || '}}')) <=> 1"""
+    is_intact = f"{parsed} IS NOT NULL AND {parsed}.{_CORRUPT} IS NULL"
+    return f"({is_intact} AND ({ends_at_first_brace} OR {stands_alone}))"
 
 
 def json_object(**fields: str) -> str:
@@ -68,16 +97,18 @@ def json_object(**fields: str) -> str:
     return f"to_json(named_struct({pairs}), map('ignoreNullFields', 'false'))"
 
 
-def typed_fields(text: str) -> str:
-    """The top-level fields of an object as ``array<struct<field_name, json_type>>``, in order.
+def object_shape(text: str) -> str:
+    """One short text for each top-level field of a valid object, telling its type and name."""
+    entries = f"map_entries(from_json({_tag_strings(text)}, 'map<string, string>'))"
+    return f"transform({entries}, field -> coalesce(substr(field.value, 1, 1), 'n') || field.key)"
 
-    Every string literal is tagged with a leading ``s`` before parsing, so that the first
-    character of a value's text tells its type.
-    """
-    tagged = f"""regexp_replace({text}, r'{_STRING_LITERAL}', '"s$1"')"""
-    json_type = """CASE substr(coalesce(field.value, 'null'), 1, 1)
+
+def shape_fields(shape: str) -> str:
+    """An ``object_shape`` as ``array<struct<field_name, json_type>>``, the last of each name."""
+    names = f"transform({shape}, entry -> substr(entry, 3))"
+    is_last = f"NOT array_contains(slice({names}, i + 2, size({shape})), substr(field, 3))"
+    json_type = """CASE substr(field, 1, 1)
         WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
         WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE 'number' END"""
-    return f"""transform(
-        map_entries(from_json({tagged}, 'map<string, string>')),
-        field -> named_struct('field_name', substr(field.key, 2), 'json_type', {json_type}))"""
+    return f"""transform(filter({shape}, (field, i) -> {is_last}),
+        field -> named_struct('field_name', substr(field, 3), 'json_type', {json_type}))"""

@@ -116,4 +116,9 @@ def format_millis(time: str) -> str:
 
 def cut_to_millis(time: str) -> str:
     """The time without the digits below a millisecond."""
-    return f"({time} - {_MICROSECOND} * pmod({to_micros(time)}, 1000))"
+    return cut_to(time, "1000")
+
+
+def cut_to(time: str, micros: str) -> str:
+    """The time, moved back to a multiple of so many microseconds after the epoch."""
+    return f"({time} - {_MICROSECOND} * pmod({to_micros(time)}, {micros}))"

@@ -12,7 +12,7 @@ from wickline.operators.candles import check_width, fold_candles
 from wickline.operators.indicators import check_frame_size
 from wickline.operators.signals import signal_history
 from wickline.operators.trade_messages import LOG_ORDER
-from wickline.schemas import CANDLE, SIGNAL, SIGNAL_COLUMNS
+from wickline.schemas import CANDLE, CANDLE_KEY, SIGNAL, SIGNAL_COLUMNS
 from wickline.session import cached
 from wickline.settings import CANDLE_SECONDS, FRAME_SIZE
 from wickline.sources.stores import PartitionedTable
@@ -39,7 +39,7 @@ def backfill_trade_log(
 
     Unlike the live job, this reads each time in full and drops no late trade. Those dates are
     replaced and all others stay. Frames reach back before the range, so a date gets the same
-    signals whichever range it is rebuilt in. A candle without a volume gets no signal.
+    signals whichever range it is rebuilt in. A candle without a volume has a null signal.
     """
     check_width(width)
     check_frame_size(frame_size)
@@ -56,5 +56,7 @@ def backfill_trade_log(
     with cached(history.where(f"to_date(window_start) <= DATE '{last_date}'")) as candles:
         tables.candles.replace_partitions(candles.where(has_begun))
         signals = signal_history(candles.where("volume IS NOT NULL"), frame_size)
-        tables.signals.replace_partitions(signals.where(has_begun).select(*SIGNAL_COLUMNS))
+        unjudged = candles.where("volume IS NULL").select(*CANDLE_KEY)
+        signals = signals.select(*SIGNAL_COLUMNS).unionByName(unjudged, allowMissingColumns=True)
+        tables.signals.replace_partitions(signals.where(has_begun))
     return tables

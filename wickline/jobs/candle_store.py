@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +58,11 @@ class DailyLoader:
         self.table = PartitionedTable(spark, path, f"{PARTIAL_CANDLE}, loads bigint, last_load date")
         self.width = width
 
+    @staticmethod
+    def last_finished_day() -> date:
+        """The latest day on which no more trades can be received."""
+        return datetime.now(timezone.utc).date() - timedelta(days=1)
+
     def load(self, feed: DataFrame, day: date) -> None:
         """Merge the trades received on the day into the table, unless that was done before."""
         received = feed.where(

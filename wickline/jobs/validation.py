@@ -7,15 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 
-from wickline.functions import derive, named
+from wickline.functions import named
 from wickline.operators.trade_messages import (
     REJECTIONS,
-    TRADE_FIELDS,
     accepted_trades,
     check_trades,
     rejected_trades,
 )
-from wickline.schemas import LOG_POSITION
 from wickline.sources.files import write_table
 
 logger = logging.getLogger(__name__)
@@ -37,11 +35,7 @@ def validate_trade_log(log: DataFrame, path: str, time_reading: str = "cut") ->
     """
     outcomes = Observation()
     counts = {reason: f"count_if(reason = '{reason}')" for reason in REJECTIONS}
-    checked = derive(
-        check_trades(log, time_reading),
-        status="IF(reason IS NULL, 'accepted', 'rejected')",
-        msg_value="IF(reason IS NULL, NULL, msg_value)",
-    ).select(*LOG_POSITION, *TRADE_FIELDS, "trade_time", "reason", "msg_value", "status")
+    checked = check_trades(log, time_reading)
     observed = checked.observe(outcomes, *named(accepted="count_if(reason IS NULL)", **counts))
     written = write_table(observed, path, "status")
     logger.info("trade log validated: %s", outcomes.get)

@@ -6,15 +6,13 @@ the history contains do not shape what counts as usual.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wickline.functions import derive, named
+from wickline.operators.indicators import frame_columns
 from wickline.operators.joins import lookup
-from wickline.operators.series import CANDLE_SERIES, sliding
-from wickline.operators.signals import with_signal
+from wickline.operators.signals import signal_history
 from wickline.schemas import CANDLE_KEY
-from wickline.settings import FRAME_SIZE
 
 # A candle is unusual when a trait lies so many spreads from the symbol's median.
 THRESHOLD = 5.0
@@ -38,20 +36,15 @@ def _log_distance(one: str, other: str) -> str:
 TRAITS = {
     "range": _log_distance("high_price", "low_price"),
     "body": _log_distance("close_price", "open_price"),
-    "jump": _log_distance("close_price", "previous_close"),
-    "volume": "ln(greatest(volume, 1e-12))",
+    "jump": _log_distance("close_price", frame_columns("close_price")[-2]),
+    "size": "ln(greatest(volume, 1e-12))",
     "trades": "ln(greatest(coalesce(trade_count, 0), 1e-3))",
 }
 
 
 def candle_traits(candles: DataFrame) -> DataFrame:
     """Each clean candle's ``TRAITS``, and the signal that it gives if nobody holds it back."""
-
-    def describe(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return with_signal(rows, window).withColumn("previous_close", F.lag("close_price").over(window))
-
-    described = sliding(candles, CANDLE_SERIES, describe, before=FRAME_SIZE - 1)
-    return described.select(*CANDLE_KEY, "signal", *named(**TRAITS))
+    return signal_history(candles, **TRAITS).select(*CANDLE_KEY, "signal", *TRAITS)
 
 
 def learn_profiles(traits: DataFrame) -> DataFrame:

@@ -6,54 +6,47 @@ import json
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions import derive, named
 from wickline.functions.numbers import clip
 from wickline.models.examples import HAS_MOVED, WENT_UP, example_history, split_by_date
 from wickline.models.linear import LinearModel
+from wickline.operators.indicators import frame_moves
 from wickline.schemas import CANDLE_KEY
-from wickline.settings import FRAME_SIZE
 from wickline.sources.files import Location
 from wickline.sources.stores import AppendTable
 
 logger = logging.getLogger(__name__)
 
-_RECENT_MOVES = {f"move_{age}": age for age in range(5)}
 _SCORE_DECIMALS = 4
 
+_MOVES = frame_moves()
+_RECENT_MOVES = dict(enumerate(reversed(_MOVES[-5:])))
+_MEAN_MOVE = f"(gains + losses) / {len(_MOVES)}"
+_CLOSE_IN_CANDLE = "try_divide(2 * close_price - high_price - low_price, high_price - low_price)"
+
 
 def _scaled(move: str) -> str:
     """A price move in units of the frame's mean move, so that all symbols share one model."""
-    return clip(f"coalesce(try_divide({move}, mean_move), 0)", -3, 3)
+    return clip(f"coalesce(try_divide({move}, {_MEAN_MOVE}), 0)", -3, 3)
 
 
-_CLOSE_IN_CANDLE = "try_divide(2 * close_price - high_price - low_price, high_price - low_price)"
+# Every feature is bounded, never null, and drawn from the candle's own frame alone.
 FEATURES = {
-    **{f"{move}_size": _scaled(move) for move in _RECENT_MOVES},
-    **{f"{move}_sign": f"coalesce(sign({move}), 0)" for move in _RECENT_MOVES},
-    "drift": _scaled("net_move"),
+    **{f"move_{age}_size": _scaled(move) for age, move in _RECENT_MOVES.items()},
+    **{f"move_{age}_sign": f"sign{move}" for age, move in _RECENT_MOVES.items()},
+    "drift": clip("coalesce(try_divide(gains - losses, gains + losses), 0)", -1, 1),
     "body": _scaled("close_price - open_price"),
     "close_in_candle": clip(f"coalesce({_CLOSE_IN_CANDLE}, 0)", -1, 1),
     "close_in_frame": clip("2 * price_position - 1", -1, 1),
 }
 
 
-def with_features(indicators: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add ``FEATURES``: bounded, never null, and drawn from the candle's own frame alone."""
-    moves = indicators.withColumn("move", F.col("close_price") - F.lag("close_price").over(window))
-    frame = window.rowsBetween(2 - FRAME_SIZE, 0)
-    inputs = {name: F.lag("move", age).over(window) for name, age in _RECENT_MOVES.items()} | {
-        "mean_move": F.expr("avg(abs(move))").over(frame),
-        "net_move": F.avg("move").over(frame),
-    }
-    return derive(moves.withColumns(inputs), **FEATURES).drop("move", *inputs)
-
-
 def direction_examples(candles: DataFrame) -> DataFrame:
     """The example history with this model's features and the rules' points."""
-    return example_history(candles, [*FEATURES, "bullish_points", "bearish_points"], with_features)
+    return example_history(candles, "bullish_points", "bearish_points", **FEATURES)
 
 
 def train(examples: DataFrame, model_path: str) -> LinearModel:
@@ -102,7 +95,7 @@ def train_and_test(candles: DataFrame, output_dir: str) -> DataFrame:
 
 
 class DirectionSink:
-    """Appends a saved model's score for each full frame. Needs ``enrich=with_features``."""
+    """Appends a saved model's score for each full frame. Needs ``features=FEATURES``."""
 
     def __init__(self, spark: SparkSession, model_path: str, path: str):
         self.model = LinearModel.load(spark, model_path)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.operators.series import CANDLE_SERIES, Windowed, sliding
+from wickline.operators.series import CANDLE_SERIES, sliding
 from wickline.operators.signals import with_signal
 from wickline.schemas import CANDLE_KEY
 from wickline.settings import FRAME_SIZE
@@ -34,21 +33,20 @@ class Split:
         return Split(self.train.where(condition), self.test.where(condition))
 
 
-def example_history(
-    candles: DataFrame, columns: Sequence[str], features: Windowed | None = None
-) -> DataFrame:
-    """Each clean candle with a full frame, the given columns, and what the next candle brought.
+def example_history(candles: DataFrame, *columns: str, **features: str) -> DataFrame:
+    """Each clean candle with a full frame, and what the next candle brought.
 
-    ``features`` adds columns from the frame. The result is stored, as training reads it often.
+    ``columns`` are kept from the signal and ``features`` are formulas over the frame. The result
+    is stored, because training reads it several times.
     """
 
     def describe(rows: DataFrame, window: WindowSpec) -> DataFrame:
         outcomes = {name: F.lead(column).over(window) for name, column in _NEXT.items()}
-        judged = with_signal(rows.withColumns(outcomes), window)
-        return features(judged, window) if features else judged
+        return with_signal(rows.withColumns(outcomes), window, **features)
 
     rows = sliding(candles, CANDLE_SERIES, describe, before=FRAME_SIZE - 1, after=1).where("warm")
-    return materialize(rows.select(*CANDLE_KEY, "close_price", "volume", *_NEXT, *columns), "examples")
+    kept = (*CANDLE_KEY, "close_price", "volume", *_NEXT, *columns, *features)
+    return materialize(rows.select(*kept), "examples")
 
 
 def split_by_date(examples: DataFrame, test_share: float = TEST_SHARE) -> Split:

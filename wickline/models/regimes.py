@@ -41,12 +41,12 @@ def find_centres(points: DataFrame, regimes: int = REGIMES) -> Centres:
     Every point counts, but through the mean and weight of its cell in a fine grid. So the history
     is read once, and the iterations run on a table whose size does not depend on it.
     """
-    cell = [F.expr(f"floor({name} * {_CELLS_PER_AXIS})") for name in COORDINATES]
+    grid = [F.expr(f"floor({name} * {_CELLS_PER_AXIS})") for name in COORDINATES]
     mean = array_to_vector(F.array(*(F.avg(name) for name in COORDINATES))).alias("features")
-    cells = points.groupBy(*cell).agg(mean, *named(weight="count(*)")).select("features", "weight")
+    cells = points.groupBy(*grid).agg(mean, *named(weight="count(*)")).select("features", "weight")
     with cached(cells):
-        if cells.isEmpty():
-            return [[0.5] * len(COORDINATES)]
+        if len(few := cells.take(regimes + 1)) <= regimes:
+            return sorted(cell.features.tolist() for cell in few) or [[0.5] * len(COORDINATES)]
         model = KMeans(k=regimes, weightCol="weight", seed=0, maxIter=50, tol=2e-3).fit(cells)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 

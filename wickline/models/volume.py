@@ -7,41 +7,28 @@ the frame, so symbols of any size share it.
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from wickline.functions import derive
 from wickline.functions.numbers import clip
 from wickline.models.examples import example_history, split_by_date
 from wickline.models.linear import LinearModel
+from wickline.operators.indicators import frame_columns
 from wickline.schemas import CANDLE_KEY
-from wickline.settings import FRAME_SIZE
 
 # Log ratios are kept within this bound, so that one absurd volume cannot steer the fit.
 _LOG_BOUND = 6
-_EARLIER = {f"volume_{age}": age for age in (1, 2, 3)}
 
 
 def _log_ratio(value: str, base: str) -> str:
     return clip(f"coalesce(ln({value}) - ln({base}), 0)", -_LOG_BOUND, _LOG_BOUND)
 
 
-FEATURES = {
-    **{f"{name}_ratio": _log_ratio(name, "volume") for name in _EARLIER},
-    "mean_ratio": _log_ratio("volume_long", "volume"),
-    "typical_ratio": _log_ratio("exp(mean_log_volume)", "volume"),
-    "count_ratio": _log_ratio("trade_count", "mean_count"),
-}
+_VOLUMES = frame_columns("volume")
+_EARLIER_RATIOS = {f"{name}_ratio": _log_ratio(name, "volume") for name in _VOLUMES[:-1]}
 
-
-def with_features(indicators: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add ``FEATURES``: bounded, never null, and drawn from the candle's own frame alone."""
-    frame = window.rowsBetween(1 - FRAME_SIZE, 0)
-    inputs = {name: F.lag("volume", age).over(window) for name, age in _EARLIER.items()} | {
-        "mean_log_volume": F.expr("avg(ln(volume))").over(frame),
-        "mean_count": F.avg("trade_count").over(frame),
-    }
-    return derive(indicators.withColumns(inputs), **FEATURES).drop(*inputs)
+# Every feature is bounded, never null, and drawn from the candle's own frame alone.
+FEATURES = {**_EARLIER_RATIOS, "mean_ratio": _log_ratio("volume_long", "volume")}
 
 
 def train(examples: DataFrame, model_path: str) -> LinearModel:
@@ -60,7 +47,7 @@ def with_forecast(rows: DataFrame, model: LinearModel) -> DataFrame:
 
 def train_and_test(candles: DataFrame, model_path: str) -> DataFrame:
     """Train on the earlier dates and return the forecasts for the held-out ones."""
-    examples = example_history(candles, list(FEATURES), with_features)
+    examples = example_history(candles, **FEATURES)
     split = split_by_date(examples).where("volume > 0 AND next_volume > 0")
     forecasts = with_forecast(split.test, train(split.train, model_path))
     return forecasts.select(*CANDLE_KEY, "volume", "next_volume", "forecast")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions import derive, named
 from wickline.functions.numbers import finite
-from wickline.functions.payloads import is_object, typed_fields
+from wickline.functions.payloads import is_object, object_shape, shape_fields
 from wickline.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
@@ -65,14 +65,12 @@ def field_profile(**logs: DataFrame) -> DataFrame:
     )
     # Nearly all messages share a handful of shapes, so shapes are counted before fields are.
     shapes = (
-        derive(messages.where(is_object("msg_value")), fields=typed_fields("msg_value"))
-        .groupBy("log_name", "fields")
+        derive(messages.where(is_object("msg_value")), shape=object_shape("msg_value"))
+        .groupBy("log_name", "shape")
         .agg(*named(messages="count(*)"))
     )
-    last_of_each_name = """filter(fields, (field, i) ->
-        NOT array_contains(slice(fields.field_name, i + 2, size(fields)), field.field_name))"""
     counts = (
-        shapes.selectExpr("log_name", "messages", f"inline({last_of_each_name})")
+        shapes.selectExpr("log_name", "messages", f"inline({shape_fields('shape')})")
         .groupBy("log_name", "field_name", "json_type")
         .agg(*named(messages="sum(messages)"))
     )

@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wickline.functions import derive, named
-from wickline.functions.payloads import (
-    json_integer,
-    json_number,
-    json_object,
-    json_string,
-    with_payload,
-)
+from wickline.functions.numbers import finite_or_null
+from wickline.functions.payloads import INTEGER, NUMBER, STRING, TEXT, json_object, with_payload
 from wickline.functions.times import HOUR, format_millis, parse_window_time, period_start
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_VALUES, OHLCV
 
-MESSAGE_SCHEMA = """
-    symbol variant, window_start string, window_end string, open_price variant,
-    high_price variant, low_price variant, close_price variant, volume variant,
-    trade_count variant"""
+MESSAGE_SCHEMA = {
+    "symbol": STRING,
+    "window_start": TEXT,
+    "window_end": TEXT,
+    **dict.fromkeys(OHLCV, NUMBER),
+    "trade_count": INTEGER,
+}
 
 # Polls arrive in this order. The log position settles ties where ``seq`` is a clock reading.
 POLL_ORDER = ("seq", "log_offset", "log_partition")
@@ -48,13 +46,13 @@ def check_polls(polls: DataFrame) -> DataFrame:
     """
     fields = derive(
         with_payload(polls, MESSAGE_SCHEMA),
-        symbol=json_string("payload.symbol"),
+        symbol="payload.symbol",
         start_text="payload.window_start",
         end_text="payload.window_end",
         window_start=parse_window_time("payload.window_start"),
         window_end=parse_window_time("payload.window_end"),
-        **{name: json_number(f"payload.{name}") for name in OHLCV},
-        trade_count=json_integer("payload.trade_count"),
+        **{name: finite_or_null(f"payload.{name}") for name in OHLCV},
+        trade_count="payload.trade_count",
     )
     first_missing = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in _REQUIRED_FIELDS)
     fields = derive(

@@ -7,13 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions import derive, named
+from wickline.functions import derive, keep_where, named
 from wickline.functions.numbers import percent_change
 from wickline.functions.times import MINUTE, period_start, seconds
 from wickline.operators.candles import fold_candles
-from wickline.operators.history import clean_candles, widen
+from wickline.operators.history import clean_candles, roll_up
+from wickline.operators.indicators import TREND_INPUTS, measure_trend, with_frame
 from wickline.operators.series import CANDLE_SERIES, arrival_series, preceding, sliding
-from wickline.operators.signals import IS_ACTION, RULES, signal_history, with_signal
+from wickline.operators.signals import (
+    IS_ACTION,
+    RULES,
+    signal_history,
+    with_decision,
+    with_scores,
+    with_signal,
+)
 from wickline.schemas import CANDLE_KEY, OHLCV
 from wickline.settings import CANDLE_SECONDS, FRAME_SIZE, WATERMARK_SECONDS
 
@@ -96,9 +104,11 @@ def frame_size_outcomes(
 
     def judge(rows: DataFrame, window: WindowSpec) -> DataFrame:
         rows = rows.withColumn("next_close", F.lead("close_price").over(window))
+        judged = with_frame(rows, window, max(frame_sizes), *TREND_INPUTS)
         for size, name in columns.items():
-            rows = with_signal(rows, window, size).selectExpr(*rows.columns, f"signal AS {name}")
-        return rows
+            judged = with_decision(with_scores(measure_trend(judged, size)))
+            judged = judged.withColumnRenamed("signal", name)
+        return judged.select(*rows.columns, *columns.values())
 
     stacked = ", ".join(f"{size}, {name}" for size, name in columns.items())
     return (
@@ -149,13 +159,12 @@ def minute_confirmations(candles: DataFrame, frame_size: int = FRAME_SIZE) -> Da
         judged = derive(judged, own="struct(window_start AS minute_start, signal AS minute_signal)")
         return judged.withColumn("previous", F.lag("own").over(window))
 
-    minutes = sliding(widen(candles, MINUTE), CANDLE_SERIES, judge, before=frame_size).selectExpr(
+    wide = roll_up(candles, [MINUTE]).withColumnRenamed("period_start", "window_start")
+    minutes = sliding(wide, CANDLE_SERIES, judge, before=frame_size).selectExpr(
         "symbol", "window_start AS minute", "own", "previous"
     )
-    actions = (
-        signal_history(candles, frame_size)
-        .where(IS_ACTION)
-        .select(*CANDLE_KEY, "signal", period_start("window_start", MINUTE).alias("minute"))
+    actions = keep_where(signal_history(candles, frame_size), IS_ACTION).select(
+        *CANDLE_KEY, "signal", period_start("window_start", MINUTE).alias("minute")
     )
     is_finished = f"minute + {seconds(MINUTE)} <= window_start + {seconds(CANDLE_SECONDS)}"
     paired = derive(actions.join(minutes, ["symbol", "minute"]), known=f"IF({is_finished}, own, previous)")
@@ -178,15 +187,15 @@ def next_trades(trades: DataFrame, patience: int = MINUTE, frame_size: int = FRA
         first_trade=f"min({trade})",
         delayed_trade=f"min({trade}) FILTER (WHERE trade_time >= window_start + {delay})",
     )
-    actions = _signals_with_later(
+    signals = _signals_with_later(
         candles,
         frame_size,
         next_first=("first_trade", 1),
         next_delayed=("delayed_trade", 1),
         second_first=("first_trade", 2),
-    ).where(IS_ACTION)
+    )
     found = derive(
-        actions,
+        keep_where(signals, IS_ACTION),
         trade=f"""IF(next_first.trade_time >= window_end + {delay},
                      next_first, coalesce(next_delayed, second_first))""",
     )
@@ -212,15 +221,12 @@ def order_mismatches(delivered: DataFrame, frame_size: int = FRAME_SIZE) -> Data
     live = signal_history(delivered, frame_size, arrival_series(delivered, ["symbol"])).selectExpr(
         "seq", *CANDLE_KEY, *OHLCV, "signal AS live_signal", "confidence AS live_confidence"
     )
-    return (
-        signal_history(clean_candles(live), frame_size)
-        .where("signal != live_signal OR confidence != live_confidence")
-        .selectExpr(
-            *CANDLE_KEY,
-            "seq",
-            "live_signal",
-            "live_confidence",
-            "signal AS ordered_signal",
-            "confidence AS ordered_confidence",
-        )
+    ordered = signal_history(clean_candles(live), frame_size)
+    return keep_where(ordered, "signal != live_signal OR confidence != live_confidence").selectExpr(
+        *CANDLE_KEY,
+        "seq",
+        "live_signal",
+        "live_confidence",
+        "signal AS ordered_signal",
+        "confidence AS ordered_confidence",
     )

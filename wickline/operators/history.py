@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ from wickline.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
     MINUTE,
+    cut_to,
     micros_between,
-    period_start,
     seconds,
 )
 from wickline.operators.candles import check_width, combined_values
@@ -67,26 +66,22 @@ def snapshot_candles(snapshot: DataFrame) -> DataFrame:
     return snapshot.selectExpr("symbol", "inline(candles)", "warm")
 
 
-def widen(candles: DataFrame, width: int, /, **extra: str) -> DataFrame:
-    """Candles combined into the epoch-aligned periods of ``width`` seconds that they start in."""
-    period = period_start("window_start", check_width(width)).alias("period")
-    values = combined_values("window_start", "window_start")
-    wide = candles.groupBy("symbol", period).agg(*values, *named(**extra))
-    return wide.withColumnRenamed("period", "window_start")
-
-
 def roll_up(candles: DataFrame, widths: Sequence[int] = (MINUTE, HOUR, DAY)) -> DataFrame:
-    """Candles of several widths, each built from the widest one before it that divides it."""
-    counted = derive(candles, candles="1L")
-    levels: dict[int, DataFrame] = {}
-    for width in sorted(set(widths)):
-        finer = [level for level in levels if width % level == 0]
-        source = levels[max(finer)] if finer else counted
-        levels[width] = widen(source, width, candles="sum(candles)")
-    columns = ("symbol", "window_start AS period_start", *CANDLE_VALUES, "candles")
-    return reduce(
-        DataFrame.unionByName,
-        (rows.selectExpr(f"{width:d} AS width_seconds", *columns) for width, rows in levels.items()),
+    """Clean candles combined into the epoch-aligned periods of each width that they start in.
+
+    Every width must divide a day. A period then lies within one chunk of a symbol's history, and
+    a single shuffle serves all widths.
+    """
+    if any(DAY % check_width(width) for width in widths):
+        raise ValueError(f"widths must divide a day: {widths}")
+    spread = derive(
+        CANDLE_SERIES.place(candles), width_seconds=f"explode(array({', '.join(map(str, widths))}))"
+    )
+    period = cut_to("window_start", f"width_seconds * {MICROS_PER_SECOND}L")
+    return (
+        spread.groupBy("width_seconds", *CANDLE_SERIES.chunk_keys, *named(period_start=period))
+        .agg(*combined_values("window_start", "window_start"), *named(candles="count(*)"))
+        .drop(CANDLE_SERIES.chunk)
     )
 
 

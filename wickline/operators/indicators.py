@@ -5,6 +5,8 @@ A frame counts candles, not time: a window without trades has no candle and take
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ SURGE_FACTOR = 1.2
 # Below this share of the price, smoothed gains and losses count as no movement at all.
 _STILL_MARKET = 1e-12
 
+TREND_INPUTS = ("close_price", "volume")
+
 INDICATORS = (
     "sma_short",
     "sma_long",
@@ -40,44 +44,84 @@ def check_frame_size(frame_size: int) -> int:
     return frame_size
 
 
-def with_indicators(
-    candles: DataFrame, window: WindowSpec, frame_size: int = FRAME_SIZE
-) -> DataFrame:
-    """Add ``INDICATORS``, which count once ``frame_length`` is ``frame_size``, that is ``warm``.
+def frame_columns(column: str, frame_size: int = FRAME_SIZE) -> list[str]:
+    """The names under which ``with_frame`` gives a column's values, from oldest to newest."""
+    return [*(f"{column}_{age}" for age in range(frame_size - 1, 0, -1)), column]
+
+
+def with_frame(candles: DataFrame, window: WindowSpec, frame_size: int, *columns: str) -> DataFrame:
+    """Put each candle's ``place`` and the columns' earlier values in its frame beside it.
+
+    Spark works out a sliding aggregate afresh for every row and outside generated code. Lags cost
+    a third of that and leave the arithmetic to one projection; unused ones are pruned. Places
+    before the first candle hold 0, which spares that arithmetic every check for null.
+    """
+    lags = {
+        f"{column}_{age}": F.lag(column, age, 0.0).over(window)
+        for column in columns
+        for age in range(1, check_frame_size(frame_size))
+    }
+    filled = derive(candles, **{column: f"coalesce({column}, 0)" for column in columns})
+    return filled.withColumns({"place": F.row_number().over(window), **lags})
+
+
+def frame_mean(column: str, frame_size: int = FRAME_SIZE) -> str:
+    """SQL for the mean of a column over the last candles of the frame."""
+    return f"(({' + '.join(frame_columns(column, frame_size))}) / {frame_size:d})"
+
+
+def frame_moves(frame_size: int = FRAME_SIZE) -> list[str]:
+    """SQL for each change from close to close within the frame, from oldest to newest."""
+    closes = frame_columns("close_price", frame_size)
+    return [f"({later} - {earlier})" for earlier, later in pairwise(closes)]
+
+
+def measure_trend(framed: DataFrame, frame_size: int = FRAME_SIZE) -> DataFrame:
+    """Add the indicators of framed closes and volumes. They count only where ``warm`` is true.
 
     The RSI is the plain share of gains in all movement. It is 0 for a frame without a fall, so a
     steady rise reads as oversold; ``smoothed_rsi`` has the textbook behaviour.
     """
-    frame = window.rowsBetween(1 - check_frame_size(frame_size), 0)
-    recent = window.rowsBetween(1 - SHORT_FRAME_SIZE, 0)
-    moves = window.rowsBetween(2 - frame_size, 0)
-    lagged = {
-        "place": F.row_number().over(window),
-        "previous_close": F.lag("close_price").over(window),
-        "first_close": F.lag("close_price", frame_size - 1).over(window),
-    }
-    means = {
-        "sma_short": F.avg("close_price").over(recent),
-        "sma_long": F.avg("close_price").over(frame),
-        "volume_short": F.avg("volume").over(recent),
-        "volume_long": F.avg("volume").over(frame),
-    }
-    spans = {
-        "gains": F.expr("sum(greatest(close_price - previous_close, 0))").over(moves),
-        "losses": F.expr("sum(greatest(previous_close - close_price, 0))").over(moves),
-        "top": F.max("high_price").over(frame),
-        "bottom": F.min("low_price").over(frame),
-    }
+    moves = frame_moves(check_frame_size(frame_size))
+    totals = derive(
+        framed,
+        sma_short=frame_mean("close_price", SHORT_FRAME_SIZE),
+        sma_long=frame_mean("close_price", frame_size),
+        volume_short=frame_mean("volume", SHORT_FRAME_SIZE),
+        volume_long=frame_mean("volume", frame_size),
+        gains=" + ".join(f"0.5D * (abs{move} + {move})" for move in moves),
+        losses=" + ".join(f"0.5D * (abs{move} - {move})" for move in moves),
+    )
     return derive(
-        candles.withColumns(lagged).withColumns(means | spans),
+        totals,
         frame_size=f"{frame_size:d}",
         frame_length=f"least(place, {frame_size:d})",
         warm=f"place >= {frame_size:d}",
         surge=above("volume_short", f"{SURGE_FACTOR}D * volume_long"),
-        momentum=percent_change("first_close", "close_price"),
+        momentum=percent_change(frame_columns("close_price", frame_size)[0], "close_price"),
         rsi="IF(losses > 0, try_divide(100 * gains, gains + losses), 0)",
+    )
+
+
+def with_indicators(
+    candles: DataFrame, window: WindowSpec, frame_size: int = FRAME_SIZE, **features: str
+) -> DataFrame:
+    """Add ``INDICATORS``, the frame's length and any ``features``.
+
+    These are formulas over the candle, its ``frame_columns``, its indicators, and the frame's
+    ``gains`` and ``losses``.
+    """
+    framed = derive(
+        with_frame(candles, window, frame_size, *TREND_INPUTS, "high_price", "low_price"),
+        top=f"greatest({', '.join(frame_columns('high_price', frame_size))})",
+        bottom=f"least({', '.join(frame_columns('low_price', frame_size))})",
+    )
+    measured = derive(
+        measure_trend(framed, frame_size),
         price_position="IF(top > bottom, try_divide(close_price - bottom, top - bottom), 0.5D)",
-    ).drop(*lagged, *spans)
+    )
+    kept = (*candles.columns, "frame_size", "frame_length", "warm", *INDICATORS)
+    return measured.selectExpr(*kept, *(f"{sql} AS `{name}`" for name, sql in features.items()))
 
 
 def indicator_history(candles: DataFrame, frame_size: int = FRAME_SIZE) -> DataFrame:

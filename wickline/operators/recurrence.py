@@ -34,7 +34,7 @@ def recurrence(rows: DataFrame, series: Series, **terms: tuple[str, str]) -> Dat
     inflows = {f"{name}_inflow": F.lag(name, 1, 0.0).over(chunk_order) for name in names}
     chunks = _solve(chunks, chunk_order, names).withColumns(inflows)
 
-    joined = local.join(chunks.select(*series.chunk_keys, *inflows), series.chunk_keys)
+    joined = series.attach(local, chunks.select(*series.chunk_keys, *inflows))
     solved = derive(joined, **{name: f"{name} + {name}_decay * {name}_inflow" for name in names})
     return solved.drop("ends_chunk", *decays, *inflows)
 

@@ -1,68 +1,58 @@
-"""Trades that the feed hands over again after a reconnect."""
+"""Trades that the feed hands over again after a reconnect.
+
+A row is a replay if an earlier arrival of the same trade was received within a horizon of it,
+whether or not that one was a replay itself.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from wickline.functions import derive, named
+from wickline.functions import derive
 from wickline.functions.times import MICROS_PER_SECOND, MINUTE, to_micros
-from wickline.operators.joins import lookup
+from wickline.operators.series import micro_batch_series, preceding
 
 REPLAY_SECONDS = 10 * MINUTE
 
 IDENTITY = ("symbol", "exchange", "trade_id", "trade_time")
-TRADE_COLUMNS = ("seq", *IDENTITY, "price", "size")
-
-# Only such rows can be recognised when they come again. A missing exchange is an exchange.
-IDENTIFIABLE = "symbol IS NOT NULL AND trade_id IS NOT NULL AND trade_time IS NOT NULL"
 
+SIGHTING = """
+    seq bigint, symbol string, exchange string, trade_id bigint, trade_time timestamp_ntz,
+    received_us bigint, fingerprint bigint"""
 
-def sightings(feed: DataFrame, earlier: DataFrame, horizon: int = REPLAY_SECONDS) -> DataFrame:
-    """The identifiable rows of the feed and of what came ``earlier``, in slots of receipt time.
 
-    A slot is ``horizon`` seconds long, so sightings of a trade that are within the horizon of
-    each other lie in the same slot or in neighbouring ones.
-    """
-    rows = derive(feed.where(IDENTIFIABLE), is_new="true").unionByName(
-        derive(earlier, is_new="false"), allowMissingColumns=True
+def sightings(feed: DataFrame) -> DataFrame:
+    """The feed rows that can be recognised when they come again. A missing exchange is no bar."""
+    return feed.dropna(subset=["symbol", "trade_id", "trade_time"]).selectExpr(
+        "seq",
+        *IDENTITY,
+        f"{to_micros('received_at')} AS received_us",
+        f"xxhash64({', '.join(IDENTITY)}) AS fingerprint",
     )
-    rows = derive(rows, identity=f"struct({', '.join(IDENTITY)})", seen_us=to_micros("received_at"))
-    length = horizon * MICROS_PER_SECOND
-    return derive(rows, slot=f"(seen_us - pmod(seen_us, {length})) DIV {length}")
 
 
-def slot_firsts(seen: DataFrame) -> DataFrame:
-    """The new sightings that are first in their slot; the slot's others are all replays.
-
-    One is ``contested`` if a neighbouring slot has an earlier arrival, which may or may not be
-    close enough in time to make it a replay too.
-    """
-    picks = {name: f"min_by({name}, seq)" for name in ("seen_us", "price", "size", "is_new")}
-    firsts = seen.groupBy("identity", "slot").agg(*named(seq="min(seq)", **picks))
-    nearby = Window.partitionBy("identity").orderBy("slot").rangeBetween(-1, 1)
-    firsts = firsts.withColumn("first_nearby", F.min("seq").over(nearby))
-    return derive(firsts, contested="first_nearby < seq").where("is_new")
+def repeated_fingerprints(seen: DataFrame) -> DataFrame:
+    """The fingerprints of more than one sighting. Most trades come once, and this clears them."""
+    return seen.groupBy("fingerprint").count().where("count > 1").drop("count")
 
 
-def original_trades(
-    feed: DataFrame, seen: DataFrame, firsts: DataFrame, horizon: int = REPLAY_SECONDS
-) -> DataFrame:
-    """The feed rows that no earlier arrival of the same trade precedes within the horizon.
+def replayed(seen: DataFrame, horizon: int = REPLAY_SECONDS) -> DataFrame:
+    """The sightings that are replays, found without pairing copies up.
 
-    A sighting is compared with at most two contested rows, so copies are never paired up.
+    Receipt time is cut into slots as long as the horizon, and each sighting joins two pairs of
+    slots: its own with the one before, and with the one after. In the first only the latest
+    receipt among earlier arrivals matters, and in the second only the earliest. So the answer
+    is right even if the receipt clock has been set back.
     """
-    claims = firsts.where("contested").selectExpr(
-        "identity",
-        "explode(array(slot - 1, slot + 1)) AS slot",
-        "seq AS claim_seq",
-        "seen_us AS claim_us",
+    length = horizon * MICROS_PER_SECOND
+    slots = derive(
+        seen, trade=f"struct({', '.join(IDENTITY)})", slot=f"received_us - pmod(received_us, {length})"
     )
-    refuted = (
-        lookup(seen.select("identity", "slot", "seq", "seen_us"), claims, ["identity", "slot"])
-        .where(f"seq < claim_seq AND abs(seen_us - claim_us) <= {horizon * MICROS_PER_SECOND}")
-        .selectExpr("claim_seq AS seq")
-        .distinct()
+    marked = preceding(
+        derive(slots, pair=f"explode(array(slot, slot + {length}))"),
+        micro_batch_series(seen, seen.count(), ["fingerprint", "trade", "pair"]),
+        earliest=("min", "received_us"),
+        latest=("max", "received_us"),
     )
-    kept = firsts.join(refuted, "seq", "left_anti").select("seq", "identity.*", "price", "size")
-    return kept.unionByName(feed.where(f"NOT ({IDENTIFIABLE})").select(*TRADE_COLUMNS))
+    distance = "IF(pair = slot, received_us - latest, earliest - received_us)"
+    return marked.where(f"{distance} <= {length}").select(*seen.columns).distinct()

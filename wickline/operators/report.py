@@ -6,27 +6,37 @@ from pyspark.sql import DataFrame
 
 from wickline.functions import derive
 from wickline.functions.numbers import round_half_even
+from wickline.functions.text import fill, fixed
 from wickline.schemas import CANDLE_KEY, PRICES
 
 # The layout of the report's lines, and the icon of each signal.
-CANDLE_LINE = "📥 %s | O:%.4f H:%.4f L:%.4f C:%.4f | Vol:%.2f"
-SIGNAL_LINE = "   %s %s | Confidence: %d%%"
+CANDLE_LINE = (
+    "📥 {symbol} | O:{open_price:.4f} H:{high_price:.4f} L:{low_price:.4f} C:{close_price:.4f}"
+    " | Vol:{volume:.2f}"
+)
+SIGNAL_LINE = "   {icon} {signal} | Confidence: {percent}%"
 REASON_PREFIX = "      → "
-INDICATOR_LINE = "      📈 RSI:%.1f | Momentum:%s%% | SMA:%.4f/%.4f"
+INDICATOR_LINE = (
+    "      📈 RSI:{rsi:.1f} | Momentum:{momentum}% | SMA:{sma_short:.4f}/{sma_long:.4f}"
+)
 ICONS = {"BUY": "🟢", "SELL": "🔴", "HOLD": "🟡", "WAIT": "⏳"}
 
+_CANDLE_DECIMALS = {**dict.fromkeys(PRICES, 4), "volume": 2}
+
 
 def with_report(records: DataFrame) -> DataFrame:
     """Add ``lines``, the report on a candle and its signal record, ending in an empty line."""
-    prices = ", ".join(round_half_even(price, 4) for price in PRICES)
-    candle = f"format_string('{CANDLE_LINE}', symbol, {prices}, {round_half_even('volume', 2)})"
+    rounded = {name: round_half_even(name, decimals) for name, decimals in _CANDLE_DECIMALS.items()}
+    candle = fill(CANDLE_LINE, **rounded)
+
     icons = ", ".join(f"'{signal}', '{icon}'" for signal, icon in ICONS.items())
-    percent = "int(rint(100 * confidence))"
-    signal = f"format_string('{SIGNAL_LINE}', map({icons})[signal], signal, {percent})"
-    momentum = """IF(indicators.momentum IS NULL, 'n/a',
-                     regexp_replace(format_string('%.2f', indicators.momentum), '0$', ''))"""
-    indicators = f"""format_string('{INDICATOR_LINE}', indicators.rsi, {momentum},
-                                   indicators.sma_short, indicators.sma_long)"""
+    signal = fill(SIGNAL_LINE, icon=f"map({icons})[signal]", percent="int(rint(100 * confidence))")
+
+    shown = {name: f"indicators.{name}" for name in ("rsi", "sma_short", "sma_long")}
+    trimmed = f"regexp_replace({fixed('indicators.momentum', 2)}, '0$', '')"
+    momentum = f"IF(indicators.momentum IS NULL, 'n/a', {trimmed})"
+    indicators = fill(INDICATOR_LINE, momentum=momentum, **shown)
+
     details = f"transform(reasons, reason -> '{REASON_PREFIX}' || reason) || array({indicators})"
     return derive(
         records,

@@ -23,6 +23,7 @@ from wickline.session import parallelism
 
 CHUNKS_PER_PARTITION = 4
 MAX_CHUNKS = 65_536
+SMALL_BATCH = 50_000
 _PROBES_PER_CHUNK = 32
 
 # How the total of the earlier chunks combines with the total inside a row's own chunk.
@@ -72,6 +73,13 @@ class Series:
         """
         return self.cut(rows).repartition(parallelism(rows.sparkSession), *self.chunk_keys)
 
+    def attach(self, rows: DataFrame, chunks: DataFrame) -> DataFrame:
+        """Give each row the columns of its chunk's row in ``chunks``.
+
+        The join partitions rows as their window does, so it adds no shuffle of them.
+        """
+        return rows.join(chunks.hint("shuffle_hash"), self.chunk_keys, "left")
+
 
 # One row for each symbol and window: the calendar bounds a chunk, at 8,640 ten-second candles.
 CANDLE_SERIES = Series(("symbol",), ("window_start",), "date", "to_date(window_start)")
@@ -93,6 +101,15 @@ def arrival_series(
     return Series(tuple(keys), tuple(order), "arrival_chunk", _cuts_below(position, cuts))
 
 
+def micro_batch_series(
+    rows: DataFrame, size: int, keys: Sequence[str], order: Sequence[str] = ("seq",)
+) -> Series:
+    """``arrival_series`` for rows that were counted. A few are not worth cutting into chunks."""
+    if size <= SMALL_BATCH:
+        return Series(tuple(keys), tuple(order))
+    return arrival_series(rows, keys, order)
+
+
 def quantile_cuts(rows: DataFrame, value: str, parts: int) -> list[int]:
     """Up to ``parts - 1`` rising integers that divide the rows into parts of like size."""
     if parts < 2:
@@ -143,10 +160,13 @@ def _edge_copies(rows: DataFrame, series: Series, before: int, after: int) -> Da
     return copies.drop("at_edge", "reached")
 
 
-def preceding(rows: DataFrame, series: Series, **totals: tuple[str, str]) -> DataFrame:
+def preceding(
+    rows: DataFrame, series: Series, source: DataFrame | None = None, /, **totals: tuple[str, str]
+) -> DataFrame:
     """Add totals over all earlier rows of the key, given as ``name=("max", "price")``.
 
-    The functions are ``max``, ``min`` and ``sum``; over no rows they give null, null and 0.
+    The functions are ``max``, ``min`` and ``sum``; over no rows they give null, null and 0. The
+    chunks' totals take a pass of their own, over ``source`` if that has the same rows cheaper.
     """
 
     def over_earlier(window: WindowSpec, formulas: dict[str, str]):
@@ -159,11 +179,12 @@ def preceding(rows: DataFrame, series: Series, **totals: tuple[str, str]) -> Dat
         rows = derive(rows, **dict.fromkeys(carried.values(), "NULL"))
     else:
         rows = series.cut(rows)
-        chunks = rows.groupBy(*series.chunk_keys).agg(*named(**own))
+        source = rows if source is None else series.cut(source)
+        chunks = source.groupBy(*series.chunk_keys).agg(*named(**own))
         folds = {carried[name]: f"{fold}({name})" for name, (fold, _) in totals.items()}
         chunk_order = Window.partitionBy(*series.keys).orderBy(series.chunk)
         chunks = chunks.withColumns(over_earlier(chunk_order, folds)).drop(*totals)
-        rows = rows.join(chunks, series.chunk_keys)
+        rows = series.attach(rows, chunks)
     rows = rows.withColumns(over_earlier(series.window, own))
     whole = {name: _COMBINE[fold].format(name, carried[name]) for name, (fold, _) in totals.items()}
     return derive(rows, **whole).drop(*carried.values())

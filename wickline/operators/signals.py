@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, WindowSpec
 
 from wickline.functions import derive
-from wickline.functions.numbers import above, round_half_even
+from wickline.functions.numbers import above, over_limit, round_half_even, under_limit
+from wickline.functions.text import fill
 from wickline.functions.times import now
 from wickline.operators.indicators import check_frame_size, with_indicators
 from wickline.operators.series import CANDLE_SERIES, Series, sliding
@@ -34,7 +36,6 @@ class Rule:
     side: int
     condition: str
     reason: str
-    quoted_indicator: str | None = None
 
 
 # The rules, in the order in which a signal lists its reasons.
@@ -43,25 +44,25 @@ RULES = (
     Rule(
         "momentum_up",
         BULLISH,
-        above("momentum", MOMENTUM_PCT),
-        "Positive momentum (%.2f%%)",
-        "momentum",
+        over_limit("momentum", MOMENTUM_PCT),
+        "Positive momentum ({momentum:.2f}%)",
     ),
-    Rule("rsi_oversold", BULLISH, above(RSI_OVERSOLD, "rsi"), "RSI oversold (%.1f)", "rsi"),
+    Rule("rsi_oversold", BULLISH, under_limit("rsi", RSI_OVERSOLD), "RSI oversold ({rsi:.1f})"),
     Rule("volume_up", BULLISH, "surge AND momentum > 0", "Volume confirming uptrend"),
     Rule("sma_bearish", BEARISH, above("sma_long", "sma_short"), "SMA crossover bearish"),
     Rule(
         "momentum_down",
         BEARISH,
-        above(-MOMENTUM_PCT, "momentum"),
-        "Negative momentum (%.2f%%)",
-        "momentum",
+        under_limit("momentum", -MOMENTUM_PCT),
+        "Negative momentum ({momentum:.2f}%)",
+    ),
+    Rule(
+        "rsi_overbought", BEARISH, over_limit("rsi", RSI_OVERBOUGHT), "RSI overbought ({rsi:.1f})"
     ),
-    Rule("rsi_overbought", BEARISH, above("rsi", RSI_OVERBOUGHT), "RSI overbought (%.1f)", "rsi"),
     Rule("volume_down", BEARISH, "surge AND momentum < 0", "Volume confirming downtrend"),
 )
 NO_REASON = "No clear trend detected"
-WAIT_REASON = "Collecting data (%d/%d)"
+WAIT_REASON = "Collecting data ({frame_length}/{frame_size})"
 
 # The indicators that a signal record shows, and the decimals it keeps of each.
 RECORD_DECIMALS = {"sma_short": 4, "sma_long": 4, "momentum": 2, "rsi": 1, "price_position": 2}
@@ -80,33 +81,44 @@ def with_scores(indicators: DataFrame) -> DataFrame:
     return derive(flags, bullish_points=points(BULLISH), bearish_points=points(BEARISH))
 
 
+def decide(bullish_points: int, bearish_points: int) -> tuple[str, float]:
+    """The signal and confidence of a score: the side that leads with enough points decides."""
+    best = max(bullish_points, bearish_points)
+    if best < POINTS_TO_ACT or bullish_points == bearish_points:
+        return "HOLD", BASE_CONFIDENCE / 100
+    percent = min(BASE_CONFIDENCE + CONFIDENCE_PER_POINT * best, MAX_CONFIDENCE)
+    return "BUY" if best == bullish_points else "SELL", percent / 100
+
+
 def with_decision(scores: DataFrame) -> DataFrame:
-    """Add ``signal`` and ``confidence``: the side that leads with enough points decides."""
-    best = "greatest(bullish_points, bearish_points)"
-    decided = derive(
+    """Add ``signal`` and ``confidence``, looked up among the decisions on all possible scores."""
+    points = range(len(RULES) + 1)
+    signals, confidences = zip(*(decide(*score) for score in product(points, points)))
+    score = f"{len(points)} * bullish_points + bearish_points"
+    return derive(
         scores,
-        signal=f"""CASE WHEN NOT warm THEN 'WAIT'
-                        WHEN {best} < {POINTS_TO_ACT} OR bullish_points = bearish_points THEN 'HOLD'
-                        WHEN bullish_points > bearish_points THEN 'BUY'
-                        ELSE 'SELL' END""",
+        signal=f"IF(warm, array{signals}[{score}], 'WAIT')",
+        confidence=f"IF(warm, CAST(array{confidences} AS ARRAY<DOUBLE>)[{score}], 0)",
     )
-    earned = f"least({BASE_CONFIDENCE} + {CONFIDENCE_PER_POINT} * {best}, {MAX_CONFIDENCE})"
-    percent = f"CASE signal WHEN 'WAIT' THEN 0 WHEN 'HOLD' THEN {BASE_CONFIDENCE} ELSE {earned} END"
-    return derive(decided, confidence=f"{percent} / 100")
 
 
-def with_signal(candles: DataFrame, window: WindowSpec, frame_size: int = FRAME_SIZE) -> DataFrame:
-    """Add indicators, scores and the decision to candles that ``window`` puts in order."""
-    return with_decision(with_scores(with_indicators(candles, window, frame_size)))
+def with_signal(
+    candles: DataFrame, window: WindowSpec, frame_size: int = FRAME_SIZE, **features: str
+) -> DataFrame:
+    """Add indicators, scores, the decision and any ``features`` to candles in ``window`` order."""
+    return with_decision(with_scores(with_indicators(candles, window, frame_size, **features)))
 
 
 def signal_history(
-    candles: DataFrame, frame_size: int = FRAME_SIZE, series: Series = CANDLE_SERIES
+    candles: DataFrame,
+    frame_size: int = FRAME_SIZE,
+    series: Series = CANDLE_SERIES,
+    **features: str,
 ) -> DataFrame:
-    """Every candle with its indicators, scores and signal; by default in window order."""
+    """Every candle with what ``with_signal`` adds; by default in the order of their windows."""
 
     def judge(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return with_signal(rows, window, frame_size)
+        return with_signal(rows, window, frame_size, **features)
 
     return sliding(candles, series, judge, before=check_frame_size(frame_size) - 1)
 
@@ -118,12 +130,13 @@ def with_record(signals: DataFrame) -> DataFrame:
     )
     records = derive(
         signals,
-        wait_reason=f"IF(warm, NULL, format_string('{WAIT_REASON}', frame_length, frame_size))",
+        wait_reason=f"IF(warm, NULL, {fill(WAIT_REASON)})",
         indicators=f"IF(warm, named_struct({rounded}), NULL)",
         current_price="IF(warm, close_price, NULL)",
         processed_at=f"IF(warm, {now()}, NULL)",
     )
-    texts = ", ".join(f"IF({rule.name}, {_reason_text(rule)}, NULL)" for rule in RULES)
+    shown = {name: f"indicators.{name}" for name in RECORD_DECIMALS}
+    texts = ", ".join(f"IF({rule.name}, {fill(rule.reason, **shown)}, NULL)" for rule in RULES)
     return derive(
         records,
         reasons=f"""CASE WHEN NOT warm THEN NULL
@@ -132,12 +145,6 @@ def with_record(signals: DataFrame) -> DataFrame:
     )
 
 
-def _reason_text(rule: Rule) -> str:
-    if rule.quoted_indicator is None:
-        return f"'{rule.reason}'"
-    return f"format_string('{rule.reason}', indicators.{rule.quoted_indicator})"
-
-
 def flatten_records(records: DataFrame, *leading: str) -> DataFrame:
     """Signal records as flat rows after the ``leading`` columns, without the processing time."""
     return records.selectExpr(

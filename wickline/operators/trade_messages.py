@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wickline.functions import derive, named
-from wickline.functions.payloads import json_number, json_object, with_payload
+from wickline.functions.numbers import finite_or_null
+from wickline.functions.payloads import NUMBER, TEXT, json_object, with_payload
 from wickline.functions.times import format_micros, parse_cut_time, parse_iso_time
-from wickline.schemas import LOG_POSITION
-
-MESSAGE_SCHEMA = """
-    symbol string, timestamp string, price variant, size variant, exchange string,
-    ingestion_time string"""
+from wickline.schemas import CHECKED_TRADE, LOG_POSITION, column_names
+
+MESSAGE_SCHEMA = {
+    "symbol": TEXT,
+    "timestamp": TEXT,
+    "price": NUMBER,
+    "size": NUMBER,
+    "exchange": TEXT,
+    "ingestion_time": TEXT,
+}
 
 TRADE_FIELDS = ("symbol", "price", "size", "exchange", "time_text", "ingestion_time")
 
@@ -48,8 +54,8 @@ def _with_fields(messages: DataFrame) -> DataFrame:
         with_payload(messages, MESSAGE_SCHEMA),
         is_object="payload IS NOT NULL",
         symbol="payload.symbol",
-        price=json_number("payload.price"),
-        size=json_number("payload.size"),
+        price=finite_or_null("payload.price"),
+        size=finite_or_null("payload.size"),
         exchange="payload.exchange",
         time_text="payload.timestamp",
         ingestion_time="payload.ingestion_time",
@@ -68,22 +74,26 @@ def published_trades(log: DataFrame) -> DataFrame:
 
 
 def check_trades(messages: DataFrame, time_reading: str = "cut") -> DataFrame:
-    """Every message with its fields, its ``trade_time`` and, if it is unusable, a ``reason``."""
+    """Every message as a row of ``schemas.CHECKED_TRADE``; only a rejected one keeps its payload."""
     if time_reading not in TIME_READINGS:
         raise ValueError(f"time reading must be one of {tuple(TIME_READINGS)}")
     timed = derive(_with_fields(messages), trade_time=TIME_READINGS[time_reading]("time_text"))
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECTIONS.items())
-    return derive(timed, reason=f"CASE {cases} END").drop("is_object")
+    return derive(
+        derive(timed, reason=f"CASE {cases} END"),
+        msg_value="IF(reason IS NULL, NULL, msg_value)",
+        status="IF(reason IS NULL, 'accepted', 'rejected')",
+    ).select(*column_names(CHECKED_TRADE))
 
 
 def accepted_trades(checked: DataFrame) -> DataFrame:
     """The checked messages that can go into a candle, as typed trades."""
-    return checked.where("reason IS NULL").select(*LOG_POSITION, *TRADE_FIELDS, "trade_time")
+    return checked.where("status = 'accepted'").drop("reason", "msg_value", "status")
 
 
 def rejected_trades(checked: DataFrame) -> DataFrame:
     """The other checked messages, with their reason and their payload as it came."""
-    return checked.where("reason IS NOT NULL").select(*LOG_POSITION, "reason", "msg_value")
+    return checked.where("status = 'rejected'").select(*LOG_POSITION, "reason", "msg_value")
 
 
 def compare_time_readings(trades: DataFrame) -> DataFrame:

@@ -117,8 +117,10 @@ RECORD_VALUES = f"""
     CASE WHEN place >= 10 THEN {rounded('price_position', 2)} END AS price_position,
     CASE WHEN place >= 10 THEN close_price END AS current_price"""
 
-PAYLOAD = """CASE WHEN json_valid(msg_value) THEN
-                 CASE WHEN json_type(msg_value) = 'OBJECT' THEN msg_value END END"""
+# DuckDB also takes NaN, Infinity and trailing commas, which standard JSON does not have.
+PAYLOAD = r"""CASE WHEN json_valid(msg_value) AND NOT regexp_matches(
+        regexp_replace(msg_value, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[\]}]')
+    THEN CASE WHEN json_type(msg_value) = 'OBJECT' THEN msg_value END END"""
 
 
 def _number(field: str) -> str:

@@ -10,10 +10,10 @@ from wickline.jobs.signal_store import SignalStore
 from wickline.operators import evaluation, report, screens, signals
 from wickline.operators.candle_messages import decode_candles
 from wickline.plans.inputs import feed_trades, stored_candles, stored_indicators
-from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, SIGNAL_RECORD
+from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, SIGNAL_RECORD, column_names
 from wickline.settings import FRAME_SIZE
 from wickline.sources.files import materialize, work_folder
-from wickline.sources.tables import column_names, read_table
+from wickline.sources.tables import read_table
 
 
 def _stored_signals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from wickline.streaming.candles import (
     StrictCandleService,
 )
 from wickline.streaming.dedup import TradeDedupService
-from wickline.streaming.deployment import Deployment
+from wickline.streaming.deployment import Deployment, deployment_health
 from wickline.streaming.health import PollMetricsService, SilenceService
 from wickline.streaming.ingest import IngestService
 from wickline.streaming.replay import replay, slices
@@ -38,6 +38,10 @@ def _stored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, "feed_trades"), FEED_TRADES)
 
 
+def _feed_slices(spark: SparkSession, data_dir: str, order: str, count: int) -> list[DataFrame]:
+    return slices(read_table(spark, data_dir, "feed_trades").drop("conditions"), order, count)
+
+
 def _replayed_feed(spark: SparkSession, folder: str) -> DataFrame:
     Location(spark, f"{folder}/feed").create_folder()
     return stream_files(spark, f"{folder}/feed", FEED_TRADES)
@@ -59,10 +63,12 @@ def _run_on_polls(spark: SparkSession, parts: Iterable[DataFrame], sink: Sink, *
     replay(parts, log.path, service)
 
 
-def _judge_newer_candles(spark: SparkSession, data_dir: str, sink, **options) -> DataFrame:
+def _judge_newer_candles(
+    spark: SparkSession, data_dir: str, sink: Sink, parts: int = 2, **options
+) -> DataFrame:
     """Replay the whole candle log, ignoring stale candles, and return the sink's table."""
-    parts = slices(read_table(spark, data_dir, "candle_log"))
-    _run_on_polls(spark, parts, sink, start="earliest", ignore_stale=True, **options)
+    polls = slices(read_table(spark, data_dir, "candle_log"), "seq", parts)
+    _run_on_polls(spark, polls, sink, start="earliest", ignore_stale=True, **options)
     return sink.table.read()
 
 
@@ -80,7 +86,7 @@ def aggregate_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "candle-service")
     trade_log = FileLog(spark, table_path(data_dir, "trade_log"), TRADES)
     candle_log = FileLog(spark, f"{folder}/candle_log", CANDLES)
-    CandleService(trade_log, candle_log, f"{folder}/quarantine", f"{folder}/state").drain()
+    CandleService(trade_log, candle_log, f"{folder}/checked_trades", f"{folder}/state").drain()
     return check_polls(candle_log.read()).select(*CANDLE_COLUMNS)
 
 
@@ -114,38 +120,38 @@ def stream_signal_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_folder(spark, "deployment")
     subscriptions = read_table(spark, data_dir, "subscriptions")
     deployment = Deployment(_replayed_feed(spark, root), subscriptions, root)
-    replay(slices(read_table(spark, data_dir, "feed_trades"), count=2), f"{root}/feed", deployment)
-    return deployment.health()
+    replay(_feed_slices(spark, data_dir, "seq", 2), f"{root}/feed", deployment)
+    return deployment_health(spark, root)
 
 
 def stream_candles_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the candle stream with windows open and restart it, losing and repeating nothing."""
-    halves = slices(read_table(spark, data_dir, "feed_trades"), "trade_time", count=2)
+    halves = _feed_slices(spark, data_dir, "trade_time", 2)
     return _run_on_feed(spark, halves, FeedCandleService).candles()
 
 
 def stream_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold live candles, dropping and counting every trade whose window has closed."""
-    parts = slices(read_table(spark, data_dir, "feed_trades"))
+    parts = _feed_slices(spark, data_dir, "seq", 3)
     return _run_on_feed(spark, parts, StrictCandleService).table.read()
 
 
 def stream_live_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one-minute chart candles current, unfinished and revised ones included."""
-    parts = slices(read_table(spark, data_dir, "feed_trades"))
+    parts = _feed_slices(spark, data_dir, "seq", 3)
     candles = _run_on_feed(spark, parts, ChartCandleService).table.read()
     return candles.select(*CANDLE_KEY, *CANDLE_VALUES)
 
 
 def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the trades that the feed replays after a reconnect."""
-    parts = slices(read_table(spark, data_dir, "feed_trades"))
-    return _run_on_feed(spark, parts, TradeDedupService).table.read()
+    parts = _feed_slices(spark, data_dir, "seq", 2)
+    return _run_on_feed(spark, parts, TradeDedupService).table.read().drop("received_at")
 
 
 def stream_idle_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when a symbol's feed falls silent for over five minutes, and when it resumes."""
-    parts = slices(read_table(spark, data_dir, "feed_trades"), "received_at")
+    parts = _feed_slices(spark, data_dir, "received_at", 2)
     return _run_on_feed(spark, parts, SilenceService).table.read()
 
 
@@ -171,7 +177,7 @@ def stream_signals_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     polls = read_table(spark, data_dir, "candle_log")
     days = polls.selectExpr("to_date(polled_at) AS day", "seq").groupBy("day").max("seq")
     joined_at = days.toDF("day", "seq").selectExpr("coalesce(min_by(seq, day), 0)").first()[0]
-    parts = [polls.where(f"seq <= {joined_at}"), *slices(polls.where(f"seq > {joined_at}"), count=2)]
+    parts = [polls.where(f"seq <= {joined_at}"), polls.where(f"seq > {joined_at}")]
     sink = sinks.SignalSink(spark, work_folder(spark, "signals"))
     _run_on_polls(spark, parts, sink, start="latest")
     return sink.table.read().selectExpr(
@@ -195,7 +201,7 @@ def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of each symbol's current signal and how long it has stood."""
     sink = sinks.BoardSink(spark, work_folder(spark, "board"))
-    return _judge_newer_candles(spark, data_dir, sink).select(
+    return _judge_newer_candles(spark, data_dir, sink, parts=3).select(
         *CANDLE_KEY, "close_price", "signal", "confidence", "streak", "since_window"
     )
 
@@ -206,4 +212,4 @@ def stream_learned_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = f"{folder}/model.json"
     direction.train(direction.direction_examples(stored_candles(spark, data_dir)), model_path)
     sink = direction.DirectionSink(spark, model_path, f"{folder}/scores")
-    return _judge_newer_candles(spark, data_dir, sink, enrich=direction.with_features)
+    return _judge_newer_candles(spark, data_dir, sink, parts=1, features=direction.FEATURES)

@@ -1,5 +1,7 @@
 """Declared schemas of everything that is read or stored. All times are UTC, without zone."""
 
+from pyspark.sql.types import StructType
+
 SUBSCRIPTIONS = "symbol string, feed_mode string"
 
 FEED_TRADES = """
@@ -35,7 +37,10 @@ SIGNAL_RECORD = f"""
         sma_short: double, sma_long: double, momentum: double, rsi: double, price_position: double>,
     current_price double, processed_at timestamp_ntz"""
 
-REJECTED_TRADE = "log_partition int, log_offset bigint, reason string, msg_value string"
+CHECKED_TRADE = """
+    log_partition int, log_offset bigint, log_time timestamp_ntz, symbol string, price double,
+    size double, exchange string, trade_time timestamp_ntz, ingestion_time string, reason string,
+    msg_value string, status string"""
 
 REJECTED_CANDLE = "seq bigint, reason string, detail string, msg_value string"
 
@@ -46,3 +51,8 @@ CANDLE_VALUES = (*OHLCV, "trade_count")
 CANDLE_COLUMNS = (*CANDLE_KEY, "window_end", *CANDLE_VALUES)
 SIGNAL_COLUMNS = (*CANDLE_KEY, "signal", "confidence")
 LOG_POSITION = ("log_partition", "log_offset")
+
+
+def column_names(schema: str) -> list[str]:
+    """The top-level columns of a schema."""
+    return StructType.fromDDL(schema).fieldNames()

@@ -10,6 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# The JIT compiler skips methods of over 8,000 bytes, which the code for long frames can reach.
+# With this limit Spark splits such code up instead.
+_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+
+def open_session(name: str) -> SparkSession:
+    """The session that ``spark-submit`` or Spark's own defaults describe, with ours filled in."""
+    spark = SparkSession.builder.appName(name).getOrCreate()
+    for key, value in _DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
+
 
 def parallelism(spark: SparkSession) -> int:
     """Partitions for a shuffle of fixed width: the configured number, else one for each core."""

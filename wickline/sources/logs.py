@@ -17,7 +17,7 @@ from wickline.functions import derive
 from wickline.functions.times import from_instant, now
 from wickline.settings import LOG_PARTITIONS
 from wickline.sources.files import Location
-from wickline.sources.tables import column_names, stream_files
+from wickline.sources.tables import stream_files
 
 START_POSITIONS = ("earliest", "latest")
 _KAFKA_SCHEME = "kafka://"
@@ -122,7 +122,7 @@ class FileLog:
             poll_error="string(NULL)",
             polled_at=now(),
         )
-        return entries.select(*column_names(self.topic.schema))
+        return entries.select(*schemas.column_names(self.topic.schema))
 
 
 @dataclass(frozen=True)
@@ -163,7 +163,7 @@ class KafkaLog:
             poll_error="string(NULL)",
             polled_at=now(),
         )
-        return entries.select(*column_names(self.topic.schema))
+        return entries.select(*schemas.column_names(self.topic.schema))
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:

@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions import derive
+from wickline.schemas import column_names
 from wickline.session import cached
 from wickline.sources.files import Location
-from wickline.sources.tables import column_names, no_rows
+from wickline.sources.tables import no_rows
 
 _UNNAMED_STEP = "-"
 

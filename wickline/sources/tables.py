@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from wickline import schemas
 from wickline.sources.files import Location
@@ -39,11 +38,6 @@ def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path)
 
 
-def column_names(schema: str) -> list[str]:
-    """The top-level columns of a schema."""
-    return StructType.fromDDL(schema).fieldNames()
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so unions and joins with it vanish."""
     return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")

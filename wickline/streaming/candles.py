@@ -35,17 +35,14 @@ from wickline.operators.candles import (
     usable_trades,
 )
 from wickline.operators.lateness import is_late, with_clock
-from wickline.operators.trade_messages import (
-    LOG_ORDER,
-    accepted_trades,
-    check_trades,
-    rejected_trades,
-)
-from wickline.schemas import CANDLE, CANDLE_COLUMNS, PARTIAL_CANDLE, REJECTED_TRADE
+from wickline.operators.trade_messages import LOG_ORDER, accepted_trades, check_trades
+from wickline.schemas import CANDLE, CANDLE_COLUMNS, CHECKED_TRADE, PARTIAL_CANDLE
 from wickline.session import cached
 from wickline.settings import CANDLE_SECONDS, WATERMARK_SECONDS
+from wickline.sources.files import Location
 from wickline.sources.logs import MessageLog
 from wickline.sources.stores import AppendTable, CarriedRows, PartitionedTable
+from wickline.sources.tables import stream_files
 from wickline.streaming.service import Service
 
 # A batch function's input is opaque to the optimizer, so unused columns are dropped before it.
@@ -73,16 +70,17 @@ def closed_candles(
 class CandleService(Service):
     """Folds the trade log, from its earliest position, into the candle log.
 
-    Unusable messages go to ``quarantine_path`` with their reason. The service counts messages as
-    ``accepted`` or ``rejected``, accepted ones as ``folded`` or ``dropped_late``, and candles as
-    ``published``.
+    A first query parses each message once and writes it under ``checked_path``: as a typed trade
+    to ``status=accepted``, or with its reason to the quarantine, ``status=rejected``. A second
+    folds the accepted trades. The service counts messages as ``accepted`` or ``rejected``,
+    trades as ``taken`` and then as ``folded`` or ``dropped_late``, and candles as ``published``.
     """
 
     def __init__(
         self,
         trade_log: MessageLog,
         candle_log: MessageLog,
-        quarantine_path: str,
+        checked_path: str,
         state_dir: str,
         width: int = CANDLE_SECONDS,
         delay: int = WATERMARK_SECONDS,
@@ -90,27 +88,31 @@ class CandleService(Service):
         super().__init__(trade_log.spark, state_dir)
         self.trade_log = trade_log
         self.candle_log = candle_log
-        self.quarantine_path = quarantine_path
+        self.checked_path = checked_path
         self.width = check_width(width)
         self.delay = delay
 
     def writers(self) -> dict[str, DataStreamWriter]:
         checked = check_trades(self.trade_log.stream("earliest", self.state_dir))
-        trades = accepted_trades(checked).observe("trades", *named(accepted="count(*)"))
+        verdicts = named(accepted="count_if(reason IS NULL)", rejected="count(reason)")
+        validator = checked.observe("messages", *verdicts).writeStream.partitionBy("status")
+
+        Location(self.spark, self.checked_path).create_folder()
+        trades = accepted_trades(stream_files(self.spark, self.checked_path, CHECKED_TRADE))
+        trades = trades.observe("trades", *named(taken="count(*)"))
         candles = closed_candles(trades, self.width, self.delay, LOG_ORDER).observe(
             "candles", *named(published="count(*)", folded="coalesce(sum(trade_count), 0)")
         )
         # Windows close in time order, so a candle's start serves as its position in the log.
         messages = encode_candles(derive(candles, seq=to_micros("window_start")))
-        rejected = rejected_trades(checked).observe("quarantine", *named(rejected="count(*)"))
         return {
+            "validate": validator.format("parquet").option("path", self.checked_path),
             "candles": self.candle_log.writer(messages),
-            "quarantine": rejected.writeStream.format("parquet").option("path", self.quarantine_path),
         }
 
-    def quarantine(self) -> DataFrame:
-        """The messages that were set aside so far."""
-        return self.spark.read.schema(REJECTED_TRADE).parquet(self.quarantine_path)
+    def checked(self) -> DataFrame:
+        """All messages so far, for ``accepted_trades`` or ``rejected_trades`` to choose from."""
+        return self.spark.read.schema(CHECKED_TRADE).parquet(self.checked_path)
 
     def batch_counts(self, progress: dict) -> Counter[str]:
         """Count late trades as those that went neither into a candle nor into an open window.
@@ -121,7 +123,7 @@ class CandleService(Service):
         if any(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"]):
             batch_id = progress["batchId"]
             waiting = self._open_trades(batch_id) - self._open_trades(batch_id - 1)
-            counts["dropped_late"] = counts["accepted"] - counts["folded"] - waiting
+            counts["dropped_late"] = counts["taken"] - counts["folded"] - waiting
         return counts
 
     def _open_trades(self, batch_id: int) -> int:

@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickline.functions.times import HOUR, MICROS_PER_SECOND, seconds, to_micros
+from wickline.functions import derive
+from wickline.functions.times import HOUR, MICROS_PER_SECOND
+from wickline.operators.joins import lookup
 from wickline.operators.replays import (
-    IDENTIFIABLE,
-    IDENTITY,
     REPLAY_SECONDS,
-    original_trades,
+    SIGHTING,
+    repeated_fingerprints,
+    replayed,
     sightings,
-    slot_firsts,
 )
 from wickline.session import cached
-from wickline.sources.stores import AppendTable, partition_paths, write_partitioned
+from wickline.sources.stores import AppendTable, partition_paths
 from wickline.sources.tables import no_rows
 from wickline.streaming.service import Service
 
-_TRADE = "seq bigint, symbol string, exchange string, trade_id bigint, trade_time timestamp_ntz"
-_SIGHTING = f"{_TRADE}, received_at timestamp_ntz"
+_TRADE = """
+    seq bigint, symbol string, exchange string, trade_id bigint, trade_time timestamp_ntz,
+    price double, size double, received_at timestamp_ntz"""
 
 
 class TradeDedupService(Service):
@@ -29,7 +31,7 @@ class TradeDedupService(Service):
     ``dropDuplicatesWithinWatermark`` would not do: it forgets a trade at a moment that depends on
     the batch cuts, and a replay does not renew its memory. Here sightings are stored by the hour
     of receipt, and a micro-batch reads only the hours around its own. Hours that the feed has
-    left behind may be expired. The feed must come in ``seq`` order.
+    left behind may be expired. The feed must come in ``seq`` order. Counts ``replays``.
     """
 
     def __init__(
@@ -40,7 +42,7 @@ class TradeDedupService(Service):
         super().__init__(feed.sparkSession, state_dir)
         self.feed = feed
         self.horizon = horizon
-        self.table = AppendTable(self.spark, output_path, f"{_TRADE}, price double, size double")
+        self.table = AppendTable(self.spark, output_path, _TRADE)
         self._memory = f"{state_dir}/sightings"
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -48,27 +50,35 @@ class TradeDedupService(Service):
 
     def process(self, feed: DataFrame, batch_id: int) -> None:
         """Append the originals of a micro-batch and remember all its sightings."""
-        with cached(feed):
-            seen = sightings(feed, self._recall(feed, batch_id), self.horizon)
-            with cached(slot_firsts(seen)) as firsts:
-                self.table.append(original_trades(feed, seen, firsts, self.horizon), batch_id)
-            self._remember(feed, batch_id)
+        fresh = sightings(feed)
+        seen = derive(fresh, is_new="true").unionByName(
+            derive(self._recall(fresh, batch_id), is_new="false")
+        )
+        with (
+            cached(repeated_fingerprints(seen)) as repeated,
+            cached(lookup(seen, repeated, ["fingerprint"])) as suspects,
+            cached(replayed(suspects, self.horizon).where("is_new").select("seq")) as replays,
+        ):
+            # Counting fills the cache, so that Spark picks the join by the true size.
+            self.tally(batch_id, {"replays": replays.count()})
+            self.table.append(feed.join(replays, "seq", "left_anti"), batch_id)
+        self._remember(fresh, batch_id)
 
-    def _recall(self, feed: DataFrame, batch_id: int) -> DataFrame:
-        shifts = (-self.horizon, 0, self.horizon)
-        nearby = ", ".join(_hour_number(f"received_at + {seconds(shift)}") for shift in shifts)
-        paths = partition_paths(self._memory, "hour", feed.selectExpr(f"explode(array({nearby}))"))
+    def _recall(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        nearby = ", ".join(_hour_number(shift) for shift in (-self.horizon, 0, self.horizon))
+        paths = partition_paths(self._memory, "hour", fresh.selectExpr(f"explode(array({nearby}))"))
         if not paths:
-            return no_rows(self.spark, _SIGHTING)
-        reader = self.spark.read.schema(f"{_SIGHTING}, hour bigint, batch bigint")
+            return no_rows(self.spark, SIGHTING)
+        reader = self.spark.read.schema(f"{SIGHTING}, hour bigint, batch bigint")
         stored = reader.option("basePath", self._memory).parquet(*paths)
         return stored.where(f"batch < {batch_id:d}").drop("hour", "batch")
 
-    def _remember(self, feed: DataFrame, batch_id: int) -> None:
-        seen = feed.where(IDENTIFIABLE).select("seq", *IDENTITY, "received_at")
-        hour = _hour_number("received_at")
-        write_partitioned(seen, self._memory, "dynamic", hour=hour, batch=f"{batch_id:d}L")
+    def _remember(self, fresh: DataFrame, batch_id: int) -> None:
+        writer = derive(fresh, hour=_hour_number(), batch=f"{batch_id:d}L").write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._memory, partitionBy=["hour", "batch"])
 
 
-def _hour_number(time: str) -> str:
-    return f"{to_micros(time)} DIV {HOUR * MICROS_PER_SECOND}"
+def _hour_number(shift: int = 0) -> str:
+    """The hour, counted from the epoch, that is ``shift`` seconds after a sighting's receipt."""
+    return f"(received_us + {shift * MICROS_PER_SECOND}) DIV {HOUR * MICROS_PER_SECOND}"

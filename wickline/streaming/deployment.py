@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from wickline.operators.trade_messages import check_trades
+from wickline.operators.trade_messages import accepted_trades
+from wickline.schemas import CHECKED_TRADE
 from wickline.settings import CANDLE_SECONDS, DEFAULT_MODE, FRAME_SIZE, WATERMARK_SECONDS
 from wickline.sources.logs import CANDLES, TRADES, open_log
 from wickline.streaming.candles import CandleService
 from wickline.streaming.ingest import IngestService
 from wickline.streaming.monitor import ProgressJournal, signal_latencies, stage_loads
-from wickline.streaming.service import TRIGGER_SECONDS, serve
-from wickline.streaming.signals import SignalService
+from wickline.streaming.service import TRIGGER_SECONDS, serve_together
+from wickline.streaming.signals import SignalService, Sink
 from wickline.streaming.sinks import ReportSink, SignalSink
 
 
@@ -21,7 +23,8 @@ class Deployment:
     """Ingestion, candles and signals for one feed mode, with all their files under ``root``.
 
     Each stage has a state folder of its own and resumes independently of the others. The logs
-    are folders under ``root`` too, unless ``brokers`` names a Kafka cluster.
+    are folders under ``root`` too, unless ``brokers`` names a Kafka cluster. Kafka may deliver a
+    candle twice, so there the signal stage ignores stale ones.
     """
 
     def __init__(
@@ -35,6 +38,7 @@ class Deployment:
         delay: int = WATERMARK_SECONDS,
         frame_size: int = FRAME_SIZE,
         brokers: str | None = None,
+        extra_sinks: Sequence[Sink] = (),
     ):
         spark = feed.sparkSession
         kafka = brokers and f"kafka://{brokers}"
@@ -46,15 +50,15 @@ class Deployment:
         self.candles = CandleService(
             self.trade_log,
             self.candle_log,
-            f"{root}/quarantine/trades",
+            f"{root}/checked_trades",
             f"{root}/state/candles",
             width,
             delay,
         )
         self.signals = SignalService(
             self.candle_log,
-            [self.records, ReportSink(f"{root}/report")],
-            f"{root}/quarantine/candles",
+            [self.records, ReportSink(f"{root}/report"), *extra_sinks],
+            f"{root}/rejected_candles",
             f"{root}/state/signals",
             frame_size=frame_size,
             start="earliest",
@@ -73,15 +77,22 @@ class Deployment:
     def serve(self, stop: Event, interval: float = TRIGGER_SECONDS) -> None:
         """Run all stages side by side until ``stop`` is set."""
         self._create_logs()
-        serve(self.stages, stop, interval)
-
-    def health(self) -> DataFrame:
-        """Backlog and rate of every micro-batch so far, and the latency of the signals in it."""
-        trades = check_trades(self.trade_log.read()).where("reason IS NULL")
-        records = self.records.table.read(with_batch=True)
-        latencies = signal_latencies(trades, records, self.candles.width, self.candles.delay)
-        return stage_loads(self.journal.read()).join(latencies, ["stage", "batch_id"], "left")
+        serve_together(self.stages, stop, interval)
 
     def _create_logs(self) -> None:
         self.trade_log.create()
         self.candle_log.create()
+
+
+def deployment_health(
+    spark: SparkSession, root: str, width: int = CANDLE_SECONDS, delay: int = WATERMARK_SECONDS
+) -> DataFrame:
+    """Backlog and rate of every micro-batch so far, and the latency of the signals in it.
+
+    Only the files under ``root`` are read, so any process can watch a running deployment.
+    """
+    checked = spark.read.schema(CHECKED_TRADE).parquet(f"{root}/checked_trades")
+    records = SignalSink(spark, f"{root}/signals").table.read(with_batch=True)
+    latencies = signal_latencies(accepted_trades(checked), records, width, delay)
+    loads = stage_loads(ProgressJournal(spark, f"{root}/progress").read())
+    return loads.join(latencies, ["stage", "batch_id"], "left")

@@ -19,8 +19,10 @@ from wickline.operators.series import Series, preceding
 from wickline.sources.files import Location
 from wickline.streaming.service import BatchReport
 
-# Each stage, and the stage that reads what it publishes.
-NEXT_STAGE = {"ingest": "candles", "candles": "signals", "signals": None}
+# Each streaming query of a deployment, and the one that reads what it writes.
+NEXT_STAGE = {"ingest": "validate", "validate": "candles", "candles": "signals", "signals": None}
+
+_OUTPUT_COUNTS = ("published", "accepted", "judged")
 
 _ENTRY = """stage string, batch_id bigint, started_at timestamp_ntz, seconds double,
             rows_in bigint, rows_out bigint"""
@@ -34,7 +36,7 @@ class ProgressJournal:
         self.path = path
 
     def record(self, report: BatchReport) -> None:
-        """Note a finished micro-batch of one of the three stages."""
+        """Note a finished micro-batch of one of the deployment's queries."""
         if report.query not in NEXT_STAGE:
             return
         entry = {
@@ -43,7 +45,7 @@ class ProgressJournal:
             "started_at": report.started_at,
             "seconds": report.seconds,
             "rows_in": report.rows_in,
-            "rows_out": report.counts["published"] + report.counts["judged"],
+            "rows_out": sum(report.counts[name] for name in _OUTPUT_COUNTS),
         }
         file = Location(self.spark, f"{self.path}/{report.query}-{report.batch_id}.json")
         file.write_line(json.dumps(entry))

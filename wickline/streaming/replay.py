@@ -11,10 +11,8 @@ from wickline.functions.times import from_micros, to_micros
 from wickline.operators.series import quantile_cuts
 from wickline.streaming.service import Service
 
-REPLAY_BATCHES = 3
 
-
-def slices(rows: DataFrame, order: str = "seq", count: int = REPLAY_BATCHES) -> list[DataFrame]:
+def slices(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     """All rows, in up to ``count`` successive ranges of an integer or time column, nulls first."""
     is_time = isinstance(rows.schema[order].dataType, TimestampNTZType)
     cuts = quantile_cuts(rows, to_micros(order) if is_time else order, count)

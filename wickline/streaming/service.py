@@ -49,7 +49,7 @@ class Service(ABC):
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
-        """The service's queries by name, complete but for trigger and checkpoint."""
+        """The queries by name, upstream ones first, complete but for trigger and checkpoint."""
 
     def checkpoint(self, name: str) -> str:
         """Where the named query keeps its read position and operator state."""
@@ -67,22 +67,28 @@ class Service(ABC):
         return counts
 
     def drain(self) -> Counter[str]:
-        """Work off the input that is there now, stop, and return the counts so far."""
+        """Work off the input that is there now, query by query, and return the counts so far."""
         try:
-            self.start(availableNow=True)
-            for query in self._queries.values():
-                query.awaitTermination()
+            for name, writer in self.writers().items():
+                self._start(name, writer.trigger(availableNow=True)).awaitTermination()
         finally:
             self.stop()
         return self.counts
 
-    def start(self, **trigger: object) -> None:
-        """Start the queries with the given arguments of ``DataStreamWriter.trigger``."""
+    def serve(self, stop: Event, interval: float = TRIGGER_SECONDS) -> None:
+        """Run until ``stop`` is set, then finish what was received."""
+        serve_together([self], stop, interval)
+
+    def start(self, interval: float = TRIGGER_SECONDS) -> None:
+        """Start all queries, to look for new input every ``interval`` seconds until stopped."""
+        for name, writer in self.writers().items():
+            self._start(name, writer.trigger(processingTime=f"{interval * 1000:.0f} milliseconds"))
+
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         # A stream copies the session's settings, and its first start fixes the state partitions.
         with setting(self.spark, SHUFFLE_PARTITIONS, str(parallelism(self.spark))):
-            for name, writer in self.writers().items():
-                writer = writer.option("checkpointLocation", self.checkpoint(name))
-                self._queries[name] = writer.trigger(**trigger).start()
+            self._queries[name] = writer.start(checkpointLocation=self.checkpoint(name))
+        return self._queries[name]
 
     def check(self) -> None:
         """Take in the progress of the running queries, and raise the error of one that failed."""
@@ -123,11 +129,11 @@ class Service(ABC):
             listener(report)
 
 
-def serve(services: Sequence[Service], stop: Event, interval: float = TRIGGER_SECONDS) -> None:
+def serve_together(services: Sequence[Service], stop: Event, interval: float) -> None:
     """Run the services until ``stop`` is set, then let each in turn finish what it has received."""
     try:
         for service in services:
-            service.start(processingTime=f"{interval * 1000:.0f} milliseconds")
+            service.start(interval)
         while not stop.wait(interval):
             for service in services:
                 service.check()

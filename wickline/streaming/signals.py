@@ -8,7 +8,8 @@ rules, no Python runs on the rows, and one symbol's long backlog spreads over ma
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from wickline.operators.candle_messages import (
 )
 from wickline.operators.history import latest_candles
 from wickline.operators.indicators import check_frame_size
-from wickline.operators.series import Series, Windowed, arrival_series, preceding, sliding
+from wickline.operators.series import Series, micro_batch_series, preceding, sliding
 from wickline.operators.signals import with_signal
 from wickline.schemas import CANDLE, CANDLE_COLUMNS, REJECTED_CANDLE
 from wickline.session import cached
@@ -34,12 +35,10 @@ from wickline.streaming.service import Service
 
 logger = logging.getLogger(__name__)
 
-# A micro-batch with no more candles than this is too small to be worth cutting into chunks.
-SMALL_BATCH = 50_000
-
-# Carried candles have no place in the log. They sort first, by their number.
+# Carried candles have no place in the log. They sort first, by their number ``candles_seen``, and
+# ``archived`` says how many of the candles up to them came from the stored history.
 _ORDER = (*POLL_ORDER, "candles_seen")
-_CARRIED = f"{CANDLE}, candles_seen bigint, archived boolean"
+_CARRIED = f"{CANDLE}, candles_seen bigint, archived int"
 _IS_NEW = "seq IS NOT NULL"
 
 # Takes the judged candles of a micro-batch and its number; must be safe to call again with both.
@@ -59,7 +58,7 @@ class SignalService(Service):
         ignore_stale: take a candle only if it is newer than all before it. Otherwise arrival
             order alone decides, and a repeated candle counts again.
         history: clean candles that fill the frames on the very first start.
-        enrich: adds further columns from the same frames, such as a model's features.
+        features: further columns for the sinks, as formulas over the same frames.
     """
 
     def __init__(
@@ -73,7 +72,7 @@ class SignalService(Service):
         start: str = "latest",
         ignore_stale: bool = False,
         history: DataFrame | None = None,
-        enrich: Windowed | None = None,
+        features: Mapping[str, str] | None = None,
     ):
         super().__init__(candle_log.spark, state_dir)
         self.candle_log = candle_log
@@ -82,7 +81,7 @@ class SignalService(Service):
         self.start_position = check_start(start)
         self.ignore_stale = ignore_stale
         self.history = history
-        self.enrich = enrich
+        self.features = features or {}
         self.quarantine = AppendTable(self.spark, quarantine_path, REJECTED_CANDLE)
         self._frames = CarriedRows(self.spark, f"{state_dir}/frames", _CARRIED)
 
@@ -92,24 +91,37 @@ class SignalService(Service):
 
     def process(self, polls: DataFrame, batch_id: int) -> None:
         """Judge one micro-batch and hand each symbol's frame on to the next."""
-        checked = derive(check_polls(polls), msg_value="IF(outcome = 'candle', NULL, msg_value)")
+        checked = check_polls(polls).selectExpr(
+            *POLL_ORDER,
+            *CANDLE_COLUMNS,
+            "outcome",
+            "detail",
+            "IF(outcome = 'candle', NULL, msg_value) AS msg_value",
+        )
         with cached(checked):
             outcomes = self._set_aside(checked, batch_id)
-            arrived = outcomes.get("candle", 0)
-            candles = polled_candles(checked)
-            if arrived <= SMALL_BATCH:
-                series = Series(("symbol",), _ORDER)
+            if arrived := outcomes.get("candle", 0):
+                judged = self._advance(polled_candles(checked), arrived, batch_id)
             else:
-                series = arrival_series(candles, ["symbol"], _ORDER)
-            rows = candles.unionByName(self._carried(batch_id), allowMissingColumns=True)
-            with cached(self._judge(rows, series)) as judged:
-                frames = latest_candles(judged, self.frame_size, order="candles_seen")
-                self._frames.hand_on(frames, batch_id)
-                fresh = judged.where(_IS_NEW)
-                for sink in self.sinks:
-                    sink(fresh, batch_id)
-                taken = fresh.count() if self.ignore_stale else arrived
-        self.tally(batch_id, {**outcomes, "judged": taken, "ignored": arrived - taken})
+                judged = 0
+                self._frames.hand_on(self._carried(batch_id), batch_id)
+        self.tally(batch_id, {**outcomes, "judged": judged, "ignored": arrived - judged})
+
+    def _advance(self, candles: DataFrame, arrived: int, batch_id: int) -> int:
+        """Move the frames over the new candles, feed the sinks, and return how many were taken."""
+        series = micro_batch_series(candles, arrived, ["symbol"], _ORDER)
+        rows = candles.unionByName(self._carried(batch_id), allowMissingColumns=True)
+        with ExitStack() as caches:
+            if self.ignore_stale:
+                rows = _newer_only(rows, series)
+                if series.chunk:
+                    caches.enter_context(cached(rows))
+            judged = caches.enter_context(cached(self._judge(rows, series)))
+            self._frames.hand_on(latest_candles(judged, self.frame_size, "candles_seen"), batch_id)
+            fresh = judged.where(_IS_NEW)
+            for sink in self.sinks:
+                sink(fresh, batch_id)
+            return fresh.count() if self.ignore_stale else arrived
 
     def _set_aside(self, checked: DataFrame, batch_id: int) -> dict[str, int]:
         """Quarantine the polls without a usable candle, and count all polls by outcome."""
@@ -127,28 +139,35 @@ class SignalService(Service):
         if batch_id > 0 or self.history is None:
             return self._frames.before(batch_id)
         return latest_candles(self.history, self.frame_size).selectExpr(
-            *CANDLE_COLUMNS, "bigint(slot) AS candles_seen", "true AS archived"
+            *CANDLE_COLUMNS, "bigint(slot) AS candles_seen", "slot AS archived"
         )
 
     def _judge(self, rows: DataFrame, series: Series) -> DataFrame:
-        if self.ignore_stale:
-            dated = rows.where("window_start IS NOT NULL")
-            rows = preceding(dated, series, newest=("max", "window_start"))
-            rows = rows.where("newest IS NULL OR window_start > newest").drop("newest")
-        rows = preceding(
-            rows, series, carried=("max", "candles_seen"), earlier=("sum", f"int({_IS_NEW})")
-        )
-        rows = derive(rows, candles_seen="coalesce(candles_seen, coalesce(carried, 0) + earlier + 1)")
-
-        def judge(rows: DataFrame, window: WindowSpec) -> DataFrame:
-            frame = window.rowsBetween(1 - self.frame_size, 0)
-            judged = with_signal(rows, window, self.frame_size).withColumns(
-                {
-                    "previous_signal": F.lag("signal").over(window),
-                    "from_archive": F.count_if("archived").over(frame).cast("int"),
-                }
-            )
-            return self.enrich(judged, window) if self.enrich else judged
+        def judge(padded: DataFrame, window: WindowSpec) -> DataFrame:
+            judged = with_signal(padded, window, self.frame_size, **self.features)
+            return judged.withColumn("previous_signal", F.lag("signal").over(window))
 
         # One candle more than a frame needs, so that the previous signal is right as well.
-        return sliding(rows.drop("carried", "earlier"), series, judge, before=self.frame_size)
+        judged = preceding(
+            sliding(rows, series, judge, before=self.frame_size),
+            series,
+            rows,
+            carried=("max", "candles_seen"),
+            stored=("max", "archived"),
+            earlier=("sum", f"int({_IS_NEW})"),
+        )
+        counted = derive(
+            judged,
+            candles_seen="coalesce(candles_seen, coalesce(carried, 0) + earlier + 1)",
+            archived="coalesce(archived, stored, 0)",
+        )
+        left_behind = "candles_seen - frame_length"
+        framed = derive(counted, from_archive=f"int(greatest(archived - ({left_behind}), 0))")
+        return framed.drop("carried", "stored", "earlier")
+
+
+def _newer_only(candles: DataFrame, series: Series) -> DataFrame:
+    """The candles whose window is later than that of every earlier arrival of the symbol."""
+    dated = candles.where("window_start IS NOT NULL")
+    compared = preceding(dated, series, newest=("max", "window_start"))
+    return compared.where("newest IS NULL OR window_start > newest").drop("newest")
