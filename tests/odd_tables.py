@@ -12,7 +12,7 @@ from wickline.sources.tables import INPUT_TABLES
 
 SYMBOLS = ["HOT"] * 6 + ["AAA", "AAA", "B/USD", "B/USD", "aaa", " AAA", "ＡAA", "", None]
 ODD_NUMBERS = [None, float("nan"), float("inf"), float("-inf"), 0.0, -3.0, 1e6]
-BROKEN_PAYLOADS = [None, "", " ", "[]", "17", "null", '{"symbol": "HO', "{'symbol': 1}", "{} {}", "{}"]
+BROKEN_PAYLOADS = [None, "", " ", "[]", "17", "null", '{"symbol": "HO', "{'a': 1}", "{} {}", "{}"]
 ODD_TIMES = [
     None,
     1741485600,
@@ -36,7 +36,7 @@ def _feed(rng):
         second += rng.choice([0, 0.0004, 0.25, 0.5, 1, 1, 2, 10] * 30 + [300, 301, DAY / 3])
         price += rng.choice([-0.25, 0, 0.25])
         lag = rng.choice([0] * 20 + [0.5, 1, 11, 400, DAY])
-        row = trade(seq, second - lag, price, symbol=rng.choice(SYMBOLS), size=rng.randint(0, 5) / 1)
+        row = trade(seq, second - lag, price, symbol=rng.choice(SYMBOLS), size=rng.randint(0, 5))
         row["exchange"] = rng.choice(["V1", "v1", "", None])
         row["received_at"] = at(second - rng.choice([0] * 30 + [700]))
         if rows and rng.random() < 0.1:
@@ -79,7 +79,8 @@ def _candles(rng, count, second):
         second += rng.choice([0, 10, 10, 10, 20, 50] * 4 + [290, 3_600, DAY])
         symbol = rng.choice(SYMBOLS)
         close = closes[symbol] = closes[symbol] + rng.choice([-0.5, -0.25, 0, 0, 0, 0.25, 0.5])
-        row = candle(seq, second - rng.choice([0] * 30 + [10, 60, 0.25, 7_200]), close, symbol=symbol)
+        lag = rng.choice([0] * 30 + [10, 60, 0.25, 7_200])
+        row = candle(seq, second - lag, close, symbol=symbol)
         row |= dict(volume=rng.choice([10.0, 10.0, 12.0, 30.0]), stored_at=at(second + 12))
         row["high_price"] += rng.choice([0, 0.25, -0.25])
         if rows and rng.random() < 0.05:

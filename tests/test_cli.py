@@ -42,7 +42,7 @@ CANDLE_LOG = "--candle-log {data}/candle_log.parquet --output {out}"
             "signals",
             signals_sql.TRADE_LOG_BACKFILL_JOB,
         ),
-        ("query --name candles_10s --data {data} --save {out}/saved", "saved", feed_sql.CANDLES_10S),
+        ("query --name candles_10s --data {data} --save {out}/new", "new", feed_sql.CANDLES_10S),
     ],
     ids=lambda value: (value.split() or [""])[0],
 )

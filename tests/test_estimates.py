@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import pytest
 
+from tests.builders import table, trade
 from tests.comparing import run_sql
 from wickline.operators.sketches import distinct_activity, heavy_keys
 from wickline.plans import feed, history, history_sql, messages
+from wickline.schemas import FEED_TRADES
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
@@ -78,6 +80,11 @@ def test_large_distinct_counts_are_close_and_unmoved_by_replays(spark):
     assert (plain[0].symbols, plain[0].trades) == pytest.approx((50_000, 400_000), rel=0.05)
 
 
+def test_a_period_without_trade_numbers_has_no_distinct_trades(spark):
+    activity = distinct_activity(table(spark, [trade(1, 0, trade_id=None)], FEED_TRADES))
+    assert {row[2:] for row in activity.collect()} == {(1, 1, 0)}
+
+
 def test_heavy_keys(spark, data_dir):
     _, counts = run_sql(
         data_dir,
@@ -99,7 +106,7 @@ def test_heavy_keys(spark, data_dir):
 def test_heavy_keys_stand_out_among_more_keys_than_the_sketch_holds(spark):
     log = spark.range(300_000).selectExpr(
         "0 AS log_partition",
-        "CASE WHEN id % 100 = 0 THEN 'heavy' WHEN id % 250 = 1 THEN 'light' ELSE string(id) END msg_key",
+        "IF(id % 100 = 0, 'heavy', IF(id % 250 = 1, 'light', string(id))) AS msg_key",
     )
     (row,) = heavy_keys(log).collect()
     assert row.msg_key == "heavy" and row.messages == pytest.approx(3_000, abs=150)

@@ -48,7 +48,8 @@ def test_validation_accounts_for_every_message(spark, tmp_path):
     reasons = ["no_payload", "malformed", "no_symbol", "bad_price", "bad_time"]
     assert validated.counts == {"accepted": 2, **dict.fromkeys(reasons, 1)}
     assert_same_rows(validated.rejected.select("reason", "msg_value"), zip(reasons, payloads[2:]))
-    assert_same_rows(validated.accepted.select("trade_time", "size"), [(at(0.5), 1.0), (at(1.5), None)])
+    accepted = validated.accepted.select("trade_time", "size")
+    assert_same_rows(accepted, [(at(0.5), 1.0), (at(1.5), None)])
 
 
 def test_backfill_replaces_its_dates_and_leaves_the_others(spark, tmp_path):
@@ -105,8 +106,9 @@ def test_a_load_counts_once_whether_repeated_or_interrupted(spark, tmp_path, fai
     assert DailyLoader(spark, str(tmp_path)).catch_up(feed) == DAYS[1:]
     assert loader.catch_up(feed) == []
 
+    shown = ("open_price", "close_price", "trade_count", "loads", "last_load")
     assert_same_rows(
-        loader.table.read().select("open_price", "close_price", "trade_count", "loads", "last_load"),
+        loader.table.read().select(*shown),
         [(2.0, 5.0, 2, 2, DAYS[1]), (9.0, 9.0, 1, 1, DAYS[2])],
     )
 
@@ -121,6 +123,21 @@ def test_a_repair_reaches_the_full_backfill_and_then_rests(spark, odd_dir, tmp_p
     assert store.repair(candles).isEmpty()
 
 
+def test_a_rebuild_refuses_a_folder_that_holds_something_else(spark, odd_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        SignalStore(spark, str(tmp_path)).rebuild(stored_candles(spark, odd_dir))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_an_update_replaces_the_whole_candle_even_if_its_values_are_unchanged(spark, tmp_path):
+    store = CandleStore(spark, str(tmp_path))
+    store.rebuild(table(spark, [candle(1, 0, window_end=None)], schemas.CANDLE_ARCHIVE))
+    outcomes = store.upsert(table(spark, [candle(2, 0)], schemas.CANDLE_ARCHIVE))
+    assert_same_rows(outcomes, [("AAA", at(0), "unchanged")])
+    assert store.table.read().first().window_end == at(10)
+
+
 def test_clipping_goes_on_until_no_print_stands_out(spark):
     prices = [100.0] * 40 + [10.0**power for power in range(3, 9)]
     feed = table(spark, [trade(i, i, price) for i, price in enumerate(prices)], schemas.FEED_TRADES)

@@ -97,7 +97,7 @@ def log(spark, payloads):
 
 def test_trades_decode_as_a_strict_parser_reads_them(log, payloads):
     expected = [
-        (offset, text(fields.get("symbol")), number(fields.get("price")), number(fields.get("size")))
+        (offset, text(fields.get("symbol")), *map(number, map(fields.get, ("price", "size"))))
         for offset, fields in enumerate(map(strict_object, payloads))
         if fields is not None
     ]
@@ -185,7 +185,8 @@ def test_numbers_survive_encoding_to_the_last_bit(spark):
 
 def test_republished_candles_hold_the_stored_values(spark, odd_dir):
     columns = ["seq", "symbol", *schemas.CANDLE_VALUES]
-    _, stored = run_sql(odd_dir, f"WITH {inputs_sql.CANDLES} SELECT {', '.join(columns)} FROM candles")
+    statement = f"WITH {inputs_sql.CANDLES} SELECT {', '.join(columns)} FROM candles"
+    _, stored = run_sql(odd_dir, statement)
     published = messages.candle_encode(spark, odd_dir)
     assert_same_rows(published.select(*columns), stored)
     assert {tuple(json.loads(row.msg_value)) for row in published.collect()} == {
@@ -216,7 +217,7 @@ def test_kafka_records_round_trip_in_the_order_of_each_symbol(spark):
     rows = [trade(seq, 0, symbol="AÉ"[seq % 2]) for seq in range(50, 0, -1)]
     sent = encode_trades(table(spark, rows, schemas.FEED_TRADES).withColumn("price", F.col("seq")))
     records = KafkaLog.to_records(sent).selectExpr(
-        "*", "'raw' AS topic", "0 AS partition", "0L AS offset", "timestamp_seconds(60) AS timestamp"
+        "*", "'raw' topic", "0 partition", "0L offset", "timestamp_seconds(60) timestamp"
     )
     entries = KafkaLog(spark, "unused:1", TRADES).from_records(records)
     assert entries.columns == schemas.column_names(schemas.TRADE_LOG)

@@ -73,7 +73,8 @@ def test_live_direction_beats_chance(spark, sample_dir):
 
 def test_volume_forecast_beats_the_last_volume(spark, sample_dir):
     tested = learning.learned_volume_forecast(spark, sample_dir).toPandas()
-    error, naive = (np.log(tested[name] / tested.next_volume).abs() for name in ("forecast", "volume"))
+    error = np.log(tested.forecast / tested.next_volume).abs()
+    naive = np.log(tested.volume / tested.next_volume).abs()
     assert len(tested) >= 1_000 and error.mean() <= 0.92 * naive.mean()
 
 
@@ -84,7 +85,8 @@ def test_volume_forecast_is_positive_and_finite_on_odd_rows(spark, odd_dir):
         f"""SELECT symbol, window_start, volume, lead(volume) OVER {inputs_sql.BY_WINDOW} AS later
             FROM ({HELD_OUT}) QUALIFY volume > 0 AND later > 0""",
     )
-    assert_same_rows(forecasts.where("forecast > 0 AND forecast < 1e308").drop("forecast"), expected)
+    sound = forecasts.where("forecast > 0 AND forecast < 1e308")
+    assert_same_rows(sound.drop("forecast"), expected)
 
 
 def test_regimes_are_tight_and_well_separated(spark, sample_dir):
@@ -103,7 +105,8 @@ def test_every_odd_frame_is_a_point_with_a_regime(spark, odd_dir):
         odd_dir,
         f"""WITH {inputs_sql.SIGNALS}
             SELECT symbol, window_start, rsi / 100, least(greatest(price_position, 0), 1),
-                   CASE WHEN volume_long > 0 THEN least(greatest(volume_short / volume_long / 2, 0), 1)
+                   CASE WHEN volume_long > 0
+                        THEN least(greatest(volume_short / volume_long / 2, 0), 1)
                         ELSE 0.5 END
             FROM frames""",
     )

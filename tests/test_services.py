@@ -217,7 +217,8 @@ def test_frames_outlast_a_batch_of_nothing_but_faults(spark, bench):
     service = bench.run_on_candles(outputs, frame_size=3)
     assert_same_rows(service.quarantine.read(), [(4, "transport_error", "timeout", None)])
     bench.run_on_candles(outputs, *rising([5]), frame_size=3)
-    decisions = [line.split()[1] for line in console.getvalue().splitlines() if "Confidence" in line]
+    lines = console.getvalue().splitlines()
+    decisions = [line.split()[1] for line in lines if "Confidence" in line]
     assert decisions == ["WAIT", "WAIT", "BUY"]
 
 
@@ -241,7 +242,12 @@ def test_history_fills_the_frames_on_the_first_start_only(spark, bench):
 
 @pytest.mark.parametrize(
     "name",
-    ["generate_signals_job", "stream_signals_warm_start", "stream_signal_board", "stream_trade_dedup"],
+    [
+        "generate_signals_job",
+        "stream_signals_warm_start",
+        "stream_signal_board",
+        "stream_trade_dedup",
+    ],
 )
 def test_large_batches_are_cut_into_chunks_with_the_same_result(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(series, "SMALL_BATCH", 0)

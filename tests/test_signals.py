@@ -48,7 +48,7 @@ FRAMES = {
         ],
     ),
     "from zero": ([0] + [100] * 9, SURGING, "BUY", 0.8, RISE_REASONS[::2]),
-    "on the thresholds": ([0.2] * 9 + [0.201], [6.4] * 7 + [8.4] * 3, "BUY", 0.8, RISE_REASONS[::2]),
+    "borderline": ([0.2] * 9 + [0.201], [6.4] * 7 + [8.4] * 3, "BUY", 0.8, RISE_REASONS[::2]),
 }
 
 

@@ -21,7 +21,7 @@ from wickline.operators.history import clean_candles
 from wickline.operators.subscriptions import default_subscriptions
 from wickline.plans.catalog import QUERIES
 from wickline.session import open_session
-from wickline.sources.logs import CANDLES, START_POSITIONS, TRADES, open_log
+from wickline.sources.logs import CANDLES, START_POSITIONS, TRADES, MessageLog, Topic, open_log
 from wickline.sources.tables import stream_files
 from wickline.streaming import sinks
 from wickline.streaming.candles import CandleService, ChartCandleService, StrictCandleService
@@ -115,6 +115,13 @@ def _subscriptions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(schemas.SUBSCRIPTIONS).parquet(args.subscriptions)
 
 
+def _input_log(spark: SparkSession, address: str, topic: Topic) -> MessageLog:
+    """A log to consume. It is created if need be, so that the stages can start in any order."""
+    log = open_log(spark, address, topic)
+    log.create()
+    return log
+
+
 def _archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CANDLE_ARCHIVE).parquet(path)
 
@@ -148,14 +155,15 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the subscribed symbols' trades to the trade log."""
     log = open_log(spark, args.trade_log, TRADES)
     state = f"{args.output}/state"
-    _run(IngestService(_feed(spark, args), _subscriptions(spark, args), log, state, args.mode), args)
+    service = IngestService(_feed(spark, args), _subscriptions(spark, args), log, state, args.mode)
+    _run(service, args)
 
 
 @command("candles", f"trade-log candle-log width delay {_SERVICE}")
 def _candles(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the trade log into the candle log."""
     service = CandleService(
-        open_log(spark, args.trade_log, TRADES),
+        _input_log(spark, args.trade_log, TRADES),
         open_log(spark, args.candle_log, CANDLES),
         f"{args.output}/checked_trades",
         f"{args.output}/state",
@@ -184,7 +192,7 @@ def _signals(spark: SparkSession, args: argparse.Namespace) -> None:
             raise SystemExit(f"the direction model needs frames of {settings.FRAME_SIZE} candles")
         outputs.append(direction.DirectionSink(spark, args.model, f"{root}/scores"))
     service = SignalService(
-        open_log(spark, args.candle_log, CANDLES),
+        _input_log(spark, args.candle_log, CANDLES),
         outputs,
         f"{root}/rejected_candles",
         f"{root}/state",
@@ -228,7 +236,7 @@ def _silences(spark: SparkSession, args: argparse.Namespace) -> None:
 @command("poll-metrics", f"candle-log {_SERVICE}")
 def _poll_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep hourly figures on what the candle log delivers."""
-    log = open_log(spark, args.candle_log, CANDLES)
+    log = _input_log(spark, args.candle_log, CANDLES)
     _run(PollMetricsService(log, f"{args.output}/figures", f"{args.output}/state"), args)
 
 
@@ -261,7 +269,7 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     candles = CandleStore(spark, f"{args.output}/candles")
     candles.upsert(decode_candles(open_log(spark, args.candle_log, CANDLES).read()))
     signals = SignalStore(spark, f"{args.output}/signals", args.frame_size)
-    changes = signals.repair(candles.table.read().where("volume IS NOT NULL"))
+    changes = signals.repair(candles.table.read())
     logger.info("%d signals added or changed", changes.count())
 
 

@@ -21,7 +21,8 @@ def keep_where(rows: DataFrame, condition: str) -> DataFrame:
     Catalyst pushes a plain filter down by copying their formulas into it, once for each mention,
     until the generated method is too long for the JIT compiler. It cannot pass a generator.
     """
-    return rows.selectExpr("*", f"explode(array({condition})) AS is_kept").where("is_kept").drop("is_kept")
+    judged = derive(rows, is_kept=f"explode(array({condition}))")
+    return judged.where("is_kept").drop("is_kept")
 
 
 def named(**formulas: str) -> list[Column]:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from wickline.functions import derive
+
 _CORRUPT = "_corrupt_payload"
 _STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                   'columnNameOfCorruptRecord', '{_CORRUPT}')"""
@@ -41,15 +43,13 @@ def with_payload(messages: DataFrame, fields: Mapping[str, Kind]) -> DataFrame:
     """
     text = "msg_value"
     typed = _parse(text, {name: kind.spark_type for name, kind in fields.items()})
-    is_regular = " AND ".join(
-        [
-            _is_whole("quick", text),
-            *(f"quick.{name} NOT RLIKE r'{_OTHER_LITERAL}'" for name in fields if fields[name].quoted),
-        ]
-    )
+    # A string field takes any value's text, so one that reads like another JSON value is in doubt.
+    strings = [name for name, kind in fields.items() if kind.quoted]
+    beyond_doubt = [f"quick.{name} NOT RLIKE r'{_OTHER_LITERAL}'" for name in strings]
+    is_regular = " AND ".join([_is_whole("quick", text), *beyond_doubt])
     payload = f"IF({is_regular}, quick, IF({is_object(text)}, {_read_closely(text, fields)}, NULL))"
     # Catalyst would copy the parse into every filter on its fields; it cannot pass a generator.
-    return messages.selectExpr("*", f"explode(transform(array({typed}), quick -> {payload})) payload")
+    return derive(messages, payload=f"explode(transform(array({typed}), quick -> {payload}))")
 
 
 def _parse(text: str, types: Mapping[str, str]) -> str:
@@ -83,7 +83,8 @@ def is_object(text: str) -> str:
 
 def _is_whole(parsed: str, text: str) -> str:
     """True if the parse met no error and nothing trails the object that it read."""
-    ends_at_first_brace = f"octet_length(substring_index({text}, '}}', 1)) + 1 = octet_length({text})"
+    before_brace = f"substring_index({text}, '}}', 1)"
+    ends_at_first_brace = f"octet_length({before_brace}) + 1 = octet_length({text})"
     # Whatever trails the object spoils it as an array's only item or as an object's only value.
     stands_alone = f"""json_array_length('[' || {text} || ']') <=> 1
         AND size(json_object_keys('{{"only":' || {text} || '}}')) <=> 1"""

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions import derive
-from wickline.operators.candles import merge_partials, partial_candles, usable_trades
+from wickline.functions import derive, named
+from wickline.operators.candles import (
+    WINDOW_KEY,
+    merge_partials,
+    partial_values,
+    usable_trades,
+    with_window,
+)
 from wickline.operators.history import clean_candles, restated_candles
 from wickline.schemas import CANDLE, CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, PARTIAL_CANDLE
 from wickline.settings import CANDLE_SECONDS
@@ -34,16 +41,17 @@ class CandleStore:
         That is 'inserted', 'updated' or 'unchanged'. Only dates with a change are rewritten.
         """
         self.table.recover()
-        values = f"struct({', '.join(CANDLE_VALUES)})"
         updates = materialize(restated_candles(delivered).select(*CANDLE_COLUMNS), "updates")
-        stored = self.table.read_touched(updates).selectExpr(*CANDLE_KEY, f"{values} AS stored")
+        stored = self.table.read_touched(updates).selectExpr(*CANDLE_KEY, "struct(*) AS stored")
+        same_values = " AND ".join(f"{name} <=> stored.{name}" for name in CANDLE_VALUES)
         compared = derive(
             updates.join(stored, list(CANDLE_KEY), "left"),
             outcome=f"""CASE WHEN stored IS NULL THEN 'inserted'
-                             WHEN stored <=> {values} THEN 'unchanged' ELSE 'updated' END""",
+                             WHEN {same_values} THEN 'unchanged' ELSE 'updated' END""",
+            is_stored=f"{same_values} AND window_end <=> stored.window_end",
         )
         outcomes = materialize(compared.drop("stored"), "outcomes")
-        self.table.upsert(outcomes.where("outcome != 'unchanged'").drop("outcome"), CANDLE_KEY)
+        self.table.upsert(outcomes.where("NOT is_stored").select(*CANDLE_COLUMNS), CANDLE_KEY)
         return outcomes.select(*CANDLE_KEY, "outcome")
 
 
@@ -55,7 +63,8 @@ class DailyLoader:
     """
 
     def __init__(self, spark: SparkSession, path: str, width: int = CANDLE_SECONDS):
-        self.table = PartitionedTable(spark, path, f"{PARTIAL_CANDLE}, loads bigint, last_load date")
+        schema = f"{PARTIAL_CANDLE}, loads bigint, last_load date"
+        self.table = PartitionedTable(spark, path, schema)
         self.width = width
 
     @staticmethod
@@ -65,23 +74,28 @@ class DailyLoader:
 
     def load(self, feed: DataFrame, day: date) -> None:
         """Merge the trades received on the day into the table, unless that was done before."""
-        received = feed.where(
-            f"""received_at >= TIMESTAMP_NTZ '{day}'
-                AND received_at < TIMESTAMP_NTZ '{day + timedelta(days=1)}'"""
-        )
-        fresh = partial_candles(usable_trades(received), self.width)
+        self._merge(self._daily_partials(feed), day)
 
-        def add(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            return merge_partials(stored, fresh, loads="sum(loads)", last_load="max(last_load)")
+    def catch_up(self, feed: DataFrame, last_day: date = date.max) -> list[date]:
+        """Load, in order, the feed's days up to ``last_day`` that are missing, and return them.
 
-        self.table.merge(derive(fresh, loads="1L", last_load=f"DATE '{day}'"), add, step=str(day))
+        The feed is read once, however many days that is: each day's candles are staged first.
+        """
+        partials = self._daily_partials(feed)
+        done = [date.fromisoformat(step) for step in self.table.applied_steps()]
+        due = partials.where((partials.last_load <= last_day) & ~partials.last_load.isin(done))
+        staged = materialize(due, "daily-loads", "last_load")
+        days = sorted(day for (day,) in staged.select("last_load").distinct().collect())
+        for day in days:
+            self._merge(staged, day)
+        return days
+
+    def _daily_partials(self, feed: DataFrame) -> DataFrame:
+        trades = with_window(usable_trades(feed), self.width)
+        loads = trades.groupBy(*WINDOW_KEY, *named(last_load="to_date(received_at)"))
+        return loads.agg(*partial_values(), *named(loads="1L"))
+
+    def _merge(self, partials: DataFrame, day: date) -> None:
+        add = partial(merge_partials, loads="sum(loads)", last_load="max(last_load)")
+        self.table.merge(partials.where(f"last_load = DATE '{day}'"), add, step=str(day))
         logger.info("trades received on %s are loaded", day)
-
-    def catch_up(self, feed: DataFrame, last_day: date = date.max) -> list[date]:
-        """Load, in order, the feed's days up to ``last_day`` that are missing, and return them."""
-        done = self.table.applied_steps()
-        days = [day for (day,) in feed.selectExpr("to_date(received_at)").distinct().collect()]
-        missing = sorted(day for day in days if day <= last_day and str(day) not in done)
-        for day in missing:
-            self.load(feed, day)
-        return missing

@@ -37,7 +37,7 @@ def validate_trade_log(log: DataFrame, path: str, time_reading: str = "cut") ->
     counts = {reason: f"count_if(reason = '{reason}')" for reason in REJECTIONS}
     checked = check_trades(log, time_reading)
     observed = checked.observe(outcomes, *named(accepted="count_if(reason IS NULL)", **counts))
-    written = write_table(observed, path, "status")
+    written = write_table(observed, path, "status", replace=True)
     logger.info("trade log validated: %s", outcomes.get)
     return ValidatedLog(
         accepted_trades(written.where("status = 'accepted'")),

@@ -12,7 +12,8 @@ from wickline.operators.signals import RULE_NAMES
 def pattern_rates(candles: DataFrame) -> DataFrame:
     """For each pattern of rule flags, the smoothed rate on earlier dates and the later real one."""
     split = split_by_date(example_history(candles, *RULE_NAMES)).where(HAS_MOVED)
-    examples = derive(split.train, held_out="false").unionByName(derive(split.test, held_out="true"))
+    train, test = derive(split.train, held_out="false"), derive(split.test, held_out="true")
+    examples = train.unionByName(test)
     pattern = " || ".join(f"IF({name}, '1', '0')" for name in RULE_NAMES)
     return examples.groupBy(*named(rule_pattern=pattern)).agg(
         *named(

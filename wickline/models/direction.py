@@ -88,7 +88,8 @@ def train_and_test(candles: DataFrame, output_dir: str) -> DataFrame:
     split = split_by_date(direction_examples(candles))
     model = train(split.train, f"{output_dir}/model.json")
     tested = derive(with_chance(split.test.where(HAS_MOVED), model), went_up=WENT_UP)
-    quality = areas_under_curve(tested, model_auc="p_up", rules_auc="bullish_points - bearish_points")
+    points = "bullish_points - bearish_points"
+    quality = areas_under_curve(tested, model_auc="p_up", rules_auc=points)
     Location(candles.sparkSession, f"{output_dir}/quality.json").write_line(json.dumps(quality))
     logger.info("direction on held-out dates: %s", quality)
     return tested.select(*CANDLE_KEY, "went_up", "p_up")
@@ -102,7 +103,8 @@ class DirectionSink:
         self.table = AppendTable(
             spark,
             path,
-            "symbol string, window_start timestamp_ntz, seq bigint, close_price double, p_up double",
+            """symbol string, window_start timestamp_ntz, seq bigint, close_price double,
+               p_up double""",
         )
 
     def __call__(self, judged: DataFrame, batch_id: int) -> None:

@@ -51,10 +51,12 @@ def example_history(candles: DataFrame, *columns: str, **features: str) -> DataF
 
 def split_by_date(examples: DataFrame, test_share: float = TEST_SHARE) -> Split:
     """Hold out the latest dates. A candle whose successor lies on one of them is not trained on."""
-    dates = sorted(day for (day,) in examples.selectExpr("to_date(window_start)").distinct().collect())
+    calendar = examples.selectExpr("to_date(window_start)").distinct()
+    dates = sorted(day for (day,) in calendar.collect())
     if not dates:
         return Split(examples, examples)
     first_test = f"TIMESTAMP_NTZ '{dates[-math.ceil(test_share * len(dates))]}'"
     return Split(
-        examples.where(f"next_start < {first_test}"), examples.where(f"window_start >= {first_test}")
+        train=examples.where(f"next_start < {first_test}"),
+        test=examples.where(f"window_start >= {first_test}"),
     )

@@ -110,7 +110,7 @@ def _value_faults(candles: DataFrame, width: int) -> DataFrame:
 
 
 def _repeat_faults(candles: DataFrame, series: Series) -> DataFrame:
-    """Later deliveries of a window. They meet the first one chunk by chunk, however many they are."""
+    """Later deliveries of a window. However many, they meet the first one chunk by chunk."""
     part = [*CANDLE_KEY, series.chunk]
     firsts = {name: f"min_by({name}, seq)" for name in CANDLE_VALUES}
     values = f"struct({', '.join(CANDLE_VALUES)})"

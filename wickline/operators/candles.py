@@ -111,7 +111,8 @@ def count_candles(feed: DataFrame, trades_per_candle: int = 100) -> DataFrame:
     """Candles of a fixed number of usable trades each, cut in arrival order."""
     if trades_per_candle < 1:
         raise ValueError("a candle needs at least one trade")
-    numbered = preceding(usable_trades(feed), arrival_series(feed, ["symbol"]), earlier=("sum", "1"))
+    series = arrival_series(feed, ["symbol"])
+    numbered = preceding(usable_trades(feed), series, earlier=("sum", "1"))
     return (
         derive(numbered, candle_no=f"earlier DIV {trades_per_candle:d} + 1")
         .groupBy("symbol", "candle_no")
@@ -120,7 +121,7 @@ def count_candles(feed: DataFrame, trades_per_candle: int = 100) -> DataFrame:
 
 
 def daily_summary(trades: DataFrame) -> DataFrame:
-    """A candle for each symbol and day, with its VWAP and the change from the trading day before."""
+    """A candle for each symbol and day, with its VWAP and the change from its previous day."""
     days = (
         derive(trades, trade_date="to_date(trade_time)")
         .groupBy("symbol", "trade_date")

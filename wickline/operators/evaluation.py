@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions import derive, keep_where, named
@@ -16,6 +16,7 @@ from wickline.operators.indicators import TREND_INPUTS, measure_trend, with_fram
 from wickline.operators.series import CANDLE_SERIES, arrival_series, preceding, sliding
 from wickline.operators.signals import (
     IS_ACTION,
+    RULE_NAMES,
     RULES,
     signal_history,
     with_decision,
@@ -30,7 +31,7 @@ def _signals_with_later(candles: DataFrame, frame_size: int, **later: tuple[str,
     """The signal history, with a column for each ``name=(column, candles ahead)``."""
 
     def judge(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        leads = {name: F.lead(column, ahead).over(window) for name, (column, ahead) in later.items()}
+        leads = {name: F.lead(*source).over(window) for name, source in later.items()}
         return with_signal(rows, window, frame_size).withColumns(leads)
 
     farthest = max(ahead for _, ahead in later.values())
@@ -58,7 +59,7 @@ def forward_returns(
     pairs = (
         _signals_with_later(candles, frame_size, **later)
         .where("warm AND close_price > 0")
-        .selectExpr("signal", "int(rint(100 * confidence)) AS confidence_pct", "close_price", *later)
+        .selectExpr("*", "int(rint(100 * confidence)) AS confidence_pct")
         .selectExpr("*", f"stack({len(later)}, {stacked}) AS (horizon, later_close)")
         .where("later_close > 0")
     )
@@ -78,7 +79,7 @@ def hit_rates(candles: DataFrame, frame_size: int = FRAME_SIZE) -> DataFrame:
     outcomes = (
         _signals_with_later(candles, frame_size, next_close=("close_price", 1))
         .where("warm AND next_close IS NOT NULL")
-        .groupBy("symbol", *(rule.name for rule in RULES), *named(move="sign(next_close - close_price)"))
+        .groupBy("symbol", *RULE_NAMES, *named(move="sign(next_close - close_price)"))
         .agg(*named(candles="count(*)"))
     )
     counts = (
@@ -167,13 +168,16 @@ def minute_confirmations(candles: DataFrame, frame_size: int = FRAME_SIZE) -> Da
         *CANDLE_KEY, "signal", period_start("window_start", MINUTE).alias("minute")
     )
     is_finished = f"minute + {seconds(MINUTE)} <= window_start + {seconds(CANDLE_SECONDS)}"
-    paired = derive(actions.join(minutes, ["symbol", "minute"]), known=f"IF({is_finished}, own, previous)")
+    paired = actions.join(minutes, ["symbol", "minute"])
+    paired = derive(paired, known=f"IF({is_finished}, own, previous)")
     return paired.selectExpr(
         *CANDLE_KEY, "signal", "known.*", "signal <=> known.minute_signal AS confirmed"
     )
 
 
-def next_trades(trades: DataFrame, patience: int = MINUTE, frame_size: int = FRAME_SIZE) -> DataFrame:
+def next_trades(
+    trades: DataFrame, patience: int = MINUTE, frame_size: int = FRAME_SIZE
+) -> DataFrame:
     """For each BUY or SELL, the first trade within ``patience`` seconds of its becoming known.
 
     A signal is known one watermark delay after its window ends, which lies within the following

@@ -44,7 +44,7 @@ def _one_per_window(landed: DataFrame, pick: str) -> DataFrame:
 def latest_candles(
     candles: DataFrame, frame_size: int = FRAME_SIZE, order: str = "window_start"
 ) -> DataFrame:
-    """Each symbol's last candles, numbered in ``slot`` from the oldest; ``warm`` if they are enough.
+    """Each symbol's last candles, numbered in ``slot`` from the oldest; ``warm`` if a full frame.
 
     Spark applies the limit in every task before the shuffle, so no history is gathered.
     """
@@ -88,7 +88,7 @@ def roll_up(candles: DataFrame, widths: Sequence[int] = (MINUTE, HOUR, DAY)) ->
 def fill_gaps(
     candles: DataFrame, longest_gap: int = 5 * MINUTE, width: int = CANDLE_SECONDS
 ) -> DataFrame:
-    """The candles, plus flat ones at the last close through gaps of up to ``longest_gap`` seconds."""
+    """The candles, plus flat ones at the last close in gaps up to ``longest_gap`` seconds."""
 
     def with_next_start(rows: DataFrame, window: WindowSpec) -> DataFrame:
         return rows.withColumn("next_start", F.lead("window_start").over(window))

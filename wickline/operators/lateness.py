@@ -29,7 +29,8 @@ def with_clock(
     clock stood before this part of the feed.
     """
     trades = preceding(usable_trades(feed), arrival_series(feed), clock=("max", "trade_time"))
-    trades = derive(with_window(trades, width), clock=f"greatest(clock, {from_micros(clock_micros)})")
+    clock = f"greatest(clock, {from_micros(clock_micros)})"
+    trades = derive(with_window(trades, width), clock=clock)
     return derive(trades, overdue_us=micros_between("window_end", "clock"))
 
 

@@ -46,7 +46,9 @@ def replayed(seen: DataFrame, horizon: int = REPLAY_SECONDS) -> DataFrame:
     """
     length = horizon * MICROS_PER_SECOND
     slots = derive(
-        seen, trade=f"struct({', '.join(IDENTITY)})", slot=f"received_us - pmod(received_us, {length})"
+        seen,
+        trade=f"struct({', '.join(IDENTITY)})",
+        slot=f"received_us - pmod(received_us, {length})",
     )
     marked = preceding(
         derive(slots, pair=f"explode(array(slot, slot + {length}))"),

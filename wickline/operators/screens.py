@@ -88,7 +88,8 @@ def rsi_episodes(indicators: DataFrame) -> DataFrame:
         candles="count(*)",
         extreme_rsi="IF(rsi_oversold, min(rsi), max(rsi))",
     )
-    return extremes.groupBy("symbol", "rsi_oversold", "run").agg(*figures).drop("rsi_oversold", "run")
+    runs = extremes.groupBy("symbol", "rsi_oversold", "run").agg(*figures)
+    return runs.drop("rsi_oversold", "run")
 
 
 def breakouts(candles: DataFrame, range_size: int = FRAME_SIZE) -> DataFrame:
@@ -118,7 +119,7 @@ def breakouts(candles: DataFrame, range_size: int = FRAME_SIZE) -> DataFrame:
 
 def breadth_by_minute(signals: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """How the subscribed symbols of each feed mode stood at the end of each minute."""
-    standing = _last_of_period(signals, MINUTE, "signal").withColumnRenamed("period", "minute_start")
+    standing = derive(_last_of_period(signals, MINUTE, "signal"), minute_start="period")
     counts = named(
         buys="count_if(signal = 'BUY')",
         sells="count_if(signal = 'SELL')",

@@ -1,4 +1,4 @@
-"""The rules that turn indicators into BUY, SELL, HOLD or WAIT, defined once for batch and stream."""
+"""The rules that turn indicators into BUY, SELL, HOLD or WAIT, for batch and stream alike."""
 
 from __future__ import annotations
 
@@ -73,7 +73,8 @@ IS_ACTION = "signal IN ('BUY', 'SELL')"
 
 def with_scores(indicators: DataFrame) -> DataFrame:
     """Add a flag for each rule and the points of both sides. A null indicator earns nothing."""
-    flags = derive(indicators, **{rule.name: f"coalesce({rule.condition}, false)" for rule in RULES})
+    conditions = {rule.name: f"coalesce({rule.condition}, false)" for rule in RULES}
+    flags = derive(indicators, **conditions)
 
     def points(side: int) -> str:
         return " + ".join(f"int({rule.name})" for rule in RULES if rule.side == side)

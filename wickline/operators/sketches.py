@@ -20,7 +20,8 @@ TRACKED_KEYS = 10_000
 def _quantile(value: str, share: float, shares: tuple[float, ...]) -> str:
     """One of several quantiles; Spark keeps a single sketch for all that name the same shares."""
     levels = ", ".join(f"{level}D" for level in shares)
-    return f"percentile_approx({value}, array({levels}), {QUANTILE_ACCURACY})[{shares.index(share)}]"
+    quantiles = f"percentile_approx({value}, array({levels}), {QUANTILE_ACCURACY})"
+    return f"{quantiles}[{shares.index(share)}]"
 
 
 def latency_quantiles(feed: DataFrame) -> DataFrame:
@@ -71,12 +72,12 @@ def distinct_activity(feed: DataFrame) -> DataFrame:
         )
     )
     periods = derive(hours, grain="'hour'").unionByName(derive(days, grain="'day'"))
-    estimates = named(symbols="theta_sketch_estimate(symbols)", trades="theta_sketch_estimate(trades)")
+    estimates = named(**{name: f"theta_sketch_estimate({name})" for name in ("symbols", "trades")})
     return periods.select("grain", "period_start", "feed_rows", *estimates)
 
 
 def heavy_keys(log: DataFrame, share: float = 0.01) -> DataFrame:
-    """The keys with at least ``share`` of a partition's messages, and perhaps some just below it."""
+    """The keys with at least ``share`` of a partition's messages, and some just below it."""
     threshold = 0.75 * share
     most = int(1 / threshold) + 1
     partitions = (

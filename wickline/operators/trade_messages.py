@@ -74,7 +74,7 @@ def published_trades(log: DataFrame) -> DataFrame:
 
 
 def check_trades(messages: DataFrame, time_reading: str = "cut") -> DataFrame:
-    """Every message as a row of ``schemas.CHECKED_TRADE``; only a rejected one keeps its payload."""
+    """Every message as a row of ``schemas.CHECKED_TRADE``; only rejected ones keep the payload."""
     if time_reading not in TIME_READINGS:
         raise ValueError(f"time reading must be one of {tuple(TIME_READINGS)}")
     timed = derive(_with_fields(messages), trade_time=TIME_READINGS[time_reading]("time_text"))

@@ -11,7 +11,8 @@ from wickline.sources.files import materialize, work_folder
 
 def learned_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the chance that the next candle closes higher, and predict the held-out dates."""
-    return direction.train_and_test(stored_candles(spark, data_dir), work_folder(spark, "direction"))
+    output_dir = work_folder(spark, "direction")
+    return direction.train_and_test(stored_candles(spark, data_dir), output_dir)
 
 
 def learned_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,8 @@ def learned_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to forecast the next candle's volume, and forecast the held-out dates."""
-    return volume.train_and_test(stored_candles(spark, data_dir), work_folder(spark, "volume-model"))
+    model_path = f"{work_folder(spark, 'volume')}/model.json"
+    return volume.train_and_test(stored_candles(spark, data_dir), model_path)
 
 
 def learned_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

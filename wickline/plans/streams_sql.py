@@ -22,7 +22,8 @@ def _closed_candles(trades: str) -> str:
 _NEWER = f"""{POLLS}, newer AS (
     SELECT * FROM delivered WHERE window_start IS NOT NULL
     QUALIFY coalesce(window_start > max(window_start) OVER (
-        PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))"""
+        PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+        true))"""
 
 _NEWER_SIGNALS = f"{_NEWER}, signals AS {signals_of('newer')}"
 

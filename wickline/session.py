@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 # The JIT compiler skips methods of over 8,000 bytes, which the code for long frames can reach.
 # With this limit Spark splits such code up instead.
@@ -47,8 +48,12 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for a block. The lineage stays, so blocks of a lost executor are recomputed."""
-    rows.persist()
+    """Cache rows for a block. The lineage stays, so what a lost executor held is recomputed.
+
+    Small shuffle partitions are merged first, or a few rows would be written as many files.
+    """
+    with setting(rows.sparkSession, _COALESCE_CACHED, "true"):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -61,14 +61,26 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write rows as the Parquet table at ``path`` and return them as read from there."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        path, partitionBy=list(partition_by)
-    )
+def check_replaceable(spark: SparkSession, path: str, partition: str) -> None:
+    """Refuse a path that holds anything but a table divided by the ``partition`` column."""
+    own = (f"{partition}=", "_SUCCESS", "._SUCCESS", "_merge", "_temporary", ".spark-staging")
+    foreign = sorted(name for name in Location(spark, path).children() if not name.startswith(own))
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of the table")
+
+
+def write_table(rows: DataFrame, path: str, *partition_by: str, replace: bool = False) -> DataFrame:
+    """Write rows as a new Parquet table and return them as read from there.
+
+    With ``replace``, an earlier table that is divided in the same way gives way to it.
+    """
+    if replace:
+        check_replaceable(rows.sparkSession, path, partition_by[0])
+    writer = rows.write.mode("overwrite" if replace else "error")
+    writer.option("partitionOverwriteMode", "static").parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Compute rows once, into the shared folder, where they outlive any executor."""
-    return write_table(rows, work_folder(rows.sparkSession, label))
+    return write_table(rows, work_folder(rows.sparkSession, label), *partition_by)

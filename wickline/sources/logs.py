@@ -137,15 +137,16 @@ class KafkaLog:
         """Topics are made by whoever runs the brokers."""
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._options("subscribe"))
+        reader = self.spark.read.format("kafka").options(**self._source_options())
         return self.from_records(reader.load())
 
     def stream(self, start: str, state_dir: str) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._options("subscribe"))
+        reader = self.spark.readStream.format("kafka").options(**self._source_options())
         return self.from_records(reader.option("startingOffsets", check_start(start)).load())
 
     def append(self, messages: DataFrame) -> None:
-        self.to_records(messages).write.format("kafka").options(**self._options("topic")).save()
+        writer = self.to_records(messages).write.format("kafka").option("topic", self.topic.name)
+        writer.option("kafka.bootstrap.servers", self.brokers).save()
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.foreachBatch(lambda batch, _: self.append(batch))
@@ -180,5 +181,10 @@ class KafkaLog:
             .selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
         )
 
-    def _options(self, topic_option: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.brokers, topic_option: self.topic.name}
+    def _source_options(self) -> dict[str, str]:
+        # Spark splits a busy partition's offsets among tasks to reach ``minPartitions``.
+        return {
+            "kafka.bootstrap.servers": self.brokers,
+            "subscribe": self.topic.name,
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }

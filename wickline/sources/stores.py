@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions import derive
 from wickline.schemas import column_names
 from wickline.session import cached
-from wickline.sources.files import Location
+from wickline.sources.files import Location, check_replaceable
 from wickline.sources.tables import no_rows
 
 _UNNAMED_STEP = "-"
@@ -26,6 +26,8 @@ def write_partitioned(
     'static' replaces the whole table and 'dynamic' only the folders that get rows. Rebalancing
     gathers a small partition into one file and splits a large one among tasks.
     """
+    if overwrite == "static":
+        check_replaceable(rows.sparkSession, path, next(iter(partitions)))
     writer = derive(rows, **partitions).hint("rebalance", *partitions).write.mode("overwrite")
     writer.option("partitionOverwriteMode", overwrite).parquet(path, partitionBy=list(partitions))
 

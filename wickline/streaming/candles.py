@@ -188,7 +188,8 @@ class StrictCandleService(Service):
         clock = to_micros("max(last_time)")
         held = self._open.before(batch_id)
         trades = with_clock(feed, self.width, held.selectExpr(clock).first()[0])
-        windows = trades.groupBy(*WINDOW_KEY, *named(late=is_late(self.delay))).agg(*partial_values())
+        trades = derive(trades, late=is_late(self.delay))
+        windows = trades.groupBy(*WINDOW_KEY, "late").agg(*partial_values())
         with cached(windows):
             totals = windows.agg(
                 *named(

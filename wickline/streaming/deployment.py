@@ -46,7 +46,9 @@ class Deployment:
         self.candle_log = open_log(spark, kafka or f"{root}/candle_log", CANDLES)
         self.records = SignalSink(spark, f"{root}/signals")
         self.journal = ProgressJournal(spark, f"{root}/progress")
-        self.ingest = IngestService(feed, subscriptions, self.trade_log, f"{root}/state/ingest", mode)
+        self.ingest = IngestService(
+            feed, subscriptions, self.trade_log, f"{root}/state/ingest", mode
+        )
         self.candles = CandleService(
             self.trade_log,
             self.candle_log,

@@ -40,4 +40,5 @@ class IngestService(Service):
         feed = self.feed.drop("trade_id", "conditions")
         feed = feed.observe("feed", *named(received="count(*)", unusable=unusable))
         messages = encode_trades(subscribed(usable_trades(feed), self.subscriptions, self.mode))
-        return {"ingest": self.trade_log.writer(messages.observe("log", *named(published="count(*)")))}
+        messages = messages.observe("log", *named(published="count(*)"))
+        return {"ingest": self.trade_log.writer(messages)}

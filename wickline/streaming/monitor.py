@@ -73,7 +73,9 @@ def stage_loads(journal: DataFrame) -> DataFrame:
     series = Series(("stage",), ("moment", "batch_id"), "date", "to_date(moment)")
     events = takes.unionByName(gives, allowMissingColumns=True)
     batches = preceding(events, series, waiting=("sum", "change")).where("batch_id IS NOT NULL")
-    loads = named(backlog="greatest(waiting, rows_in)", rows_per_second="try_divide(rows_in, seconds)")
+    loads = named(
+        backlog="greatest(waiting, rows_in)", rows_per_second="try_divide(rows_in, seconds)"
+    )
     return batches.select(*journal.columns, *loads)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -12,12 +13,14 @@ from threading import Event
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from wickline.session import SHUFFLE_PARTITIONS, parallelism, setting
 
 logger = logging.getLogger(__name__)
 
 TRIGGER_SECONDS = 1.0
+_CHECK_SECONDS = 0.25
 
 
 @dataclass(frozen=True)
@@ -106,11 +109,9 @@ class Service(ABC):
 
     def _read_progress(self) -> None:
         for name, query in self._queries.items():
-            for progress in (json.loads(entry.json) for entry in query.recentProgress):
-                has_run = "addBatch" in progress["durationMs"]
-                if has_run and progress["batchId"] > self._last_batch.get(name, -1):
-                    self._last_batch[name] = progress["batchId"]
-                    self._report(name, progress)
+            for progress in _batches_after(query, self._last_batch.get(name, -1)):
+                self._last_batch[name] = progress.batchId
+                self._report(name, json.loads(progress.json))
 
     def _report(self, name: str, progress: dict) -> None:
         report = BatchReport(
@@ -123,18 +124,33 @@ class Service(ABC):
         )
         self.counts.update(report.counts)
         logger.info(
-            "%s batch %d took %.1f s: %s", name, report.batch_id, report.seconds, dict(report.counts)
+            "%s batch %d, %.1f s: %s", name, report.batch_id, report.seconds, dict(report.counts)
         )
         for listener in self.listeners:
             listener(report)
 
 
+def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """Reports on the later micro-batches. The slow call for all of them is made only for a gap."""
+
+    def has_run(progress: StreamingQueryProgress) -> bool:
+        return "addBatch" in progress.durationMs
+
+    latest = query.lastProgress
+    if latest is None:
+        return []
+    reports = query.recentProgress if latest.batchId > batch_id + 1 else [latest]
+    return [report for report in reports if report.batchId > batch_id and has_run(report)]
+
+
 def serve_together(services: Sequence[Service], stop: Event, interval: float) -> None:
     """Run the services until ``stop`` is set, then let each in turn finish what it has received."""
     try:
         for service in services:
             service.start(interval)
-        while not stop.wait(interval):
+        # Polling takes no lock, so a signal handler can set the event at any moment.
+        while not stop.is_set():
+            time.sleep(_CHECK_SECONDS)
             for service in services:
                 service.check()
     finally:

@@ -1,4 +1,4 @@
-"""What the signal service can do with judged candles. Each sink takes a repeated batch calmly."""
+"""What the signal service can do with judged candles. No sink stores a batch twice."""
 
 from __future__ import annotations
 
@@ -92,7 +92,10 @@ class BoardSink:
             since_window=f"IF({turned}, window_start, NULL)",
             since_candle=f"IF({turned}, candles_seen, NULL)",
         )
-        self.table.merge(self._standing(turns), lambda old, new: self._standing(old.unionByName(new)))
+        self.table.merge(self._standing(turns), self._combine)
+
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._standing(stored.unionByName(changes))
 
     @staticmethod
     def _standing(rows: DataFrame) -> DataFrame:
