@@ -286,6 +286,7 @@ def test_health_figures_add_up_from_stage_to_stage(spark, odd_dir):
     for writer, reader in zip(stages, stages[1:]):
         assert total(writer, "rows_out") == total(reader, "rows_in") > 0
     assert all(row.backlog == row.rows_in for row in batches)
+    assert all(row.backlog_age_s > 0 for row in batches if row.rows_in and row.stage != "ingest")
     for row in batches:
         if row.stage == "signals":
             assert 0 < row.latency_p50_s <= row.latency_p95_s <= row.latency_max_s < 600

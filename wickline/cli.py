@@ -37,13 +37,13 @@ logger = logging.getLogger(__name__)
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
 
-def _at_least(least: int) -> Callable[[str], int]:
-    def integer(text: str) -> int:
-        if int(text) < least:
+def _at_least(least: int, kind: type = int) -> Callable[[str], float]:
+    def number(text: str) -> float:
+        if kind(text) < least:
             raise argparse.ArgumentTypeError(f"must be at least {least}")
-        return int(text)
+        return kind(text)
 
-    return integer
+    return number
 
 
 _LOG = "a folder, or kafka://host:port[/topic]"
@@ -72,7 +72,9 @@ OPTIONS = {
     "board": dict(action="store_true", help="also keep a table of the current signals"),
     "console": dict(action="store_true", help="also print the report on the latest candles"),
     "drain": dict(action="store_true", help="work off the backlog and stop"),
-    "interval": dict(type=float, default=TRIGGER_SECONDS, help="seconds between micro-batches"),
+    "interval": dict(
+        type=_at_least(0, float), default=TRIGGER_SECONDS, help="seconds between micro-batches"
+    ),
     "first-date": dict(type=date.fromisoformat, default=date.min, help="default: the earliest"),
     "last-date": dict(type=date.fromisoformat, default=date.max, help="default: the latest"),
     "name": dict(required=True, choices=QUERIES, metavar="NAME", help="see the list command"),

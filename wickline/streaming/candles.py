@@ -37,7 +37,7 @@ from wickline.operators.candles import (
 from wickline.operators.lateness import is_late, with_clock
 from wickline.operators.trade_messages import LOG_ORDER, accepted_trades, check_trades
 from wickline.schemas import CANDLE, CANDLE_COLUMNS, CHECKED_TRADE, PARTIAL_CANDLE
-from wickline.session import cached
+from wickline.session import cached, setting
 from wickline.settings import CANDLE_SECONDS, WATERMARK_SECONDS
 from wickline.sources.files import Location
 from wickline.sources.logs import MessageLog
@@ -130,8 +130,10 @@ class CandleService(Service):
         if batch_id < 0:
             return 0
         state = self.spark.read.format("statestore").option("batchId", batch_id)
-        windows = state.load(self.checkpoint("candles"))
-        return windows.selectExpr("coalesce(sum(value.count), 0)").first()[0]
+        # With checksums on, the reader logs a warning for every version that has no snapshot.
+        with setting(self.spark, "spark.sql.streaming.checkpoint.fileChecksum.enabled", "false"):
+            windows = state.load(self.checkpoint("candles"))
+            return windows.selectExpr("coalesce(sum(value.count), 0)").first()[0]
 
 
 class FeedCandleService(Service):

@@ -56,27 +56,32 @@ class ProgressJournal:
 
 
 def stage_loads(journal: DataFrame) -> DataFrame:
-    """Each micro-batch with its rate and the ``backlog`` that was waiting when it began.
+    """Each micro-batch with its rate, the ``backlog`` that it found, and that backlog's age.
 
-    That is what the stage before had published by then and this one had not yet read. Of the
-    feed's backlog only the part that the batch takes is known.
+    A batch takes all that is there, so its backlog is what the stage before has published since
+    the previous batch began. An entry that a crash kept out of the journal thus affects one row
+    only. Of the feed's backlog just the size is known.
     """
     readers = ", ".join(f"'{stage}', '{reader}'" for stage, reader in NEXT_STAGE.items() if reader)
-    takes = derive(journal, moment="started_at", change="-rows_in")
-    gives = journal.select(
-        *named(
-            stage=f"map({readers})[stage]",
-            moment=f"started_at + seconds * {seconds(1)}",
-            change="rows_out",
-        )
-    ).where("stage IS NOT NULL")
+    starts = journal.selectExpr("stage", "started_at AS moment", "batch_id")
+    outputs = journal.select(
+        *named(stage=f"map({readers})[stage]", moment=f"started_at + seconds * {seconds(1)}"),
+        "rows_out",
+    ).where("stage IS NOT NULL AND rows_out > 0")
     series = Series(("stage",), ("moment", "batch_id"), "date", "to_date(moment)")
-    events = takes.unionByName(gives, allowMissingColumns=True)
-    batches = preceding(events, series, waiting=("sum", "change")).where("batch_id IS NOT NULL")
+    events = starts.unionByName(outputs, allowMissingColumns=True)
+    waiting = (
+        preceding(events, series, running=("max", "batch_id"))
+        .where("batch_id IS NULL")
+        .groupBy("stage", *named(batch_id="coalesce(running + 1, 0)"))
+        .agg(*named(published="sum(rows_out)", oldest="min(moment)"))
+    )
     loads = named(
-        backlog="greatest(waiting, rows_in)", rows_per_second="try_divide(rows_in, seconds)"
+        rows_per_second="try_divide(rows_in, seconds)",
+        backlog="greatest(published, rows_in)",
+        backlog_age_s=f"{micros_between('oldest', 'started_at')} / {MICROS_PER_SECOND}",
     )
-    return batches.select(*journal.columns, *loads)
+    return journal.join(waiting, ["stage", "batch_id"], "left").select(*journal.columns, *loads)
 
 
 def signal_latencies(trades: DataFrame, records: DataFrame, width: int, delay: int) -> DataFrame:
