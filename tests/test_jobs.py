@@ -123,6 +123,14 @@ def test_a_repair_reaches_the_full_backfill_and_then_rests(spark, odd_dir, tmp_p
     assert store.repair(candles).isEmpty()
 
 
+def test_a_repair_from_a_date_on_takes_its_first_frames_from_before(spark, odd_dir, tmp_path):
+    candles, since = stored_candles(spark, odd_dir), DAYS[0] + timedelta(days=20)
+    store = SignalStore(spark, str(tmp_path))
+    store.rebuild(candles.where(f"volume != 12 OR to_date(window_start) < DATE '{since}'"))
+    store.repair(candles, since)
+    assert_same_rows(store.table.read(), signals_backfill(spark, odd_dir))
+
+
 def test_a_rebuild_refuses_a_folder_that_holds_something_else(spark, odd_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):

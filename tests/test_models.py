@@ -10,7 +10,7 @@ import pytest
 from tests.builders import at, candle, table
 from tests.comparing import assert_same_rows, run_sql
 from wickline.functions import derive
-from wickline.models import anomalies, direction, regimes
+from wickline.models import anomalies, direction, regimes, volume
 from wickline.models.linear import LinearModel
 from wickline.plans import inputs_sql, learning, streams, streams_sql
 from wickline.plans.inputs import stored_candles
@@ -56,6 +56,15 @@ def test_direction_covers_the_held_out_moves_and_never_looks_ahead(spark, odd_di
     assert_same_rows(retested.join(both, keys, "left_semi").drop("went_up"), both)
 
 
+def test_a_history_that_only_rises_still_gives_usable_models(spark, tmp_path):
+    rows = [candle(number, 7_200 * number, 100.0 + number) for number in range(60)]
+    candles = table(spark, rows, CANDLE_ARCHIVE)
+    chances = direction.train_and_test(candles, str(tmp_path)).toPandas().p_up
+    assert len(chances) > 0 and chances.between(0.5, 1).all()
+    forecasts = volume.train_and_test(candles, str(tmp_path / "volume.json")).toPandas().forecast
+    assert len(forecasts) > 0 and np.allclose(forecasts, 10)
+
+
 def test_live_direction_beats_chance(spark, sample_dir):
     scored = streams.stream_learned_direction(spark, sample_dir)
     _, expected = run_sql(
@@ -142,9 +151,11 @@ def test_a_profile_flags_the_anomalies_planted_in_later_candles(spark):
 
 
 @pytest.mark.parametrize(("tables", "most"), [("sample_dir", 0.03), ("odd_dir", 0.1)])
-def test_every_candle_gets_a_score_and_few_are_anomalies(spark, request, tables, most):
+def test_every_candle_of_a_known_symbol_is_scored_and_few_stand_out(spark, request, tables, most):
     data_dir = request.getfixturevalue(tables)
     scored = learning.learned_candle_anomalies(spark, data_dir).toPandas()
     assert len(scored) == stored_candles(spark, data_dir).count()
-    assert np.isfinite(scored.score).all()
+    learned_from = (~scored.held_out).groupby(scored.symbol).transform("sum")
+    assert (np.isfinite(scored.score) == (learned_from >= anomalies.MIN_CANDLES)).all()
+    assert set(scored.guarded_signal[scored.is_anomaly]) <= {"HOLD", "WAIT"}
     assert 0 < scored.is_anomaly.mean() < most

@@ -27,6 +27,7 @@ from wickline.streaming.dedup import TradeDedupService
 from wickline.streaming.deployment import Deployment, deployment_health
 from wickline.streaming.health import PollMetricsService, SilenceService
 from wickline.streaming.ingest import IngestService
+from wickline.streaming.service import read_journal
 from wickline.streaming.signals import SignalService
 
 
@@ -133,6 +134,7 @@ def test_a_window_that_is_open_at_a_stop_holds_the_trades_of_both_runs(bench):
 def test_strict_candles_drop_within_and_across_batches(bench):
     first = bench.run_on_trades(StrictCandleService, trade(1, 1), trade(2, 11), trade(3, 2))
     assert first.counts == {"kept": 2, "dropped_late": 1}
+    assert read_journal(bench.spark, bench.state).first().counts == first.counts
     bench.run_on_trades(StrictCandleService, trade(4, 3), trade(5, 12), trade(6, 21))
     bench.lose_last_commit()
     again = bench.run_on_trades(StrictCandleService)

@@ -259,20 +259,23 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     DailyLoader(spark, args.output, args.width).catch_up(feed, last_day)
 
 
-@command("store", "archive output")
+@command("store", "archive output frame-size")
 def _store(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the clean candle history from the landed candles."""
-    CandleStore(spark, f"{args.output}/candles").rebuild(_archive(spark, args.archive))
+    """Write the clean candle history and its signals from the landed candles."""
+    candles = CandleStore(spark, f"{args.output}/candles")
+    candles.rebuild(_archive(spark, args.archive))
+    SignalStore(spark, f"{args.output}/signals", args.frame_size).rebuild(candles.table.read())
 
 
 @command("upsert", "candle-log output frame-size")
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the candle log into the stored history and bring its signals in line."""
     candles = CandleStore(spark, f"{args.output}/candles")
-    candles.upsert(decode_candles(open_log(spark, args.candle_log, CANDLES).read()))
-    signals = SignalStore(spark, f"{args.output}/signals", args.frame_size)
-    changes = signals.repair(candles.table.read())
-    logger.info("%d signals added or changed", changes.count())
+    outcomes = candles.upsert(decode_candles(open_log(spark, args.candle_log, CANDLES).read()))
+    if since := outcomes.selectExpr("to_date(min(window_start))").first()[0]:
+        signals = SignalStore(spark, f"{args.output}/signals", args.frame_size)
+        changes = signals.repair(candles.table.read(), since)
+        logger.info("%d signals added or changed since %s", changes.count(), since)
 
 
 @command("train", "archive output")

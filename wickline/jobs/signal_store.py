@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.operators.history import latest_candles
 from wickline.operators.indicators import check_frame_size
 from wickline.operators.signals import signal_history
 from wickline.schemas import CANDLE_KEY, SIGNAL, SIGNAL_COLUMNS
@@ -23,17 +26,21 @@ class SignalStore:
         """Replace the table with the signals of these candles."""
         self.table.replace(self._signals(candles))
 
-    def repair(self, candles: DataFrame) -> DataFrame:
-        """Bring the table in line with a history that has gained candles; return the changes.
+    def repair(self, candles: DataFrame, since: date | None = None) -> DataFrame:
+        """Bring the table in line with a history that has changed, and return the changes.
 
         A late candle shifts the frames after it, so it can change more signals than its own.
-        Only the dates on which a signal changes are rewritten.
+        Only the dates on which a signal changes are rewritten. If no candle has changed before
+        ``since``, the earlier history is not judged again; it only fills the first frames.
         """
         self.table.recover()
-        stored = self.table.read().withColumnsRenamed(
-            {"signal": "old_signal", "confidence": "old_confidence"}
+        is_due = f"to_date(window_start) >= DATE '{since}'" if since else "true"
+        lead_in = latest_candles(candles.where(f"NOT {is_due}"), self.frame_size - 1)
+        signals = self._signals(candles.where(is_due).union(lead_in.select(*candles.columns)))
+        stored = self.table.read().selectExpr(
+            *CANDLE_KEY, "signal AS old_signal", "confidence AS old_confidence"
         )
-        compared = self._signals(candles).join(stored, list(CANDLE_KEY), "left")
+        compared = signals.where(is_due).join(stored.where(is_due), list(CANDLE_KEY), "left")
         differs = "NOT (signal <=> old_signal AND confidence <=> old_confidence)"
         changes = materialize(compared.where(differs), "signal-changes")
         self.table.upsert(changes.select(*SIGNAL_COLUMNS), CANDLE_KEY)

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wickline.functions import derive, named
+from wickline.models.examples import first_test_time
 from wickline.operators.indicators import frame_columns
 from wickline.operators.joins import lookup
-from wickline.operators.signals import signal_history
+from wickline.operators.signals import IS_ACTION, signal_history
 from wickline.schemas import CANDLE_KEY
+from wickline.sources.files import materialize, write_table
 
 # A candle is unusual when a trait lies so many spreads from the symbol's median.
 THRESHOLD = 5.0
@@ -55,20 +57,34 @@ def learn_profiles(traits: DataFrame) -> DataFrame:
         spread = f"({deciles}[2] - {deciles}[0]) / {_NORMAL_DECILE_RANGE}D"
         figures[f"{name}_usual"] = f"{deciles}[1]"
         figures[f"{name}_spread"] = f"greatest({spread}, {_LEAST_SPREAD}D)"
-    return traits.groupBy("symbol").agg(*named(candles="count(*)", **figures))
+    profiles = traits.groupBy("symbol").agg(*named(candles="count(*)", **figures))
+    return profiles.where(f"candles >= {MIN_CANDLES}")
 
 
 def flag_candles(traits: DataFrame, profiles: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Each profiled symbol's candles with their most unusual ``trait`` and its ``score``."""
+    """Each candle with its most unusual ``trait`` and that trait's ``score``, null if unprofiled.
+
+    ``guarded_signal`` is the signal with the BUY or SELL of an anomaly held back.
+    """
     scores = ", ".join(
         f"struct(abs(`{name}` - {name}_usual) / {name}_spread AS score, '{name}' AS trait)"
         for name in TRAITS
     )
-    scored = derive(lookup(traits, profiles, ["symbol"]), worst=f"greatest({scores})")
-    return scored.selectExpr(
+    profiled = lookup(traits, profiles, ["symbol"], "left")
+    scored = derive(profiled, worst=f"IF(candles IS NULL, NULL, greatest({scores}))")
+    return derive(scored, is_anomaly=f"coalesce(worst.score > {threshold}D, false)").selectExpr(
         *CANDLE_KEY,
         "worst.trait",
         "worst.score",
-        f"candles >= {MIN_CANDLES} AND worst.score > {threshold}D AS is_anomaly",
+        "is_anomaly",
         "signal",
+        f"IF(is_anomaly AND {IS_ACTION}, 'HOLD', signal) AS guarded_signal",
     )
+
+
+def learn_and_flag(candles: DataFrame, profiles_path: str) -> DataFrame:
+    """Save profiles of the earlier dates and flag all candles; the later are ``held_out``."""
+    traits = materialize(candle_traits(candles), "candle-traits")
+    is_later = f"window_start >= {first_test_time(traits)}"
+    profiles = write_table(learn_profiles(traits.where(f"NOT {is_later}")), profiles_path)
+    return derive(flag_candles(traits, profiles), held_out=is_later)

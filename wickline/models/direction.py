@@ -52,7 +52,7 @@ def direction_examples(candles: DataFrame) -> DataFrame:
 def train(examples: DataFrame, model_path: str) -> LinearModel:
     """Fit a logistic regression to the examples whose price moved, and save it."""
     estimator = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-3)
-    model = LinearModel.fit(estimator, examples.where(HAS_MOVED), list(FEATURES), WENT_UP, (0, 1))
+    model = LinearModel.fit(estimator, examples.where(HAS_MOVED), list(FEATURES), WENT_UP)
     model.save(examples.sparkSession, model_path)
     return model
 

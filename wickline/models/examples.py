@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -49,14 +50,17 @@ def example_history(candles: DataFrame, *columns: str, **features: str) -> DataF
     return materialize(rows.select(*kept), "examples")
 
 
+def first_test_time(rows: DataFrame, test_share: float = TEST_SHARE) -> str:
+    """SQL for the moment at which the latest ``test_share`` of the rows' dates begins."""
+    calendar = rows.selectExpr("to_date(window_start)").distinct()
+    dates = sorted(day for (day,) in calendar.collect()) or [date.min]
+    return f"TIMESTAMP_NTZ '{dates[-math.ceil(test_share * len(dates))]}'"
+
+
 def split_by_date(examples: DataFrame, test_share: float = TEST_SHARE) -> Split:
     """Hold out the latest dates. A candle whose successor lies on one of them is not trained on."""
-    calendar = examples.selectExpr("to_date(window_start)").distinct()
-    dates = sorted(day for (day,) in calendar.collect())
-    if not dates:
-        return Split(examples, examples)
-    first_test = f"TIMESTAMP_NTZ '{dates[-math.ceil(test_share * len(dates))]}'"
+    boundary = first_test_time(examples, test_share)
     return Split(
-        train=examples.where(f"next_start < {first_test}"),
-        test=examples.where(f"window_start >= {first_test}"),
+        train=examples.where(f"next_start < {boundary}"),
+        test=examples.where(f"window_start >= {boundary}"),
     )

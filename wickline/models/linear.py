@@ -9,9 +9,14 @@ from dataclasses import asdict, dataclass
 from pyspark.ml import Predictor
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wickline.functions import named
 from wickline.sources.files import Location
 
+# A classifier that has seen only one class comes back with an infinite intercept.
+_LARGEST_INTERCEPT = 30.0
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -22,27 +27,15 @@ class LinearModel:
 
     @classmethod
     def fit(
-        cls,
-        estimator: Predictor,
-        examples: DataFrame,
-        features: Sequence[str],
-        label: str,
-        prior: Sequence[float],
+        cls, estimator: Predictor, examples: DataFrame, features: Sequence[str], label: str
     ) -> LinearModel:
-        """Fit all examples, plus one row of zeros for each label in ``prior``.
-
-        Those rows weigh next to nothing in a real history, but with them even an empty or
-        one-sided history gives a model.
-        """
-        labels = ", ".join(f"{value}D" for value in prior)
-        neutral = examples.sparkSession.sql(
-            f"SELECT array_repeat(0D, {len(features)}), explode(array({labels}))"
-        )
-        rows = examples.selectExpr(
-            f"array({', '.join(features)}) AS features", f"double({label}) AS label"
-        ).union(neutral)
-        fitted = estimator.fit(rows.withColumn("features", array_to_vector("features")))
-        return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+        """Fit all examples. Without any, the model is neutral: its margin is always 0."""
+        if examples.isEmpty():
+            return cls(0.0, dict.fromkeys(features, 0.0))
+        vectors = array_to_vector(F.array(*features)).alias("features")
+        fitted = estimator.fit(examples.select(vectors, *named(label=f"double({label})")))
+        intercept = min(max(fitted.intercept, -_LARGEST_INTERCEPT), _LARGEST_INTERCEPT)
+        return cls(intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:

@@ -35,7 +35,7 @@ def train(examples: DataFrame, model_path: str) -> LinearModel:
     """Fit a ridge regression in one pass over the examples, and save it."""
     estimator = LinearRegression(solver="normal", regParam=0.001)
     growth = _log_ratio("next_volume", "volume")
-    model = LinearModel.fit(estimator, examples, list(FEATURES), growth, prior=(-1, 1))
+    model = LinearModel.fit(estimator, examples, list(FEATURES), growth)
     model.save(examples.sparkSession, model_path)
     return model
 

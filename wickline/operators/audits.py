@@ -21,6 +21,8 @@ from wickline.operators.series import Series, arrival_series, preceding
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, LOG_POSITION, OHLCV
 from wickline.settings import CANDLE_SECONDS
 
+_IS_COMPLETE = " AND ".join([*(f"{name} IS NOT NULL" for name in CANDLE_COLUMNS), finite(*OHLCV)])
+
 
 def hourly_deliveries(reports: DataFrame) -> DataFrame:
     """Delivered and failed sends for each topic, partition and hour, with the commonest error."""
@@ -81,14 +83,10 @@ def field_profile(**logs: DataFrame) -> DataFrame:
 
 def candle_faults(archive: DataFrame, width: int = CANDLE_SECONDS) -> DataFrame:
     """One row for each landed candle and fault. An 'incomplete' candle is checked no further."""
-    filled = " AND ".join(f"{name} IS NOT NULL" for name in CANDLE_COLUMNS)
-    is_complete = f"{filled} AND {finite(*OHLCV)}"
     series = arrival_series(archive, ["symbol"])
-    complete = series.cut(archive.where(is_complete).select("seq", *CANDLE_COLUMNS))
-    incomplete = derive(archive.where(f"NOT ({is_complete})"), fault="'incomplete'")
+    complete = series.cut(archive.where(_IS_COMPLETE).select("seq", *CANDLE_COLUMNS))
     found = (
-        incomplete,
-        _value_faults(complete, width),
+        _row_faults(archive, width),
         _repeat_faults(complete, series),
         _order_faults(complete, series),
     )
@@ -96,7 +94,7 @@ def candle_faults(archive: DataFrame, width: int = CANDLE_SECONDS) -> DataFrame:
     return reduce(DataFrame.unionByName, faults).distinct()
 
 
-def _value_faults(candles: DataFrame, width: int) -> DataFrame:
+def _row_faults(candles: DataFrame, width: int) -> DataFrame:
     width_us = width * MICROS_PER_SECOND
     checks = {
         "price_order": """low_price > least(open_price, close_price)
@@ -106,7 +104,8 @@ def _value_faults(candles: DataFrame, width: int) -> DataFrame:
                           OR {micros_between('window_start', 'window_end')} != {width_us}""",
     }
     failed = ", ".join(f"IF({check}, '{fault}', NULL)" for fault, check in checks.items())
-    return derive(candles, fault=f"explode(array({failed}))").where("fault IS NOT NULL")
+    faults = f"IF({_IS_COMPLETE}, array({failed}), array('incomplete'))"
+    return derive(candles, fault=f"explode({faults})").where("fault IS NOT NULL")
 
 
 def _repeat_faults(candles: DataFrame, series: Series) -> DataFrame:
@@ -128,5 +127,5 @@ def _repeat_faults(candles: DataFrame, series: Series) -> DataFrame:
 
 def _order_faults(candles: DataFrame, series: Series) -> DataFrame:
     arrivals = candles.select("seq", *CANDLE_KEY, series.chunk).distinct()
-    arrivals = preceding(arrivals, series, newest=("max", "window_start"))
+    arrivals = preceding(arrivals, series, candles, newest=("max", "window_start"))
     return derive(arrivals.where("newest > window_start"), fault="'out_of_order'")

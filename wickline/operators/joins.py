@@ -14,16 +14,20 @@ SALTS = 64
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Inner join of batch or streaming rows to a table that is usually small.
+    """Inner or left join of batch or streaming rows to a table that is usually small.
 
     The table is measured first and broadcast only if it fits. Otherwise both sides are salted,
     so that the rows of one key still spread over many tasks.
     """
     size = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
     if size <= broadcast_bytes:
-        return rows.join(F.broadcast(table), list(keys))
+        return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copies = derive(table, salt=f"explode(sequence(0, {SALTS - 1}))")
-    return salted.join(copies, [*keys, "salt"]).drop("salt")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")

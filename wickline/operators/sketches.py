@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wickline.functions import derive, named
-from wickline.functions.times import DAY, HOUR, micros_between, period_start
+from wickline.functions.times import (
+    DAY,
+    HOUR,
+    MICROS_PER_SECOND,
+    cut_to,
+    micros_between,
+    period_start,
+)
 
 # The rank of an estimated quantile is off by about one in so many rows.
 QUANTILE_ACCURACY = 2_000
@@ -55,7 +62,7 @@ def distinct_activity(feed: DataFrame) -> DataFrame:
     trade = "IF(trade_id IS NULL, NULL, xxhash64(symbol, exchange IS NULL, exchange, trade_id))"
     hours = (
         feed.where("symbol IS NOT NULL AND trade_time IS NOT NULL")
-        .groupBy(period_start("trade_time", HOUR).alias("period_start"))
+        .groupBy(period_start("trade_time", HOUR).alias("hour_start"))
         .agg(
             *named(
                 feed_rows="count(*)",
@@ -64,16 +71,17 @@ def distinct_activity(feed: DataFrame) -> DataFrame:
             )
         )
     )
-    days = hours.groupBy(period_start("period_start", DAY).alias("period_start")).agg(
-        *named(
-            feed_rows="sum(feed_rows)",
-            symbols=f"theta_union_agg(symbols, {THETA_LOG_ENTRIES})",
-            trades=f"theta_union_agg(trades, {THETA_LOG_ENTRIES})",
-        )
+    day_start = cut_to("hour_start", str(DAY * MICROS_PER_SECOND))
+    periods = f"stack(2, 'hour', hour_start, 'day', {day_start}) AS (grain, period_start)"
+    estimates = {
+        name: f"theta_sketch_estimate(theta_union_agg({name}, {THETA_LOG_ENTRIES}))"
+        for name in ("symbols", "trades")
+    }
+    return (
+        hours.selectExpr("*", periods)
+        .groupBy("grain", "period_start")
+        .agg(*named(feed_rows="sum(feed_rows)", **estimates))
     )
-    periods = derive(hours, grain="'hour'").unionByName(derive(days, grain="'day'"))
-    estimates = named(**{name: f"theta_sketch_estimate({name})" for name in ("symbols", "trades")})
-    return periods.select("grain", "period_start", "feed_rows", *estimates)
 
 
 def heavy_keys(log: DataFrame, share: float = 0.01) -> DataFrame:

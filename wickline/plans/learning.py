@@ -36,6 +36,5 @@ def learned_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_candle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each symbol's usual candle, and score every candle by how far it strays from it."""
-    traits = materialize(anomalies.candle_traits(stored_candles(spark, data_dir)), "candle-traits")
-    profiles = materialize(anomalies.learn_profiles(traits), "candle-profiles")
-    return anomalies.flag_candles(traits, profiles)
+    profiles_path = work_folder(spark, "candle-profiles")
+    return anomalies.learn_and_flag(stored_candles(spark, data_dir), profiles_path)

@@ -11,17 +11,18 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
-# The JIT compiler skips methods of over 8,000 bytes, which the code for long frames can reach.
-# With this limit Spark splits such code up instead.
-_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+RECOMMENDED_SETTINGS = {
+    # The JIT compiler skips methods of over 8,000 bytes, which the code for long frames can
+    # reach. With this limit Spark splits such code up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch generates more classes than Spark keeps by default, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def open_session(name: str) -> SparkSession:
-    """The session that ``spark-submit`` or Spark's own defaults describe, with ours filled in."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    for key, value in _DEFAULTS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
-    return spark
+    """A session with ``RECOMMENDED_SETTINGS``; all else is left to ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

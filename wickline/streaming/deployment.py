@@ -13,8 +13,8 @@ from wickline.settings import CANDLE_SECONDS, DEFAULT_MODE, FRAME_SIZE, WATERMAR
 from wickline.sources.logs import CANDLES, TRADES, open_log
 from wickline.streaming.candles import CandleService
 from wickline.streaming.ingest import IngestService
-from wickline.streaming.monitor import ProgressJournal, signal_latencies, stage_loads
-from wickline.streaming.service import TRIGGER_SECONDS, serve_together
+from wickline.streaming.monitor import signal_latencies, stage_loads
+from wickline.streaming.service import TRIGGER_SECONDS, read_journal, serve_together
 from wickline.streaming.signals import SignalService, Sink
 from wickline.streaming.sinks import ReportSink, SignalSink
 
@@ -45,7 +45,6 @@ class Deployment:
         self.trade_log = open_log(spark, kafka or f"{root}/trade_log", TRADES)
         self.candle_log = open_log(spark, kafka or f"{root}/candle_log", CANDLES)
         self.records = SignalSink(spark, f"{root}/signals")
-        self.journal = ProgressJournal(spark, f"{root}/progress")
         self.ingest = IngestService(
             feed, subscriptions, self.trade_log, f"{root}/state/ingest", mode
         )
@@ -67,8 +66,6 @@ class Deployment:
             ignore_stale=bool(brokers),
         )
         self.stages = (self.ingest, self.candles, self.signals)
-        for stage in self.stages:
-            stage.listeners.append(self.journal.record)
 
     def drain(self) -> None:
         """Take the feed's backlog through all stages and stop."""
@@ -96,5 +93,5 @@ def deployment_health(
     checked = spark.read.schema(CHECKED_TRADE).parquet(f"{root}/checked_trades")
     records = SignalSink(spark, f"{root}/signals").table.read(with_batch=True)
     latencies = signal_latencies(accepted_trades(checked), records, width, delay)
-    loads = stage_loads(ProgressJournal(spark, f"{root}/progress").read())
+    loads = stage_loads(read_journal(spark, f"{root}/state/*"))
     return loads.join(latencies, ["stage", "batch_id"], "left")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wickline.functions import derive, named
 from wickline.functions.times import (
@@ -16,44 +14,12 @@ from wickline.functions.times import (
     to_micros,
 )
 from wickline.operators.series import Series, preceding
-from wickline.sources.files import Location
-from wickline.streaming.service import BatchReport
 
 # Each streaming query of a deployment, and the one that reads what it writes.
 NEXT_STAGE = {"ingest": "validate", "validate": "candles", "candles": "signals", "signals": None}
 
 _OUTPUT_COUNTS = ("published", "accepted", "judged")
 
-_ENTRY = """stage string, batch_id bigint, started_at timestamp_ntz, seconds double,
-            rows_in bigint, rows_out bigint"""
-
-
-class ProgressJournal:
-    """One small JSON file for each micro-batch of each stage, readable while the stages run."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def record(self, report: BatchReport) -> None:
-        """Note a finished micro-batch of one of the deployment's queries."""
-        if report.query not in NEXT_STAGE:
-            return
-        entry = {
-            "stage": report.query,
-            "batch_id": report.batch_id,
-            "started_at": report.started_at,
-            "seconds": report.seconds,
-            "rows_in": report.rows_in,
-            "rows_out": sum(report.counts[name] for name in _OUTPUT_COUNTS),
-        }
-        file = Location(self.spark, f"{self.path}/{report.query}-{report.batch_id}.json")
-        file.write_line(json.dumps(entry))
-
-    def read(self) -> DataFrame:
-        """All entries so far."""
-        return self.spark.read.schema(_ENTRY).json(self.path).dropna()
-
 
 def stage_loads(journal: DataFrame) -> DataFrame:
     """Each micro-batch with its rate, the ``backlog`` that it found, and that backlog's age.
@@ -62,14 +28,16 @@ def stage_loads(journal: DataFrame) -> DataFrame:
     the previous batch began. An entry that a crash kept out of the journal thus affects one row
     only. Of the feed's backlog just the size is known.
     """
+    outputs = ", ".join(f"counts['{name}']" for name in _OUTPUT_COUNTS)
+    journal = derive(journal, rows_out=f"coalesce({outputs}, 0)").drop("counts")
     readers = ", ".join(f"'{stage}', '{reader}'" for stage, reader in NEXT_STAGE.items() if reader)
     starts = journal.selectExpr("stage", "started_at AS moment", "batch_id")
-    outputs = journal.select(
+    ends = journal.select(
         *named(stage=f"map({readers})[stage]", moment=f"started_at + seconds * {seconds(1)}"),
         "rows_out",
     ).where("stage IS NOT NULL AND rows_out > 0")
     series = Series(("stage",), ("moment", "batch_id"), "date", "to_date(moment)")
-    events = starts.unionByName(outputs, allowMissingColumns=True)
+    events = starts.unionByName(ends, allowMissingColumns=True)
     waiting = (
         preceding(events, series, running=("max", "batch_id"))
         .where("batch_id IS NULL")

@@ -7,8 +7,7 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from threading import Event
 
 from pyspark.sql import SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from wickline.session import SHUFFLE_PARTITIONS, parallelism, setting
+from wickline.sources.files import Location
 
 logger = logging.getLogger(__name__)
 
@@ -23,29 +23,22 @@ TRIGGER_SECONDS = 1.0
 _CHECK_SECONDS = 0.25
 
 
-@dataclass(frozen=True)
-class BatchReport:
-    """What one query of a service did in one micro-batch."""
-
-    query: str
-    batch_id: int
-    started_at: str
-    seconds: float
-    rows_in: int
-    counts: Counter[str]
+JOURNAL_ENTRY = """
+    stage string, batch_id bigint, started_at timestamp_ntz, seconds double, rows_in bigint,
+    counts map<string, bigint>"""
 
 
 class Service(ABC):
     """One or more streaming queries that keep their progress under ``state_dir``.
 
-    The state folder belongs with the service's outputs: keep or replace them together.
+    The state folder belongs with the service's outputs: keep or replace them together. It also
+    holds a journal with the counts of every micro-batch; ``counts`` has their sums for this run.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir
         self.counts: Counter[str] = Counter()
-        self.listeners: list[Callable[[BatchReport], None]] = []
         self._queries: dict[str, StreamingQuery] = {}
         self._last_batch: dict[str, int] = {}
         self._tallies: dict[int, Mapping[str, int]] = {}
@@ -114,20 +107,24 @@ class Service(ABC):
                 self._report(name, json.loads(progress.json))
 
     def _report(self, name: str, progress: dict) -> None:
-        report = BatchReport(
-            query=name,
-            batch_id=progress["batchId"],
-            started_at=progress["timestamp"].removesuffix("Z"),
-            seconds=progress["durationMs"]["triggerExecution"] / 1000,
-            rows_in=progress["numInputRows"],
-            counts=self.batch_counts(progress),
-        )
-        self.counts.update(report.counts)
-        logger.info(
-            "%s batch %d, %.1f s: %s", name, report.batch_id, report.seconds, dict(report.counts)
-        )
-        for listener in self.listeners:
-            listener(report)
+        batch_id, counts = progress["batchId"], self.batch_counts(progress)
+        entry = {
+            "stage": name,
+            "batch_id": batch_id,
+            "started_at": progress["timestamp"].removesuffix("Z"),
+            "seconds": progress["durationMs"]["triggerExecution"] / 1000,
+            "rows_in": progress["numInputRows"],
+            "counts": counts,
+        }
+        file = Location(self.spark, f"{self.state_dir}/journal/{name}-{batch_id}.json")
+        file.write_line(json.dumps(entry))
+        self.counts.update(counts)
+        logger.info("%s batch %d, %.1f s: %s", name, batch_id, entry["seconds"], dict(counts))
+
+
+def read_journal(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The time and counts of each micro-batch of the services whose state folders match."""
+    return spark.read.schema(JOURNAL_ENTRY).json(f"{state_dir}/journal").dropna()
 
 
 def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
