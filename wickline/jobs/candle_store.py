@@ -8,14 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.functions import derive, named
-from wickline.operators.candles import (
-    WINDOW_KEY,
-    merge_partials,
-    partial_values,
-    usable_trades,
-    with_window,
-)
+from wickline.functions import derive
+from wickline.operators.candles import as_partials, merge_partials, usable_trades, with_window
 from wickline.operators.history import clean_candles, restated_candles
 from wickline.schemas import CANDLE, CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, PARTIAL_CANDLE
 from wickline.settings import CANDLE_SECONDS
@@ -92,8 +86,8 @@ class DailyLoader:
 
     def _daily_partials(self, feed: DataFrame) -> DataFrame:
         trades = with_window(usable_trades(feed), self.width)
-        loads = trades.groupBy(*WINDOW_KEY, *named(last_load="to_date(received_at)"))
-        return loads.agg(*partial_values(), *named(loads="1L"))
+        dated = as_partials(derive(trades, last_load="to_date(received_at)"), "last_load")
+        return merge_partials(dated, apart=["last_load"], loads="1L")
 
     def _merge(self, partials: DataFrame, day: date) -> None:
         add = partial(merge_partials, loads="sum(loads)", last_load="max(last_load)")

@@ -6,14 +6,18 @@ the history contains do not shape what counts as usual.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import functions as F
 
 from wickline.functions import derive, named
+from wickline.functions.times import MINUTE, seconds
 from wickline.models.examples import first_test_time
 from wickline.operators.indicators import frame_columns
 from wickline.operators.joins import lookup
-from wickline.operators.signals import IS_ACTION, signal_history
+from wickline.operators.series import CANDLE_SERIES, sliding
+from wickline.operators.signals import IS_ACTION, with_signal
 from wickline.schemas import CANDLE_KEY
+from wickline.settings import FRAME_SIZE
 from wickline.sources.files import materialize, write_table
 
 # A candle is unusual when a trait lies so many spreads from the symbol's median.
@@ -35,18 +39,27 @@ def _log_distance(one: str, other: str) -> str:
     return f"ln(0.001D + coalesce({gap}, 0))"
 
 
+# A trait that cannot be known is null and counts as usual. After a pause, any price is plausible.
+_FOLLOWS_CLOSELY = f"window_start <= previous_start + {seconds(5 * MINUTE)}"
+_PREVIOUS_CLOSE = frame_columns("close_price")[-2]
 TRAITS = {
     "range": _log_distance("high_price", "low_price"),
     "body": _log_distance("close_price", "open_price"),
-    "jump": _log_distance("close_price", frame_columns("close_price")[-2]),
+    "jump": f"IF({_FOLLOWS_CLOSELY}, {_log_distance('close_price', _PREVIOUS_CLOSE)}, NULL)",
     "size": "ln(greatest(volume, 1e-12))",
-    "trades": "ln(greatest(coalesce(trade_count, 0), 1e-3))",
+    "trades": "ln(IF(trade_count < 1, 1e-3, trade_count))",
 }
 
 
 def candle_traits(candles: DataFrame) -> DataFrame:
     """Each clean candle's ``TRAITS``, and the signal that it gives if nobody holds it back."""
-    return signal_history(candles, **TRAITS).select(*CANDLE_KEY, "signal", *TRAITS)
+
+    def describe(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        rows = rows.withColumn("previous_start", F.lag("window_start").over(window))
+        return with_signal(rows, window, **TRAITS)
+
+    described = sliding(candles, CANDLE_SERIES, describe, before=FRAME_SIZE - 1)
+    return described.select(*CANDLE_KEY, "signal", *TRAITS)
 
 
 def learn_profiles(traits: DataFrame) -> DataFrame:

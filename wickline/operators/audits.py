@@ -13,11 +13,15 @@ from wickline.functions.payloads import is_object, object_shape, shape_fields
 from wickline.functions.times import (
     HOUR,
     MICROS_PER_SECOND,
+    cut_to,
     micros_between,
+    parse_cut_time,
+    parse_iso_time,
     period_start,
     to_micros,
 )
 from wickline.operators.series import Series, arrival_series, preceding
+from wickline.operators.trade_messages import LOG_ORDER
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, LOG_POSITION, OHLCV
 from wickline.settings import CANDLE_SECONDS
 
@@ -81,6 +85,39 @@ def field_profile(**logs: DataFrame) -> DataFrame:
     return derive(shares, message_share="messages / log_messages").drop("log_messages")
 
 
+def misread_candles(trades: DataFrame, width: int = CANDLE_SECONDS) -> DataFrame:
+    """The candles that gain or lose trades because the live job reads only part of a time text.
+
+    Each has its live and its true figures and a ``finding``: 'missing' if the live job has no
+    such candle, 'phantom' if only the live job has it, else 'distorted'. ``trades`` are decoded
+    messages, and none counts as late.
+    """
+    width_us = str(width * MICROS_PER_SECOND)
+    timed = derive(
+        trades.where("symbol IS NOT NULL AND price IS NOT NULL"),
+        cut_time=parse_cut_time("time_text"),
+        iso_time=parse_iso_time("time_text"),
+    )
+    dated = derive(
+        timed, live_start=cut_to("cut_time", width_us), true_start=cut_to("iso_time", width_us)
+    )
+    placed = derive(dated, window_start="explode(array_distinct(array(live_start, true_start)))")
+    figures = {}
+    for reading in ("live", "true"):
+        belongs = f"FILTER (WHERE {reading}_start = window_start)"
+        figures[f"{reading}_trades"] = f"count(*) {belongs}"
+        figures[f"{reading}_close"] = f"max_by(price, {LOG_ORDER}) {belongs}"
+        figures[f"{reading}_volume"] = f"sum(size) {belongs}"
+    finding = "IF(live_trades = 0, 'missing', IF(true_trades = 0, 'phantom', 'distorted'))"
+    return (
+        placed.where("window_start IS NOT NULL")
+        .groupBy(*CANDLE_KEY)
+        .agg(*named(agrees="every(live_start <=> true_start)", **figures))
+        .where("NOT agrees")
+        .select(*CANDLE_KEY, *named(finding=finding), *figures)
+    )
+
+
 def candle_faults(archive: DataFrame, width: int = CANDLE_SECONDS) -> DataFrame:
     """One row for each landed candle and fault. An 'incomplete' candle is checked no further."""
     series = arrival_series(archive, ["symbol"])

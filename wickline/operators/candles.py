@@ -6,6 +6,9 @@ symbol or window reaches the reducers as one row from each task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from wickline.functions import derive, named
 from wickline.functions.numbers import finite, percent_change
 from wickline.functions.times import HOUR, cut_to_millis, period_start
 from wickline.operators.series import arrival_series, preceding
-from wickline.schemas import CANDLE_KEY, CANDLE_VALUES
+from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, PRICES
 from wickline.settings import CANDLE_SECONDS
 
 # A feed row is usable if it can be published and can go into a candle.
@@ -72,23 +75,28 @@ def fold_candles(
     return windows.agg(*candle_values(order), *named(**extra))
 
 
-def partial_values() -> list[Column]:
-    """The aggregates of a candle that later trades can be merged into, in any order."""
-    origins = named(first_seq="min(seq)", last_seq="max(seq)", last_time="max(trade_time)")
-    return [*candle_values(), *origins]
-
+def as_partials(windowed: DataFrame, *kept: str) -> DataFrame:
+    """Each trade that has its window as a ``schemas.PARTIAL_CANDLE`` of its own."""
+    values = named(
+        **dict.fromkeys(PRICES, "price"),
+        volume="size",
+        trade_count="1L",
+        first_seq="seq",
+        last_seq="seq",
+        last_time="trade_time",
+    )
+    return windowed.select(*WINDOW_KEY, *values, *kept)
 
-def partial_candles(trades: DataFrame, width: int = CANDLE_SECONDS) -> DataFrame:
-    """The trades as rows of ``schemas.PARTIAL_CANDLE``."""
-    return with_window(trades, width).groupBy(*WINDOW_KEY).agg(*partial_values())
 
+def merge_partials(*parts: DataFrame, apart: Sequence[str] = (), **extra: str) -> DataFrame:
+    """Merge the partial candles of each window; neither their order nor their cuts matter.
 
-def merge_partials(stored: DataFrame, fresh: DataFrame, **extra: str) -> DataFrame:
-    """The partial candles of the trades of both sides together."""
+    Candles that differ in an ``apart`` column stay separate, and ``extra`` adds aggregates.
+    """
     origins = named(
         first_seq="min(first_seq)", last_seq="max(last_seq)", last_time="max(last_time)", **extra
     )
-    windows = stored.unionByName(fresh).groupBy(*WINDOW_KEY)
+    windows = reduce(DataFrame.unionByName, parts).groupBy(*WINDOW_KEY, *apart)
     return windows.agg(*combined_values("first_seq", "last_seq"), *origins)
 
 

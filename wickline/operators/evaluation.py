@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from wickline.functions import derive, keep_where, named
 from wickline.functions.numbers import percent_change
-from wickline.functions.times import MINUTE, period_start, seconds
+from wickline.functions.times import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    period_start,
+    seconds,
+)
 from wickline.operators.candles import fold_candles
 from wickline.operators.history import clean_candles, roll_up
 from wickline.operators.indicators import TREND_INPUTS, measure_trend, with_frame
-from wickline.operators.series import CANDLE_SERIES, arrival_series, preceding, sliding
+from wickline.operators.series import CANDLE_SERIES, Series, arrival_series, preceding, sliding
 from wickline.operators.signals import (
     IS_ACTION,
     RULE_NAMES,
@@ -23,7 +29,7 @@ from wickline.operators.signals import (
     with_scores,
     with_signal,
 )
-from wickline.schemas import CANDLE_KEY, OHLCV
+from wickline.schemas import CANDLE_KEY, OHLCV, SIGNAL_COLUMNS
 from wickline.settings import CANDLE_SECONDS, FRAME_SIZE, WATERMARK_SECONDS
 
 
@@ -148,6 +154,50 @@ def round_trips(signals: DataFrame) -> DataFrame:
     return derive(opened, return_pct=percent_change("entry_price", "exit_price"))
 
 
+def backtest(trips: DataFrame) -> DataFrame:
+    """What each symbol's finished trips add up to if every one reinvests all, without fees.
+
+    The drawdown is the deepest fall below an earlier peak, measured at the end of each trip.
+    Trips with a price that is not positive have no return to compound and are left out.
+    """
+    series = Series(("symbol",), ("entry_window",), "date", "to_date(entry_window)")
+    priced = trips.where("entry_price > 0 AND exit_price > 0")
+    priced = derive(priced, growth="ln(exit_price) - ln(entry_price)")
+    curve = derive(preceding(priced, series, stake=("sum", "growth")), equity="stake + growth")
+    figures = named(
+        trips="count(*)",
+        wins="count_if(exit_price > entry_price)",
+        losses="count_if(exit_price < entry_price)",
+        candles_held="sum(candles_held)",
+        total_return_pct="100 * expm1(sum(growth))",
+        max_drawdown_pct="100 * (1 - exp(min(equity - greatest(peak, equity, 0))))",
+    )
+    return preceding(curve, series, peak=("max", "equity")).groupBy("symbol").agg(*figures)
+
+
+def stale_signals(
+    candles: DataFrame, pause: int = 5 * MINUTE, frame_size: int = FRAME_SIZE
+) -> DataFrame:
+    """Each BUY or SELL whose frame reaches across a pause of more than ``pause`` seconds.
+
+    A frame counts candles, so after a night or a halt the rules take the gap for a fresh move.
+    """
+
+    def judge(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        rows = rows.withColumn("previous_start", F.lag("window_start").over(window))
+        step = micros_between("previous_start", "window_start")
+        steps = window.rowsBetween(2 - frame_size, 0)
+        spans = {
+            "frame_seconds": F.expr(f"sum({step})").over(steps) / MICROS_PER_SECOND,
+            "pause_seconds": F.expr(f"max({step})").over(steps) / MICROS_PER_SECOND,
+        }
+        return with_signal(rows.withColumns(spans), window, frame_size)
+
+    judged = sliding(candles, CANDLE_SERIES, judge, before=frame_size - 1)
+    actions = keep_where(judged.where(f"pause_seconds > {pause:d}"), IS_ACTION)
+    return actions.select(*SIGNAL_COLUMNS, "frame_seconds", "pause_seconds")
+
+
 def minute_confirmations(candles: DataFrame, frame_size: int = FRAME_SIZE) -> DataFrame:
     """Each BUY or SELL beside the signal of the symbol's latest finished one-minute candle.
 

@@ -34,6 +34,11 @@ def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_messages.compare_time_readings(trade_decode(spark, data_dir))
 
 
+def misread_time_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the live candles that misread times distort, invent or lose, beside the true ones."""
+    return audits.misread_candles(trade_decode(spark, data_dir))
+
+
 def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the trade log and list the messages that cannot go into a candle, with reasons."""
     log = read_table(spark, data_dir, "trade_log")

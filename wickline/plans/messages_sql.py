@@ -1,6 +1,6 @@
 """DuckDB statements of the queries on the two logs."""
 
-from wickline.plans.inputs_sql import PAYLOAD, POLLS, TRADE_MESSAGES
+from wickline.plans.inputs_sql import CANDLE_VALUES, PAYLOAD, POLLS, TRADE_MESSAGES
 
 TRADE_DECODE = f"""
 WITH {TRADE_MESSAGES}
@@ -15,6 +15,23 @@ SELECT log_partition, log_offset, cut_time, iso_time,
             WHEN cut_time = iso_time THEN 'same' ELSE 'differs' END AS verdict
 FROM messages WHERE payload IS NOT NULL"""
 
+MISREAD_TIME_CANDLES = f"""
+WITH {TRADE_MESSAGES},
+candles AS (
+    SELECT reading, symbol, time_bucket(INTERVAL 10 SECOND, moment) AS window_start,
+           list(seq ORDER BY seq) AS members, {CANDLE_VALUES}
+    FROM messages UNPIVOT (moment FOR reading IN (cut_time, iso_time))
+    WHERE symbol IS NOT NULL AND price IS NOT NULL GROUP BY ALL)
+SELECT symbol, window_start,
+       CASE WHEN cut.members IS NULL THEN 'missing' WHEN iso.members IS NULL THEN 'phantom'
+            ELSE 'distorted' END AS finding,
+       coalesce(cut.trade_count, 0) AS live_trades, cut.close_price AS live_close,
+       cut.volume AS live_volume, coalesce(iso.trade_count, 0) AS true_trades,
+       iso.close_price AS true_close, iso.volume AS true_volume
+FROM (SELECT * FROM candles WHERE reading = 'cut_time') cut
+FULL JOIN (SELECT * FROM candles WHERE reading = 'iso_time') iso USING (symbol, window_start)
+WHERE cut.members IS DISTINCT FROM iso.members"""
+
 TRADE_QUARANTINE = f"""
 WITH {TRADE_MESSAGES}
 SELECT log_partition, log_offset,

@@ -101,6 +101,16 @@ def signal_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.round_trips(_stored_signals(spark, data_dir))
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each symbol's trips: wins, losses, compounded return and deepest drawdown."""
+    return evaluation.backtest(materialize(signal_round_trips(spark, data_dir), "trips"))
+
+
+def stale_frame_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the BUY and SELL signals that rest on candles from before a long pause."""
+    return evaluation.stale_signals(stored_candles(spark, data_dir))
+
+
 def window_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare frames of 5, 10, 20 and 50 candles by their signals and the moves that follow."""
     return evaluation.frame_size_outcomes(stored_candles(spark, data_dir))

@@ -140,6 +140,26 @@ SELECT symbol, window_start AS entry_window, close_price AS entry_price,
        100 * (exit_price - entry_price) / nullif(entry_price, 0) AS return_pct
 FROM turns WINDOW legs AS {BY_WINDOW} QUALIFY signal = 'BUY'"""
 
+SIGNAL_BACKTEST = f"""
+WITH curve AS (
+    SELECT *, product(exit_price / entry_price) OVER (PARTITION BY symbol ORDER BY entry_window)
+              AS equity
+    FROM ({SIGNAL_ROUND_TRIPS}) WHERE entry_price > 0 AND exit_price > 0)
+SELECT symbol, count(*) AS trips, count(*) FILTER (return_pct > 0) AS wins,
+       count(*) FILTER (return_pct < 0) AS losses, sum(candles_held)::BIGINT AS candles_held,
+       100 * (last(equity ORDER BY entry_window) - 1) AS total_return_pct,
+       100 * max(1 - equity / greatest(peak, 1)) AS max_drawdown_pct
+FROM (SELECT *, max(equity) OVER (PARTITION BY symbol ORDER BY entry_window) AS peak FROM curve)
+GROUP BY symbol"""
+
+STALE_FRAME_SIGNALS = f"""
+WITH {SIGNALS}
+SELECT symbol, window_start, signal, confidence,
+       epoch(window_start - lag(window_start, 9) OVER {BY_WINDOW}) AS frame_seconds,
+       max(pause) OVER (PARTITION BY symbol ORDER BY window_start ROWS 8 PRECEDING) AS pause_seconds
+FROM (SELECT *, epoch(window_start - lag(window_start) OVER {BY_WINDOW}) AS pause FROM signals)
+QUALIFY signal IN ('BUY', 'SELL') AND pause_seconds > 300"""
+
 WINDOW_SIZE_SWEEP = f"WITH {CANDLES} " + " UNION ALL ".join(
     f"""SELECT {size} AS window_size, symbol, signal, count(*) AS candles,
                count(*) FILTER (next_close > close_price) AS next_rises,

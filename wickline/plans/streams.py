@@ -1,12 +1,13 @@
 """Queries that run a streaming service over a stored table and return what it wrote.
 
-The three stages and the whole deployment read their table in place, as one backlog. The other
-services get it replayed in parts, with a stop and a restart after each.
+The three stages, the whole deployment and the poll figures read their table in place, as one
+backlog. The other services get it replayed in parts, with a stop and a restart after each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +32,11 @@ from wickline.streaming.deployment import Deployment, deployment_health
 from wickline.streaming.health import PollMetricsService, SilenceService
 from wickline.streaming.ingest import IngestService
 from wickline.streaming.replay import replay, slices
+from wickline.streaming.service import Service
 from wickline.streaming.signals import SignalService, Sink
 
+_FeedService = TypeVar("_FeedService", bound=Service)
+
 
 def _stored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, "feed_trades"), FEED_TRADES)
@@ -47,7 +51,9 @@ def _replayed_feed(spark: SparkSession, folder: str) -> DataFrame:
     return stream_files(spark, f"{folder}/feed", FEED_TRADES)
 
 
-def _run_on_feed(spark: SparkSession, parts: Iterable[DataFrame], service_type: type):
+def _run_on_feed(
+    spark: SparkSession, parts: Iterable[DataFrame], service_type: type[_FeedService]
+) -> _FeedService:
     """Replay parts of the feed to a new service of the type, and return the service."""
     folder = work_folder(spark, service_type.__name__)
     service = service_type(_replayed_feed(spark, folder), f"{folder}/output", f"{folder}/state")

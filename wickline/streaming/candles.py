@@ -26,13 +26,12 @@ from wickline.functions.times import (
 )
 from wickline.operators.candle_messages import encode_candles
 from wickline.operators.candles import (
-    WINDOW_KEY,
+    as_partials,
     candle_values,
     check_width,
     merge_partials,
-    partial_candles,
-    partial_values,
     usable_trades,
+    with_window,
 )
 from wickline.operators.lateness import is_late, with_clock
 from wickline.operators.trade_messages import LOG_ORDER, accepted_trades, check_trades
@@ -189,22 +188,19 @@ class StrictCandleService(Service):
         # The latest trade so far is never late and its window is open, so it carries the clock.
         clock = to_micros("max(last_time)")
         held = self._open.before(batch_id)
-        trades = with_clock(feed, self.width, held.selectExpr(clock).first()[0])
-        trades = derive(trades, late=is_late(self.delay))
-        windows = trades.groupBy(*WINDOW_KEY, "late").agg(*partial_values())
-        with cached(windows):
-            totals = windows.agg(
-                *named(
-                    kept="coalesce(sum(trade_count) FILTER (WHERE NOT late), 0)",
-                    dropped_late="coalesce(sum(trade_count) FILTER (WHERE late), 0)",
-                )
+        clock_before, trades_before = held.selectExpr(clock, "sum(trade_count)").first()
+        trades = derive(with_clock(feed, self.width, clock_before), late=is_late(self.delay))
+        parts = as_partials(trades, "late"), derive(held, late="false")
+        with cached(merge_partials(*parts, apart=["late"])) as windows:
+            clock_after, kept, dropped = windows.selectExpr(
+                clock, "sum(IF(late, 0, trade_count))", "sum(IF(late, trade_count, 0))"
             ).first()
-            with cached(merge_partials(held, windows.where("NOT late").drop("late"))) as candles:
-                reached = from_micros(candles.selectExpr(clock).first()[0])
-                is_closed = f"window_end <= {reached} - {seconds(self.delay)}"
-                self.table.append(candles.where(is_closed), batch_id)
-                self._open.hand_on(candles.where(f"NOT ({is_closed})"), batch_id)
-        self.tally(batch_id, totals.asDict())
+            is_closed = f"window_end <= {from_micros(clock_after)} - {seconds(self.delay)}"
+            candles = windows.where("NOT late")
+            self.table.append(candles.where(is_closed), batch_id)
+            self._open.hand_on(candles.where(f"NOT ({is_closed})"), batch_id)
+        newly_kept = (kept or 0) - (trades_before or 0)
+        self.tally(batch_id, {"kept": newly_kept, "dropped_late": dropped or 0})
 
 
 class ChartCandleService(Service):
@@ -224,5 +220,5 @@ class ChartCandleService(Service):
 
     def process(self, feed: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch into the table, once."""
-        fresh = partial_candles(usable_trades(feed), self.width)
+        fresh = merge_partials(as_partials(with_window(usable_trades(feed), self.width)))
         self.table.merge(fresh, merge_partials, step=f"batch-{batch_id}")

@@ -22,7 +22,6 @@ logger = logging.getLogger(__name__)
 TRIGGER_SECONDS = 1.0
 _CHECK_SECONDS = 0.25
 
-
 JOURNAL_ENTRY = """
     stage string, batch_id bigint, started_at timestamp_ntz, seconds double, rows_in bigint,
     counts map<string, bigint>"""
@@ -123,7 +122,7 @@ class Service(ABC):
 
 
 def read_journal(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The time and counts of each micro-batch of the services whose state folders match."""
+    """The time and counts of each micro-batch of a service; the folder may be a pattern."""
     return spark.read.schema(JOURNAL_ENTRY).json(f"{state_dir}/journal").dropna()
 
 
