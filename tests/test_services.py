@@ -189,7 +189,7 @@ def test_poll_figures_count_no_row_twice(bench):
 
 
 def test_all_signal_sinks_take_a_repeated_batch(spark, bench):
-    records = sinks.SignalSink(spark, f"{bench.output}/signals")
+    records = sinks.TableSink(spark, f"{bench.output}/signals")
     alerts = sinks.AlertSink(spark, f"{bench.output}/alerts")
     board = sinks.BoardSink(spark, f"{bench.output}/board")
     outputs = [records, alerts, board, sinks.ReportSink(f"{bench.output}/report")]
@@ -225,14 +225,14 @@ def test_frames_outlast_a_batch_of_nothing_but_faults(spark, bench):
 
 
 def test_a_consumer_that_joined_late_resumes_instead_of_skipping_again(spark, bench):
-    records = sinks.SignalSink(spark, bench.output)
+    records = sinks.TableSink(spark, bench.output)
     for numbers in ([1, 2], [3], [4]):
         bench.run_on_candles([records], *rising(numbers), start="latest")
     assert_same_rows(records.table.read().select("seq", "frame_length"), [(3, 1), (4, 2)])
 
 
 def test_history_fills_the_frames_on_the_first_start_only(spark, bench):
-    records = sinks.SignalSink(spark, bench.output)
+    records = sinks.TableSink(spark, bench.output)
     for stored, live in (([1, 2], 3), (range(1, 9), 4), ([], 5)):
         history = table(spark, rising(stored), CANDLE_ARCHIVE)
         bench.run_on_candles([records], *rising([live]), history=history, frame_size=3)

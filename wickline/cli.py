@@ -182,7 +182,7 @@ def _candles(spark: SparkSession, args: argparse.Namespace) -> None:
 def _signals(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give a signal for every candle of the candle log."""
     root = args.output
-    outputs = [sinks.SignalSink(spark, f"{root}/signals"), sinks.ReportSink(f"{root}/report")]
+    outputs = [sinks.RecordSink(spark, f"{root}/signals"), sinks.ReportSink(f"{root}/report")]
     if args.alerts:
         outputs.append(sinks.AlertSink(spark, f"{root}/alerts"))
     if args.board:

@@ -16,14 +16,13 @@ from wickline.models.linear import LinearModel
 from wickline.operators.indicators import frame_moves
 from wickline.schemas import CANDLE_KEY
 from wickline.sources.files import Location
-from wickline.sources.stores import AppendTable
+from wickline.streaming.sinks import TableSink
 
 logger = logging.getLogger(__name__)
 
 _SCORE_DECIMALS = 4
 
 _MOVES = frame_moves()
-_RECENT_MOVES = dict(enumerate(reversed(_MOVES[-5:])))
 _MEAN_MOVE = f"(gains + losses) / {len(_MOVES)}"
 _CLOSE_IN_CANDLE = "try_divide(2 * close_price - high_price - low_price, high_price - low_price)"
 
@@ -35,8 +34,8 @@ def _scaled(move: str) -> str:
 
 # Every feature is bounded, never null, and drawn from the candle's own frame alone.
 FEATURES = {
-    **{f"move_{age}_size": _scaled(move) for age, move in _RECENT_MOVES.items()},
-    **{f"move_{age}_sign": f"sign{move}" for age, move in _RECENT_MOVES.items()},
+    **{f"move_{age}_size": _scaled(_MOVES[-age]) for age in range(1, 3)},
+    **{f"move_{age}_sign": f"sign{_MOVES[-age]}" for age in range(1, 6)},
     "drift": clip("coalesce(try_divide(gains - losses, gains + losses), 0)", -1, 1),
     "body": _scaled("close_price - open_price"),
     "close_in_candle": clip(f"coalesce({_CLOSE_IN_CANDLE}, 0)", -1, 1),
@@ -95,17 +94,15 @@ def train_and_test(candles: DataFrame, output_dir: str) -> DataFrame:
     return tested.select(*CANDLE_KEY, "went_up", "p_up")
 
 
-class DirectionSink:
+class DirectionSink(TableSink):
     """Appends a saved model's score for each full frame. Needs ``features=FEATURES``."""
 
+    schema = """
+        symbol string, window_start timestamp_ntz, seq bigint, close_price double, p_up double"""
+
     def __init__(self, spark: SparkSession, model_path: str, path: str):
+        super().__init__(spark, path)
         self.model = LinearModel.load(spark, model_path)
-        self.table = AppendTable(
-            spark,
-            path,
-            """symbol string, window_start timestamp_ntz, seq bigint, close_price double,
-               p_up double""",
-        )
-
-    def __call__(self, judged: DataFrame, batch_id: int) -> None:
-        self.table.append(with_chance(judged.where("warm"), self.model), batch_id)
+
+    def rows(self, judged: DataFrame) -> DataFrame:
+        return with_chance(judged.where("warm"), self.model)

@@ -160,7 +160,7 @@ def backtest(trips: DataFrame) -> DataFrame:
     The drawdown is the deepest fall below an earlier peak, measured at the end of each trip.
     Trips with a price that is not positive have no return to compound and are left out.
     """
-    series = Series(("symbol",), ("entry_window",), "date", "to_date(entry_window)")
+    series = Series(("symbol",), ("entry_window",), "entry_date", "to_date(entry_window)")
     priced = trips.where("entry_price > 0 AND exit_price > 0")
     priced = derive(priced, growth="ln(exit_price) - ln(entry_price)")
     curve = derive(preceding(priced, series, stake=("sum", "growth")), equity="stake + growth")

@@ -82,7 +82,7 @@ class Series:
 
 
 # One row for each symbol and window: the calendar bounds a chunk, at 8,640 ten-second candles.
-CANDLE_SERIES = Series(("symbol",), ("window_start",), "date", "to_date(window_start)")
+CANDLE_SERIES = Series(("symbol",), ("window_start",), "window_date", "to_date(window_start)")
 
 
 def arrival_series(

@@ -70,7 +70,11 @@ def _run_on_polls(spark: SparkSession, parts: Iterable[DataFrame], sink: Sink, *
 
 
 def _judge_newer_candles(
-    spark: SparkSession, data_dir: str, sink: Sink, parts: int = 2, **options
+    spark: SparkSession,
+    data_dir: str,
+    sink: sinks.TableSink | sinks.BoardSink,
+    parts: int = 2,
+    **options,
 ) -> DataFrame:
     """Replay the whole candle log, ignoring stale candles, and return the sink's table."""
     polls = slices(read_table(spark, data_dir, "candle_log"), "seq", parts)
@@ -99,7 +103,7 @@ def aggregate_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the signal service: write a record and a report for every candle of the candle log."""
     folder = work_folder(spark, "signal-service")
-    records = sinks.SignalSink(spark, f"{folder}/signals")
+    records = sinks.RecordSink(spark, f"{folder}/signals")
     SignalService(
         FileLog(spark, table_path(data_dir, "candle_log"), CANDLES),
         [records, sinks.ReportSink(f"{folder}/report")],
@@ -172,7 +176,7 @@ def stream_poll_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_signals_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give signals across restarts, ignoring candles that come again or too late."""
-    sink = sinks.SignalSink(spark, work_folder(spark, "signals"))
+    sink = sinks.TableSink(spark, work_folder(spark, "signals"))
     return _judge_newer_candles(spark, data_dir, sink).select(
         *CANDLE_KEY, "seq", "close_price", "candles_seen", "signal", "confidence"
     )
@@ -184,7 +188,7 @@ def stream_signals_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     days = polls.selectExpr("to_date(polled_at) AS day", "seq").groupBy("day").max("seq")
     joined_at = days.toDF("day", "seq").selectExpr("coalesce(min_by(seq, day), 0)").first()[0]
     parts = [polls.where(f"seq <= {joined_at}"), polls.where(f"seq > {joined_at}")]
-    sink = sinks.SignalSink(spark, work_folder(spark, "signals"))
+    sink = sinks.TableSink(spark, work_folder(spark, "signals"))
     _run_on_polls(spark, parts, sink, start="latest")
     return sink.table.read().selectExpr(
         "seq", *CANDLE_KEY, "frame_length AS frame_size", "signal", "confidence"
@@ -193,7 +197,7 @@ def stream_signals_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_signals_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the signal stream from the stored candles, so that known symbols need not wait."""
-    sink = sinks.SignalSink(spark, work_folder(spark, "signals"))
+    sink = sinks.TableSink(spark, work_folder(spark, "signals"))
     signals = _judge_newer_candles(spark, data_dir, sink, history=stored_candles(spark, data_dir))
     return signals.select(*CANDLE_KEY, "seq", "from_archive", "signal", "confidence")
 

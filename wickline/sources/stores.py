@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions import derive
 from wickline.schemas import column_names
-from wickline.session import cached
+from wickline.session import cached, setting
 from wickline.sources.files import Location, check_replaceable
 from wickline.sources.tables import no_rows
 
@@ -29,7 +29,10 @@ def write_partitioned(
     if overwrite == "static":
         check_replaceable(rows.sparkSession, path, next(iter(partitions)))
     writer = derive(rows, **partitions).hint("rebalance", *partitions).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", overwrite).parquet(path, partitionBy=list(partitions))
+    writer = writer.option("partitionOverwriteMode", overwrite)
+    # Making a file takes time however few rows it gets, so small partitions stay apart.
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
+        writer.parquet(path, partitionBy=list(partitions))
 
 
 def partition_paths(path: str, partition: str, values: DataFrame) -> list[str]:

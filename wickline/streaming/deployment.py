@@ -16,7 +16,7 @@ from wickline.streaming.ingest import IngestService
 from wickline.streaming.monitor import signal_latencies, stage_loads
 from wickline.streaming.service import TRIGGER_SECONDS, read_journal, serve_together
 from wickline.streaming.signals import SignalService, Sink
-from wickline.streaming.sinks import ReportSink, SignalSink
+from wickline.streaming.sinks import RecordSink, ReportSink
 
 
 class Deployment:
@@ -44,7 +44,7 @@ class Deployment:
         kafka = brokers and f"kafka://{brokers}"
         self.trade_log = open_log(spark, kafka or f"{root}/trade_log", TRADES)
         self.candle_log = open_log(spark, kafka or f"{root}/candle_log", CANDLES)
-        self.records = SignalSink(spark, f"{root}/signals")
+        self.records = RecordSink(spark, f"{root}/signals")
         self.ingest = IngestService(
             feed, subscriptions, self.trade_log, f"{root}/state/ingest", mode
         )
@@ -91,7 +91,7 @@ def deployment_health(
     Only the files under ``root`` are read, so any process can watch a running deployment.
     """
     checked = spark.read.schema(CHECKED_TRADE).parquet(f"{root}/checked_trades")
-    records = SignalSink(spark, f"{root}/signals").table.read(with_batch=True)
+    records = RecordSink(spark, f"{root}/signals").table.read(with_batch=True)
     latencies = signal_latencies(accepted_trades(checked), records, width, delay)
     loads = stage_loads(read_journal(spark, f"{root}/state/*"))
     return loads.join(latencies, ["stage", "batch_id"], "left")

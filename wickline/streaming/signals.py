@@ -87,10 +87,6 @@ class SignalService(Service):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         polls = self.candle_log.stream(self.start_position, self.state_dir)
-        return {"signals": polls.writeStream.foreachBatch(self.process)}
-
-    def process(self, polls: DataFrame, batch_id: int) -> None:
-        """Judge one micro-batch and hand each symbol's frame on to the next."""
         checked = check_polls(polls).selectExpr(
             *POLL_ORDER,
             *CANDLE_COLUMNS,
@@ -98,6 +94,10 @@ class SignalService(Service):
             "detail",
             "IF(outcome = 'candle', NULL, msg_value) AS msg_value",
         )
+        return {"signals": checked.writeStream.foreachBatch(self.process)}
+
+    def process(self, checked: DataFrame, batch_id: int) -> None:
+        """Judge one micro-batch of checked polls and hand each symbol's frame on to the next."""
         with cached(checked):
             outcomes = self._set_aside(checked, batch_id)
             if arrived := outcomes.get("candle", 0):

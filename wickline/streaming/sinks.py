@@ -14,20 +14,44 @@ from wickline.schemas import SIGNAL, SIGNAL_RECORD
 from wickline.sources.stores import AppendTable, PartitionedTable
 
 
-class SignalSink:
-    """Appends the full record of every signal to a table."""
+class TableSink:
+    """Appends the columns of ``schema`` to a table. Subclasses add to the rows or filter them."""
+
+    schema = f"""
+        seq bigint, {SIGNAL}, close_price double, candles_seen bigint, frame_length int,
+        from_archive int"""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(
-            spark,
-            path,
-            f"""seq bigint, {SIGNAL_RECORD}, window_end timestamp_ntz, close_price double,
-                volume double, trade_count bigint, candles_seen bigint, frame_length int,
-                from_archive int""",
-        )
+        self.table = AppendTable(spark, path, self.schema)
 
     def __call__(self, judged: DataFrame, batch_id: int) -> None:
-        self.table.append(with_record(judged), batch_id)
+        self.table.append(self.rows(judged), batch_id)
+
+    def rows(self, judged: DataFrame) -> DataFrame:
+        """What to append for these candles."""
+        return judged
+
+
+class RecordSink(TableSink):
+    """Appends the full record of every signal, with reasons and indicators."""
+
+    schema = f"""
+        seq bigint, {SIGNAL_RECORD}, window_end timestamp_ntz, close_price double, volume double,
+        trade_count bigint"""
+
+    def rows(self, judged: DataFrame) -> DataFrame:
+        return with_record(judged)
+
+
+class AlertSink(TableSink):
+    """Appends an alert whenever a symbol's signal turns to BUY or SELL."""
+
+    schema = """
+        symbol string, window_start timestamp_ntz, seq bigint, previous_signal string,
+        signal string, confidence double, close_price double"""
+
+    def rows(self, judged: DataFrame) -> DataFrame:
+        return judged.where(f"{IS_ACTION} AND signal != previous_signal")
 
 
 class ReportSink:
@@ -54,21 +78,6 @@ class ConsoleSink:
             print(text, file=self.console, flush=True)
 
 
-class AlertSink:
-    """Appends an alert whenever a symbol's signal turns to BUY or SELL."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(
-            spark,
-            path,
-            """symbol string, window_start timestamp_ntz, seq bigint, previous_signal string,
-               signal string, confidence double, close_price double""",
-        )
-
-    def __call__(self, judged: DataFrame, batch_id: int) -> None:
-        self.table.append(judged.where(f"{IS_ACTION} AND signal != previous_signal"), batch_id)
-
-
 class BoardSink:
     """Keeps one row for each symbol: its current signal and how long that has stood.
 
