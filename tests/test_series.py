@@ -81,6 +81,15 @@ def test_arrival_chunks_are_even_and_ordered_however_positions_are_spaced(spark)
     assert max(chunk[3] for chunk in chunks) < 60_000 / 16
 
 
+def test_a_cluster_sized_shuffle_gets_as_many_chunks(spark):
+    rows = spark.range(200_000).toDF("seq")
+    with setting(spark, "spark.sql.shuffle.partitions", "20000"):
+        series = arrival_series(rows)
+    counted = preceding(rows, series, earlier=("sum", "1"))
+    figures = counted.selectExpr(f"count(DISTINCT {series.chunk})", "every(earlier = seq)").first()
+    assert figures[0] > 60_000 and figures[1]
+
+
 def test_lookup_salts_a_table_that_is_too_large_to_broadcast(spark, rows):
     labels = spark.createDataFrame([("long", 1), ("long", 2), ("", 3)], "key string, label int")
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions import derive
@@ -29,10 +29,9 @@ def recurrence(rows: DataFrame, series: Series, **terms: tuple[str, str]) -> Dat
     rows = rows.withColumn("ends_chunk", F.isnull(F.lead(series.chunk).over(series.window)))
     local = materialize(_solve(rows, series.window, names), "recurrence")
 
-    chunk_order = Window.partitionBy(*series.keys).orderBy(series.chunk)
     chunks = local.where("ends_chunk").select(*series.chunk_keys, *decays, *names)
-    inflows = {f"{name}_inflow": F.lag(name, 1, 0.0).over(chunk_order) for name in names}
-    chunks = _solve(chunks, chunk_order, names).withColumns(inflows)
+    inflows = {f"{name}_inflow": F.lag(name, 1, 0.0).over(series.chunk_order) for name in names}
+    chunks = _solve(chunks, series.chunk_order, names).withColumns(inflows)
 
     joined = series.attach(local, chunks.select(*series.chunk_keys, *inflows))
     solved = derive(joined, **{name: f"{name} + {name}_decay * {name}_inflow" for name in names})

@@ -60,6 +60,11 @@ class Series:
         """The rows of one chunk, in order."""
         return Window.partitionBy(*self.chunk_keys).orderBy(*self.order)
 
+    @property
+    def chunk_order(self) -> WindowSpec:
+        """The chunks of one key, in order; for tables with one row for each chunk."""
+        return Window.partitionBy(*self.keys).orderBy(self.chunk)
+
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add the chunk column. Rows that have it keep it, and with it their partitioning."""
         if self.chunk is None or self.chunk in rows.columns:
@@ -93,12 +98,9 @@ def arrival_series(
     The cuts are estimated from that one column. They decide only how work is spread, never what
     comes out, and are constants of the plan, so a retried task cuts in the same places.
     """
-    position = order[0]
     chunks = min(CHUNKS_PER_PARTITION * parallelism(rows.sparkSession), MAX_CHUNKS)
-    probes = chunks * _PROBES_PER_CHUNK
-    positions = rows.select(position).sample(probes / max(rows.count(), probes), seed=0)
-    cuts = quantile_cuts(positions, position, chunks)
-    return Series(tuple(keys), tuple(order), "arrival_chunk", _cuts_below(position, cuts))
+    cuts = _even_cuts(rows, order[0], chunks)
+    return Series(tuple(keys), tuple(order), "arrival_chunk", _cuts_below(order[0], cuts))
 
 
 def micro_batch_series(
@@ -110,21 +112,26 @@ def micro_batch_series(
     return arrival_series(rows, keys, order)
 
 
-def quantile_cuts(rows: DataFrame, value: str, parts: int) -> list[int]:
-    """Up to ``parts - 1`` rising integers that divide the rows into parts of like size."""
-    if parts < 2:
-        return []
-    shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
-    quantiles = f"percentile_approx({value}, array({shares}), {_PROBES_PER_CHUNK * parts})"
-    return sorted(set(rows.selectExpr(quantiles).first()[0] or ()))
+def _even_cuts(rows: DataFrame, position: str, chunks: int) -> list[int]:
+    """Rising positions that split the rows into about so many chunks of like size.
+
+    As in a range partitioner, they come from a fixed number of probes for each chunk.
+    """
+    total = max(rows.count(), 1)
+    probes = min(chunks * _PROBES_PER_CHUNK, total)
+    step = max(probes // chunks, 1)
+    probed = rows.select(position).sample(probes / total, seed=0)
+    cuts = f"filter(sort_array(collect_list({position})), (cut, i) -> (i + 1) % {step} = 0)"
+    return probed.selectExpr(cuts).first()[0]
 
 
 def _cuts_below(value: str, cuts: Sequence[int]) -> str:
     """SQL for the number of cuts below the value, by binary search. Null is below them all."""
     cuts = cuts or [0]
-    table = ", ".join(f"{cut}L" for cut in cuts)
+    # As one text, thousands of cuts are a single node of the plan; Catalyst folds it to an array.
+    table = f"CAST(split('{' '.join(map(str, cuts))}', ' ') AS ARRAY<BIGINT>)"
     strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
-    advance = f"IF(get(array({table}), passed + stride - 1) < {value}, passed + stride, passed)"
+    advance = f"IF(get({table}, passed + stride - 1) < {value}, passed + stride, passed)"
     return f"coalesce(aggregate(array({strides}), 0, (passed, stride) -> {advance}), 0)"
 
 
@@ -168,23 +175,21 @@ def preceding(
     The functions are ``max``, ``min`` and ``sum``; over no rows they give null, null and 0. The
     chunks' totals take a pass of their own, over ``source`` if that has the same rows cheaper.
     """
-
-    def over_earlier(window: WindowSpec, formulas: dict[str, str]):
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: F.expr(sql).over(earlier) for name, sql in formulas.items()}
-
     own = {name: f"{fold}({value})" for name, (fold, value) in totals.items()}
-    carried = {name: f"{name}_carried" for name in totals}
+    carried = {f"{name}_carried": f"{fold}({name})" for name, (fold, _) in totals.items()}
     if series.chunk is None:
-        rows = derive(rows, **dict.fromkeys(carried.values(), "NULL"))
+        rows = derive(rows, **dict.fromkeys(carried, "NULL"))
     else:
         rows = series.cut(rows)
         source = rows if source is None else series.cut(source)
         chunks = source.groupBy(*series.chunk_keys).agg(*named(**own))
-        folds = {carried[name]: f"{fold}({name})" for name, (fold, _) in totals.items()}
-        chunk_order = Window.partitionBy(*series.keys).orderBy(series.chunk)
-        chunks = chunks.withColumns(over_earlier(chunk_order, folds)).drop(*totals)
-        rows = series.attach(rows, chunks)
-    rows = rows.withColumns(over_earlier(series.window, own))
-    whole = {name: _COMBINE[fold].format(name, carried[name]) for name, (fold, _) in totals.items()}
-    return derive(rows, **whole).drop(*carried.values())
+        rows = series.attach(rows, _over_earlier(chunks, series.chunk_order, carried).drop(*totals))
+    whole = {
+        name: _COMBINE[fold].format(name, f"{name}_carried") for name, (fold, _) in totals.items()
+    }
+    return derive(_over_earlier(rows, series.window, own), **whole).drop(*carried)
+
+
+def _over_earlier(rows: DataFrame, window: WindowSpec, aggregates: dict[str, str]) -> DataFrame:
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: F.expr(sql).over(earlier) for name, sql in aggregates.items()})

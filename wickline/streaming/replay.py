@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampNTZType
 
 from wickline.functions.times import from_micros, to_micros
-from wickline.operators.series import quantile_cuts
+from wickline.streaming.deployment import Deployment
 from wickline.streaming.service import Service
 
+# The parts of a replay are of like size to within about one in so many rows.
+_ACCURACY = 32
+
 
 def slices(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     """All rows, in up to ``count`` successive ranges of an integer or time column, nulls first."""
     is_time = isinstance(rows.schema[order].dataType, TimestampNTZType)
-    cuts = quantile_cuts(rows, to_micros(order) if is_time else order, count)
+    cuts = _quantiles(rows, to_micros(order) if is_time else order, count)
     parts = []
     for cut in map(from_micros if is_time else str, cuts):
         parts.append(rows.where(f"{order} IS NULL OR {order} <= {cut}"))
@@ -23,7 +26,15 @@ def slices(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     return [*parts, rows]
 
 
-def replay(parts: Iterable[DataFrame], inbox: str, service: Service) -> None:
+def _quantiles(rows: DataFrame, value: str, parts: int) -> list[int]:
+    if parts < 2:
+        return []
+    shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
+    quantiles = rows.selectExpr(f"percentile_approx({value}, array({shares}), {_ACCURACY * parts})")
+    return sorted(set(quantiles.first()[0] or ()))
+
+
+def replay(parts: Iterable[DataFrame], inbox: str, service: Service | Deployment) -> None:
     """Add each part to the folder that the service reads, and have the service work it off.
 
     The service stops after every part and resumes from its saved state for the next.
