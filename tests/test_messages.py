@@ -104,6 +104,13 @@ def test_trades_decode_as_a_strict_parser_reads_them(log, payloads):
     assert_same_rows(decode_trades(log).select("log_offset", "symbol", "price", "size"), expected)
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    spellings = ["1741485600.421", "1741485600421", "1.50", "-1e2", "0.00003", "1e999"]
+    rows = [message(i, f'{{"timestamp": {spelling}}}') for i, spelling in enumerate(spellings)]
+    decoded = decode_trades(table(spark, rows, schemas.TRADE_LOG))
+    assert_same_rows(decoded.select("log_offset", "time_text"), enumerate(spellings))
+
+
 def test_field_profile_counts_what_a_strict_parser_finds(log, payloads):
     kinds = {str: "string", int: "number", float: "number", bool: "boolean", list: "array"}
     kinds |= {dict: "object", type(None): "null"}

@@ -18,19 +18,24 @@ _CORRUPT = "_corrupt_payload"
 _STRICT = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                   'columnNameOfCorruptRecord', '{_CORRUPT}')"""
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_OTHER_LITERAL = r"\A(?:[-\d\[{\x22]|true\z|false\z)"
+_NUMBER_LITERAL = r"(-?\d[\d.eE+-]*+)"
 
 
 @dataclass(frozen=True)
 class Kind:
-    """The Spark type of a field, and whether its value must be in quotes, must not, or may."""
+    """The Spark type of a field, and whether its value must be in quotes, must not, or may.
+
+    Spark fills a string field from any value and respells fractions on the way. A result that
+    begins like ``doubtful`` may have come about so.
+    """
 
     spark_type: str
     quoted: bool | None
+    doubtful: str | None = None
 
 
-TEXT = Kind("string", quoted=None)
-STRING = Kind("string", quoted=True)
+TEXT = Kind("string", quoted=None, doubtful=r'-?\d+\.|"')
+STRING = Kind("string", quoted=True, doubtful=r'[-\d\[{"]|true|false')
 NUMBER = Kind("double", quoted=False)
 INTEGER = Kind("bigint", quoted=False)
 
@@ -43,9 +48,11 @@ def with_payload(messages: DataFrame, fields: Mapping[str, Kind]) -> DataFrame:
     """
     text = "msg_value"
     typed = _parse(text, {name: kind.spark_type for name, kind in fields.items()})
-    # A string field takes any value's text, so one that reads like another JSON value is in doubt.
-    strings = [name for name, kind in fields.items() if kind.quoted]
-    beyond_doubt = [f"quick.{name} NOT RLIKE r'{_OTHER_LITERAL}'" for name in strings]
+    beyond_doubt = (
+        rf"(quick.{name} RLIKE r'\A(?:{kind.doubtful})') IS NOT TRUE"
+        for name, kind in fields.items()
+        if kind.doubtful
+    )
     is_regular = " AND ".join([_is_whole("quick", text), *beyond_doubt])
     payload = f"IF({is_regular}, quick, IF({is_object(text)}, {_read_closely(text, fields)}, NULL))"
     # Catalyst would copy the parse into every filter on its fields; it cannot pass a generator.
@@ -64,16 +71,22 @@ def _tag_strings(text: str) -> str:
 
 def _read_closely(text: str, fields: Mapping[str, Kind]) -> str:
     """The fields of a valid object, each converted from its text if it was quoted as it should."""
-    plain = _parse(text, dict.fromkeys(fields, "string"))
-    tagged = _parse(_tag_strings(text), {f"s{name}": "string" for name in fields})
+    as_texts = dict.fromkeys(fields, "string")
+    numbers_quoted = f"""regexp_replace({text}, r'{_STRING_LITERAL}|{_NUMBER_LITERAL}', '"$1$2"')"""
+    readings = f"""struct(
+        {_parse(text, as_texts)} AS plain,
+        {_parse(numbers_quoted, as_texts)} AS spelled,
+        {_parse(_tag_strings(text), {f's{name}': 'string' for name in fields})} AS tagged)"""
     values = []
     for name, kind in fields.items():
-        value = f"try_cast(texts.plain.{name} AS {kind.spark_type})"
+        lead = f"substr(texts.tagged.s{name}, 1, 1)"
+        written = f"IF({lead} IN ('[', '{{'), texts.plain.{name}, texts.spelled.{name})"
+        value = f"try_cast({written} AS {kind.spark_type})"
         if kind.quoted is not None:
-            value = f"IF(startswith(texts.tagged.s{name}, 's') = {kind.quoted}, {value}, NULL)"
+            value = f"IF(({lead} = 's') = {kind.quoted}, {value}, NULL)"
         values.append(f"'{name}', {value}")
     record = f"named_struct({', '.join(values)}, '{_CORRUPT}', string(NULL))"
-    return f"transform(array(struct({plain} AS plain, {tagged} AS tagged)), texts -> {record})[0]"
+    return f"transform(array({readings}), texts -> {record})[0]"
 
 
 def is_object(text: str) -> str:
