@@ -3,6 +3,8 @@
 import io
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from functools import partial
 from threading import Event
 
 import pytest
@@ -11,6 +13,7 @@ from tests.builders import at, candle, deliver, message, poll, table, trade, tra
 from tests.comparing import assert_matches_sql, assert_same_rows
 from wickline.operators import series
 from wickline.operators.candle_messages import decode_candles
+from wickline.operators.candles import fold_candles
 from wickline.operators.trade_messages import rejected_trades
 from wickline.plans.streams import stream_signal_latency
 from wickline.schemas import CANDLE_ARCHIVE, CANDLE_LOG, FEED_TRADES, SUBSCRIPTIONS, TRADE_LOG
@@ -131,6 +134,14 @@ def test_a_window_that_is_open_at_a_stop_holds_the_trades_of_both_runs(bench):
     assert_same_rows(service.candles().select("window_start", "trade_count"), [(at(0), 2)])
 
 
+@pytest.mark.parametrize("width", [10, 11])
+def test_live_candles_align_with_batch_candles_also_before_1970(spark, bench, width):
+    early = [datetime(1969, 12, 31, 23, 59, 59), datetime(1900, 1, 1)]
+    closed = [trade(1, 5), *(trade(2 + i, 0, trade_time=when) for i, when in enumerate(early))]
+    service = bench.run_on_trades(partial(FeedCandleService, width=width), *closed, trade(9, 60))
+    assert_same_rows(service.candles(), fold_candles(table(spark, closed, FEED_TRADES), width))
+
+
 def test_strict_candles_drop_within_and_across_batches(bench):
     first = bench.run_on_trades(StrictCandleService, trade(1, 1), trade(2, 11), trade(3, 2))
     assert first.counts == {"kept": 2, "dropped_late": 1}

@@ -49,11 +49,6 @@ def from_micros(micros: str | int | None) -> str:
     return f"({_EPOCH} + {_MICROSECOND} * ({micros}))"
 
 
-def to_instant(time: str) -> str:
-    """The same moment as a ``timestamp``, the only type that a watermark accepts."""
-    return f"timestamp_micros({to_micros(time)})"
-
-
 def from_instant(instant: str) -> str:
     """The UTC reading of a ``timestamp``."""
     return from_micros(f"unix_micros({instant})")

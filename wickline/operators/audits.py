@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions import derive, named
@@ -20,10 +20,11 @@ from wickline.functions.times import (
     period_start,
     to_micros,
 )
-from wickline.operators.series import Series, arrival_series, preceding
+from wickline.operators.series import arrival_series, preceding
 from wickline.operators.trade_messages import LOG_ORDER
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, LOG_POSITION, OHLCV
 from wickline.settings import CANDLE_SECONDS
+from wickline.sources.files import materialize
 
 _IS_COMPLETE = " AND ".join([*(f"{name} IS NOT NULL" for name in CANDLE_COLUMNS), finite(*OHLCV)])
 
@@ -122,10 +123,13 @@ def candle_faults(archive: DataFrame, width: int = CANDLE_SECONDS) -> DataFrame:
     """One row for each landed candle and fault. An 'incomplete' candle is checked no further."""
     series = arrival_series(archive, ["symbol"])
     complete = series.cut(archive.where(_IS_COMPLETE).select("seq", *CANDLE_COLUMNS))
+    arrivals = preceding(complete.distinct(), series, complete, newest=("max", "window_start"))
+    # Only a candle that brings no new latest window can be a repeat or out of order; few do.
+    behind = materialize(arrivals.where("newest >= window_start"), "candles-behind")
     found = (
         _row_faults(archive, width),
-        _repeat_faults(complete, series),
-        _order_faults(complete, series),
+        _repeat_faults(behind, complete, series.chunk),
+        derive(behind.where("newest > window_start"), fault="'out_of_order'"),
     )
     faults = (rows.select("seq", "fault", *CANDLE_KEY) for rows in found)
     return reduce(DataFrame.unionByName, faults).distinct()
@@ -145,24 +149,13 @@ def _row_faults(candles: DataFrame, width: int) -> DataFrame:
     return derive(candles, fault=f"explode({faults})").where("fault IS NOT NULL")
 
 
-def _repeat_faults(candles: DataFrame, series: Series) -> DataFrame:
-    """Later deliveries of a window. However many, they meet the first one chunk by chunk."""
-    part = [*CANDLE_KEY, series.chunk]
-    firsts = {name: f"min_by({name}, seq)" for name in CANDLE_VALUES}
-    values = f"struct({', '.join(CANDLE_VALUES)})"
-    first = F.expr(f"min(struct(first_seq AS seq, {values} AS candle))")
-    repeated = (
-        candles.groupBy(*part)
-        .agg(*named(first_seq="min(seq)", last_seq="max(seq)", **firsts))
-        .withColumn("first", first.over(Window.partitionBy(*CANDLE_KEY)))
-        .where("last_seq > first.seq")
-        .select(*part, "first")
-    )
-    repeats = candles.join(repeated, part).where("seq > first.seq")
-    return derive(repeats, fault=f"IF({values} = first.candle, 'redelivered', 'restated')")
-
-
-def _order_faults(candles: DataFrame, series: Series) -> DataFrame:
-    arrivals = candles.select("seq", *CANDLE_KEY, series.chunk).distinct()
-    arrivals = preceding(arrivals, series, candles, newest=("max", "window_start"))
-    return derive(arrivals.where("newest > window_start"), fault="'out_of_order'")
+def _repeat_faults(suspects: DataFrame, candles: DataFrame, chunk: str) -> DataFrame:
+    """The suspects whose window came before. However many, they meet its first chunk by chunk."""
+    part = [*CANDLE_KEY, chunk]
+    picks = ", ".join(f"min_by({name}, seq) AS {name}" for name in CANDLE_VALUES)
+    first = named(first_seq="min(seq)", first=f"struct({picks})")
+    firsts = candles.groupBy(*CANDLE_KEY).agg(*first)
+    wanted = suspects.select(*part).distinct().join(firsts, list(CANDLE_KEY))
+    repeats = suspects.join(wanted, part).where("seq > first_seq")
+    is_same = f"struct({', '.join(CANDLE_VALUES)}) = first"
+    return derive(repeats, fault=f"IF({is_same}, 'redelivered', 'restated')")

@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.functions import derive, named
-from wickline.functions.times import (
-    MINUTE,
-    from_instant,
-    from_micros,
-    seconds,
-    to_instant,
-    to_micros,
-)
+from wickline.functions.times import DAY, MICROS_PER_SECOND, MINUTE, from_micros, seconds, to_micros
 from wickline.operators.candle_messages import encode_candles
 from wickline.operators.candles import (
     as_partials,
@@ -47,6 +40,10 @@ from wickline.streaming.service import Service
 # A batch function's input is opaque to the optimizer, so unused columns are dropped before it.
 _FOLDED = ("seq", "symbol", "trade_time", "price", "size")
 
+# Spark's watermark starts at 1970 and would drop earlier trades even from the first batch. So
+# event time runs 2,000 years ahead inside the aggregation, as Spark's own progress reports show.
+_CLOCK_LEAD = 730_485 * DAY
+
 
 def closed_candles(
     trades: DataFrame,
@@ -55,14 +52,17 @@ def closed_candles(
     order: str = "seq",
 ) -> DataFrame:
     """A stream that gives each candle once, when event time is ``delay`` seconds past its end."""
+    lead_us = _CLOCK_LEAD // check_width(width) * width * MICROS_PER_SECOND
     candles = (
-        derive(trades, event_time=to_instant("trade_time"))
+        derive(trades, event_time=f"timestamp_micros({to_micros('trade_time')} + {lead_us})")
         .withWatermark("event_time", f"{delay:d} seconds")
-        .groupBy(F.window("event_time", f"{check_width(width):d} seconds"), "symbol")
+        .groupBy(F.window("event_time", f"{width:d} seconds"), "symbol")
         .agg(*candle_values(order))
     )
     return derive(
-        candles, window_start=from_instant("window.start"), window_end=from_instant("window.end")
+        candles,
+        window_start=from_micros(f"unix_micros(window.start) - {lead_us}"),
+        window_end=from_micros(f"unix_micros(window.end) - {lead_us}"),
     ).select(*CANDLE_COLUMNS)
 
 
