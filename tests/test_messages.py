@@ -46,6 +46,7 @@ HARD_PAYLOADS = [
     '{"symbol": [1, "a"], "price": 123456789012345678901234567890}',
     '{"symbol": false, "size": -0.0, "_corrupt_payload": "x"}',
     '{"note": "' + "\\\\x\\n" * 20_000 + '", "price": "1"}',
+    json.dumps({f"field_{number}": number for number in range(20_000)}),
     '[{"price": 1}]',
     '﻿{"price": 1}',
     '{"price": 1 /* remark */}',

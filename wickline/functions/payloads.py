@@ -70,7 +70,11 @@ def _tag_strings(text: str) -> str:
 
 
 def _read_closely(text: str, fields: Mapping[str, Kind]) -> str:
-    """The fields of a valid object, each converted from its text if it was quoted as it should."""
+    """The fields of a valid object, each converted from its text if it is quoted as it should be.
+
+    The tagged reading tells a value's JSON type, the one with all numbers in quotes keeps their
+    spelling, and the plain one gives the text of nested values.
+    """
     as_texts = dict.fromkeys(fields, "string")
     numbers_quoted = f"""regexp_replace({text}, r'{_STRING_LITERAL}|{_NUMBER_LITERAL}', '"$1$2"')"""
     readings = f"""struct(
@@ -86,12 +90,12 @@ def _read_closely(text: str, fields: Mapping[str, Kind]) -> str:
             value = f"IF(({lead} = 's') = {kind.quoted}, {value}, NULL)"
         values.append(f"'{name}', {value}")
     record = f"named_struct({', '.join(values)}, '{_CORRUPT}', string(NULL))"
-    return f"transform(array({readings}), texts -> {record})[0]"
+    return _let("texts", readings, record)
 
 
 def is_object(text: str) -> str:
     """True if the text is one object in standard JSON with nothing but white space around it."""
-    return f"exists(array({_parse(text, {})}), bare -> {_is_whole('bare', text)})"
+    return _let("bare", _parse(text, {}), _is_whole("bare", text))
 
 
 def _is_whole(parsed: str, text: str) -> str:
@@ -118,11 +122,16 @@ def object_shape(text: str) -> str:
 
 
 def shape_fields(shape: str) -> str:
-    """An ``object_shape`` as ``array<struct<field_name, json_type>>``, the last of each name."""
-    names = f"transform({shape}, entry -> substr(entry, 3))"
-    is_last = f"NOT array_contains(slice({names}, i + 2, size({shape})), substr(field, 3))"
+    """An ``object_shape`` as structs of ``field_name`` and ``json_type``, the last of a name."""
     json_type = """CASE substr(field, 1, 1)
         WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
         WHEN '[' THEN 'array' WHEN '{' THEN 'object' ELSE 'number' END"""
-    return f"""transform(filter({shape}, (field, i) -> {is_last}),
-        field -> named_struct('field_name', substr(field, 3), 'json_type', {json_type}))"""
+    described = f"struct(substr(field, 3) AS field_name, i AS place, {json_type} AS json_type)"
+    by_name = f"sort_array(transform({shape}, (field, i) -> {described}))"
+    is_last = "NOT field.field_name <=> get(fields, i + 1).field_name"
+    return _let("fields", by_name, f"filter(fields, (field, i) -> {is_last})")
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """The body, with the value computed once and known by the name."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -83,6 +83,7 @@ def measure_trend(framed: DataFrame, frame_size: int = FRAME_SIZE) -> DataFrame:
     steady rise reads as oversold; ``smoothed_rsi`` has the textbook behaviour.
     """
     moves = frame_moves(check_frame_size(frame_size))
+    # Half of abs(x) + x is exactly greatest(x, 0), in a fraction of the generated code.
     totals = derive(
         framed,
         sma_short=frame_mean("close_price", SHORT_FRAME_SIZE),

@@ -36,20 +36,21 @@ def write_partitioned(
 
 
 def partition_paths(path: str, partition: str, values: DataFrame) -> list[str]:
-    """A table's existing folders for a column of partition values.
+    """A table's folders for a column of partition values, whether they exist or not.
 
-    Reading these saves listing the files of all other partitions. Only the distinct values are
-    fetched, which are as few as the folders they name.
+    Reading just these saves listing the files of all other partitions. Only the distinct values
+    are fetched, which are as few as the folders they name.
     """
     distinct = values.toDF("value").distinct().selectExpr("string(value)").collect()
-    paths = (f"{path}/{partition}={value}" for (value,) in distinct)
-    return [path for path in paths if Location(values.sparkSession, path).exists()]
+    return [f"{path}/{partition}={value}" for (value,) in distinct]
 
 
-def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not Location(spark, path).exists():
+def read_existing(spark: SparkSession, schema: str, *paths: str, **options: str) -> DataFrame:
+    """The Parquet rows at those of the paths that exist."""
+    existing = [path for path in paths if Location(spark, path).exists()]
+    if not existing:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).options(**options).parquet(*existing)
 
 
 class PartitionedTable:
@@ -73,15 +74,11 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
-        return _read_if_present(self.spark, self.path, self.schema).drop(self._partition)
+        return read_existing(self.spark, self.schema, self.path).drop(self._partition)
 
     def read_touched(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the given rows fall into."""
-        touched = rows.selectExpr(self._partition_sql)
-        paths = partition_paths(self.path, self._partition, touched)
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_existing(self.spark, self.schema, *self._folders(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
@@ -117,7 +114,10 @@ class PartitionedTable:
         if step is not None and self._step_marker(step).exists():
             return
         with cached(changes):
-            merged = combine(self.read_touched(changes), changes)
+            folders = self._folders(changes)
+            if not folders:
+                return
+            merged = combine(read_existing(self.spark, self.schema, *folders), changes)
             merged.write.mode("overwrite").parquet(self._staged_path)
         self._pending.write_line(step or _UNNAMED_STEP)
         self.recover()
@@ -136,6 +136,9 @@ class PartitionedTable:
             self._step_marker(step).write_line("")
         self._pending.write_line("")
 
+    def _folders(self, rows: DataFrame) -> list[str]:
+        return partition_paths(self.path, self._partition, rows.selectExpr(self._partition_sql))
+
     def _step_marker(self, step: str) -> Location:
         return Location(self.spark, f"{self.path}/_merge/steps/{step}")
 
@@ -158,7 +161,7 @@ class AppendTable:
 
     def read(self, with_batch: bool = False) -> DataFrame:
         """The rows of all micro-batches so far, if wanted with the number of their ``batch``."""
-        rows = _read_if_present(self.spark, self.path, f"{self.schema}, batch bigint")
+        rows = read_existing(self.spark, f"{self.schema}, batch bigint", self.path)
         return rows if with_batch else rows.drop("batch")
 
 

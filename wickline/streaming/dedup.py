@@ -16,8 +16,7 @@ from wickline.operators.replays import (
     sightings,
 )
 from wickline.session import cached
-from wickline.sources.stores import AppendTable, partition_paths
-from wickline.sources.tables import no_rows
+from wickline.sources.stores import AppendTable, partition_paths, read_existing
 from wickline.streaming.service import Service
 
 _TRADE = """
@@ -67,10 +66,8 @@ class TradeDedupService(Service):
     def _recall(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         nearby = ", ".join(_hour_number(shift) for shift in (-self.horizon, 0, self.horizon))
         paths = partition_paths(self._memory, "hour", fresh.selectExpr(f"explode(array({nearby}))"))
-        if not paths:
-            return no_rows(self.spark, SIGHTING)
-        reader = self.spark.read.schema(f"{SIGHTING}, hour bigint, batch bigint")
-        stored = reader.option("basePath", self._memory).parquet(*paths)
+        schema = f"{SIGHTING}, hour bigint, batch bigint"
+        stored = read_existing(self.spark, schema, *paths, basePath=self._memory)
         return stored.where(f"batch < {batch_id:d}").drop("hour", "batch")
 
     def _remember(self, fresh: DataFrame, batch_id: int) -> None:
