@@ -35,6 +35,14 @@ def under_limit(value: str, limit: float) -> str:
     return f"({value} < {limit - RELATIVE_TOLERANCE * abs(limit)!r}D)"
 
 
+def order_key(major: str, minor: str, minor_bits: int) -> str:
+    """One number that sorts like a pair of integers.
+
+    Ordered by a struct, ``min_by`` would make Spark sort all rows instead of hashing them.
+    """
+    return f"(CAST({major} AS DECIMAL(19, 0)) * {1 << minor_bits} + {minor})"
+
+
 def percent_change(start: str, end: str) -> str:
     """The change from ``start`` to ``end`` in percent, null if ``start`` is 0."""
     return f"try_divide(100 * ({end} - {start}), {start})"

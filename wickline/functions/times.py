@@ -106,12 +106,7 @@ def format_micros(time: str) -> str:
 
 def format_millis(time: str) -> str:
     """ISO-8601 without zone, cut to milliseconds and without trailing zeros."""
-    return _iso_text(cut_to_millis(time))
-
-
-def cut_to_millis(time: str) -> str:
-    """The time without the digits below a millisecond."""
-    return cut_to(time, "1000")
+    return _iso_text(cut_to(time, "1000"))
 
 
 def cut_to(time: str, micros: str) -> str:

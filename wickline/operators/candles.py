@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions import derive, named
-from wickline.functions.numbers import finite, percent_change
-from wickline.functions.times import HOUR, cut_to_millis, period_start
+from wickline.functions.numbers import finite, order_key, percent_change
+from wickline.functions.times import HOUR, period_start, to_micros
 from wickline.operators.series import arrival_series, preceding
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, PRICES
 from wickline.settings import CANDLE_SECONDS
@@ -103,9 +103,9 @@ def merge_partials(*parts: DataFrame, apart: Sequence[str] = (), **extra: str) -
 def event_order_candles(trades: DataFrame, width: int = CANDLE_SECONDS) -> DataFrame:
     """Candles that open and close by trade time, flagged where arrival order says otherwise."""
     candles = fold_candles(
-        derive(trades, event_time=cut_to_millis("trade_time")),
+        derive(trades, time_us=to_micros("trade_time")),
         width,
-        order="struct(event_time, seq)",
+        order=order_key("time_us - pmod(time_us, 1000)", "seq", minor_bits=64),
         first_arrived="min_by(price, seq)",
         last_arrived="max_by(price, seq)",
     )

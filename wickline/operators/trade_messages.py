@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wickline.functions import derive, named
-from wickline.functions.numbers import finite_or_null
+from wickline.functions.numbers import finite_or_null, order_key
 from wickline.functions.payloads import NUMBER, TEXT, json_object, with_payload
 from wickline.functions.times import format_micros, parse_cut_time, parse_iso_time
 from wickline.schemas import CHECKED_TRADE, LOG_POSITION, column_names
@@ -22,7 +22,7 @@ MESSAGE_SCHEMA = {
 TRADE_FIELDS = ("symbol", "price", "size", "exchange", "time_text", "ingestion_time")
 
 # Messages of the trade log arrive in this order.
-LOG_ORDER = "struct(log_offset, log_partition)"
+LOG_ORDER = order_key("log_offset", "log_partition", minor_bits=32)
 
 TIME_READINGS = {"cut": parse_cut_time, "iso": parse_iso_time}
 
