@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from wickline.functions import named
-from wickline.operators.trade_messages import (
-    REJECTIONS,
-    accepted_trades,
-    check_trades,
-    rejected_trades,
-)
-from wickline.sources.files import write_table
+from wickline.operators.trade_messages import accepted_trades, check_trades, rejected_trades
+from wickline.sources.files import Location, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -31,16 +27,11 @@ class ValidatedLog:
 def validate_trade_log(log: DataFrame, path: str, time_reading: str = "cut") -> ValidatedLog:
     """Write typed trades to ``path/status=accepted`` and the rest to ``path/status=rejected``.
 
-    Each payload is parsed once: one write fills both sides and counts the outcomes on its way.
+    One write fills both sides, so each payload is parsed once. The number of accepted messages
+    and of rejected ones for each reason goes to ``path/_counts.json``.
     """
-    outcomes = Observation()
-    counts = {reason: f"count_if(reason = '{reason}')" for reason in REJECTIONS}
-    checked = check_trades(log, time_reading)
-    observed = checked.observe(outcomes, *named(accepted="count_if(reason IS NULL)", **counts))
-    written = write_table(observed, path, "status", replace=True)
-    logger.info("trade log validated: %s", outcomes.get)
-    return ValidatedLog(
-        accepted_trades(written.where("status = 'accepted'")),
-        rejected_trades(written.where("status = 'rejected'")),
-        outcomes.get,
-    )
+    written = write_table(check_trades(log, time_reading), path, "status", replace=True)
+    counts = dict(written.groupBy(*named(outcome="coalesce(reason, status)")).count().collect())
+    Location(log.sparkSession, f"{path}/_counts.json").write_line(json.dumps(counts))
+    logger.info("trade log validated: %s", counts)
+    return ValidatedLog(accepted_trades(written), rejected_trades(written), counts)

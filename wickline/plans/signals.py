@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.times import HOUR, seconds
@@ -11,7 +13,7 @@ from wickline.operators import evaluation, report, screens, signals
 from wickline.operators.candle_messages import decode_candles
 from wickline.plans.inputs import feed_trades, stored_candles, stored_indicators
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, SIGNAL_RECORD, column_names
-from wickline.settings import FRAME_SIZE
+from wickline.settings import CANDLE_SECONDS, FRAME_SIZE
 from wickline.sources.files import materialize, work_folder
 from wickline.sources.tables import read_table
 
@@ -48,10 +50,18 @@ def signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.report_lines(reports)
 
 
-def trade_log_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_log_backfill_job(
+    spark: SparkSession,
+    data_dir: str,
+    width: int = CANDLE_SECONDS,
+    frame_size: int = FRAME_SIZE,
+    first_date: date = date.min,
+    last_date: date = date.max,
+) -> DataFrame:
     """Rebuild candles and signals from the trade log, with the trades that the live job loses."""
     log = read_table(spark, data_dir, "trade_log")
-    tables = backfill_trade_log(log, work_folder(spark, "backfill"))
+    output_dir = work_folder(spark, "backfill")
+    tables = backfill_trade_log(log, output_dir, width, frame_size, first_date, last_date)
     both = tables.candles.read().join(tables.signals.read(), list(CANDLE_KEY), "left")
     return both.select(*CANDLE_KEY, *CANDLE_VALUES, "signal", "confidence")
 

@@ -17,6 +17,7 @@ from wickline.operators.signals import flatten_records
 from wickline.operators.trade_messages import published_trades
 from wickline.plans.inputs import stored_candles
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, FEED_TRADES
+from wickline.settings import DEFAULT_MODE, FRAME_SIZE
 from wickline.sources.files import Location, work_folder
 from wickline.sources.logs import CANDLES, TRADES, FileLog
 from wickline.sources.tables import read_table, stream_files, table_path
@@ -82,12 +83,13 @@ def _judge_newer_candles(
     return sink.table.read()
 
 
-def ingest_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingestion service: publish the subscribed stocks' trades to a trade log."""
+def ingest_trades_job(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
+    """Run the ingestion service: publish a mode's subscribed trades to a trade log."""
     folder = work_folder(spark, "ingest")
     log = FileLog(spark, f"{folder}/trade_log", TRADES)
     subscriptions = read_table(spark, data_dir, "subscriptions")
-    IngestService(_stored_feed(spark, data_dir), subscriptions, log, f"{folder}/state").drain()
+    feed = _stored_feed(spark, data_dir)
+    IngestService(feed, subscriptions, log, f"{folder}/state", mode).drain()
     return published_trades(log.read())
 
 
@@ -100,7 +102,9 @@ def aggregate_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_polls(candle_log.read()).select(*CANDLE_COLUMNS)
 
 
-def generate_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def generate_signals_job(
+    spark: SparkSession, data_dir: str, frame_size: int = FRAME_SIZE
+) -> DataFrame:
     """Run the signal service: write a record and a report for every candle of the candle log."""
     folder = work_folder(spark, "signal-service")
     records = sinks.RecordSink(spark, f"{folder}/signals")
@@ -109,16 +113,17 @@ def generate_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
         [records, sinks.ReportSink(f"{folder}/report")],
         f"{folder}/quarantine",
         f"{folder}/state",
+        frame_size=frame_size,
         start="earliest",
     ).drain()
     return flatten_records(records.table.read(), "seq", *CANDLE_KEY)
 
 
-def feed_to_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole deployment: from the feed through both logs to the stocks' signals."""
+def feed_to_signals_job(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MODE) -> DataFrame:
+    """Run the whole deployment: from the feed through both logs to the signals."""
     subscriptions = read_table(spark, data_dir, "subscriptions")
     root = work_folder(spark, "deployment")
-    deployment = Deployment(_stored_feed(spark, data_dir), subscriptions, root)
+    deployment = Deployment(_stored_feed(spark, data_dir), subscriptions, root, mode=mode)
     deployment.drain()
     return deployment.records.table.read().select(
         *CANDLE_KEY, "close_price", "volume", "trade_count", "signal", "confidence"

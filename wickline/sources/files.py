@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# How the names begin that Spark and this library put beside a table's partitions.
+_BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging", "_merge", "_counts")
+
 
 class Location:
     """A local, HDFS or object-store path, accessed with the session's Hadoop settings."""
@@ -63,7 +66,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 def check_replaceable(spark: SparkSession, path: str, partition: str) -> None:
     """Refuse a path that holds anything but a table divided by the ``partition`` column."""
-    own = (f"{partition}=", "_SUCCESS", "._SUCCESS", "_merge", "_temporary", ".spark-staging")
+    own = (f"{partition}=", *_BOOKKEEPING)
     foreign = sorted(name for name in Location(spark, path).children() if not name.startswith(own))
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of the table")
