@@ -232,3 +232,9 @@ def test_kafka_records_round_trip_in_the_order_of_each_symbol(spark):
     received = decode_trades(entries).collect()
     assert [row.price for row in received if row.msg_key == "É"] == list(range(1, 50, 2))
     assert {row.log_time for row in received} == {datetime(1970, 1, 1, 0, 1)}
+
+
+def test_candles_on_kafka_stay_in_the_partition_of_their_symbol(spark):
+    sent = encode_candles(table(spark, [candle(1, 0)], schemas.CANDLE_ARCHIVE))
+    assert sent.first().msg_key is None
+    assert KafkaLog.to_records(sent).first().key == b"AAA"

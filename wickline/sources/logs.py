@@ -168,18 +168,15 @@ class KafkaLog:
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
-        """Messages as Kafka records.
+        """Messages as Kafka records, keyed by symbol even if the message has no key.
 
-        The broker numbers records as they come, so a symbol keeps its order only if one task
-        sends it. The sort spills, but a busy symbol moves at the pace of one partition.
+        Kafka keeps order only within a partition and numbers records as they come. So a symbol
+        stays in order only if it has a key and one task sends it. The sort spills, but a busy
+        symbol moves at the pace of one partition.
         """
         symbol = "coalesce(msg_key, get_json_object(msg_value, '$.symbol'))"
-        return (
-            derive(messages, sender=symbol)
-            .repartition("sender")
-            .sortWithinPartitions("seq")
-            .selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
-        )
+        records = derive(messages, key=f"binary({symbol})", value="binary(msg_value)")
+        return records.repartition("key").sortWithinPartitions("seq").select("key", "value")
 
     def _source_options(self) -> dict[str, str]:
         # Spark splits a busy partition's offsets among tasks to reach ``minPartitions``.
