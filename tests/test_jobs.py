@@ -15,6 +15,7 @@ from wickline.operators.outliers import clipped_trades
 from wickline.plans.inputs import stored_candles
 from wickline.plans.signals import signals_backfill
 from wickline.sources import stores
+from wickline.sources.files import Location, materialize, scratch_folder
 
 DAYS = [START.date() + timedelta(days=day) for day in range(3)]
 
@@ -138,6 +139,14 @@ def test_a_rebuild_refuses_a_folder_that_holds_something_else(spark, odd_dir, tm
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_scratch_folder_goes_even_after_a_failure_and_takes_nothing_else_along(spark):
+    neighbour = materialize(spark.range(3), "neighbour")
+    with pytest.raises(OSError, match="interrupted"), scratch_folder(spark, "scratch") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+        raise OSError("interrupted")
+    assert not Location(spark, folder).exists() and neighbour.count() == 3
+
+
 def test_an_update_replaces_the_whole_candle_even_if_its_values_are_unchanged(spark, tmp_path):
     store = CandleStore(spark, str(tmp_path))
     store.rebuild(table(spark, [candle(1, 0, window_end=None)], schemas.CANDLE_ARCHIVE))

@@ -12,8 +12,9 @@ from wickline.functions import derive
 from wickline.operators.candles import as_partials, merge_partials, usable_trades, with_window
 from wickline.operators.history import clean_candles, restated_candles
 from wickline.schemas import CANDLE, CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, PARTIAL_CANDLE
+from wickline.session import cached
 from wickline.settings import CANDLE_SECONDS
-from wickline.sources.files import materialize
+from wickline.sources.files import materialize, scratch_folder, write_table
 from wickline.sources.stores import PartitionedTable
 
 logger = logging.getLogger(__name__)
@@ -35,18 +36,20 @@ class CandleStore:
         That is 'inserted', 'updated' or 'unchanged'. Only dates with a change are rewritten.
         """
         self.table.recover()
-        updates = materialize(restated_candles(delivered).select(*CANDLE_COLUMNS), "updates")
+        with cached(restated_candles(delivered).select(*CANDLE_COLUMNS)) as updates:
+            outcomes = materialize(self._compare(updates), "outcomes")
+        self.table.upsert(outcomes.where("NOT is_stored").select(*CANDLE_COLUMNS), CANDLE_KEY)
+        return outcomes.select(*CANDLE_KEY, "outcome")
+
+    def _compare(self, updates: DataFrame) -> DataFrame:
         stored = self.table.read_touched(updates).selectExpr(*CANDLE_KEY, "struct(*) AS stored")
         same_values = " AND ".join(f"{name} <=> stored.{name}" for name in CANDLE_VALUES)
-        compared = derive(
+        return derive(
             updates.join(stored, list(CANDLE_KEY), "left"),
             outcome=f"""CASE WHEN stored IS NULL THEN 'inserted'
                              WHEN {same_values} THEN 'unchanged' ELSE 'updated' END""",
             is_stored=f"{same_values} AND window_end <=> stored.window_end",
-        )
-        outcomes = materialize(compared.drop("stored"), "outcomes")
-        self.table.upsert(outcomes.where("NOT is_stored").select(*CANDLE_COLUMNS), CANDLE_KEY)
-        return outcomes.select(*CANDLE_KEY, "outcome")
+        ).drop("stored")
 
 
 class DailyLoader:
@@ -78,10 +81,11 @@ class DailyLoader:
         partials = self._daily_partials(feed)
         done = [date.fromisoformat(step) for step in self.table.applied_steps()]
         due = partials.where((partials.last_load <= last_day) & ~partials.last_load.isin(done))
-        staged = materialize(due, "daily-loads", "last_load")
-        days = sorted(day for (day,) in staged.select("last_load").distinct().collect())
-        for day in days:
-            self._merge(staged, day)
+        with scratch_folder(feed.sparkSession, "daily-loads") as folder:
+            staged = write_table(due, f"{folder}/candles", "last_load")
+            days = sorted(day for (day,) in staged.select("last_load").distinct().collect())
+            for day in days:
+                self._merge(staged, day)
         return days
 
     def _daily_partials(self, feed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from wickline.operators.trade_messages import published_trades
 from wickline.plans.inputs import stored_candles
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, FEED_TRADES
 from wickline.settings import DEFAULT_MODE, FRAME_SIZE
-from wickline.sources.files import Location, work_folder
+from wickline.sources.files import scratch_folder, work_folder
 from wickline.sources.logs import CANDLES, TRADES, FileLog
 from wickline.sources.tables import read_table, stream_files, table_path
 from wickline.streaming import sinks
@@ -47,27 +47,25 @@ def _feed_slices(spark: SparkSession, data_dir: str, order: str, count: int) ->
     return slices(read_table(spark, data_dir, "feed_trades").drop("conditions"), order, count)
 
 
-def _replayed_feed(spark: SparkSession, folder: str) -> DataFrame:
-    Location(spark, f"{folder}/feed").create_folder()
-    return stream_files(spark, f"{folder}/feed", FEED_TRADES)
-
-
 def _run_on_feed(
     spark: SparkSession, parts: Iterable[DataFrame], service_type: type[_FeedService]
 ) -> _FeedService:
     """Replay parts of the feed to a new service of the type, and return the service."""
     folder = work_folder(spark, service_type.__name__)
-    service = service_type(_replayed_feed(spark, folder), f"{folder}/output", f"{folder}/state")
-    replay(parts, f"{folder}/feed", service)
+    with scratch_folder(spark, "inbox") as inbox:
+        feed = stream_files(spark, inbox, FEED_TRADES)
+        service = service_type(feed, f"{folder}/output", f"{folder}/state")
+        replay(parts, inbox, service)
     return service
 
 
 def _run_on_polls(spark: SparkSession, parts: Iterable[DataFrame], sink: Sink, **options) -> None:
     """Replay parts of the candle log to a new signal service with the sink and the options."""
     folder = work_folder(spark, "signal-service")
-    log = FileLog(spark, f"{folder}/candle_log", CANDLES)
-    service = SignalService(log, [sink], f"{folder}/quarantine", f"{folder}/state", **options)
-    replay(parts, log.path, service)
+    with scratch_folder(spark, "inbox") as inbox:
+        log = FileLog(spark, inbox, CANDLES)
+        service = SignalService(log, [sink], f"{folder}/quarantine", f"{folder}/state", **options)
+        replay(parts, inbox, service)
 
 
 def _judge_newer_candles(
@@ -134,8 +132,9 @@ def stream_signal_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a deployment: each stage's backlog and rate, and the time from close to signal."""
     root = work_folder(spark, "deployment")
     subscriptions = read_table(spark, data_dir, "subscriptions")
-    deployment = Deployment(_replayed_feed(spark, root), subscriptions, root)
-    replay(_feed_slices(spark, data_dir, "seq", 2), f"{root}/feed", deployment)
+    with scratch_folder(spark, "inbox") as inbox:
+        deployment = Deployment(stream_files(spark, inbox, FEED_TRADES), subscriptions, root)
+        replay(_feed_slices(spark, data_dir, "seq", 2), inbox, deployment)
     return deployment_health(spark, root)
 
 

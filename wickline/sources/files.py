@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +53,9 @@ class Location:
         finally:
             stream.close()
 
+    def _remove(self) -> None:
+        self._files.delete(self._path, True)
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path inside the shared folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -64,6 +69,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A work folder that is made for one block and removed again at its end."""
+    path = work_folder(spark, label)
+    folder = Location(spark, path)
+    folder.create_folder()
+    try:
+        yield path
+    finally:
+        folder._remove()
+
+
 def check_replaceable(spark: SparkSession, path: str, partition: str) -> None:
     """Refuse a path that holds anything but a table divided by the ``partition`` column."""
     own = (f"{partition}=", *_BOOKKEEPING)
@@ -84,6 +101,6 @@ def write_table(rows: DataFrame, path: str, *partition_by: str, replace: bool =
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into the shared folder, where they outlive any executor."""
-    return write_table(rows, work_folder(rows.sparkSession, label), *partition_by)
+    return write_table(rows, work_folder(rows.sparkSession, label))

@@ -16,7 +16,7 @@ from wickline.functions.times import (
 from wickline.operators.series import Series, preceding
 
 # Each streaming query of a deployment, and the one that reads what it writes.
-NEXT_STAGE = {"ingest": "validate", "validate": "candles", "candles": "signals", "signals": None}
+NEXT_STAGE = {"ingest": "validate", "validate": "candles", "candles": "signals"}
 
 _OUTPUT_COUNTS = ("published", "accepted", "judged")
 
@@ -30,7 +30,7 @@ def stage_loads(journal: DataFrame) -> DataFrame:
     """
     outputs = ", ".join(f"counts['{name}']" for name in _OUTPUT_COUNTS)
     journal = derive(journal, rows_out=f"coalesce({outputs}, 0)").drop("counts")
-    readers = ", ".join(f"'{stage}', '{reader}'" for stage, reader in NEXT_STAGE.items() if reader)
+    readers = ", ".join(f"'{stage}', '{reader}'" for stage, reader in NEXT_STAGE.items())
     starts = journal.selectExpr("stage", "started_at AS moment", "batch_id")
     ends = journal.select(
         *named(stage=f"map({readers})[stage]", moment=f"started_at + seconds * {seconds(1)}"),
