@@ -47,9 +47,12 @@ class Location:
         return text[:-1] if text.endswith("\n") else None
 
     def write_line(self, line: str) -> None:
+        self.write_bytes(f"{line}\n".encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._files.create(self._path, True)
         try:
-            stream.write(f"{line}\n".encode())
+            stream.write(content)
         finally:
             stream.close()
 
