@@ -9,7 +9,7 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from importlib import resources
 from typing import Any
 
@@ -47,14 +47,15 @@ def map_blocks(
     function: BlockFunction,
     schema: str,
     *,
-    weigh: str = "text",
+    weigh: str | None = "text",
     size: int = BLOCK_SIZE,
     together: str | None = None,
 ) -> DataFrame:
     """Turn each block of rows into any number of rows with the given schema.
 
-    A block holds about ``size`` bytes or list items of the column ``weigh``. With ``together``,
-    the rows are first shuffled by that column, and its groups, which must be small, stay whole.
+    A block holds about ``size`` bytes or list items of the column ``weigh``, or without one that
+    many rows. With ``together``, the rows are first shuffled by that column, and its groups, which
+    must be small, stay whole.
     """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -69,6 +70,22 @@ def map_blocks(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    tables: Sequence[DataFrame], key: str, function: Callable[..., Mapping[str, Any]], schema: str
+) -> DataFrame:
+    """Call the function with each key's rows of one table or two. The groups must be bounded."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(*groups: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_as_batch(function(*groups), arrow_schema)])
+
+    ship_library(tables[0].sparkSession)
+    first, *second = (table.groupBy(key) for table in tables)
+    if second:
+        return first.cogroup(*second).applyInArrow(lambda left, right: run(left, right), schema)
+    return first.applyInArrow(lambda group: run(group), schema)
+
+
 def annotate(
     rows: DataFrame, function: BlockFunction, schema: str, *inputs: Column, size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -118,14 +135,17 @@ def _as_batch(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema)
 
 
+def _weights(column: pa.Array) -> np.ndarray:
+    measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    return measure(column).fill_null(0).to_numpy() + _ROW_WEIGHT
+
+
 def _in_blocks(
-    batches: Iterable[pa.RecordBatch], weigh: str | int, size: int
+    batches: Iterable[pa.RecordBatch], weigh: str | int | None, size: int
 ) -> Iterator[pa.RecordBatch]:
     held, room = [], size
     for batch in batches:
-        column = batch.column(weigh)
-        measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
-        bounds = bounds_of(measure(column).fill_null(0).to_numpy() + _ROW_WEIGHT)
+        bounds = bounds_of(np.ones(len(batch), int) if weigh is None else _weights(batch[weigh]))
         start = 0
         while start < len(batch):
             stop = min(int(np.searchsorted(bounds, bounds[start] + room)), len(batch))

@@ -10,8 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.bpe import decode_documents, encode_documents, load_vocabulary
+from wickline.llm.chats import format_chats
+from wickline.llm.decontamination import find_overlaps
+from wickline.llm.katz import score_documents, train_katz
 from wickline.llm.language import identify_languages, train_language_model
+from wickline.llm.near_duplicates import find_near_duplicates
+from wickline.llm.quality import assess_quality, train_fluency_models
 from wickline.llm.secret_scan import SHAPES, scan_secrets
+from wickline.llm.substrings import remove_repeated_passages
 from wickline.llm.tables import read_corpus_table
 
 
@@ -20,6 +26,12 @@ def _held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, named by its least member."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return find_near_duplicates(documents).select("doc_id", "class_id")
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that never saw the held-out quarter."""
     documents = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _held_out(4))
@@ -29,6 +41,13 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether and where it repeats items of the benchmark."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    contaminated = (F.size("overlaps") > 0).alias("contaminated")
+    return find_overlaps(*tables).select("doc_id", contaminated, "overlaps")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts and a digest of the known shapes, and all spans."""
 
@@ -59,3 +78,38 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(ids_as_text, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document repeats from earlier ones, and a digest of the others."""
+    trimmed = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measures and verdict, by models of the texts labelled good."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    good = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
+    return assess_quality(documents, train_fluency_models(documents.join(good, "doc_id", "semi")))
+
+
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training text of every conversation that no other one repeats or continues."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of all but the held-out seventh."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = train_katz(documents.where(~_held_out(7)))
+    return score_documents(documents, model).select(
+        "doc_id",
+        _held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -16,10 +16,11 @@ from wickline.sources.files import scratch_folder, work_folder, write_table
 from wickline.sources.tables import table_path
 
 # Writes rows to the shared folder and returns them as read from there.
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 LAST_ID = 2**63 - 1
 DOCUMENT_KEY = ["id", "version"]
+_MOST_BUCKETS = 100_000
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _CODEC = "spark.sql.parquet.compression.codec"
 
@@ -29,16 +30,27 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def _write(rows: DataFrame, path: str, shards: int | None) -> DataFrame:
     """Write a table and free the shuffle files behind it, which nothing will read again."""
-    spark = rows.sparkSession
+    spark, name = rows.sparkSession, f"wickline{spare_name()}"
     with setting(spark, _RELEASE_SHUFFLES, "true"), setting(spark, _CODEC, "zstd"):
-        return write_table(rows, path)
+        if not shards:
+            return write_table(rows, path)
+        writer = rows.write.bucketBy(min(shards, _MOST_BUCKETS), "shard")
+        writer.saveAsTable(name, "parquet", path=path)
+    table = spark.table(name)
+    # The plan keeps the layout of the buckets, and an external table keeps its files.
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
-def lasting_table(rows: DataFrame, label: str) -> DataFrame:
-    """Store rows that a result is read from, so that they outlive the call and any executor."""
-    return _write(rows, work_folder(rows.sparkSession, label))
+def lasting_table(rows: DataFrame, label: str, shards: int | None = None) -> DataFrame:
+    """Store rows that a result is read from, so that they outlive the call and any executor.
+
+    A table of several ``shards`` is bucketed by its column ``shard``, so that other rows can be
+    grouped with it by that column while it stays in place.
+    """
+    return _write(rows, work_folder(rows.sparkSession, label), shards)
 
 
 @contextmanager
@@ -50,7 +62,7 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
     """
     numbers = itertools.count()
     with scratch_folder(spark, label) as folder:
-        yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
+        yield lambda rows, shards=None: _write(rows, f"{folder}/{next(numbers)}", shards)
 
 
 def document_id() -> Column:
@@ -67,8 +79,8 @@ def attach(documents: DataFrame, findings: DataFrame, column: str) -> DataFrame:
     """Add a column of a table with one row per ``DOCUMENT_KEY``; null where it has no row."""
     key, version, value = spare_name(), spare_name(), spare_name()
     found = findings.select(*DOCUMENT_KEY, column).toDF(key, version, value)
-    same = (document_id() == F.col(key)) & (F.xxhash64(whole_text()) == F.col(version))
-    joined = documents.join(found, same, "left")
+    keyed = documents.withColumns({key: document_id(), version: F.xxhash64(whole_text())})
+    joined = keyed.join(found, [key, version], "left")
     return joined.withColumn(column, F.col(value)).drop(key, version, value)
 
 

@@ -83,3 +83,11 @@ def window_hashes(hashes: np.ndarray, places: Iterable[int]) -> np.ndarray:
         combined *= GOLDEN
         combined[: max(len(hashes) - place, 0)] += hashes[place:]
     return mix(combined)
+
+
+def with_end_marks(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ragged tokens for a language model: each text's word hashes, then a zero for its end."""
+    bounds = bounds_of(counts + 1)
+    tokens = np.zeros(bounds[-1], np.uint64)
+    tokens[ranges(bounds[:-1], counts)] = hashes
+    return tokens, bounds
