@@ -140,22 +140,25 @@ def test_a_profile_flags_the_anomalies_planted_in_later_candles(spark):
     rows[450]["high_price"] = 130.0
     rows[500]["volume"] = 1e6
     rows[550]["trade_count"] = 0
+    rows[560] |= dict(high_price=rows[560]["low_price"], low_price=rows[560]["high_price"])
+    rows[570]["open_price"] = rows[570]["low_price"] - 0.01
+    rows += [rows[number] | dict(symbol="THIN") for number in (10, 11, 500, 501)]
+    rows += [rows[number] | dict(symbol="NEW") for number in (449, 450)]
     traits = anomalies.candle_traits(table(spark, rows, CANDLE_ARCHIVE))
     is_later = f"window_start >= TIMESTAMP_NTZ '{at(4_000)}'"
     profiles = anomalies.learn_profiles(traits.where(f"NOT {is_later}"))
     flagged = anomalies.flag_candles(traits.where(is_later), profiles).where("is_anomaly")
-    assert_same_rows(
-        flagged.select("window_start", "trait"),
-        [(at(4_500), "range"), (at(5_000), "size"), (at(5_500), "trades")],
-    )
+    planted = {450: "range", 500: "size", 550: "trades", 560: "inversion", 570: "overshoot"}
+    expected = [("AAA", at(10 * number), trait) for number, trait in planted.items()]
+    expected += [("THIN", at(5_000), "size"), ("NEW", at(4_500), "range")]
+    assert_same_rows(flagged.select("symbol", "window_start", "trait"), expected)
 
 
 @pytest.mark.parametrize(("tables", "most"), [("sample_dir", 0.03), ("odd_dir", 0.1)])
-def test_every_candle_of_a_known_symbol_is_scored_and_few_stand_out(spark, request, tables, most):
+def test_every_candle_is_scored_and_few_stand_out(spark, request, tables, most):
     data_dir = request.getfixturevalue(tables)
     scored = learning.learned_candle_anomalies(spark, data_dir).toPandas()
     assert len(scored) == stored_candles(spark, data_dir).count()
-    learned_from = (~scored.held_out).groupby(scored.symbol).transform("sum")
-    assert (np.isfinite(scored.score) == (learned_from >= anomalies.MIN_CANDLES)).all()
+    assert np.isfinite(scored.score).all()
     assert set(scored.guarded_signal[scored.is_anomaly]) <= {"HOLD", "WAIT"}
     assert 0 < scored.is_anomaly.mean() < most

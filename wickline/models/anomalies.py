@@ -1,7 +1,8 @@
 """Each symbol's usual candle, and the candles that stray far from it.
 
 A profile holds the median and spread of a few traits. Both are quantiles, so the bad candles that
-the history contains do not shape what counts as usual.
+the history contains do not shape what counts as usual. A symbol's own profile is blended with the
+pooled one of all symbols, by how many candles it rests on, so thin and new symbols are scored too.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from wickline.sources.files import materialize, write_table
 # A candle is unusual when a trait lies so many spreads from the symbol's median.
 THRESHOLD = 5.0
 
-# A symbol with fewer candles has no usual candle yet, and none of its candles is flagged.
-MIN_CANDLES = 30
+# The pooled profile weighs as much as so many candles of a symbol's own.
+POOLED_WEIGHT = 5
 
 # The distance from the 10% to the 90% quantile of a normal distribution, in standard deviations.
 _NORMAL_DECILE_RANGE = 2.563
@@ -33,10 +34,18 @@ _NORMAL_DECILE_RANGE = 2.563
 _LEAST_SPREAD = 0.5
 
 
+def _relative_gap(one: str, other: str) -> str:
+    return f"coalesce(try_divide({one} - {other}, greatest(abs({one}), abs({other}))), 0)"
+
+
 def _log_distance(one: str, other: str) -> str:
     """The gap between two prices on a log scale that treats a few basis points as nothing."""
-    gap = f"try_divide(abs({one} - {other}), greatest(abs({one}), abs({other})))"
-    return f"ln(0.001D + coalesce({gap}, 0))"
+    return f"ln(0.001D + abs({_relative_gap(one, other)}))"
+
+
+def _log_excess(price: str, ceiling: str) -> str:
+    """How far a price is above one that it cannot exceed, on a scale where any amount is much."""
+    return f"ln(1e-12 + greatest({_relative_gap(price, ceiling)}, 0))"
 
 
 # A trait that cannot be known is null and counts as usual. After a pause, any price is plausible.
@@ -44,6 +53,10 @@ _FOLLOWS_CLOSELY = f"window_start <= previous_start + {seconds(5 * MINUTE)}"
 _PREVIOUS_CLOSE = frame_columns("close_price")[-2]
 TRAITS = {
     "range": _log_distance("high_price", "low_price"),
+    "inversion": _log_excess("low_price", "high_price"),
+    "overshoot": f"""greatest(
+        {_log_excess("greatest(open_price, close_price)", "greatest(high_price, low_price)")},
+        {_log_excess("least(high_price, low_price)", "least(open_price, close_price)")})""",
     "body": _log_distance("close_price", "open_price"),
     "jump": f"IF({_FOLLOWS_CLOSELY}, {_log_distance('close_price', _PREVIOUS_CLOSE)}, NULL)",
     "size": "ln(greatest(volume, 1e-12))",
@@ -63,29 +76,37 @@ def candle_traits(candles: DataFrame) -> DataFrame:
 
 
 def learn_profiles(traits: DataFrame) -> DataFrame:
-    """For each symbol, the number of its candles and every trait's usual value and spread."""
+    """Every trait's count, usual value and spread, by symbol and pooled under a null symbol."""
     figures = {}
     for name in TRAITS:
         deciles = f"percentile_approx(`{name}`, array(0.1D, 0.5D, 0.9D), 1000)"
         spread = f"({deciles}[2] - {deciles}[0]) / {_NORMAL_DECILE_RANGE}D"
+        figures[f"{name}_count"] = f"count(`{name}`)"
         figures[f"{name}_usual"] = f"{deciles}[1]"
         figures[f"{name}_spread"] = f"greatest({spread}, {_LEAST_SPREAD}D)"
-    profiles = traits.groupBy("symbol").agg(*named(candles="count(*)", **figures))
-    return profiles.where(f"candles >= {MIN_CANDLES}")
+    return traits.rollup("symbol").agg(*named(**figures))
 
 
 def flag_candles(traits: DataFrame, profiles: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Each candle with its most unusual ``trait`` and that trait's ``score``, null if unprofiled.
+    """Each candle with its most unusual ``trait`` and that trait's ``score``.
 
     ``guarded_signal`` is the signal with the BUY or SELL of an anomaly held back.
     """
+    pooled = profiles.where("symbol IS NULL").first()
+
+    def blended(trait: str, figure: str) -> str:
+        own, prior = f"{trait}_{figure}", pooled and pooled[f"{trait}_{figure}"]
+        prior = "double(NULL)" if prior is None else f"double('{prior}')"
+        trust = f"{trait}_count / ({trait}_count + {POOLED_WEIGHT})"
+        return f"({prior} + coalesce({trust} * ({own} - {prior}), 0))"
+
     scores = ", ".join(
-        f"struct(abs(`{name}` - {name}_usual) / {name}_spread AS score, '{name}' AS trait)"
+        f"""struct(abs(`{name}` - {blended(name, "usual")}) / {blended(name, "spread")} AS score,
+                   '{name}' AS trait)"""
         for name in TRAITS
     )
-    profiled = lookup(traits, profiles, ["symbol"], "left")
-    scored = derive(profiled, worst=f"IF(candles IS NULL, NULL, greatest({scores}))")
-    return derive(scored, is_anomaly=f"coalesce(worst.score > {threshold}D, false)").selectExpr(
+    scored = derive(lookup(traits, profiles, ["symbol"], "left"), worst=f"greatest({scores})")
+    return derive(scored, is_anomaly=f"worst.score > {threshold}D").selectExpr(
         *CANDLE_KEY,
         "worst.trait",
         "worst.score",
@@ -96,8 +117,13 @@ def flag_candles(traits: DataFrame, profiles: DataFrame, threshold: float = THRE
 
 
 def learn_and_flag(candles: DataFrame, profiles_path: str) -> DataFrame:
-    """Save profiles of the earlier dates and flag all candles; the later are ``held_out``."""
+    """Save profiles of the earlier dates and flag all candles; the later are ``held_out``.
+
+    A history of a single date has nothing to hold out and is learned from as a whole.
+    """
     traits = materialize(candle_traits(candles), "candle-traits")
     is_later = f"window_start >= {first_test_time(traits)}"
+    if traits.where(f"NOT {is_later}").isEmpty():
+        is_later = "false"
     profiles = write_table(learn_profiles(traits.where(f"NOT {is_later}")), profiles_path)
     return derive(flag_candles(traits, profiles), held_out=is_later)
