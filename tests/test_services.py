@@ -235,6 +235,13 @@ def test_frames_outlast_a_batch_of_nothing_but_faults(spark, bench):
     assert decisions == ["WAIT", "WAIT", "BUY"]
 
 
+def test_the_console_gets_every_candle_of_a_batch_in_order(bench):
+    console = io.StringIO()
+    bench.run_on_candles([sinks.ConsoleSink(console)], *rising(range(100, 0, -1)))
+    closes = [line.split()[6] for line in console.getvalue().splitlines() if line[:1] == "📥"]
+    assert closes == [f"C:{close}.0000" for close in range(101, 201)]
+
+
 def test_a_consumer_that_joined_late_resumes_instead_of_skipping_again(spark, bench):
     records = sinks.TableSink(spark, bench.output)
     for numbers in ([1, 2], [3], [4]):

@@ -70,7 +70,7 @@ OPTIONS = {
     "model": dict(help="also score each candle with this model from the train command"),
     "alerts": dict(action="store_true", help="also append an alert when a signal turns"),
     "board": dict(action="store_true", help="also keep a table of the current signals"),
-    "console": dict(action="store_true", help="also print the report on the latest candles"),
+    "console": dict(action="store_true", help="also print the report on every candle"),
     "drain": dict(action="store_true", help="work off the backlog and stop"),
     "interval": dict(
         type=_at_least(0, float), default=TRIGGER_SECONDS, help="seconds between micro-batches"

@@ -66,16 +66,19 @@ class ReportSink:
 
 
 class ConsoleSink:
-    """Prints the report on the latest candles of each micro-batch, for a person to follow."""
+    """Prints the report on every candle in the order of the log, for a person to follow.
 
-    def __init__(self, latest: int = 20, console: TextIO | None = None):
-        self.latest = latest
+    The reports are fetched one partition at a time, so a long backlog takes long but fits.
+    """
+
+    def __init__(self, console: TextIO | None = None):
         self.console = console or sys.stdout
 
     def __call__(self, judged: DataFrame, batch_id: int) -> None:
-        shown = judged.orderBy(["seq", "symbol"], ascending=False).limit(self.latest)
-        for (text,) in reversed(report_text(with_report(with_record(shown))).collect()):
-            print(text, file=self.console, flush=True)
+        reports = with_report(with_record(judged)).orderBy("seq", "symbol")
+        for (text,) in report_text(reports).toLocalIterator():
+            print(text, file=self.console)
+        self.console.flush()
 
 
 class BoardSink:
