@@ -90,6 +90,18 @@ def _candles(rng, count, second):
     return rows, second
 
 
+def _peers():
+    """Eight symbols that follow one market to different degrees, minute by minute over midnight."""
+    rng, rows = random.Random(1), []
+    for minute in range(40):
+        market = rng.gauss(0, 1)
+        for number in rng.sample(range(8), 7):
+            close = 100 + market * (number - 1) + rng.gauss(0, 1)
+            second = DAY - 8_400 + 60 * minute
+            rows.append(candle(10_000 + len(rows), second, close, symbol=f"PEER{number}"))
+    return rows
+
+
 def _polls(rng, candles):
     odd = dict(
         msg_value=BROKEN_PAYLOADS,
@@ -115,7 +127,7 @@ def write_odd_tables(folder, seed=7):
         "feed_trades": _feed(rng),
         "trade_log": log,
         "delivery_reports": _reports(rng, log),
-        "candle_archive": archive + rng.sample(archive, 50),
+        "candle_archive": archive + rng.sample(archive, 50) + _peers(),
         "candle_log": _polls(rng, restated + _candles(rng, 700, end - 60)[0]),
     }
     for name, rows in tables.items():

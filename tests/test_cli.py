@@ -42,6 +42,11 @@ CANDLE_LOG = "--candle-log {data}/candle_log.parquet --output {out}"
             "signals",
             signals_sql.TRADE_LOG_BACKFILL_JOB,
         ),
+        (
+            "tune --archive {data}/candle_archive.parquet --output {out}",
+            "daily",
+            signals_sql.THRESHOLD_TUNING_JOB,
+        ),
         ("query --name candles_10s --data {data} --save {out}/new", "new", feed_sql.CANDLES_10S),
     ],
     ids=lambda value: (value.split() or [""])[0],
@@ -87,6 +92,16 @@ def test_upsert_keeps_candles_and_signals_in_step(spark, run, odd_dir, tmp_path)
         assert_holds(spark, tmp_path / folder, odd_dir, history_sql.CANDLE_STORE_UPSERT)
 
 
+def test_a_backfills_quarantine_can_be_mended(spark, run, tmp_path):
+    run("backfill --trade-log {data}/trade_log.parquet --output {out}")
+    run("mend --quarantine {out}/rejected --output {out}/mended")
+    rejected, kept, replayed = (
+        spark.read.parquet(str(tmp_path / folder)).count()
+        for folder in ("rejected", "mended/kept", "mended/retry_log")
+    )
+    assert rejected == kept + replayed and replayed > 0
+
+
 def test_list_names_every_query(run, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -7,9 +7,10 @@ import pytest
 from tests.builders import DAY, START, at, candle, message, table, trade, trade_payload
 from tests.comparing import assert_same_rows
 from wickline import schemas
+from wickline.jobs import backfill
 from wickline.jobs.backfill import backfill_trade_log
 from wickline.jobs.candle_store import CandleStore, DailyLoader
-from wickline.jobs.signal_store import SignalStore
+from wickline.jobs.signal_store import SignalStore, candles_around
 from wickline.jobs.validation import validate_trade_log
 from wickline.operators.outliers import clipped_trades
 from wickline.plans.inputs import stored_candles
@@ -67,6 +68,42 @@ def test_backfill_replaces_its_dates_and_leaves_the_others(spark, tmp_path):
     assert signals == ["WAIT", "WAIT", "BUY", "BUY", "BUY", "BUY"]
 
 
+def daily_log(spark, days):
+    """One trade and one made-up broken message on each of the days."""
+    entries = [(day, payload) for day in days for payload in (trade_payload(day * DAY), "{")]
+    rows = [message(i, payload, log_time=at(day * DAY)) for i, (day, payload) in enumerate(entries)]
+    return table(spark, rows, schemas.TRADE_LOG)
+
+
+@pytest.mark.parametrize(
+    ("retained", "dates", "left"),
+    [([2], DAYS[1:], [0, 2, 3, 4]), ([1, 3], [], [0, 1, 3, 4]), ([], [], [0, 1, 2, 3, 4])],
+)
+def test_a_rerun_empties_only_the_dates_that_it_covers(spark, tmp_path, retained, dates, left):
+    backfill_trade_log(daily_log(spark, range(5)), str(tmp_path))
+    tables = backfill_trade_log(daily_log(spark, retained), str(tmp_path), 10, 10, *dates)
+    expected = [(at(day * DAY),) for day in left]
+    assert_same_rows(tables.candles.read().select("window_start"), expected)
+    assert_same_rows(tables.signals.read().select("window_start"), expected)
+    assert_same_rows(tables.rejected.read().select("log_time"), expected)
+
+
+def test_a_backfill_of_one_day_stages_and_judges_little_else(spark, tmp_path, monkeypatch):
+    sizes = {}
+
+    def watch(name, step):
+        def counted(rows, *arguments):
+            sizes[name] = rows.count()
+            return step(rows, *arguments)
+
+        monkeypatch.setattr(backfill, name, counted)
+
+    watch("write_table", backfill.write_table)
+    watch("signal_history", backfill.signal_history)
+    backfill_trade_log(daily_log(spark, range(-20, 20)), str(tmp_path), 10, 3, DAYS[0], DAYS[0])
+    assert sizes == {"write_table": 2, "signal_history": 3}
+
+
 def test_backfill_leaves_no_stale_signal_on_a_date_without_volume(spark, tmp_path):
     for size in (1.0, None):
         log = table(spark, [message(0, trade_payload(0, size=size))], schemas.TRADE_LOG)
@@ -128,10 +165,25 @@ def test_a_repair_from_a_date_on_takes_its_first_frames_from_before(spark, odd_d
     candles, since = stored_candles(spark, odd_dir), DAYS[0] + timedelta(days=20)
     store = SignalStore(spark, str(tmp_path))
     store.rebuild(candles.where(f"volume != 12 OR to_date(window_start) < DATE '{since}'"))
-    store.repair(candles, since)
+    store.repair(candles, candles.where(f"volume = 12 AND window_start >= DATE '{since}'"))
     assert_same_rows(store.table.read(), signals_backfill(spark, odd_dir))
 
 
+def test_a_straggler_before_midnight_reaches_nine_candles_and_no_other_symbol(spark, tmp_path):
+    midnight = DAY - 2 * 3_600
+    starts = [midnight + day * DAY + 10 * step for day in range(-3, 5) for step in range(12)]
+    rows = [candle(0, start, symbol=symbol) for start in starts for symbol in ("AAA", "OTHER")]
+    straggler = table(spark, [candle(0, midnight - 10, 50.0)], schemas.CANDLE_ARCHIVE)
+    candles = table(spark, rows, schemas.CANDLE_ARCHIVE).union(straggler)
+    store = SignalStore(spark, str(tmp_path))
+    # With a stored signal that is wrong everywhere, each candle that is judged again shows.
+    store.table.replace(candles.selectExpr("symbol", "window_start", "'' signal", "0D confidence"))
+
+    reached = [("AAA", at(midnight + 10 * step)) for step in range(-1, 9)]
+    assert_same_rows(store.repair(candles, straggler).select("symbol", "window_start"), reached)
+    assert candles_around(candles, straggler, 10).count() == 3 * 12 + 1
+
+
 def test_a_rebuild_refuses_a_folder_that_holds_something_else(spark, odd_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):

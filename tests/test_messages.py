@@ -234,7 +234,12 @@ def test_kafka_records_round_trip_in_the_order_of_each_symbol(spark):
     assert {row.log_time for row in received} == {datetime(1970, 1, 1, 0, 1)}
 
 
-def test_candles_on_kafka_stay_in_the_partition_of_their_symbol(spark):
+def test_candles_on_kafka_have_no_key_and_a_seq_of_their_own(spark):
     sent = encode_candles(table(spark, [candle(1, 0)], schemas.CANDLE_ARCHIVE))
-    assert sent.first().msg_key is None
-    assert KafkaLog.to_records(sent).first().key == b"AAA"
+    positions = "inline(array((0, 0L), (1, 0L), (0, 1L))) AS (partition, offset)"
+    records = KafkaLog.to_records(sent).selectExpr(
+        "*", "'processed' topic", positions, "timestamp_seconds(60) timestamp"
+    )
+    assert {row.key for row in records.collect()} == {None}
+    entries = KafkaLog(spark, "unused:1", CANDLES).from_records(records)
+    assert len({row.seq for row in entries.collect()}) == 3

@@ -53,6 +53,10 @@ def test_frames_cost_one_shuffle_of_the_candles_and_one_of_the_edge_copies(spark
     assert len(re.findall(r"- Exchange hashpartitioning\(symbol#\d+, window_date", plan)) == 2
 
 
+def test_the_next_trade_is_found_without_sorting_trades(spark, sample_dir):
+    assert "SortAggregate" not in executed_plan(signals.signal_next_trade(spark, sample_dir))
+
+
 def test_filters_on_decoded_fields_do_not_parse_again(spark, sample_dir):
     plan = executed_plan(messages.candle_decode(spark, sample_dir))
     assert sum("from_json" in operator for operator in plan.splitlines()) == 1

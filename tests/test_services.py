@@ -1,10 +1,12 @@
 """The services under late input, restarts, repeated batches and continuous operation."""
 
 import io
+import json
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
+from itertools import product
 from threading import Event
 
 import pytest
@@ -14,12 +16,13 @@ from tests.comparing import assert_matches_sql, assert_same_rows
 from wickline.operators import series
 from wickline.operators.candle_messages import decode_candles
 from wickline.operators.candles import fold_candles
+from wickline.operators.replays import sightings
 from wickline.operators.trade_messages import rejected_trades
 from wickline.plans.streams import stream_signal_latency
 from wickline.schemas import CANDLE_ARCHIVE, CANDLE_LOG, FEED_TRADES, SUBSCRIPTIONS, TRADE_LOG
 from wickline.sources.logs import CANDLES, TRADES, FileLog
 from wickline.sources.tables import stream_files
-from wickline.streaming import sinks
+from wickline.streaming import dedup, sinks
 from wickline.streaming.candles import (
     CandleService,
     ChartCandleService,
@@ -30,7 +33,8 @@ from wickline.streaming.dedup import TradeDedupService
 from wickline.streaming.deployment import Deployment, deployment_health
 from wickline.streaming.health import PollMetricsService, SilenceService
 from wickline.streaming.ingest import IngestService
-from wickline.streaming.service import read_journal
+from wickline.streaming.monitor import Backlog, stage_status
+from wickline.streaming.service import JOURNAL_ENTRY, read_journal
 from wickline.streaming.signals import SignalService
 
 
@@ -128,6 +132,32 @@ def test_candle_service_keeps_open_windows_and_counts_each_late_trade(spark, ben
     )
 
 
+def test_every_candle_has_a_position_of_its_own_also_across_a_restart(spark, bench):
+    candle_log, checked_path = FileLog(spark, bench.output, CANDLES), str(bench.folder / "checked")
+    for first, windows in ((0, [0, 1, 2]), (1_000, [2, 3, 4])):
+        trades = product(windows, range(40))
+        payloads = (trade_payload(10 * window + 5, symbol=f"S{n}") for window, n in trades)
+        deliver(bench.inbox, [message(*entry) for entry in enumerate(payloads, first)], TRADE_LOG)
+        CandleService(bench.log(TRADES), candle_log, checked_path, bench.state).drain()
+    entries = sorted(candle_log.read().collect())
+    assert len(entries) == len({entry.seq for entry in entries}) == 160
+    assert len({(entry.log_partition, entry.log_offset) for entry in entries}) == 160
+    starts = [json.loads(entry.msg_value)["window_start"] for entry in entries]
+    assert starts == sorted(starts)
+
+
+def test_open_windows_are_kept_off_the_heap(bench):
+    metrics = set()
+
+    class Watched(FeedCandleService):
+        def batch_counts(self, progress):
+            metrics.update(*(state["customMetrics"] for state in progress["stateOperators"]))
+            return super().batch_counts(progress)
+
+    bench.run_on_trades(Watched, trade(1, 3))
+    assert "rocksdbPutCount" in metrics and list(bench.folder.rglob("*.changelog"))
+
+
 def test_a_window_that_is_open_at_a_stop_holds_the_trades_of_both_runs(bench):
     assert bench.run_on_trades(FeedCandleService, trade(1, 3), trade(2, 10.999)).candles().isEmpty()
     service = bench.run_on_trades(FeedCandleService, trade(3, 9), trade(4, 11))
@@ -176,6 +206,33 @@ def test_a_replay_renews_the_memory_of_its_trade(bench):
     assert_same_rows(service.table.read().select("seq"), [(1,), (4,)])
 
 
+def test_one_trade_after_a_full_day_rewrites_a_quarter_hour_of_chart_candles(spark, bench):
+    def files():
+        return {path for path in (bench.folder / "output").rglob("[!.]*") if path.is_file()}
+
+    bench.run_on_trades(ChartCandleService, *(trade(n, 60 * n) for n in range(1_440)))
+    before = files()
+    service = bench.run_on_trades(ChartCandleService, trade(1_440, 600))
+    staged_and_published = spark.read.parquet(*map(str, files() - before))
+    assert staged_and_published.count() == 2 * 15 and len(files()) <= len(before)
+    assert service.table.read().groupBy().sum("trade_count").first()[0] == 1_441
+
+
+def test_dedup_recalls_only_a_batchs_own_trades_and_compacts_its_memory(spark, bench, monkeypatch):
+    monkeypatch.setattr(dedup, "RECENT_BATCHES", 2)
+    bench.run_on_trades(TradeDedupService, *(trade(n, n) for n in range(3_600)))
+    bench.run_on_trades(TradeDedupService, trade(4_001, 3_501, trade_id=3_501))
+    bench.run_on_trades(TradeDedupService, trade(4_002, 3_502, trade_id=3_502))
+    bench.lose_last_commit()
+    service = bench.run_on_trades(TradeDedupService)
+    assert service.counts == {"replays": 1} and service.table.read().count() == 3_600
+
+    again = sightings(table(spark, [trade(4_003, 3_503, trade_id=3_503)], FEED_TRADES))
+    assert_same_rows(service.recall(again, 3).select("seq"), [(3_503,)])
+    assert len(list(bench.folder.glob("state/slots/slot=*/*.parquet"))) == 6
+    assert len(list(bench.folder.glob("state/recent/*"))) == 2
+
+
 def test_a_silence_is_recorded_while_it_lasts_and_then_completed(bench):
     bench.run_on_trades(SilenceService, trade(1, 0), trade(2, 300, symbol=None))
     service = bench.run_on_trades(SilenceService, trade(3, 301, symbol=None))
@@ -249,6 +306,15 @@ def test_a_consumer_that_joined_late_resumes_instead_of_skipping_again(spark, be
     assert_same_rows(records.table.read().select("seq", "frame_length"), [(3, 1), (4, 2)])
 
 
+def test_shuffled_and_repeated_candles_can_be_taken_by_window(spark, bench):
+    records = sinks.TableSink(spark, bench.output)
+    for first, starts in ((1, [20, 0, 10, 0]), (5, [40, 20, 30])):
+        arrivals = [candle(*entry) for entry in enumerate(starts, first)]
+        bench.run_on_candles([records], *arrivals, ignore_stale=True, by_window=True)
+    taken = records.table.read().select("candles_seen", "seq")
+    assert_same_rows(taken, enumerate([2, 3, 1, 7, 5], 1))
+
+
 def test_history_fills_the_frames_on_the_first_start_only(spark, bench):
     records = sinks.TableSink(spark, bench.output)
     for stored, live in (([1, 2], 3), (range(1, 9), 4), ([], 5)):
@@ -297,16 +363,45 @@ def test_a_running_deployment_gives_signals_and_flushes_when_stopped(spark, benc
 
 
 def test_health_figures_add_up_from_stage_to_stage(spark, odd_dir):
-    batches = stream_signal_latency(spark, odd_dir).collect()
-
-    def total(stage, column):
-        return sum(row[column] for row in batches if row.stage == stage)
-
+    readings = stream_signal_latency(spark, odd_dir).collect()
     stages = ["ingest", "validate", "candles", "signals"]
+    assert_same_rows(((row.reading, row.stage) for row in readings), product([1, 2, 3], stages))
+    last = {row.stage: row for row in readings if row.reading == 3}
     for writer, reader in zip(stages, stages[1:]):
-        assert total(writer, "rows_out") == total(reader, "rows_in") > 0
-    assert all(row.backlog == row.rows_in for row in batches)
-    assert all(row.backlog_age_s > 0 for row in batches if row.rows_in and row.stage != "ingest")
-    for row in batches:
-        if row.stage == "signals":
-            assert 0 < row.latency_p50_s <= row.latency_p95_s <= row.latency_max_s < 600
+        assert last[writer].rows_out == last[reader].rows_in > 0
+    assert {(row.backlog, row.backlog_age_s) for row in last.values()} == {(0, None)}
+    timed = last["signals"]
+    assert 0 < timed.latency_p50_s <= timed.latency_p95_s <= timed.latency_max_s < 600
+
+
+def test_a_stopped_stage_shows_what_waits_for_it(spark, bench, subscriptions):
+    root = f"{bench.output}/with space"
+    deployment = Deployment(bench.feed(), subscriptions, root)
+
+    def publish(numbers, *running):
+        deliver(bench.inbox, [trade(number, 10 * number + 1.5) for number in numbers], FEED_TRADES)
+        for stage in running:
+            stage.drain()
+
+    began = time.time()
+    publish(range(5), deployment.ingest, deployment.candles)
+    publish(range(5, 1_005), deployment.ingest)
+    publish(range(1_005, 1_008))
+    health = {row.stage: row for row in deployment_health(spark, root, str(bench.inbox)).collect()}
+    backlogs = {stage: row.backlog for stage, row in health.items()}
+    assert backlogs == {"ingest": 3, "validate": 1_000, "candles": 0, "signals": 4}
+    ages = [health[stage].backlog_age_s for stage in ("ingest", "validate", "signals")]
+    assert 0 < ages[0] < ages[1] < ages[2] < time.time() - began
+
+
+def test_without_files_to_count_the_journal_gives_the_backlog(spark):
+    entries = [
+        dict(stage="ingest", batch_id=0, seconds=2.0, rows_in=10, counts={"published": 9}),
+        dict(stage="validate", batch_id=0, seconds=1.0, rows_in=4, counts={"accepted": 3}),
+    ]
+    unknown = dict.fromkeys(["ingest", "validate", "candles"], Backlog())
+    status = stage_status(table(spark, entries, JOURNAL_ENTRY), unknown)
+    assert_same_rows(
+        status.select("stage", "rows_per_second", "backlog"),
+        [("ingest", 5.0, None), ("validate", 4.0, 5), ("candles", None, 3)],
+    )

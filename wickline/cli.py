@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline import schemas, settings
 from wickline.jobs.backfill import backfill_trade_log
 from wickline.jobs.candle_store import CandleStore, DailyLoader
+from wickline.jobs.quarantine import read_quarantine, replay_quarantine
 from wickline.jobs.signal_store import SignalStore
+from wickline.jobs.tuning import tune_thresholds
 from wickline.models import direction
 from wickline.operators.candle_messages import decode_candles
 from wickline.operators.history import clean_candles
@@ -28,7 +30,7 @@ from wickline.streaming.candles import CandleService, ChartCandleService, Strict
 from wickline.streaming.dedup import TradeDedupService
 from wickline.streaming.deployment import Deployment, deployment_health
 from wickline.streaming.health import PollMetricsService, SilenceService
-from wickline.streaming.ingest import IngestService
+from wickline.streaming.ingest import IngestService, ReportingIngestService
 from wickline.streaming.service import TRIGGER_SECONDS, Service
 from wickline.streaming.signals import SignalService
 
@@ -50,6 +52,7 @@ _LOG = "a folder, or kafka://host:port[/topic]"
 
 OPTIONS = {
     "feed": dict(required=True, help="folder of Parquet files with feed trades"),
+    "watched-feed": dict(help="the deployment's feed folder, to show what waits there too"),
     "archive": dict(required=True, help="table of candles as they were landed"),
     "trade-log": dict(required=True, help=_LOG),
     "candle-log": dict(required=True, help=_LOG),
@@ -68,6 +71,9 @@ OPTIONS = {
     "ignore-stale": dict(action="store_true", help="skip candles that come again or too late"),
     "history": dict(help="table of landed candles that fills the frames on the first start"),
     "model": dict(help="also score each candle with this model from the train command"),
+    "echo": dict(action="store_true", help="also write a readable line for every trade"),
+    "reports": dict(action="store_true", help="also write a delivery report for every send"),
+    "quarantine": dict(required=True, help="checked_trades of a service or rejected of a backfill"),
     "alerts": dict(action="store_true", help="also append an alert when a signal turns"),
     "board": dict(action="store_true", help="also keep a table of the current signals"),
     "console": dict(action="store_true", help="also print the report on every candle"),
@@ -145,20 +151,23 @@ def _deploy(spark: SparkSession, args: argparse.Namespace) -> None:
     _run(deployment, args)
 
 
-@command("health", "output width delay")
+@command("health", "output watched-feed width delay")
 def _health(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show backlog, rate and signal latency of the latest micro-batches of the run command."""
-    health = deployment_health(spark, args.output, args.width, args.delay)
-    health.orderBy("started_at", ascending=False).show(truncate=False)
+    """Show each stage's backlog and rate, and the signal latency, of the run command."""
+    health = deployment_health(spark, args.output, args.watched_feed, args.width, args.delay)
+    health.show(truncate=False)
 
 
-@command("ingest", f"feed subscriptions trade-log mode {_SERVICE}")
+@command("ingest", f"feed subscriptions trade-log mode echo reports {_SERVICE}")
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the subscribed symbols' trades to the trade log."""
-    log = open_log(spark, args.trade_log, TRADES)
-    state = f"{args.output}/state"
-    service = IngestService(_feed(spark, args), _subscriptions(spark, args), log, state, args.mode)
-    _run(service, args)
+    root, log = args.output, open_log(spark, args.trade_log, TRADES)
+    common = _feed(spark, args), _subscriptions(spark, args), log, f"{root}/state", args.mode
+    echo_path = f"{root}/echo" if args.echo else None
+    if args.reports:
+        _run(ReportingIngestService(*common, echo_path, reports_path=f"{root}/reports"), args)
+    else:
+        _run(IngestService(*common, echo_path), args)
 
 
 @command("candles", f"trade-log candle-log width delay {_SERVICE}")
@@ -272,10 +281,21 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the candle log into the stored history and bring its signals in line."""
     candles = CandleStore(spark, f"{args.output}/candles")
     outcomes = candles.upsert(decode_candles(open_log(spark, args.candle_log, CANDLES).read()))
-    if since := outcomes.selectExpr("to_date(min(window_start))").first()[0]:
-        signals = SignalStore(spark, f"{args.output}/signals", args.frame_size)
-        changes = signals.repair(candles.table.read(), since)
-        logger.info("%d signals added or changed since %s", changes.count(), since)
+    signals = SignalStore(spark, f"{args.output}/signals", args.frame_size)
+    changes = signals.repair(candles.table.read(), changed=outcomes)
+    logger.info("%d signals added or changed", changes.count())
+
+
+@command("mend", "quarantine output")
+def _mend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the quarantined trades that can be mended to a retry log."""
+    replay_quarantine(read_quarantine(spark, args.quarantine), args.output)
+
+
+@command("tune", "archive output")
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Choose each symbol's rule thresholds from its history."""
+    tune_thresholds(clean_candles(_archive(spark, args.archive)), args.output)
 
 
 @command("train", "archive output")

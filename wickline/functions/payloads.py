@@ -34,7 +34,7 @@ class Kind:
     doubtful: str | None = None
 
 
-TEXT = Kind("string", quoted=None, doubtful=r'-?\d+\.|"')
+TEXT = Kind("string", quoted=None, doubtful=r'-?\d+\.|"|0\z')
 STRING = Kind("string", quoted=True, doubtful=r'[-\d\[{"]|true|false')
 NUMBER = Kind("double", quoted=False)
 INTEGER = Kind("bigint", quoted=False)

@@ -7,24 +7,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from wickline.jobs.validation import validate_trade_log
+from wickline import schemas
+from wickline.functions import keep_where
+from wickline.functions.times import MICROS_PER_SECOND, cut_to
 from wickline.operators.candles import check_width, fold_candles
+from wickline.operators.history import latest_candles
 from wickline.operators.indicators import check_frame_size
 from wickline.operators.signals import signal_history
-from wickline.operators.trade_messages import LOG_ORDER
-from wickline.schemas import CANDLE, CANDLE_KEY, SIGNAL, SIGNAL_COLUMNS
+from wickline.operators.trade_messages import LOG_ORDER, accepted_trades, check_trades
 from wickline.session import cached
 from wickline.settings import CANDLE_SECONDS, FRAME_SIZE
+from wickline.sources.files import scratch_folder, write_table
 from wickline.sources.stores import PartitionedTable
 
 
 @dataclass(frozen=True)
 class Backfill:
-    """The tables that a backfill keeps, and the messages that its latest run could not use."""
+    """The tables that a backfill keeps. Rejected messages go by the date they were logged on."""
 
     candles: PartitionedTable
     signals: PartitionedTable
-    rejected: DataFrame
+    rejected: PartitionedTable
 
 
 def backfill_trade_log(
@@ -35,28 +38,59 @@ def backfill_trade_log(
     first_date: date = date.min,
     last_date: date = date.max,
 ) -> Backfill:
-    """Write candles and signals for the dates in the range on which the log has trades.
+    """Replace the candles, signals and rejected messages of the dates in the range.
 
-    Unlike the live job, this reads each time in full and drops no late trade. Those dates are
-    replaced and all others stay. Frames reach back before the range, so a date gets the same
-    signals whichever range it is rebuilt in. A candle without a volume has a null signal.
+    Unlike the live job, this reads each time in full and drops no late trade. A date in the range
+    that gets no rows is emptied, and all dates outside it stay. An open end empties only dates on
+    which the log was written, so history older than its retention is safe.
+
+    Frames reach back before the range, so a date gets the same signals whichever range it is
+    rebuilt in. The whole log is searched for late trades, but of earlier history only the last few
+    candles of each symbol are kept and judged. A candle without a volume has a null signal.
     """
-    check_width(width)
     check_frame_size(frame_size)
     if first_date > last_date:
         raise ValueError(f"the range from {first_date} to {last_date} is empty")
-    messages = validate_trade_log(log, f"{output_dir}/messages", time_reading="iso")
+    spark, logged_on = log.sparkSession, "to_date(log_time)"
+    traded_on = f"to_date({cut_to('trade_time', str(check_width(width) * MICROS_PER_SECOND))})"
     tables = Backfill(
-        PartitionedTable(log.sparkSession, f"{output_dir}/candles", CANDLE),
-        PartitionedTable(log.sparkSession, f"{output_dir}/signals", SIGNAL),
-        messages.rejected,
+        PartitionedTable(spark, f"{output_dir}/candles", schemas.CANDLE),
+        PartitionedTable(spark, f"{output_dir}/signals", schemas.SIGNAL),
+        PartitionedTable(
+            spark, f"{output_dir}/rejected", schemas.REJECTED_TRADE, partition_sql=logged_on
+        ),
     )
-    has_begun = f"to_date(window_start) >= DATE '{first_date}'"
-    history = fold_candles(messages.accepted, width, LOG_ORDER)
-    with cached(history.where(f"to_date(window_start) <= DATE '{last_date}'")) as candles:
-        tables.candles.replace_partitions(candles.where(has_begun))
-        signals = signal_history(candles.where("volume IS NOT NULL"), frame_size)
-        unjudged = candles.where("volume IS NULL").select(*CANDLE_KEY)
-        signals = signals.select(*SIGNAL_COLUMNS).unionByName(unjudged, allowMissingColumns=True)
-        tables.signals.replace_partitions(signals.where(has_begun))
+    covered = _covered_dates(log, first_date, last_date)
+    checked = check_trades(log, time_reading="iso")
+    in_range = f"BETWEEN DATE '{first_date}' AND DATE '{last_date}'"
+    due = keep_where(checked, f"IF(reason IS NULL, {traded_on}, {logged_on}) {in_range}")
+    with scratch_folder(spark, "backfill") as folder:
+        staged = write_table(due, f"{folder}/messages", "status")
+        rejected = staged.where("status = 'rejected'")
+        rejected = rejected.select(*schemas.column_names(schemas.REJECTED_TRADE))
+        tables.rejected.replace_dates(rejected, *covered)
+        with cached(fold_candles(accepted_trades(staged), width, LOG_ORDER)) as candles:
+            tables.candles.replace_dates(candles, *covered)
+            if first_date > date.min:
+                is_earlier = f"reason IS NULL AND {traded_on} < DATE '{first_date}'"
+                before = keep_where(checked, is_earlier)
+                earlier = fold_candles(before, width, LOG_ORDER).where("volume IS NOT NULL")
+                candles = candles.union(latest_candles(earlier, frame_size - 1)[candles.columns])
+            signals = _signals(candles, frame_size).where(f"to_date(window_start) {in_range}")
+            tables.signals.replace_dates(signals, *covered)
     return tables
+
+
+def _covered_dates(log: DataFrame, first_date: date, last_date: date) -> tuple[date, date]:
+    """The range, with each open end moved in to where the log begins or ends."""
+    begins, ends = log.selectExpr("to_date(min(log_time))", "to_date(max(log_time))").first()
+    return (
+        first_date if first_date > date.min else begins or date.max,
+        last_date if last_date < date.max else ends or date.min,
+    )
+
+
+def _signals(candles: DataFrame, frame_size: int) -> DataFrame:
+    judged = signal_history(candles.where("volume IS NOT NULL"), frame_size)
+    unjudged = candles.where("volume IS NULL").select(*schemas.CANDLE_KEY)
+    return judged.select(*schemas.SIGNAL_COLUMNS).unionByName(unjudged, allowMissingColumns=True)

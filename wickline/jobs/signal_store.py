@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from wickline.operators.history import latest_candles
+from wickline.functions import named
 from wickline.operators.indicators import check_frame_size
-from wickline.operators.signals import signal_history
+from wickline.operators.series import CANDLE_SERIES, sliding
+from wickline.operators.signals import signal_history, with_signal
 from wickline.schemas import CANDLE_KEY, SIGNAL, SIGNAL_COLUMNS
+from wickline.session import cached
 from wickline.settings import FRAME_SIZE
 from wickline.sources.files import materialize
 from wickline.sources.stores import PartitionedTable
@@ -26,21 +27,23 @@ class SignalStore:
         """Replace the table with the signals of these candles."""
         self.table.replace(self._signals(candles))
 
-    def repair(self, candles: DataFrame, since: date | None = None) -> DataFrame:
+    def repair(self, candles: DataFrame, changed: DataFrame | None = None) -> DataFrame:
         """Bring the table in line with a history that has changed, and return the changes.
 
-        A late candle shifts the frames after it, so it can change more signals than its own.
-        Only the dates on which a signal changes are rewritten. If no candle has changed before
-        ``since``, the earlier history is not judged again; it only fills the first frames.
+        A late candle shifts the frames after it, so it can change more signals than its own. If
+        ``changed`` lists the added and restated candles, only what they reach is judged again;
+        otherwise everything is. Only the dates on which a signal changes are rewritten.
         """
         self.table.recover()
-        is_due = f"to_date(window_start) >= DATE '{since}'" if since else "true"
-        lead_in = latest_candles(candles.where(f"NOT {is_due}"), self.frame_size - 1)
-        signals = self._signals(candles.where(is_due).union(lead_in.select(*candles.columns)))
-        stored = self.table.read().selectExpr(
-            *CANDLE_KEY, "signal AS old_signal", "confidence AS old_confidence"
-        )
-        compared = signals.where(is_due).join(stored.where(is_due), list(CANDLE_KEY), "left")
+        if changed is None:
+            return self._store_changes(self._signals(candles), self.table.read())
+        nearby = candles_around(candles, changed, self.frame_size)
+        with cached(_reached_signals(nearby, self.frame_size)) as reached:
+            return self._store_changes(reached, self.table.read_touched(reached))
+
+    def _store_changes(self, signals: DataFrame, stored: DataFrame) -> DataFrame:
+        old = stored.selectExpr(*CANDLE_KEY, "signal AS old_signal", "confidence AS old_confidence")
+        compared = signals.join(old, list(CANDLE_KEY), "left")
         differs = "NOT (signal <=> old_signal AND confidence <=> old_confidence)"
         changes = materialize(compared.where(differs), "signal-changes")
         self.table.upsert(changes.select(*SIGNAL_COLUMNS), CANDLE_KEY)
@@ -54,3 +57,35 @@ class SignalStore:
 
     def _signals(self, candles: DataFrame) -> DataFrame:
         return signal_history(candles, self.frame_size).select(*SIGNAL_COLUMNS)
+
+
+def candles_around(candles: DataFrame, changed: DataFrame, frame_size: int) -> DataFrame:
+    """The symbols' days that hold a changed candle, or lie within a frame of a day that does.
+
+    Distance is counted in candles, so for a thin symbol it may span many days. The changed candles
+    themselves have ``is_changed`` set.
+    """
+    day_keys = CANDLE_SERIES.chunk_keys
+    marks = changed.select(*CANDLE_KEY).distinct().withColumn("is_changed", F.lit(True))
+    marked = CANDLE_SERIES.cut(candles.join(marks, list(CANDLE_KEY), "left"))
+    days = marked.groupBy(day_keys).agg(*named(size="count(*)", hit="max(is_changed)"))
+    up_to = CANDLE_SERIES.chunk_order
+    from_on = Window.partitionBy("symbol").orderBy(F.desc(CANDLE_SERIES.chunk))
+    days = days.withColumn("last", F.sum("size").over(up_to))
+    first, last, hit = F.col("last") - F.col("size") + 1, F.col("last"), F.col("hit")
+    distance = F.least(
+        first - F.max(F.when(hit, last)).over(up_to), F.min(F.when(hit, first)).over(from_on) - last
+    )
+    near = days.withColumn("distance", distance).where(F.col("distance") < frame_size)
+    return marked.join(near, day_keys, "left_semi")
+
+
+def _reached_signals(nearby: DataFrame, frame_size: int) -> DataFrame:
+    """The signals of the candles that have a changed one in their frame."""
+
+    def judge(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        reached = F.max("is_changed").over(window.rowsBetween(1 - frame_size, 0))
+        return with_signal(rows.withColumn("reached", reached), window, frame_size)
+
+    judged = sliding(nearby, CANDLE_SERIES, judge, before=frame_size - 1)
+    return judged.where("reached").select(*SIGNAL_COLUMNS)

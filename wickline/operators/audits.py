@@ -64,6 +64,15 @@ def unmatched_deliveries(reports: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def send_outcomes(reports: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """Each reported send as 'failed', 'lost' or 'delivered', given the unmatched positions."""
+    lost = unmatched.where("finding = 'lost'").select("topic", *LOG_POSITION, "finding")
+    finding = "IF(error_text IS NULL, coalesce(finding, 'delivered'), 'failed') AS finding"
+    return reports.join(lost, ["topic", *LOG_POSITION], "left").selectExpr(
+        "seq", "msg_key", "topic", *LOG_POSITION, "error_text", finding
+    )
+
+
 def field_profile(**logs: DataFrame) -> DataFrame:
     """How many of each named log's JSON objects carry each top-level field, by JSON type."""
     messages = reduce(

@@ -18,7 +18,7 @@ MESSAGE_SCHEMA = {
     "trade_count": INTEGER,
 }
 
-# Polls arrive in this order. The log position settles ties where ``seq`` is a clock reading.
+# Polls arrive in this order. The log position settles ties in a log that repeats a ``seq``.
 POLL_ORDER = ("seq", "log_offset", "log_partition")
 
 # A poll that reached the end of a partition reports this; it is no fault.

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions import derive, keep_where, named
-from wickline.functions.numbers import percent_change
+from wickline.functions.numbers import order_key, percent_change
 from wickline.functions.times import (
     MICROS_PER_SECOND,
     MINUTE,
     micros_between,
     period_start,
     seconds,
+    to_micros,
 )
 from wickline.operators.candles import fold_candles
 from wickline.operators.history import clean_candles, roll_up
@@ -32,6 +33,8 @@ from wickline.operators.signals import (
 from wickline.schemas import CANDLE_KEY, OHLCV, SIGNAL_COLUMNS
 from wickline.settings import CANDLE_SECONDS, FRAME_SIZE, WATERMARK_SECONDS
 
+_TRADE = ("trade_time", "seq", "price")
+
 
 def _signals_with_later(candles: DataFrame, frame_size: int, **later: tuple[str, int]) -> DataFrame:
     """The signal history, with a column for each ``name=(column, candles ahead)``."""
@@ -235,11 +238,15 @@ def next_trades(
     candles after a signal hold the answer: trades and signals are never joined.
     """
     delay = seconds(WATERMARK_SECONDS)
-    trade = "struct(trade_time, seq, price)"
+
+    def earliest(condition: str) -> str:
+        picks = (f"min_by({name}, turn) FILTER (WHERE {condition}) AS {name}" for name in _TRADE)
+        return f"IF(any({condition}), struct({', '.join(picks)}), NULL)"
+
     candles = fold_candles(
-        trades,
-        first_trade=f"min({trade})",
-        delayed_trade=f"min({trade}) FILTER (WHERE trade_time >= window_start + {delay})",
+        derive(trades, turn=order_key(to_micros("trade_time"), "seq", minor_bits=64)),
+        first_trade=earliest("true"),
+        delayed_trade=earliest(f"trade_time >= window_start + {delay}"),
     )
     signals = _signals_with_later(
         candles,

@@ -10,12 +10,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wickline.functions import derive, named
-from wickline.functions.times import MICROS_PER_SECOND, from_micros, micros_between, seconds
+from wickline.functions import derive, keep_where, named
+from wickline.functions.times import (
+    DAY,
+    MICROS_PER_SECOND,
+    cut_to,
+    from_micros,
+    micros_between,
+    seconds,
+    to_micros,
+)
 from wickline.operators.candles import fold_candles, usable_trades, with_window
-from wickline.operators.series import arrival_series, preceding
+from wickline.operators.series import Series, arrival_series, preceding
+from wickline.operators.trade_messages import check_trades
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES
+from wickline.session import cached
 from wickline.settings import CANDLE_SECONDS, WATERMARK_SECONDS
+from wickline.sources.files import materialize
 
 CANDIDATE_DELAYS = (0, 1, 2, 5, 10, 30, 60, 300)
 
@@ -86,3 +97,60 @@ def delay_costs(
         for delay in delays
     )
     return windows.selectExpr(f"array({costs}) AS costs").selectExpr("inline(costs)")
+
+
+def partition_stalls(
+    log: DataFrame, width: int = CANDLE_SECONDS, delay: int = WATERMARK_SECONDS
+) -> DataFrame:
+    """How long each candle would wait if the watermark were the least over the log's partitions.
+
+    A partition passes a window when it first logs a trade ``delay`` seconds past its end. A candle
+    stalls from ``first_pass`` until the ``holding_partition`` passes too, at ``released_at``, which
+    is null if that never happens. A candle whose trades all come after that would not exist.
+    """
+    width_us = str(width * MICROS_PER_SECOND)
+    partitions = [number for (number,) in log.select("log_partition").distinct().collect()]
+    bounds = named(
+        window_end=f"{cut_to('trade_time', width_us)} + {seconds(width)}",
+        passed_end=cut_to(f"(trade_time - {seconds(delay)})", width_us),
+    )
+    trades = keep_where(check_trades(log), "reason IS NULL")
+    grouped = trades.groupBy("symbol", "log_partition", *bounds)
+    with cached(grouped.agg(*named(logged="min(log_time)"))) as arrivals:
+        candles = arrivals.groupBy("symbol", "window_end").agg(*named(logged="min(logged)"))
+        stalls = candles.join(_window_releases(arrivals, partitions), "window_end")
+        stalls = stalls.where("released_at IS NULL OR logged <= released_at").selectExpr(
+            "symbol",
+            f"window_end - {seconds(width)} AS window_start",
+            "first_pass",
+            "released_at",
+            f"{micros_between('first_pass', 'released_at')} AS stall_us",
+            "holding_partition",
+        )
+        return materialize(stalls, "stalls")
+
+
+def _window_releases(arrivals: DataFrame, partitions: Sequence[int]) -> DataFrame:
+    """When the first and the last of the partitions pass each window, and which one is last."""
+    passes = arrivals.groupBy("log_partition", *named(window_end="passed_end")).agg(
+        *named(logged="min(logged)", is_window="false")
+    )
+    windows = derive(
+        arrivals.select("window_end").distinct(),
+        log_partition=f"explode(CAST(array({', '.join(map(str, partitions))}) AS ARRAY<INT>))",
+        is_window="true",
+    )
+    # Read backwards in time, a window is passed by the earliest-logged of all that precede it.
+    events = passes.unionByName(windows, allowMissingColumns=True)
+    days = f"age DIV {DAY * MICROS_PER_SECOND}"
+    passed = preceding(
+        derive(events, age=f"-{to_micros('window_end')}"),
+        Series(("log_partition",), ("age", "is_window"), "days", days),
+        passed=("min", "logged"),
+    )
+    figures = named(
+        first_pass="min(passed)",
+        released_at="IF(count(passed) = count(*), max(passed), NULL)",
+        holding_partition="max_by(log_partition, (passed IS NULL, passed, -bigint(log_partition)))",
+    )
+    return passed.where("is_window").groupBy("window_end").agg(*figures)

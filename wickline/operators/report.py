@@ -1,8 +1,10 @@
-"""The readable report that the signal service gives on every candle."""
+"""Readable output: a report on every candle, and a line for every published trade."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.functions import derive
 from wickline.functions.numbers import round_half_even
@@ -20,6 +22,7 @@ INDICATOR_LINE = (
     "      📈 RSI:{rsi:.1f} | Momentum:{momentum}% | SMA:{sma_short:.4f}/{sma_long:.4f}"
 )
 ICONS = {"BUY": "🟢", "SELL": "🔴", "HOLD": "🟡", "WAIT": "⏳"}
+TRADE_LINE = "Trade: {symbol} ${price} x {size}"
 
 _CANDLE_DECIMALS = {**dict.fromkeys(PRICES, 4), "volume": 2}
 
@@ -53,3 +56,13 @@ def report_lines(reports: DataFrame) -> DataFrame:
     """One row for each line, numbered from 1 within its candle."""
     lines = reports.selectExpr(*CANDLE_KEY, "posexplode(lines) AS (line_no, line_text)")
     return derive(lines, line_no="line_no + 1")
+
+
+def trade_lines(trades: DataFrame) -> DataFrame:
+    """``seq`` and ``line_text``, with each number in the fewest digits that read back exactly.
+
+    Java 17 gives some doubles a digit too many, so Python spells them.
+    """
+    spell = F.arrow_udf(lambda values: pa.array(map(repr, values.to_pylist()), "string"), "string")
+    spelled = trades.withColumns({"price": spell("price"), "size": spell("size")})
+    return spelled.selectExpr("seq", f"{fill(TRADE_LINE)} AS line_text")

@@ -29,10 +29,11 @@ def listings(subscriptions: DataFrame) -> DataFrame:
     return subscriptions.where(known).select("symbol", "feed_mode").distinct()
 
 
-def subscribed(rows: DataFrame, subscriptions: DataFrame, mode: str) -> DataFrame:
-    """The batch or streaming rows whose symbol is listed under the mode."""
-    symbols = listings(subscriptions).where(f"feed_mode = '{check_mode(mode)}'").select("symbol")
-    return lookup(rows, symbols, ["symbol"])
+def subscribed(rows: DataFrame, subscriptions: DataFrame, *modes: str) -> DataFrame:
+    """The batch or streaming rows whose symbol is listed under any of the modes."""
+    listed = listings(subscriptions)
+    symbols = listed.where(listed.feed_mode.isin(*map(check_mode, modes))).select("symbol")
+    return lookup(rows, symbols.distinct(), ["symbol"])
 
 
 def coverage(subscriptions: DataFrame, feed: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from wickline.functions import derive, named
 from wickline.functions.numbers import finite_or_null, order_key
-from wickline.functions.payloads import NUMBER, TEXT, json_object, with_payload
-from wickline.functions.times import format_micros, parse_cut_time, parse_iso_time
+from wickline.functions.payloads import NUMBER, STRING, TEXT, json_object, with_payload
+from wickline.functions.times import format_micros, from_micros, parse_cut_time, parse_iso_time
 from wickline.schemas import CHECKED_TRADE, LOG_POSITION, column_names
 
 MESSAGE_SCHEMA = {
@@ -35,9 +35,11 @@ REJECTIONS = {
     "bad_time": "trade_time IS NULL",
 }
 
+_JSON_NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
 
-def encode_trades(trades: DataFrame) -> DataFrame:
-    """Feed rows as JSON messages keyed by symbol."""
+
+def encode_trades(trades: DataFrame, *kept: str) -> DataFrame:
+    """Feed rows as JSON messages keyed by symbol, beside their ``kept`` columns."""
     payload = json_object(
         symbol="symbol",
         timestamp=f"{format_micros('trade_time')} || '+00:00'",
@@ -46,7 +48,7 @@ def encode_trades(trades: DataFrame) -> DataFrame:
         exchange="exchange",
         ingestion_time=format_micros("received_at"),
     )
-    return trades.select("seq", *named(msg_key="symbol", msg_value=payload))
+    return trades.select("seq", *named(msg_key="symbol", msg_value=payload), *kept)
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
@@ -74,13 +76,14 @@ def published_trades(log: DataFrame) -> DataFrame:
 
 
 def check_trades(messages: DataFrame, time_reading: str = "cut") -> DataFrame:
-    """Every message as a row of ``schemas.CHECKED_TRADE``; only rejected ones keep the payload."""
+    """Every message as a row of ``schemas.CHECKED_TRADE``; only rejected ones keep their text."""
     if time_reading not in TIME_READINGS:
         raise ValueError(f"time reading must be one of {tuple(TIME_READINGS)}")
     timed = derive(_with_fields(messages), trade_time=TIME_READINGS[time_reading]("time_text"))
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECTIONS.items())
     return derive(
         derive(timed, reason=f"CASE {cases} END"),
+        msg_key="IF(reason IS NULL, NULL, msg_key)",
         msg_value="IF(reason IS NULL, NULL, msg_value)",
         status="IF(reason IS NULL, 'accepted', 'rejected')",
     ).select(*column_names(CHECKED_TRADE))
@@ -96,6 +99,34 @@ def rejected_trades(checked: DataFrame) -> DataFrame:
     return checked.where("status = 'rejected'").select(*LOG_POSITION, "reason", "msg_value")
 
 
+def mend_trades(rejected: DataFrame) -> DataFrame:
+    """The rejected messages whose meaning is clear, rewritten so that the candle job takes them.
+
+    The key stands in for a missing symbol, a number may be in quotes, and a time may be in either
+    reading or in epoch milliseconds. The new time is in UTC and always has its milliseconds, so
+    that both readings agree on it.
+    """
+
+    def unquoted(name: str) -> str:
+        spelled = rf"IF(payload.{name} RLIKE r'\A{_JSON_NUMBER}\z', payload.{name}, NULL)"
+        return f"coalesce({name}, {finite_or_null(f'double({spelled})')})"
+
+    epoch = from_micros(r"1000 * bigint(IF(time_text RLIKE r'\A\d{13}\z', time_text, NULL))")
+    readings = parse_iso_time("time_text"), parse_cut_time("time_text"), epoch
+    mended = derive(
+        with_payload(decode_trades(rejected), {"price": STRING, "size": STRING}),
+        symbol="coalesce(symbol, msg_key)",
+        price=unquoted("price"),
+        size=unquoted("size"),
+        trade_time=f"coalesce({', '.join(readings)})",
+    ).where("symbol IS NOT NULL AND price IS NOT NULL AND year(trade_time) BETWEEN 1 AND 9999")
+    payload = json_object(
+        **{name: name for name in MESSAGE_SCHEMA}
+        | {"timestamp": f"left({format_micros('trade_time')} || '.000', 23) || '+00:00'"}
+    )
+    return mended.select(*LOG_POSITION, *named(msg_key="symbol", msg_value=payload))
+
+
 def compare_time_readings(trades: DataFrame) -> DataFrame:
     """Both readings of each decoded trade's time text, and a verdict on how they relate."""
     times = trades.select(

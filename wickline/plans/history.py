@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.jobs.candle_store import CandleStore
 from wickline.operators import audits, history, indicators, screens, sketches
 from wickline.operators.candle_messages import decode_candles
+from wickline.operators.correlation import closest_peers
 from wickline.plans.inputs import stored_candles, stored_indicators
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES
 from wickline.sources.files import materialize, work_folder
@@ -91,3 +92,8 @@ def rsi_extreme_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the candles that close outside the range of the ten before them."""
     return screens.breakouts(stored_candles(spark, data_dir))
+
+
+def correlated_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for each symbol the five others whose one-minute returns follow its own best."""
+    return closest_peers(stored_candles(spark, data_dir))

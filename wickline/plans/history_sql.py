@@ -157,3 +157,21 @@ SELECT symbol, window_start,
            AS direction,
        close_price, range_high, range_low
 FROM ranged WHERE direction IS NOT NULL"""
+
+CORRELATED_SYMBOLS = f"""
+WITH minutes AS (FROM ({CANDLE_ROLLUP}) WHERE width_seconds = 60 AND close_price > 0),
+changes AS (
+    SELECT b.symbol, b.period_start, ln(b.close_price / a.close_price) AS change
+    FROM minutes a JOIN minutes b
+      ON a.symbol = b.symbol AND b.period_start = a.period_start + INTERVAL 1 MINUTE),
+pairs AS (
+    SELECT a.symbol, b.symbol AS peer, count(*) AS shared_minutes,
+           corr(a.change, b.change) AS correlation
+    FROM changes a JOIN changes b ON a.period_start = b.period_start AND a.symbol != b.symbol
+    GROUP BY 1, 2
+    HAVING count(*) >= 20 AND least(stddev_pop(a.change), stddev_pop(b.change)) > 1e-9)
+SELECT symbol,
+       row_number() OVER (PARTITION BY symbol ORDER BY round(correlation, 8) DESC, peer)::INT
+           AS place,
+       peer, shared_minutes, correlation
+FROM pairs WHERE round(correlation, 8) > 0 QUALIFY place <= 5"""

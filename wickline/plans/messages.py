@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.jobs.quarantine import read_quarantine, replay_quarantine
 from wickline.jobs.validation import validate_trade_log
 from wickline.operators import audits, candle_messages, sketches, trade_messages
+from wickline.operators.lateness import partition_stalls
 from wickline.operators.subscriptions import subscribed
 from wickline.plans.inputs import feed_trades, stored_candles
 from wickline.schemas import CANDLE_VALUES, LOG_POSITION
@@ -45,6 +47,18 @@ def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_trade_log(log, work_folder(spark, "validated-trades")).rejected
 
 
+def quarantine_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the quarantined trades whose meaning is clear, and publish them to a retry log."""
+    folder = work_folder(spark, "quarantine")
+    validate_trade_log(read_table(spark, data_dir, "trade_log"), f"{folder}/checked")
+    return replay_quarantine(read_quarantine(spark, f"{folder}/checked"), f"{folder}/replay")
+
+
+def partition_watermark_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each candle would wait if the slowest partition set the watermark."""
+    return partition_stalls(read_table(spark, data_dir, "trade_log"))
+
+
 def trade_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a trade log without resent messages, and count the copies of each message."""
     firsts = trade_messages.first_copies(read_table(spark, data_dir, "trade_log"))

@@ -101,3 +101,47 @@ FROM acknowledged ANTI JOIN trade_log USING (topic, log_partition, log_offset)
 UNION ALL
 SELECT topic, log_partition, log_offset, 'unconfirmed', msg_key, log_time
 FROM trade_log ANTI JOIN acknowledged USING (topic, log_partition, log_offset)"""
+
+
+def _mended_number(field: str) -> str:
+    spelling = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
+    value = f"try_cast(payload ->> '{field}' AS DOUBLE)"
+    is_number = f"regexp_full_match(payload ->> '{field}', '{spelling}') AND isfinite({value})"
+    return f"CASE WHEN {is_number} THEN {value} END AS {field}"
+
+
+QUARANTINE_REPLAY_JOB = f"""
+WITH {TRADE_MESSAGES},
+mended AS (
+    SELECT log_partition, log_offset, coalesce(symbol, msg_key) AS symbol,
+           {_mended_number('price')}, {_mended_number('size')}, exchange,
+           coalesce(iso_time, cut_time,
+                    epoch_ms(try_cast(regexp_extract(time_text, '^[0-9]{{13}}$') AS BIGINT)))
+               AS event_time
+    FROM messages)
+SELECT log_partition, log_offset, reason, if(price IS NULL, 'kept', 'replayed') AS outcome,
+       symbol, price, size, exchange, event_time
+FROM ({TRADE_QUARANTINE})
+LEFT JOIN (FROM mended WHERE symbol IS NOT NULL AND price IS NOT NULL AND event_time IS NOT NULL)
+    USING (log_partition, log_offset)"""
+
+PARTITION_WATERMARK_STALLS = f"""
+WITH {TRADE_MESSAGES},
+used AS (
+    SELECT *, time_bucket(INTERVAL 10 SECOND, cut_time) AS window_start
+    FROM messages WHERE symbol IS NOT NULL AND price IS NOT NULL AND cut_time IS NOT NULL),
+passes AS (
+    SELECT *, (SELECT min(log_time) FROM used
+               WHERE used.log_partition = p.log_partition
+                 AND cut_time >= w.window_start + INTERVAL 11 SECOND) AS passed
+    FROM (SELECT DISTINCT window_start FROM used) w,
+         (SELECT DISTINCT log_partition FROM trade_log) p),
+releases AS (
+    SELECT window_start, min(passed) OVER (PARTITION BY window_start) AS first_pass,
+           passed AS released_at, log_partition AS holding_partition
+    FROM passes QUALIFY row_number() OVER (
+        PARTITION BY window_start ORDER BY passed DESC NULLS FIRST, log_partition) = 1)
+SELECT DISTINCT symbol, window_start, first_pass, released_at,
+       epoch_us(released_at) - epoch_us(first_pass) AS stall_us, holding_partition
+FROM used JOIN releases USING (window_start)
+WHERE released_at IS NULL OR log_time <= released_at"""

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.functions.times import HOUR, seconds
 from wickline.jobs.backfill import backfill_trade_log
 from wickline.jobs.signal_store import SignalStore
+from wickline.jobs.tuning import tune_thresholds
 from wickline.operators import evaluation, report, screens, signals
 from wickline.operators.candle_messages import decode_candles
 from wickline.plans.inputs import feed_trades, stored_candles, stored_indicators
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, SIGNAL_RECORD, column_names
+from wickline.session import cached
 from wickline.settings import CANDLE_SECONDS, FRAME_SIZE
 from wickline.sources.files import materialize, work_folder
 from wickline.sources.tables import read_table
@@ -68,10 +70,16 @@ def trade_log_backfill_job(
 
 def signal_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair stored signals once the candles that were over an hour late are in; list changes."""
-    candles = stored_candles(spark, data_dir)
     store = SignalStore(spark, work_folder(spark, "signal-store"))
-    store.rebuild(candles.where(f"stored_at <= window_start + {seconds(HOUR)}"))
-    return store.repair(candles)
+    is_straggler = f"stored_at > window_start + {seconds(HOUR)}"
+    with cached(stored_candles(spark, data_dir)) as candles:
+        store.rebuild(candles.where(f"NOT ({is_straggler})"))
+        return store.repair(candles, changed=candles.where(is_straggler))
+
+
+def threshold_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose each symbol's thresholds day by day, and score them against the fixed ones."""
+    return tune_thresholds(stored_candles(spark, data_dir), work_folder(spark, "tuning")).daily
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

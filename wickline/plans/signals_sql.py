@@ -10,6 +10,7 @@ from wickline.plans.inputs_sql import (
     SIGNALS,
     TRADE_MESSAGES,
     TRADES,
+    exceeds,
     rounded,
     signals_of,
 )
@@ -179,3 +180,36 @@ FROM signals s LEFT JOIN trades t ON t.symbol = s.symbol AND t.trade_time
 WHERE signal IN ('BUY', 'SELL')
 QUALIFY row_number() OVER (PARTITION BY s.symbol, s.window_start
                            ORDER BY t.trade_time, t.seq) = 1"""
+
+THRESHOLD_TUNING_JOB = f"""
+WITH {SIGNALS},
+examples AS (
+    SELECT *, (lead(window_start) OVER {BY_WINDOW})::DATE AS trade_date
+    FROM frames QUALIFY trade_date IS NOT NULL),
+tried AS (
+    SELECT *, {exceeds('volume_short', 'surge_factor * volume_long')} AS surging,
+           sma_bullish::INT + {exceeds('momentum', 'momentum_limit')}::INT
+               + {exceeds('rsi_limit', 'rsi')}::INT
+               + coalesce(surging AND momentum > 0, false)::INT AS ups,
+           sma_bearish::INT + {exceeds('-momentum_limit', 'momentum')}::INT
+               + {exceeds('rsi', '100 - rsi_limit')}::INT
+               + coalesce(surging AND momentum < 0, false)::INT AS downs
+    FROM examples, (SELECT unnest([0.1, 0.25, 0.5, 1]::DOUBLE[]) AS momentum_limit),
+         (SELECT unnest([20, 30, 40]) AS rsi_limit),
+         (SELECT unnest([1.2, 1.5, 2]::DOUBLE[]) AS surge_factor)),
+days AS (
+    SELECT symbol, trade_date, momentum_limit, rsi_limit, surge_factor, count(*) AS examples,
+           sum(if(greatest(ups, downs) >= 2, sign(ups - downs), 0)
+               * sign(next_close - close_price))::BIGINT AS tuned_score,
+           momentum_limit = 0.5 AND rsi_limit = 30 AND surge_factor = 1.2 AS is_default
+    FROM tried GROUP BY ALL),
+records AS (
+    SELECT *,
+           max(tuned_score) FILTER (is_default) OVER (PARTITION BY symbol, trade_date)
+               AS default_score,
+           sum(tuned_score) OVER (PARTITION BY symbol, momentum_limit, rsi_limit, surge_factor
+                                  ORDER BY trade_date) - tuned_score AS earlier
+    FROM days)
+SELECT * EXCLUDE (is_default, earlier) FROM records
+QUALIFY row_number() OVER (PARTITION BY symbol, trade_date
+    ORDER BY earlier DESC, is_default DESC, momentum_limit, rsi_limit, surge_factor) = 1"""

@@ -6,19 +6,24 @@ backlog. The other services get it replayed in parts, with a stop and a restart
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import reduce
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.functions import derive
 from wickline.models import direction
+from wickline.operators.audits import send_outcomes
 from wickline.operators.candle_messages import check_polls
+from wickline.operators.candles import usable_trades
 from wickline.operators.signals import flatten_records
+from wickline.operators.subscriptions import subscribed
 from wickline.operators.trade_messages import published_trades
 from wickline.plans.inputs import stored_candles
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_VALUES, FEED_TRADES
-from wickline.settings import DEFAULT_MODE, FRAME_SIZE
-from wickline.sources.files import scratch_folder, work_folder
+from wickline.settings import DEFAULT_MODE, FEED_MODES, FRAME_SIZE
+from wickline.sources.files import materialize, scratch_folder, work_folder
 from wickline.sources.logs import CANDLES, TRADES, FileLog
 from wickline.sources.tables import read_table, stream_files, table_path
 from wickline.streaming import sinks
@@ -31,7 +36,7 @@ from wickline.streaming.candles import (
 from wickline.streaming.dedup import TradeDedupService
 from wickline.streaming.deployment import Deployment, deployment_health
 from wickline.streaming.health import PollMetricsService, SilenceService
-from wickline.streaming.ingest import IngestService
+from wickline.streaming.ingest import EchoService, IngestService, ReportingIngestService
 from wickline.streaming.replay import replay, slices
 from wickline.streaming.service import Service
 from wickline.streaming.signals import SignalService, Sink
@@ -91,6 +96,30 @@ def ingest_trades_job(spark: SparkSession, data_dir: str, mode: str = DEFAULT_MO
     return published_trades(log.read())
 
 
+def ingest_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ingestion with a report on every send, and hold the reports against the written log."""
+    folder = work_folder(spark, "ingest")
+    log = FileLog(spark, f"{folder}/trade_log", TRADES)
+    subscriptions = read_table(spark, data_dir, "subscriptions")
+    with scratch_folder(spark, "inbox") as inbox:
+        feed = stream_files(spark, inbox, FEED_TRADES)
+        service = ReportingIngestService(
+            feed, subscriptions, log, f"{folder}/state", reports_path=f"{folder}/reports"
+        )
+        replay(_feed_slices(spark, data_dir, "seq", 2), inbox, service)
+    return send_outcomes(service.reports(), service.account(f"{folder}/account").findings)
+
+
+def trade_echo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the readable line of every trade that ingestion publishes in either mode."""
+    folder = work_folder(spark, "echo")
+    subscriptions = read_table(spark, data_dir, "subscriptions")
+    trades = subscribed(usable_trades(_stored_feed(spark, data_dir)), subscriptions, *FEED_MODES)
+    service = EchoService(trades, f"{folder}/lines", f"{folder}/state")
+    service.drain()
+    return service.lines()
+
+
 def aggregate_candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the candle service: fold the trade log into a log of closed candles."""
     folder = work_folder(spark, "candle-service")
@@ -132,10 +161,22 @@ def stream_signal_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a deployment: each stage's backlog and rate, and the time from close to signal."""
     root = work_folder(spark, "deployment")
     subscriptions = read_table(spark, data_dir, "subscriptions")
+    parts, readings = _feed_slices(spark, data_dir, "seq", 2), []
     with scratch_folder(spark, "inbox") as inbox:
         deployment = Deployment(stream_files(spark, inbox, FEED_TRADES), subscriptions, root)
-        replay(_feed_slices(spark, data_dir, "seq", 2), inbox, deployment)
-    return deployment_health(spark, root)
+
+        def take_reading(after: Callable[[Service], None]) -> None:
+            for stage in deployment.stages:
+                after(stage)
+            health = derive(deployment_health(spark, root, inbox), reading=f"{len(readings) + 1}")
+            readings.append(materialize(health, "health"))
+
+        with deployment.running():
+            for part in parts:
+                part.write.mode("append").parquet(inbox)
+                take_reading(after=Service.check)
+            take_reading(after=Service.catch_up)
+    return reduce(DataFrame.union, readings)
 
 
 def stream_candles_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,4 +267,4 @@ def stream_learned_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = f"{folder}/model.json"
     direction.train(direction.direction_examples(stored_candles(spark, data_dir)), model_path)
     sink = direction.DirectionSink(spark, model_path, f"{folder}/scores")
-    return _judge_newer_candles(spark, data_dir, sink, parts=1, features=direction.FEATURES)
+    return _judge_newer_candles(spark, data_dir, sink, features=direction.FEATURES)

@@ -125,3 +125,8 @@ SELECT symbol, window_start, close_price, signal, confidence, count(*) OVER alik
        min(window_start) OVER alike AS since_window
 FROM runs WINDOW alike AS (PARTITION BY symbol, signal, run)
 QUALIFY place = max(place) OVER (PARTITION BY symbol)"""
+
+TRADE_ECHO = f"""
+WITH {TRADES}
+SELECT seq, concat('Trade: ', symbol, ' $', price, ' x ', size) AS line_text FROM trades
+WHERE symbol IN (SELECT symbol FROM subscriptions WHERE feed_mode IN ('stock', 'crypto'))"""

@@ -40,7 +40,11 @@ SIGNAL_RECORD = f"""
 CHECKED_TRADE = """
     log_partition int, log_offset bigint, log_time timestamp_ntz, symbol string, price double,
     size double, exchange string, trade_time timestamp_ntz, ingestion_time string, reason string,
-    msg_value string, status string"""
+    msg_key string, msg_value string, status string"""
+
+REJECTED_TRADE = """
+    log_partition int, log_offset bigint, log_time timestamp_ntz, reason string, msg_key string,
+    msg_value string"""
 
 REJECTED_CANDLE = "seq bigint, reason string, detail string, msg_value string"
 

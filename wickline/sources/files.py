@@ -35,15 +35,16 @@ class Location:
             return set()
         return {status.getPath().getName() for status in self._files.listStatus(self._path)}
 
-    def read_line(self) -> str | None:
-        """What ``write_line`` wrote, or ``None`` if it never ran to its end."""
-        if not self.exists():
-            return None
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            text = bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
+
+    def read_line(self) -> str | None:
+        """What ``write_line`` wrote, or ``None`` if it never ran to its end."""
+        text = self.read_bytes().decode() if self.exists() else ""
         return text[:-1] if text.endswith("\n") else None
 
     def write_line(self, line: str) -> None:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickline import schemas
@@ -21,6 +22,7 @@ from wickline.sources.tables import stream_files
 
 START_POSITIONS = ("earliest", "latest")
 _KAFKA_SCHEME = "kafka://"
+_MOST_KAFKA_PARTITIONS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class MessageLog(Protocol):
     """What a stage needs of a log."""
 
     spark: SparkSession
+    topic: Topic
 
     def create(self) -> None:
         """Make sure that a consumer can start before the first message is there."""
@@ -152,10 +155,10 @@ class KafkaLog:
         return messages.writeStream.foreachBatch(lambda batch, _: self.append(batch))
 
     def from_records(self, records: DataFrame) -> DataFrame:
-        """Kafka records as log entries. The record time orders messages across partitions."""
+        """Kafka records as log entries. Their ``seq`` takes the partitions in turn."""
         entries = derive(
             records,
-            seq="unix_micros(timestamp)",
+            seq=f"offset * {_MOST_KAFKA_PARTITIONS} + partition",
             log_partition="partition",
             log_offset="offset",
             msg_key="string(key)",
@@ -168,15 +171,15 @@ class KafkaLog:
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
-        """Messages as Kafka records, keyed by symbol even if the message has no key.
+        """Messages as Kafka records. Those without a key keep none and spread over all tasks.
 
-        Kafka keeps order only within a partition and numbers records as they come. So a symbol
-        stays in order only if it has a key and one task sends it. The sort spills, but a busy
-        symbol moves at the pace of one partition.
+        Kafka keeps order only within a partition and numbers records as they come. So a key
+        stays in order only if one task sends it. The sort spills, but a busy key moves at the pace
+        of one partition.
         """
-        symbol = "coalesce(msg_key, get_json_object(msg_value, '$.symbol'))"
-        records = derive(messages, key=f"binary({symbol})", value="binary(msg_value)")
-        return records.repartition("key").sortWithinPartitions("seq").select("key", "value")
+        records = derive(messages, key="binary(msg_key)", value="binary(msg_value)")
+        by_key = records.repartition(F.coalesce("key", "value"))
+        return by_key.sortWithinPartitions("seq").select("key", "value")
 
     def _source_options(self) -> dict[str, str]:
         # Spark splits a busy partition's offsets among tasks to reach ``minPartitions``.

@@ -6,6 +6,7 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from wickline.sources.files import Location, check_replaceable
 from wickline.sources.tables import no_rows
 
 _UNNAMED_STEP = "-"
+_NUMBERED_STEP = "#"
 
 
 def write_partitioned(
@@ -71,6 +73,7 @@ class PartitionedTable:
         self._partition_sql = partition_sql
         self._staged_path = f"{path}/_merge/rows"
         self._pending = Location(spark, f"{path}/_merge/pending")
+        self._last_number = Location(spark, f"{path}/_merge/last_number")
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
@@ -84,10 +87,16 @@ class PartitionedTable:
         """Make the rows the whole table."""
         self._write(rows, "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into and leave the others as they are."""
+    def replace_dates(self, rows: DataFrame, first: date, last: date) -> None:
+        """Replace the rows' partitions, and empty the other ones from ``first`` to ``last``."""
         self.recover()
+        lowest, highest = (f"{self._partition}={day}" for day in (first, last))
+        names = Location(self.spark, self.path).children()
+        stored = {f"{self.path}/{name}" for name in names if lowest <= name <= highest}
+        vacated = stored - set(self._folders(rows)) if stored else ()
         self._write(rows, "dynamic")
+        for folder in vacated:
+            no_rows(self.spark, self.schema).write.mode("overwrite").parquet(folder)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Add the changes, each in place of the stored row with the same keys, null or not."""
@@ -102,16 +111,21 @@ class PartitionedTable:
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        step: str | None = None,
+        step: str | int | None = None,
     ) -> None:
         """Replace the partitions that the changes touch with ``combine(stored, changes)``.
 
         The new rows are staged in full before any partition is replaced, so an interrupted merge
         loses nothing: the next one finishes it first. A merge with a ``step`` name is recorded
-        and applied once only, which makes merges that add up safe to repeat.
+        and applied once only, which makes merges that add up safe to repeat. Steps that are
+        numbers must come in rising order, and only the latest of them is kept on record.
         """
         self.recover()
-        if step is not None and self._step_marker(step).exists():
+        if isinstance(step, int):
+            if step <= self.last_numbered_step():
+                return
+            step = f"{_NUMBERED_STEP}{step}"
+        elif step is not None and self._step_marker(step).exists():
             return
         with cached(changes):
             folders = self._folders(changes)
@@ -126,13 +140,19 @@ class PartitionedTable:
         """Names of the merges that have run to their end."""
         return Location(self.spark, f"{self.path}/_merge/steps").children()
 
+    def last_numbered_step(self) -> int:
+        """The number of the latest such merge that has run to its end, or -1."""
+        return int(self._last_number.read_line() or -1)
+
     def recover(self) -> None:
         """Publish the staged rows of a merge that has not yet run to its end, if there is one."""
         step = self._pending.read_line()
         if not step:
             return
         self._write(self.spark.read.schema(self.schema).parquet(self._staged_path), "dynamic")
-        if step != _UNNAMED_STEP:
+        if step.startswith(_NUMBERED_STEP):
+            self._last_number.write_line(step.removeprefix(_NUMBERED_STEP))
+        elif step != _UNNAMED_STEP:
             self._step_marker(step).write_line("")
         self._pending.write_line("")
 

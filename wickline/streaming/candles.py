@@ -28,7 +28,7 @@ from wickline.operators.candles import (
 )
 from wickline.operators.lateness import is_late, with_clock
 from wickline.operators.trade_messages import LOG_ORDER, accepted_trades, check_trades
-from wickline.schemas import CANDLE, CANDLE_COLUMNS, CHECKED_TRADE, PARTIAL_CANDLE
+from wickline.schemas import CANDLE, CANDLE_COLUMNS, CANDLE_VALUES, CHECKED_TRADE, PARTIAL_CANDLE
 from wickline.session import cached, setting
 from wickline.settings import CANDLE_SECONDS, WATERMARK_SECONDS
 from wickline.sources.files import Location
@@ -44,26 +44,52 @@ _FOLDED = ("seq", "symbol", "trade_time", "price", "size")
 # event time runs 2,000 years ahead inside the aggregation, as Spark's own progress reports show.
 _CLOCK_LEAD = 730_485 * DAY
 
+# Each window has this many positions in the candle log. Its symbols share them in several lanes.
+_WINDOW_POSITIONS = 1 << 24
+_LANES = 16
+
+_CHART_PERIOD = 15 * MINUTE
+
 
 def closed_candles(
     trades: DataFrame,
     width: int = CANDLE_SECONDS,
     delay: int = WATERMARK_SECONDS,
     order: str = "seq",
+    numbered: bool = False,
 ) -> DataFrame:
-    """A stream that gives each candle once, when event time is ``delay`` seconds past its end."""
+    """A stream that gives each candle once, when event time is ``delay`` seconds past its end.
+
+    ``numbered`` adds ``seq``, a position that is the candle's alone and rises with its window.
+    """
     lead_us = _CLOCK_LEAD // check_width(width) * width * MICROS_PER_SECOND
+    start_us = f"(unix_micros(window.start) - {lead_us})"
     candles = (
         derive(trades, event_time=f"timestamp_micros({to_micros('trade_time')} + {lead_us})")
         .withWatermark("event_time", f"{delay:d} seconds")
         .groupBy(F.window("event_time", f"{width:d} seconds"), "symbol")
         .agg(*candle_values(order))
     )
+    if numbered:
+        candles = _numbered(candles, f"{start_us} DIV {width * MICROS_PER_SECOND}")
     return derive(
         candles,
-        window_start=from_micros(f"unix_micros(window.start) - {lead_us}"),
+        window_start=from_micros(start_us),
         window_end=from_micros(f"unix_micros(window.end) - {lead_us}"),
-    ).select(*CANDLE_COLUMNS)
+    ).select(*CANDLE_COLUMNS, *["seq"] * numbered)
+
+
+def _numbered(candles: DataFrame, window_number: str) -> DataFrame:
+    """Rank the symbols within each lane of a window, which closes for all of them at once.
+
+    A stream has no ranking function, so a lane's candles are listed and sorted instead.
+    """
+    lanes = candles.groupBy("window", *named(lane=f"pmod(hash(symbol), {_LANES})")).agg(
+        F.sort_array(F.collect_list(F.struct("symbol", *CANDLE_VALUES))).alias("candles")
+    )
+    ranked = lanes.selectExpr("window", "lane", "posexplode(candles) AS (rank, candle)")
+    position = f"({window_number}) * {_WINDOW_POSITIONS} + rank * {_LANES} + lane"
+    return ranked.selectExpr("window", "candle.*", f"{position} AS seq")
 
 
 class CandleService(Service):
@@ -90,6 +116,8 @@ class CandleService(Service):
         self.checked_path = checked_path
         self.width = check_width(width)
         self.delay = delay
+        # The number of trades in open windows after the latest batch, where it is known.
+        self._open_after = {-1: 0}
 
     def writers(self) -> dict[str, DataStreamWriter]:
         checked = check_trades(self.trade_log.stream("earliest", self.state_dir))
@@ -99,14 +127,12 @@ class CandleService(Service):
         Location(self.spark, self.checked_path).create_folder()
         trades = accepted_trades(stream_files(self.spark, self.checked_path, CHECKED_TRADE))
         trades = trades.observe("trades", *named(taken="count(*)"))
-        candles = closed_candles(trades, self.width, self.delay, LOG_ORDER).observe(
+        candles = closed_candles(trades, self.width, self.delay, LOG_ORDER, numbered=True).observe(
             "candles", *named(published="count(*)", folded="coalesce(sum(trade_count), 0)")
         )
-        # Windows close in time order, so a candle's start serves as its position in the log.
-        messages = encode_candles(derive(candles, seq=to_micros("window_start")))
         return {
             "validate": validator.format("parquet").option("path", self.checked_path),
-            "candles": self.candle_log.writer(messages),
+            "candles": self.candle_log.writer(encode_candles(candles)),
         }
 
     def checked(self) -> DataFrame:
@@ -118,17 +144,21 @@ class CandleService(Service):
 
         Spark's own figure says only whether there were any: it counts partial aggregates.
         """
-        counts = super().batch_counts(progress)
+        counts, batch_id = super().batch_counts(progress), progress["batchId"]
+        if not progress["stateOperators"]:
+            return counts
+        gained, before = counts["taken"] - counts["folded"], self._open_after.get(batch_id - 1)
         if any(state["numRowsDroppedByWatermark"] for state in progress["stateOperators"]):
-            batch_id = progress["batchId"]
-            waiting = self._open_trades(batch_id) - self._open_trades(batch_id - 1)
-            counts["dropped_late"] = counts["taken"] - counts["folded"] - waiting
+            before = self._open_trades(batch_id - 1) if before is None else before
+            self._open_after = {batch_id: self._open_trades(batch_id)}
+            counts["dropped_late"] = before + gained - self._open_after[batch_id]
+        elif before is not None:
+            self._open_after = {batch_id: before + gained}
         return counts
 
     def _open_trades(self, batch_id: int) -> int:
-        if batch_id < 0:
-            return 0
-        state = self.spark.read.format("statestore").option("batchId", batch_id)
+        # Spark numbers stateful operators from the sink upwards, so the fold is the second.
+        state = self.spark.read.format("statestore").options(batchId=batch_id, operatorId=1)
         # With checksums on, the reader logs a warning for every version that has no snapshot.
         with setting(self.spark, "spark.sql.streaming.checkpoint.fileChecksum.enabled", "false"):
             windows = state.load(self.checkpoint("candles"))
@@ -206,14 +236,16 @@ class StrictCandleService(Service):
 class ChartCandleService(Service):
     """Keeps a table of candles current, unfinished ones included, however late a trade comes.
 
-    The table is the only state, so old windows cost nothing until a trade revises them.
+    The table is the only state, so old windows cost nothing until a trade revises them. It is
+    divided into periods of a quarter hour, and a micro-batch rewrites only those that it touches.
     """
 
     def __init__(self, feed: DataFrame, output_path: str, state_dir: str, width: int = MINUTE):
         super().__init__(feed.sparkSession, state_dir)
         self.feed = feed
         self.width = check_width(width)
-        self.table = PartitionedTable(self.spark, output_path, PARTIAL_CANDLE)
+        period = f"{to_micros('window_start')} DIV {_CHART_PERIOD * MICROS_PER_SECOND}"
+        self.table = PartitionedTable(self.spark, output_path, PARTIAL_CANDLE, "period", period)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"candles": self.feed.select(*_FOLDED).writeStream.foreachBatch(self.process)}
@@ -221,4 +253,4 @@ class ChartCandleService(Service):
     def process(self, feed: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch into the table, once."""
         fresh = merge_partials(as_partials(with_window(usable_trades(feed), self.width)))
-        self.table.merge(fresh, merge_partials, step=f"batch-{batch_id}")
+        self.table.merge(fresh, merge_partials, step=batch_id)

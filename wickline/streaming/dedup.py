@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.functions import derive
-from wickline.functions.times import HOUR, MICROS_PER_SECOND
+from wickline.functions.times import HOUR, MICROS_PER_SECOND, from_micros, to_micros
 from wickline.operators.joins import lookup
 from wickline.operators.replays import (
     REPLAY_SECONDS,
@@ -16,9 +16,13 @@ from wickline.operators.replays import (
     sightings,
 )
 from wickline.session import cached
-from wickline.sources.stores import AppendTable, partition_paths, read_existing
+from wickline.sources.stores import AppendTable, PartitionedTable, read_existing
 from wickline.streaming.service import Service
 
+# The sightings of so many micro-batches are kept apart, and then compacted together.
+RECENT_BATCHES = 16
+
+_REMEMBERED = f"{SIGHTING}, batch bigint"
 _TRADE = """
     seq bigint, symbol string, exchange string, trade_id bigint, trade_time timestamp_ntz,
     price double, size double, received_at timestamp_ntz"""
@@ -28,9 +32,10 @@ class TradeDedupService(Service):
     """Appends each feed row unless the same trade was received within ``horizon`` seconds of it.
 
     ``dropDuplicatesWithinWatermark`` would not do: it forgets a trade at a moment that depends on
-    the batch cuts, and a replay does not renew its memory. Here sightings are stored by the hour
-    of receipt, and a micro-batch reads only the hours around its own. Hours that the feed has
-    left behind may be expired. The feed must come in ``seq`` order. Counts ``replays``.
+    the batch cuts, and a replay does not renew its memory. Here sightings are stored in slots of
+    receipt time as long as the horizon. A micro-batch looks only at the slots around its own, and
+    there only for its own trades. Slots that the feed has left behind may be expired. The feed must
+    come in ``seq`` order. Counts ``replays``.
     """
 
     def __init__(
@@ -42,40 +47,44 @@ class TradeDedupService(Service):
         self.feed = feed
         self.horizon = horizon
         self.table = AppendTable(self.spark, output_path, _TRADE)
-        self._memory = f"{state_dir}/sightings"
+        slot = f"received_us DIV {horizon * MICROS_PER_SECOND}"
+        self._slots = PartitionedTable(self.spark, f"{state_dir}/slots", _REMEMBERED, "slot", slot)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"trades": self.feed.drop("conditions").writeStream.foreachBatch(self.process)}
 
     def process(self, feed: DataFrame, batch_id: int) -> None:
         """Append the originals of a micro-batch and remember all its sightings."""
-        fresh = sightings(feed)
-        seen = derive(fresh, is_new="true").unionByName(
-            derive(self._recall(fresh, batch_id), is_new="false")
-        )
-        with (
-            cached(repeated_fingerprints(seen)) as repeated,
-            cached(lookup(seen, repeated, ["fingerprint"])) as suspects,
-            cached(replayed(suspects, self.horizon).where("is_new").select("seq")) as replays,
-        ):
-            # Counting fills the cache, so that Spark picks the join by the true size.
-            self.tally(batch_id, {"replays": replays.count()})
-            self.table.append(feed.join(replays, "seq", "left_anti"), batch_id)
-        self._remember(fresh, batch_id)
-
-    def _recall(self, fresh: DataFrame, batch_id: int) -> DataFrame:
-        nearby = ", ".join(_hour_number(shift) for shift in (-self.horizon, 0, self.horizon))
-        paths = partition_paths(self._memory, "hour", fresh.selectExpr(f"explode(array({nearby}))"))
-        schema = f"{SIGHTING}, hour bigint, batch bigint"
-        stored = read_existing(self.spark, schema, *paths, basePath=self._memory)
-        return stored.where(f"batch < {batch_id:d}").drop("hour", "batch")
+        if batch_id and batch_id % RECENT_BATCHES == 0:
+            self._slots.merge(self._recent(RECENT_BATCHES), DataFrame.unionByName, step=batch_id)
+        with cached(feed):
+            fresh = derive(sightings(feed), batch=f"{batch_id:d}L")
+            seen = fresh.unionByName(self.recall(fresh, batch_id))
+            is_new = f"batch = {batch_id:d}"
+            with (
+                cached(repeated_fingerprints(seen)) as repeated,
+                cached(lookup(seen, repeated, ["fingerprint"])) as suspects,
+                cached(replayed(suspects, self.horizon).where(is_new).select("seq")) as replays,
+            ):
+                # Counting fills the cache, so that Spark picks the join by the true size.
+                self.tally(batch_id, {"replays": replays.count()})
+                self.table.append(feed.join(replays, "seq", "left_anti"), batch_id)
+            fresh.write.mode("overwrite").parquet(self._recent_folder(batch_id % RECENT_BATCHES))
 
-    def _remember(self, fresh: DataFrame, batch_id: int) -> None:
-        writer = derive(fresh, hour=_hour_number(), batch=f"{batch_id:d}L").write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._memory, partitionBy=["hour", "batch"])
+    def recall(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """The sightings of earlier batches that could make one of the fresh ones a replay."""
+        reach = self.horizon * MICROS_PER_SECOND
+        nearby = f"explode(array(received_us - {reach}, received_us, received_us + {reach}))"
+        stored = self._slots.read_touched(derive(fresh, received_us=nearby))
+        stored = stored.unionByName(self._recent(batch_id % RECENT_BATCHES))
+        # The range of trade times reaches the Parquet reader, which skips what lies outside it.
+        span = fresh.selectExpr(to_micros("min(trade_time)"), to_micros("max(trade_time)")).first()
+        timely = stored.where("trade_time BETWEEN {} AND {}".format(*map(from_micros, span)))
+        return timely.join(fresh, "fingerprint", "left_semi")
 
+    def _recent(self, count: int) -> DataFrame:
+        """The sightings of the first batches since the last compaction."""
+        return read_existing(self.spark, _REMEMBERED, *map(self._recent_folder, range(count)))
 
-def _hour_number(shift: int = 0) -> str:
-    """The hour, counted from the epoch, that is ``shift`` seconds after a sighting's receipt."""
-    return f"(received_us + {shift * MICROS_PER_SECOND}) DIV {HOUR * MICROS_PER_SECOND}"
+    def _recent_folder(self, turn: int) -> str:
+        return f"{self.state_dir}/recent/{turn}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from wickline.operators.trade_messages import accepted_trades
 from wickline.schemas import CHECKED_TRADE
 from wickline.settings import CANDLE_SECONDS, DEFAULT_MODE, FRAME_SIZE, WATERMARK_SECONDS
 from wickline.sources.logs import CANDLES, TRADES, open_log
+from wickline.sources.stores import read_existing
 from wickline.streaming.candles import CandleService
 from wickline.streaming.ingest import IngestService
-from wickline.streaming.monitor import signal_latencies, stage_loads
-from wickline.streaming.service import TRIGGER_SECONDS, read_journal, serve_together
+from wickline.streaming.monitor import Backlog, signal_latencies, stage_status, unread
+from wickline.streaming.service import TRIGGER_SECONDS, read_journal, running, serve_together
 from wickline.streaming.signals import SignalService, Sink
 from wickline.streaming.sinks import RecordSink, ReportSink
 
@@ -23,8 +25,8 @@ class Deployment:
     """Ingestion, candles and signals for one feed mode, with all their files under ``root``.
 
     Each stage has a state folder of its own and resumes independently of the others. The logs
-    are folders under ``root`` too, unless ``brokers`` names a Kafka cluster. Kafka may deliver a
-    candle twice, so there the signal stage ignores stale ones.
+    are folders under ``root`` too, unless ``brokers`` names a Kafka cluster. Kafka may deliver
+    candles twice and out of order, so there the signal stage sorts them and ignores stale ones.
     """
 
     def __init__(
@@ -64,6 +66,7 @@ class Deployment:
             frame_size=frame_size,
             start="earliest",
             ignore_stale=bool(brokers),
+            by_window=bool(brokers),
         )
         self.stages = (self.ingest, self.candles, self.signals)
 
@@ -78,20 +81,39 @@ class Deployment:
         self._create_logs()
         serve_together(self.stages, stop, interval)
 
+    def running(self, interval: float = TRIGGER_SECONDS) -> AbstractContextManager[None]:
+        """Keep all stages running side by side for the length of a block."""
+        self._create_logs()
+        return running(self.stages, interval)
+
     def _create_logs(self) -> None:
         self.trade_log.create()
         self.candle_log.create()
 
 
 def deployment_health(
-    spark: SparkSession, root: str, width: int = CANDLE_SECONDS, delay: int = WATERMARK_SECONDS
+    spark: SparkSession,
+    root: str,
+    feed_path: str | None = None,
+    width: int = CANDLE_SECONDS,
+    delay: int = WATERMARK_SECONDS,
 ) -> DataFrame:
-    """Backlog and rate of every micro-batch so far, and the latency of the signals in it.
+    """A row for each stage, running or not: its rate, what waits for it now, and signal latency.
 
-    Only the files under ``root`` are read, so any process can watch a running deployment.
+    Only files are read, so any process can watch a deployment. The backlog of ingestion is known
+    only if ``feed_path`` names the folder that it reads.
     """
-    checked = spark.read.schema(CHECKED_TRADE).parquet(f"{root}/checked_trades")
+    inputs = {
+        "ingest": (feed_path, "ingest"),
+        "validate": (f"{root}/trade_log", "candles"),
+        "candles": (f"{root}/checked_trades", "candles"),
+        "signals": (f"{root}/candle_log", "signals"),
+    }
+    backlogs = {
+        stage: unread(spark, path, f"{root}/state/{service}/{stage}") if path else Backlog()
+        for stage, (path, service) in inputs.items()
+    }
+    trades = accepted_trades(read_existing(spark, CHECKED_TRADE, f"{root}/checked_trades"))
     records = RecordSink(spark, f"{root}/signals").table.read(with_batch=True)
-    latencies = signal_latencies(accepted_trades(checked), records, width, delay)
-    loads = stage_loads(read_journal(spark, f"{root}/state/*"))
-    return loads.join(latencies, ["stage", "batch_id"], "left")
+    status = stage_status(read_journal(spark, f"{root}/state/*"), backlogs)
+    return status.join(signal_latencies(trades, records, width, delay), "stage", "left")

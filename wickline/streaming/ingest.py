@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from wickline.functions import named
+from wickline.functions import derive, named
+from wickline.functions.times import now
+from wickline.operators.audits import hourly_deliveries, unmatched_deliveries
 from wickline.operators.candles import USABLE_TRADE, usable_trades
+from wickline.operators.report import trade_lines
 from wickline.operators.subscriptions import check_mode, subscribed
 from wickline.operators.trade_messages import encode_trades
+from wickline.schemas import DELIVERY_REPORTS, column_names
 from wickline.settings import DEFAULT_MODE
+from wickline.sources.files import write_table
 from wickline.sources.logs import MessageLog
 from wickline.streaming.service import Service
 
+# The size up to which a Kafka broker takes a message unless it is set up otherwise.
+MAX_MESSAGE_BYTES = 1 << 20
+
+_REPORT = f"seq bigint, {DELIVERY_REPORTS}"
+
 
 class IngestService(Service):
     """Publishes the usable trades of a mode's subscribed symbols as keyed JSON messages.
 
     ``feed`` is any stream with the columns of ``schemas.FEED_TRADES``. The service counts rows as
-    ``received``, ``unusable`` and ``published``; the remainder was not subscribed to.
+    ``received``, ``unusable`` and ``published``; the remainder was not subscribed to. With
+    ``echo_path`` it also writes a readable line for every trade that it publishes.
     """
 
     def __init__(
@@ -28,17 +41,99 @@ class IngestService(Service):
         trade_log: MessageLog,
         state_dir: str,
         mode: str = DEFAULT_MODE,
+        echo_path: str | None = None,
     ):
         super().__init__(feed.sparkSession, state_dir)
         self.feed = feed
         self.subscriptions = subscriptions
         self.trade_log = trade_log
         self.mode = check_mode(mode)
+        self.echo_path = echo_path
 
     def writers(self) -> dict[str, DataStreamWriter]:
         unusable = f"count_if({USABLE_TRADE} IS NOT TRUE)"
         feed = self.feed.drop("trade_id", "conditions")
-        feed = feed.observe("feed", *named(received="count(*)", unusable=unusable))
-        messages = encode_trades(subscribed(usable_trades(feed), self.subscriptions, self.mode))
-        messages = messages.observe("log", *named(published="count(*)"))
-        return {"ingest": self.trade_log.writer(messages)}
+        counted = feed.observe("feed", *named(received="count(*)", unusable=unusable))
+        messages = self._sendable(counted).observe("log", *named(published="count(*)"))
+        writers = {"ingest": self.trade_log.writer(messages)}
+        if self.echo_path:
+            published = self._sendable(feed, "symbol", "price", "size")
+            writers["echo"] = _text_writer(trade_lines(published), self.echo_path)
+        return writers
+
+    def _sendable(self, feed: DataFrame, *kept: str) -> DataFrame:
+        return encode_trades(subscribed(usable_trades(feed), self.subscriptions, self.mode), *kept)
+
+
+class DeliveryAccount(NamedTuple):
+    """The sends by hour, and the positions that only the reports or only the log know."""
+
+    hourly: DataFrame
+    findings: DataFrame
+
+
+class ReportingIngestService(IngestService):
+    """Ingestion that also writes a delivery report for every send, each exactly once.
+
+    A send is acknowledged by reading it back from the log, so a report has the true position and
+    never runs ahead of its message. A message of over ``max_message_bytes`` is not sent but
+    reported with an error, and the service goes on. Counts ``acknowledged`` and ``failed``.
+    """
+
+    def __init__(
+        self, *args, reports_path: str, max_message_bytes: int = MAX_MESSAGE_BYTES, **options
+    ):
+        super().__init__(*args, **options)
+        self.reports_path = reports_path
+        self._fits = f"octet_length(msg_value) <= {max_message_bytes:d}"
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        self.trade_log.create()
+        acknowledged = derive(self.trade_log.stream("earliest", self.state_dir), seq="log_offset")
+        refused = derive(
+            super()._sendable(self.feed).where(f"NOT ({self._fits})"),
+            topic=f"'{self.trade_log.topic.name}'",
+            error_text="'message too large'",
+        )
+        sends = acknowledged.unionByName(refused, allowMissingColumns=True)
+        reports = derive(sends, reported_at=now()).select(*column_names(_REPORT))
+        outcomes = named(acknowledged="count(log_offset)", failed="count(error_text)")
+        writer = reports.observe("reports", *outcomes).writeStream.option("path", self.reports_path)
+        return super().writers() | {"reports": writer.format("parquet")}
+
+    def reports(self) -> DataFrame:
+        """All reports so far. On a file log, ``seq`` is that of the feed row."""
+        return self.spark.read.schema(_REPORT).parquet(self.reports_path)
+
+    def account(self, path: str) -> DeliveryAccount:
+        """Audit the reports, hold them against the log, and write both results to a new folder."""
+        reports = self.reports()
+        return DeliveryAccount(
+            write_table(hourly_deliveries(reports), f"{path}/hourly"),
+            write_table(unmatched_deliveries(reports, self.trade_log.read()), f"{path}/findings"),
+        )
+
+    def _sendable(self, feed: DataFrame, *kept: str) -> DataFrame:
+        return super()._sendable(feed, *kept).where(self._fits)
+
+
+class EchoService(Service):
+    """Writes the readable line of every trade in a stream, as text and as a table with ``seq``."""
+
+    def __init__(self, trades: DataFrame, output_path: str, state_dir: str):
+        super().__init__(trades.sparkSession, state_dir)
+        self.output_path = output_path
+        self._lines = trade_lines(trades)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        table = self._lines.writeStream.option("path", f"{self.output_path}/table")
+        text = _text_writer(self._lines, f"{self.output_path}/text")
+        return {"table": table.format("parquet"), "text": text}
+
+    def lines(self) -> DataFrame:
+        """The table of all lines so far."""
+        return self.spark.read.schema(self._lines.schema).parquet(f"{self.output_path}/table")
+
+
+def _text_writer(lines: DataFrame, path: str) -> DataStreamWriter:
+    return lines.select("line_text").writeStream.format("text").option("path", path)

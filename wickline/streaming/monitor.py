@@ -2,58 +2,103 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import time
+from collections.abc import Mapping
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions import derive, named
 from wickline.functions.times import (
     DAY,
     MICROS_PER_SECOND,
+    from_micros,
     micros_between,
     period_start,
     seconds,
     to_micros,
 )
 from wickline.operators.series import Series, preceding
+from wickline.sources.files import Location
 
 # Each streaming query of a deployment, and the one that reads what it writes.
 NEXT_STAGE = {"ingest": "validate", "validate": "candles", "candles": "signals"}
 
 _OUTPUT_COUNTS = ("published", "accepted", "judged")
+_QUARANTINE = "/status=rejected/"
+
+
+class Backlog(NamedTuple):
+    """How many rows wait for a stage and when the first of them came; nothing if not known."""
+
+    rows: int | None = None
+    since_us: int | None = None
+
+
+def unread(spark: SparkSession, path: str, checkpoint: str) -> Backlog:
+    """What a folder holds beyond the files that a stream has committed in its checkpoint.
 
+    This rests on no count that a stage reports, so it holds while one hangs and after a crash.
+    """
+    if not Location(spark, path).exists():
+        return Backlog()
+    # Any schema will do to list files and count their rows.
+    reader = spark.read.schema("seq bigint")
+    listed = [(file,) for file in reader.parquet(path).inputFiles() if _QUARANTINE not in file]
+    commits = [int(n) for n in Location(spark, f"{checkpoint}/commits").children() if n.isdigit()]
+    if listed and commits:
+        entries = spark.read.schema("path string, batchId bigint").json(f"{checkpoint}/sources/0")
+        done = entries.where(f"batchId <= {_source_offset(spark, checkpoint, max(commits))}")
+        listed = spark.createDataFrame(listed, "path string").join(done, "path", "anti").collect()
+    if not listed:
+        return Backlog(0)
+    waiting = reader.parquet(*(unquote(file) for (file,) in listed))
+    since = "unix_micros(min(_metadata.file_modification_time))"
+    return Backlog(*waiting.selectExpr("count(*)", since).first())
+
+
+def _source_offset(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """How far a micro-batch read. The source counts only those batches that brought files."""
+    lines = Location(spark, f"{checkpoint}/offsets/{batch_id}").read_bytes().splitlines()
+    return json.loads(lines[-1])["logOffset"]
 
-def stage_loads(journal: DataFrame) -> DataFrame:
-    """Each micro-batch with its rate, the ``backlog`` that it found, and that backlog's age.
 
-    A batch takes all that is there, so its backlog is what the stage before has published since
-    the previous batch began. An entry that a crash kept out of the journal thus affects one row
-    only. Of the feed's backlog just the size is known.
+def stage_status(journal: DataFrame, backlogs: Mapping[str, Backlog]) -> DataFrame:
+    """Each stage's work so far, its rate while busy, its ``backlog`` and that backlog's age.
+
+    Where the backlog is not known, as on Kafka, it is what the stage before has reported as
+    published, less what this one has reported as read.
     """
     outputs = ", ".join(f"counts['{name}']" for name in _OUTPUT_COUNTS)
-    journal = derive(journal, rows_out=f"coalesce({outputs}, 0)").drop("counts")
+    totals = journal.groupBy("stage").agg(
+        *named(
+            batches="count(*)",
+            rows_in="sum(rows_in)",
+            rows_out=f"sum(coalesce({outputs}, 0))",
+            rows_per_second="try_divide(sum(rows_in), sum(seconds))",
+            last_batch_at="max(started_at)",
+        )
+    )
     readers = ", ".join(f"'{stage}', '{reader}'" for stage, reader in NEXT_STAGE.items())
-    starts = journal.selectExpr("stage", "started_at AS moment", "batch_id")
-    ends = journal.select(
-        *named(stage=f"map({readers})[stage]", moment=f"started_at + seconds * {seconds(1)}"),
-        "rows_out",
-    ).where("stage IS NOT NULL AND rows_out > 0")
-    series = Series(("stage",), ("moment", "batch_id"), "date", "to_date(moment)")
-    events = starts.unionByName(ends, allowMissingColumns=True)
-    waiting = (
-        preceding(events, series, running=("max", "batch_id"))
-        .where("batch_id IS NULL")
-        .groupBy("stage", *named(batch_id="coalesce(running + 1, 0)"))
-        .agg(*named(published="sum(rows_out)", oldest="min(moment)"))
+    offered = totals.selectExpr(f"map({readers})[stage] AS stage", "rows_out AS offered")
+    stages = journal.sparkSession.createDataFrame(
+        [(stage, *backlog) for stage, backlog in backlogs.items()],
+        "stage string, waiting bigint, since_us bigint",
     )
-    loads = named(
-        rows_per_second="try_divide(rows_in, seconds)",
-        backlog="greatest(published, rows_in)",
-        backlog_age_s=f"{micros_between('oldest', 'started_at')} / {MICROS_PER_SECOND}",
+    now_us = time.time_ns() // 1000
+    current = named(
+        observed_at=from_micros(now_us),
+        backlog="coalesce(waiting, IF(offered < rows_in, 0, offered - rows_in))",
+        backlog_age_s=f"({now_us} - since_us) / {MICROS_PER_SECOND}",
     )
-    return journal.join(waiting, ["stage", "batch_id"], "left").select(*journal.columns, *loads)
+    known = stages.join(totals, "stage", "left").fillna(0, ["batches", "rows_in", "rows_out"])
+    return known.join(offered, "stage", "left").select(*totals.columns, *current)
 
 
 def signal_latencies(trades: DataFrame, records: DataFrame, width: int, delay: int) -> DataFrame:
-    """Wall-clock seconds from a window's close to its signal, for each batch of signal records.
+    """Wall-clock seconds from a window's close to its signal, as one row for the last stage.
 
     A window closes when the first trade that lies ``delay`` seconds past its end is appended to
     the trade log. Counting from then holds for a replayed feed as it does for a live one. WAIT
@@ -76,8 +121,8 @@ def signal_latencies(trades: DataFrame, records: DataFrame, width: int, delay: i
     closed = preceding(events, backwards, closed_at=("min", "logged_at")).where("signals > 0")
     latency = f"{micros_between('closed_at', 'processed_at')} / {MICROS_PER_SECOND}"
     return (
-        derive(closed, latency=latency, stage="'signals'", batch_id="batch")
-        .groupBy("stage", "batch_id")
+        derive(closed, latency=latency, stage="'signals'")
+        .groupBy("stage")
         .agg(
             *named(
                 timed_signals="sum(signals)",

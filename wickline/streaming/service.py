@@ -7,10 +7,11 @@ import logging
 import time
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from threading import Event
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
@@ -22,6 +23,15 @@ logger = logging.getLogger(__name__)
 TRIGGER_SECONDS = 1.0
 _CHECK_SECONDS = 0.25
 
+# Unless the session says otherwise, open windows are kept in RocksDB. A backlog is one batch, and
+# its windows need not fit the heap there. Only their changes go to the checkpoint.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 JOURNAL_ENTRY = """
     stage string, batch_id bigint, started_at timestamp_ntz, seconds double, rows_in bigint,
     counts map<string, bigint>"""
@@ -81,7 +91,12 @@ class Service(ABC):
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         # A stream copies the session's settings, and its first start fixes the state partitions.
-        with setting(self.spark, SHUFFLE_PARTITIONS, str(parallelism(self.spark))):
+        chosen = {key: self.spark.conf.get(key, value) for key, value in STATE_STORE.items()}
+        chosen[SHUFFLE_PARTITIONS] = str(parallelism(self.spark))
+        Location(self.spark, f"{self.state_dir}/journal").create_folder()
+        with ExitStack() as settings:
+            for key, value in chosen.items():
+                settings.enter_context(setting(self.spark, key, value))
             self._queries[name] = writer.start(checkpointLocation=self.checkpoint(name))
         return self._queries[name]
 
@@ -92,6 +107,12 @@ class Service(ABC):
             if error := query.exception():
                 raise error
 
+    def catch_up(self) -> None:
+        """Wait until the running queries have worked off what is there now."""
+        for query in self._queries.values():
+            query.processAllAvailable()
+        self.check()
+
     def stop(self) -> None:
         """Stop the queries. A micro-batch that is cut short is repeated at the next start."""
         for query in self._queries.values():
@@ -139,18 +160,25 @@ def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryP
     return [report for report in reports if report.batchId > batch_id and has_run(report)]
 
 
-def serve_together(services: Sequence[Service], stop: Event, interval: float) -> None:
-    """Run the services until ``stop`` is set, then let each in turn finish what it has received."""
+@contextmanager
+def running(services: Sequence[Service], interval: float = TRIGGER_SECONDS) -> Iterator[None]:
+    """Keep the services running side by side for the length of a block."""
     try:
         for service in services:
             service.start(interval)
+        yield
+    finally:
+        for service in services:
+            service.stop()
+
+
+def serve_together(services: Sequence[Service], stop: Event, interval: float) -> None:
+    """Run the services until ``stop`` is set, then let each in turn finish what it has received."""
+    with running(services, interval):
         # Polling takes no lock, so a signal handler can set the event at any moment.
         while not stop.is_set():
             time.sleep(_CHECK_SECONDS)
             for service in services:
                 service.check()
-    finally:
-        for service in services:
-            service.stop()
     for service in services:
         service.drain()

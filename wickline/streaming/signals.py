@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wickline.functions import derive, named
+from wickline.functions.times import to_micros
 from wickline.operators.candle_messages import (
     POLL_ORDER,
     check_polls,
@@ -57,6 +58,8 @@ class SignalService(Service):
         start: where a new consumer begins to read, 'latest' or 'earliest'.
         ignore_stale: take a candle only if it is newer than all before it. Otherwise arrival
             order alone decides, and a repeated candle counts again.
+        by_window: take each micro-batch in the order of its windows, which a keyless log with
+            several partitions does not keep.
         history: clean candles that fill the frames on the very first start.
         features: further columns for the sinks, as formulas over the same frames.
     """
@@ -71,6 +74,7 @@ class SignalService(Service):
         frame_size: int = FRAME_SIZE,
         start: str = "latest",
         ignore_stale: bool = False,
+        by_window: bool = False,
         history: DataFrame | None = None,
         features: Mapping[str, str] | None = None,
     ):
@@ -80,6 +84,7 @@ class SignalService(Service):
         self.frame_size = check_frame_size(frame_size)
         self.start_position = check_start(start)
         self.ignore_stale = ignore_stale
+        self.by_window = by_window
         self.history = history
         self.features = features or {}
         self.quarantine = AppendTable(self.spark, quarantine_path, REJECTED_CANDLE)
@@ -109,7 +114,10 @@ class SignalService(Service):
 
     def _advance(self, candles: DataFrame, arrived: int, batch_id: int) -> int:
         """Move the frames over the new candles, feed the sinks, and return how many were taken."""
-        series = micro_batch_series(candles, arrived, ["symbol"], _ORDER)
+        order = _ORDER
+        if self.by_window:
+            candles, order = derive(candles, turn=to_micros("window_start")), ("turn", *_ORDER)
+        series = micro_batch_series(candles, arrived, ["symbol"], order)
         rows = candles.unionByName(self._carried(batch_id), allowMissingColumns=True)
         with ExitStack() as caches:
             if self.ignore_stale:
