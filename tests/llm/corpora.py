@@ -3,6 +3,8 @@
 import random
 import re
 
+import duckdb
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = {
     "xa": ["ka", "ti", "mo", "ru", "sen", "la", "pi", "no", "ve", "dor", "mi", "tak"],
@@ -32,3 +34,10 @@ def documents(spark, rows, lang="xa"):
 
 def by_id(result):
     return {row.doc_id: row for row in result.collect()}
+
+
+def stated_rows(data_dir, statement):
+    """The sorted rows of a DuckDB statement over a folder's documents."""
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        return sorted(connection.execute(statement).fetchall())

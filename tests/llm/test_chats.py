@@ -16,7 +16,7 @@ PLAIN = ChatTemplate("<", ">", ";")
 def test_only_maximal_conversations_stay(spark, part_turns):
     draw = random.Random(1)
     chats = [
-        [(("user", "assistant")[turn % 2], draw.choice("aab")) for turn in range(draw.randint(1, 7))]
+        [(("user", "assistant")[n % 2], draw.choice("aab")) for n in range(draw.randint(1, 7))]
         for _ in range(120)
     ]
     rows = [

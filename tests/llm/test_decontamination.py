@@ -18,9 +18,9 @@ def benchmark(spark, items):
 
 
 def overlaps(words, item):
-    needed = min(13, len(item))
+    needed, word_at = min(13, len(item)), dict(enumerate(words))
     for shift in range(-len(item), len(words)):
-        equal = [k for k, w in enumerate(item) if 0 <= shift + k < len(words) and words[shift + k] == w]
+        equal = [at for at, word in enumerate(item, shift) if word_at.get(at) == word]
         if any(last - first < 16 for first, last in zip(equal, equal[needed - 1 :])):
             return len(item) >= 7
     return False
@@ -65,7 +65,8 @@ def test_a_saturated_filter_changes_nothing(spark, monkeypatch):
 
 def test_spans_ignore_case_and_punctuation_to_the_end_of_a_long_text(spark):
     quoted = "“" + ", ".join(ITEMS[1]).upper() + "”!"
-    rows = [(1, prose(1, 250_000) + [quoted]), (2, ITEMS[0][:20] + ["x"] + ITEMS[0][21:]), (3, None)]
+    rows = [(1, prose(1, 250_000) + [quoted]), (2, ITEMS[0][:20] + ["x"] + ITEMS[0][21:])]
+    rows += [(3, None)]
     items = benchmark(spark, [(7, ITEMS[1]), (7, ITEMS[1]), (None, ITEMS[0]), (8, None)])
     found = by_id(find_overlaps(documents(spark, rows), items).drop("text"))
     assert found[1].overlaps == [(7, 250_000, 250_030, 30)]

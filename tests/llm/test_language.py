@@ -76,7 +76,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_without_labels_nothing_is_determined(spark):
     unlabelled = documents(spark, [(1, "some text", None)])
-    assert identify_languages(unlabelled, train_language_model(unlabelled)).first().lang_pred == "und"
+    judged = identify_languages(unlabelled, train_language_model(unlabelled))
+    assert judged.first().lang_pred == "und"
 
 
 def test_filter_relabels_clear_documents_and_rejects_the_rest(spark, model):

@@ -29,9 +29,8 @@ def shingles(text):
 
 
 def linked(left, right):
-    if 9 * (Counter(left.tolist()) & Counter(right.tolist())).total() < 4 * (len(left) + len(right)):
-        return False
-    return 9 * common_length(left, right) >= 4 * (len(left) + len(right))
+    shared, bar = Counter(left.tolist()) & Counter(right.tolist()), 4 * (len(left) + len(right))
+    return 9 * shared.total() >= bar and 9 * common_length(left, right) >= bar
 
 
 def least_connected(nodes, links):
@@ -88,7 +87,8 @@ def test_one_row_of_each_class_stays(spark):
 def test_sketches_notice_order_and_repetition():
     words = prose(1, 400)
     texts = [words, edited(words, 1, 4), words[200:] + words[:200], words * 2]
-    sketches = Shingles.of(pa.array(map(" ".join, texts)), 5).sketches(Similarity(miss_chance=1e-99))
+    very_many = Similarity(miss_chance=1e-99)
+    sketches = Shingles.of(pa.array(map(" ".join, texts)), 5).sketches(very_many)
     _, near, swapped, doubled = (sketches == sketches[0]).mean(axis=1)
     assert near > 0.5 and swapped < 0.2 and doubled < 0.15
 

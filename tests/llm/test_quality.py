@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stated_rows, words_of
 from wickline.llm.kneser_ney import OPEN_VOCABULARY, model_words, train_kneser_ney
-from wickline.llm.quality import assess_quality, train_fluency_models
+from wickline.llm.quality import COUNTS, assess_quality, train_fluency_models
 from wickline.llm.queries import quality_verdicts
+from wickline.llm.queries_sql import QUALITY_COUNTS
 
 
 def plain_counts(text):
@@ -89,8 +90,11 @@ def test_both_ends_of_the_band_reject(spark):
         assert row.perplexity > row.max_perplexity and not row.kept and not row.base_failed
 
 
-def test_verdicts_agree_with_the_labels(spark, sample_dir):
+def test_report_agrees_with_its_statement_and_the_labels(spark, sample_dir):
+    report = quality_verdicts(spark, sample_dir)
+    counts = report.select("doc_id", *COUNTS).collect()
+    assert sorted(counts) == stated_rows(sample_dir, QUALITY_COUNTS)
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    judged = quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    judged = report.where("NOT base_failed").join(labels, "doc_id")
+    kept = dict(judged.toPandas().groupby("quality").kept.mean())
     assert kept[1] > 0.97 and kept[0] < 0.1

@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stated_rows, words_of
+from wickline.llm.queries import repeated_passages
+from wickline.llm.queries_sql import REPEATED_PASSAGES
 from wickline.llm.substrings import remove_repeated_passages
 
 
@@ -37,7 +39,7 @@ def test_kept_words_equal_brute_force(spark, window, bucket_windows):
     for doc_id, expected in enumerate(kept_words(texts, window)):
         row = result[doc_id]
         assert words_of(row.kept_text) == expected
-        assert (row.n_words, row.n_words - row.n_removed) == (len(words_of(row.text)), len(expected))
+        assert row.n_words == len(words_of(row.text)) == row.n_removed + len(expected)
         assert sum(end - start for start, end in row.removed) == row.n_removed
 
 
@@ -51,3 +53,9 @@ def test_who_keeps_a_passage(spark):
         (2, "[{1, 51}]", "Head\n\ntail"),
         (None, "[{0, 50}]", ""),
     }
+
+
+def test_report_agrees_with_its_statement(spark, sample_dir):
+    report = sorted(repeated_passages(spark, sample_dir).collect())
+    assert report == stated_rows(sample_dir, REPEATED_PASSAGES)
+    assert any(0 < row.n_removed < row.n_words for row in report)

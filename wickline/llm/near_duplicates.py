@@ -60,8 +60,8 @@ def drop_near_duplicates(
     classes = _classes(documents, similarity, block_texts)
     leaders = classes.where("digest = leader.digest").select("leader.*").toDF(key, digest)
     keyed = documents.withColumns({key: document_id(), digest: _digest()})
-    repeats = Window.partitionBy(key, digest).orderBy(key)
-    kept = keyed.join(leaders, [key, digest], "semi").withColumn(number, F.row_number().over(repeats))
+    repeat = F.row_number().over(Window.partitionBy(key, digest).orderBy(key))
+    kept = keyed.join(leaders, [key, digest], "semi").withColumn(number, repeat)
     return kept.where(F.col(number) == 1).drop(key, digest, number)
 
 
@@ -192,8 +192,8 @@ class _Linker:
 
 def _tiles_of(groups: DataFrame) -> DataFrame:
     """A tile for each distinct set of ``nodes``; close texts share many buckets."""
-    distinct = groups.where("size(nodes) > 1").select(F.array_sort("nodes").alias("nodes")).distinct()
-    tiles = distinct.withColumn("tile", F.xxhash64("nodes"))
+    ordered = groups.where("size(nodes) > 1").select(F.sort_array("nodes").alias("nodes"))
+    tiles = ordered.distinct().withColumn("tile", F.xxhash64("nodes"))
     return tiles.select("tile", F.explode("nodes").alias("node")).withColumn("root", F.col("node"))
 
 
