@@ -26,7 +26,7 @@ from wickline.operators.candle_messages import (
 from wickline.operators.history import latest_candles
 from wickline.operators.indicators import check_frame_size
 from wickline.operators.series import Series, micro_batch_series, preceding, sliding
-from wickline.operators.signals import with_signal
+from wickline.operators.signals import with_record, with_signal
 from wickline.schemas import CANDLE, CANDLE_COLUMNS, REJECTED_CANDLE
 from wickline.session import cached
 from wickline.settings import FRAME_SIZE
@@ -43,6 +43,7 @@ _CARRIED = f"{CANDLE}, candles_seen bigint, archived int"
 _IS_NEW = "seq IS NOT NULL"
 
 # Takes the judged candles of a micro-batch and its number; must be safe to call again with both.
+# If any sink has ``needs_record`` set, the candles come with their full signal record.
 Sink = Callable[[DataFrame, int], None]
 
 
@@ -171,7 +172,9 @@ class SignalService(Service):
         )
         left_behind = "candles_seen - frame_length"
         framed = derive(counted, from_archive=f"int(greatest(archived - ({left_behind}), 0))")
-        return framed.drop("carried", "stored", "earlier")
+        framed = framed.drop("carried", "stored", "earlier")
+        needs_record = any(getattr(sink, "needs_record", False) for sink in self.sinks)
+        return with_record(framed) if needs_record else framed
 
 
 def _newer_only(candles: DataFrame, series: Series) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions import derive, named
 from wickline.operators.report import report_text, with_report
-from wickline.operators.signals import IS_ACTION, with_record
+from wickline.operators.signals import IS_ACTION
 from wickline.schemas import SIGNAL, SIGNAL_RECORD
 from wickline.sources.stores import AppendTable, PartitionedTable
 
@@ -38,9 +38,7 @@ class RecordSink(TableSink):
     schema = f"""
         seq bigint, {SIGNAL_RECORD}, window_end timestamp_ntz, close_price double, volume double,
         trade_count bigint"""
-
-    def rows(self, judged: DataFrame) -> DataFrame:
-        return with_record(judged)
+    needs_record = True
 
 
 class AlertSink(TableSink):
@@ -57,11 +55,13 @@ class AlertSink(TableSink):
 class ReportSink:
     """Writes the readable report as UTF-8 text, one folder for each micro-batch."""
 
+    needs_record = True
+
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, judged: DataFrame, batch_id: int) -> None:
-        text = report_text(with_report(with_record(judged)))
+        text = report_text(with_report(judged))
         text.write.mode("overwrite").text(f"{self.path}/batch={batch_id}")
 
 
@@ -71,11 +71,13 @@ class ConsoleSink:
     The reports are fetched one partition at a time, so a long backlog takes long but fits.
     """
 
+    needs_record = True
+
     def __init__(self, console: TextIO | None = None):
         self.console = console or sys.stdout
 
     def __call__(self, judged: DataFrame, batch_id: int) -> None:
-        reports = with_report(with_record(judged)).orderBy("seq", "symbol")
+        reports = with_report(judged).orderBy("seq", "symbol")
         for (text,) in report_text(reports).toLocalIterator():
             print(text, file=self.console)
         self.console.flush()
