@@ -20,17 +20,17 @@ def component_roots(links: DataFrame, store: Store, block_links: int = BLOCK_LIN
     rounds, a node keeps its least parent, links its other parents to that one and jumps to its
     grandparent. Both joins are between stored tables, so Spark can split a huge component's key.
     """
-    pairs = links.toDF("node", "parent").distinct()
-    edges = store(map_blocks(pairs, _stars, "node long, parent long", weigh=None, size=block_links))
-    while True:
-        roots = store(edges.groupBy("node").agg(F.min("parent").alias("root")))
-        handed_on = edges.join(roots, "node").where("parent != root").select("parent", "root")
-        jumped = roots.join(roots.toDF("root", "above"), "root", "left").selectExpr(
-            "node", "coalesce(above, root) AS parent", "above IS NOT NULL AS moved"
-        )
-        edges = store(jumped.union(handed_on.distinct().withColumn("moved", F.lit(True))))
-        if edges.where("moved").isEmpty():
-            return roots
+    edges = store(links.toDF("node", "parent"))
+    blocks = edges.coalesce(edges.count() // block_links + 1)
+    schema = "node long, parent long"
+    edges = store(map_blocks(blocks, _stars, schema, weigh=None, size=block_links))
+    while not _are_stars(edges):
+        least = store(edges.groupBy("node").agg(F.min("parent").alias("least")))
+        handed_on = edges.join(least, "node").where("parent != least").select("parent", "least")
+        jumped = least.join(least.toDF("least", "above"), "least", "left")
+        jumped = jumped.selectExpr("node", "coalesce(above, least) AS parent")
+        edges = store(jumped.union(handed_on.distinct()))
+    return edges.toDF("node", "root")
 
 
 def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFrame:
@@ -39,6 +39,12 @@ def with_root(rows: DataFrame, roots: DataFrame, node: str, name: str) -> DataFr
     return joined.withColumn(name, F.coalesce("its_root", node)).drop("its_root")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node has two parents, and no parent has one of its own."""
+    roles = edges.selectExpr("stack(2, node, 1, parent, 0) AS (node, as_child)").groupBy("node")
+    return roles.agg(F.expr("sum(as_child) > min(as_child) AS tangled")).where("tangled").isEmpty()
+
+
 def _stars(block: pa.RecordBatch) -> dict:
     """Links from each node to the least one that this block connects it with."""
     nodes, ends = np.unique(np.append(block["node"], block["parent"]), return_inverse=True)
