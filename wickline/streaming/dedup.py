@@ -56,7 +56,8 @@ class TradeDedupService(Service):
     def process(self, feed: DataFrame, batch_id: int) -> None:
         """Append the originals of a micro-batch and remember all its sightings."""
         if batch_id and batch_id % RECENT_BATCHES == 0:
-            self._slots.merge(self._recent(RECENT_BATCHES), DataFrame.unionByName, step=batch_id)
+            finished = self._recent(RECENT_BATCHES).where(f"batch < {batch_id:d}")
+            self._slots.merge(finished, DataFrame.unionByName, step=batch_id)
         with cached(feed):
             fresh = derive(sightings(feed), batch=f"{batch_id:d}L")
             seen = fresh.unionByName(self.recall(fresh, batch_id))
