@@ -29,7 +29,16 @@ from pyspark.sql import functions as F
 from wickline.llm.arrays import bounds_of, mix, row_sums, run_starts
 from wickline.llm.blocks import map_blocks, map_groups
 from wickline.llm.lexicon import NO_WORD, SPECTRUM, Lexicon, spectrum, token_blocks
-from wickline.llm.packing import deal, distinct_records, look_up, pack, receive, reply, unpack
+from wickline.llm.packing import (
+    deal,
+    distinct_records,
+    find_records,
+    look_up,
+    pack,
+    receive,
+    reply,
+    unpack,
+)
 from wickline.llm.tables import Store, lasting_table, scratch_tables
 from wickline.session import parallelism
 
@@ -38,7 +47,7 @@ MAX_DISCOUNTED = 5
 SHARD_TOKENS = 1 << 20
 _MOST_HOT_PAIRS = 1 << 20
 # Texts are scored in several waves, so that the requests of only one lie on disk at a time.
-_FEWEST_WAVES = 3
+_FEWEST_WAVES = 4
 _WORDS = ("first", "middle", "last")
 _SUMS = ("freed", "below", "freed_below")
 _CONTEXT = ("context_middle", "context_last")
@@ -71,9 +80,6 @@ class _Grams(NamedTuple):
     def pair_keys(self) -> np.ndarray:
         return mix(mix(self.middle) + self.last.view(np.uint64))
 
-    def keys(self) -> np.ndarray:
-        return self.pair_keys() + mix(self.first)
-
 
 class _Routing(NamedTuple):
     """The number of shards, and the keys and counts of the pairs too frequent for one."""
@@ -327,16 +333,15 @@ def _probabilities(levels: Sequence[_Level]) -> np.ndarray:
     return np.where(level.count > 0, (level.count - level.discount) / total, unseen)
 
 
-def _requests(grams: _Grams, routing: _Routing) -> tuple[_Grams, Sequence[np.ndarray]]:
+def _requests(block: pa.Table, grams: _Grams, routing: _Routing) -> tuple[_Grams, tuple]:
     """What a block asks, and for each token the rows about its word, its pair and its triple."""
     hot = np.flatnonzero(routing.hot_count(grams))
-    words = pa.array(grams.last).dictionary_encode()
-    singles = _Grams.ending(words.dictionary.to_numpy())
-    asked, rows = grams.distinct(_Grams.ending(*grams.take(hot)[1:]), singles)
+    tokens, ids = unpack(block, "tokens", "ids")
+    asked, rows = grams.distinct(_Grams.ending(*grams.take(hot)[1:]), _Grams.ending(ids))
     triple, hot_pair, word = np.split(rows, [len(grams.last), len(grams.last) + len(hot)])
     pair = triple.copy()
     pair[hot] = hot_pair
-    return asked, (word[words.indices.to_numpy()], pair, triple)
+    return asked, (word[tokens], pair, triple)
 
 
 def _score_blocks(blocks: DataFrame, model: KatzModel) -> DataFrame:
@@ -345,24 +350,22 @@ def _score_blocks(blocks: DataFrame, model: KatzModel) -> DataFrame:
     answered = ("count", "pair", *_SUMS)
 
     def ask(block: pa.RecordBatch) -> dict:
-        asked, _ = _requests(_token_grams(block)[0], routing.value)
+        asked, _ = _requests(block, _token_grams(block)[0], routing.value)
         return deal(routing.value.shard_of(asked), asked._asdict(), block["sender"][0].as_py())
 
     def answer(requests: pa.Table, own: pa.Table) -> dict:
         asked, grams = _Grams.unpacked(requests), _Grams.unpacked(own)
         (counts,) = unpack(own, "count")
-        pair_counts, pairs = routing.value.pair_counts(grams, counts)
-        contexts, asked_pairs = _Grams.ending(*unpack(own, *_CONTEXT)), asked.pair_keys()
-        answers = (
-            *look_up(asked.keys(), grams.keys(), counts),
-            *look_up(asked_pairs, grams.take(pairs).pair_keys(), pair_counts[pairs]),
-            *look_up(asked_pairs, contexts.pair_keys(), *unpack(own, *_SUMS)),
-        )
+        _, pair, triple = find_records(grams[::-1], asked[::-1])
+        _, context = find_records(unpack(own, *_CONTEXT[::-1]), asked[::-1])
+        found = [(counts, triple), (routing.value.pair_counts(grams, counts)[0], pair)]
+        found += [(sums, context) for sums in unpack(own, *_SUMS)]
+        answers = (np.append(values, 0)[rows] for values, rows in found)
         return reply(requests, "last", dict(zip(answered, answers)))
 
     def evaluate(block: pa.Table, replies: pa.Table) -> dict:
         (grams, words), (lengths,) = _token_grams(block), unpack(block, "lengths")
-        asked, (word_row, pair_row, triple_row) = _requests(grams, routing.value)
+        asked, (word_row, pair_row, triple_row) = _requests(block, grams, routing.value)
         triples, pairs, *sums = receive(replies, routing.value.shard_of(asked), *answered)
         triples, pairs = triples[triple_row], pairs[pair_row]
         # A token's contexts are the word and the pair that the token before it ended.

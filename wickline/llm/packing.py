@@ -6,7 +6,7 @@ Spark shuffles the arrays by their ``shard``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +39,23 @@ def pack(values: np.ndarray, bounds: np.ndarray | None = None) -> list[bytes]:
 
 def unpack(rows: pa.Table | pa.RecordBatch, *columns: str) -> list[np.ndarray]:
     """For each column, the arrays of all rows as one."""
-    return [np.concatenate([np.zeros(0, int), *_arrays(rows[column])]) for column in columns]
+    return [_joined(rows[column]) for column in columns]
 
 
-def _arrays(column: pa.Array) -> list[np.ndarray]:
-    decompressor, arrays = zstandard.ZstdDecompressor(), []
+def _layout(packed: bytes) -> tuple[np.dtype, int]:
+    """The type and the number of the packed values."""
+    kind = np.dtype(packed[:3].decode())
+    return kind, zstandard.frame_content_size(memoryview(packed)[3:]) // kind.itemsize
+
+
+def _joined(column: pa.Array) -> np.ndarray:
+    decompressor, arrays = zstandard.ZstdDecompressor(), [np.zeros(0, int)]
     for packed in column.to_pylist():
-        kind = np.dtype(packed[:3].decode())
-        planes = np.frombuffer(decompressor.decompress(packed[3:]), np.uint8)
-        arrays.append(np.stack(planes.reshape(kind.itemsize, -1), axis=1).view(kind).ravel())
-    return [array.astype(float if array.dtype.kind == "f" else np.int64) for array in arrays]
+        kind, size = _layout(packed)
+        planes = np.frombuffer(decompressor.decompress(memoryview(packed)[3:]), np.uint8)
+        arrays.append(np.stack(planes.reshape(kind.itemsize, size), axis=1).view(kind).ravel())
+    wide = float if arrays[-1].dtype.kind == "f" else np.int64
+    return np.concatenate(arrays, dtype=wide, casting="unsafe")
 
 
 def dealing_order(shards: np.ndarray) -> np.ndarray:
@@ -67,10 +74,7 @@ def deal(shards: np.ndarray, records: Mapping[str, np.ndarray], sender: int | No
 
 def reply(requests: pa.Table, asked: str, answers: Mapping[str, np.ndarray]) -> dict:
     """Rows that return an answer to the sender of every record in the column ``asked``."""
-    sizes = [
-        zstandard.frame_content_size(packed[3:]) // np.dtype(packed[:3].decode()).itemsize
-        for packed in requests[asked].to_pylist()
-    ]
+    sizes = [_layout(packed)[1] for packed in requests[asked].to_pylist()]
     packed = {name: pack(values, bounds_of(sizes)) for name, values in answers.items()}
     return {name: requests[name].to_numpy() for name in ("shard", "sender")} | packed
 
@@ -83,21 +87,49 @@ def receive(replies: pa.Table, shards: np.ndarray, *columns: str) -> list[np.nda
 
 
 def distinct_records(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One position of each distinct record, in sorted order, and each record's rank among them."""
-
-    def ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys)
-        opens, ranks = run_starts(keys[order]), np.empty(len(keys), np.int64)
-        ranks[order] = np.cumsum(opens) - 1
-        return order[opens], ranks
-
-    keys = columns[0]
-    for column in columns[1:]:
-        span = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * span >= 2**63:
-            keys = ranked(keys)[1]
-        keys = keys * span + column
-    return ranked(keys)
+    """One position of each distinct record, in sorted order, and each record's rank among them.
+
+    NumPy sorts values four times as fast as it sorts positions. So this is a radix sort whose
+    digits carry their position in the low bits.
+    """
+    places = np.arange(len(columns[0]))
+    place_bits, order = len(places).bit_length(), places
+    for digit in _digits(columns, 63 - place_bits):
+        order = order[np.sort(digit[order] << place_bits | places) & ((1 << place_bits) - 1)]
+    opens, ranks = run_starts(*(column[order] for column in columns)), np.empty_like(places)
+    ranks[order] = np.cumsum(opens) - 1
+    return order[opens], ranks
+
+
+def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
+    """The bits of all columns side by side, cut into digits from the least significant on."""
+    digit, used = np.zeros_like(columns[0]), 0
+    for column in reversed(columns):
+        bits = int(column.max(initial=0)).bit_length()
+        while bits > (room := width - used):
+            yield digit | (column & ((1 << room) - 1)) << used
+            column, bits, digit, used = column >> room, bits - room, 0, 0
+        digit, used = digit | column << used, used + bits
+    yield digit
+
+
+def find_records(known: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Walk sorted records as a trie, one column at a time.
+
+    After each column, every wanted record has the first known row that agrees so far, or -1.
+    """
+    known_node, node, rows = 0, 0, []
+    for column, values in zip(known, wanted):
+        span = max(column.max(initial=0), values.max(initial=0)) + 1
+        keys, sought = known_node * span + column, node * span + values
+        opens = run_starts(keys)
+        firsts = np.flatnonzero(opens)
+        branches = np.append(keys[firsts], np.iinfo(np.int64).max)
+        node = np.searchsorted(branches, sought)
+        node[branches[node] != sought] = -1
+        known_node = np.cumsum(opens) - 1
+        rows.append(np.append(firsts, -1)[node])
+    return rows
 
 
 def look_up(wanted: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
