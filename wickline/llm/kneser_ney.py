@@ -93,7 +93,7 @@ class NgramModel:
 def train_kneser_ney(sample: DataFrame, order: int = ORDER) -> dict[str, NgramModel]:
     """A model for each name in the column ``model``, learned from that name's ``text`` rows.
 
-    The models come to the driver with up to ``order`` entries of 16 bytes for every token, so the
+    The models are collected, with up to ``order`` entries of 16 bytes for every token, so the
     sample must be bounded.
     """
 
