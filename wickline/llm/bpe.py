@@ -55,9 +55,9 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         data, bounds = arrays.flat_bytes(texts)
-        cuts = _sure_word_starts(data, bounds)
-        pieces = arrays.binary_array(data, cuts).cast(pa.large_string()).dictionary_encode()
-        split = pa.array(map(_SPLIT.findall, pieces.dictionary.to_pylist()), pa.list_(pa.string()))
+        cuts = np.flatnonzero(_sure_word_starts(data, bounds))
+        pieces = arrays.binary_array(data, cuts).dictionary_encode()
+        split = _split_pieces(pieces.dictionary)
         words = split.values.dictionary_encode()
         tokens = arrays.list_array(*self._replay(*arrays.flat_bytes(words.dictionary)))
         by_piece = _joined(tokens.take(words.indices), split.offsets.to_numpy())
@@ -113,7 +113,7 @@ class Vocabulary:
 
 
 def _sure_word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts and each space that no white space follows.
+    """Marks at the bounds of the texts and at each space that no white space follows.
 
     The pattern always starts a word there, so it need only split the distinct pieces in between.
     """
@@ -121,7 +121,17 @@ def _sure_word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     cuts[spaces] = ~np.isin(data[spaces + 1], list(_WHITE_SPACE_LEADS), kind="table")
     cuts[bounds] = True
-    return np.flatnonzero(cuts)
+    return cuts
+
+
+def _split_pieces(pieces: pa.Array) -> pa.ListArray:
+    """The words of each piece. One search runs on over all pieces that surely start a word."""
+    data, bounds = arrays.flat_bytes(pieces)
+    runs_on = _sure_word_starts(data, bounds[:0])[bounds[:-1]] & (np.diff(bounds) > 1)
+    runs_on[:1] = False
+    runs = arrays.binary_array(data, bounds[np.append(~runs_on, True)]).to_pylist()
+    words = pa.array([word for run in runs for word in _SPLIT.findall(run.decode())], pa.string())
+    return arrays.list_array(words, np.searchsorted(arrays.flat_bytes(words)[1], bounds))
 
 
 def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
@@ -193,3 +203,15 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "decoded binary",
         F.col("token_ids"),
     )
+
+
+def round_trip_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python process for each task."""
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def round_trip(block: pa.RecordBatch) -> dict:
+        ids = shared.value.encode(block["text"])
+        return {"token_ids": ids, "decoded": shared.value.decode(ids)}
+
+    schema = "token_ids array<int>, decoded binary"
+    return annotate(documents, round_trip, schema, whole_text(), size=REPLAY_BYTES)

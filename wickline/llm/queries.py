@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.bpe import decode_documents, encode_documents, load_vocabulary
+from wickline.llm.bpe import load_vocabulary, round_trip_documents
 from wickline.llm.chats import format_chats
 from wickline.llm.decontamination import find_overlaps
 from wickline.llm.katz import score_documents, train_katz
@@ -69,10 +69,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
-    vocabulary = load_vocabulary()
-    encoded = encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    documents = read_corpus_table(spark, data_dir, "documents")
     ids_as_text = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_documents(encoded, vocabulary).select(
+    return round_trip_documents(documents, load_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids_as_text, 256).alias("ids_sha256"),
