@@ -26,6 +26,7 @@ ORDER = 4
 SAMPLE_BYTES = 8 << 20
 MIN_SCORE = 0.9
 MAX_BITS_PER_BYTE = 8.0
+_BLOCK_BYTES = 3 << 20
 
 
 def _last_bytes(count: int) -> int:
@@ -107,7 +108,9 @@ class LanguageModel:
         """The exact bits of each text (rows) in each language (columns)."""
         grams, bounds = byte_grams(texts, self.order)
         encoded = pa.array(grams).dictionary_encode()
-        distinct, row = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
+        # Each distinct gram is coded once, and in sorted order the trees are quicker to search.
+        distinct, rank = np.unique(encoded.dictionary, return_inverse=True)
+        row = rank[encoded.indices.to_numpy()]
         return np.column_stack(
             [row_sums(tree.code_lengths(distinct)[row], bounds) for tree in self.trees.values()]
         )
@@ -164,7 +167,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         }
 
     schema = "lang_pred string, score double, bits_per_byte double"
-    return annotate(documents, identify, schema, whole_text())
+    return annotate(documents, identify, schema, whole_text(), size=_BLOCK_BYTES)
 
 
 def keep_identified(
