@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.bpe import encode_documents, load_vocabulary
+from wickline.llm.bpe import load_vocabulary, round_trip_documents
 from wickline.llm.decontamination import drop_contaminated
 from wickline.llm.language import keep_identified, train_language_model
 from wickline.llm.near_duplicates import drop_near_duplicates
@@ -43,9 +43,15 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null or empty text has none."""
-    encoded = encode_documents(docs, load_vocabulary()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each text by its ``token_ids`` and ``n_tokens``. A null or empty text has none.
+
+    ``lossless`` says that the ids decode to the very bytes of the text, as for all valid UTF-8.
+    """
+    checks = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "lossless": F.expr("decoded = binary(coalesce(text, ''))"),
+    }
+    return round_trip_documents(docs, load_vocabulary()).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
