@@ -33,10 +33,11 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
     result = by_id(decode_documents(corpus_pipeline.run(spark, folder), load_vocabulary()))
     texts = {doc_id: row.decoded.decode() for doc_id, row in result.items()}
     assert texts == clean | {25: f"{leaky} password=[SECRET]"}
+    assert all(row.lossless for row in result.values())
     assert (result[25].lang, result[25].n_chars) == ("xa", len(texts[25]))
 
 
-@pytest.mark.parametrize("name, kept", zip(dict(corpus_pipeline.STAGES), [8, 7, 14, 14, 14]))
+@pytest.mark.parametrize("name, kept", [*zip(dict(corpus_pipeline.STAGES), [8, 7, 14, 14, 14])])
 def test_a_stage_keeps_its_columns_on_odd_and_empty_tables(spark, folder, name, kept):
     stage = dict(corpus_pipeline.STAGES)[name]
     clashing = [*OPERATORS.keys() - {"token_ids"}, "score"]
