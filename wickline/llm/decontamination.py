@@ -25,8 +25,11 @@ from wickline.llm.words import Words, window_hashes
 _NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _OTHER_PUNCTUATION = r"[^\pL\pM\pN\x00-\x7f]"
 _SEEDED = "words array<long>, seeds array<struct<seed long, place long>>"
-# The filter has a 64-bit cell for each benchmark seed, within these bounds: 512 KB to 32 MB.
+# The filter has four 64-bit cells or more for each benchmark seed, between 512 KB and 32 MB.
 _FEWEST_CELLS, _MOST_CELLS = 1 << 16, 1 << 22
+# A seed's high bits choose its cell, and each six of the lower ones choose a bit there.
+_CELL_SHIFT = 36
+_BIT_SHIFTS = range(0, _CELL_SHIFT, 6)
 
 
 @dataclass(frozen=True)
@@ -103,12 +106,13 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A Bloom filter of bounded size, so that only plausible seeds of the corpus are shuffled.
 
-    A seed sets two bits of one cell. A benchmark too large for the filter lets more seeds through
+    A seed sets six bits of one cell. A benchmark too large for the filter lets more seeds through
     to the join, which costs time and changes no result.
     """
-    size = min(max(1 << seeds.count().bit_length(), _FEWEST_CELLS), _MOST_CELLS)
-    bits = F.expr("bit_or(shiftleft(1L, int(seed & 63)) | shiftleft(1L, int((seed >> 6) & 63)))")
-    filled = seeds.groupBy(F.expr(f"(seed >> 12) & {size - 1}")).agg(bits).toArrow()
+    size = min(max(4 << seeds.count().bit_length(), _FEWEST_CELLS), _MOST_CELLS)
+    bits = " | ".join(f"shiftleft(1L, int((seed >> {shift}) & 63))" for shift in _BIT_SHIFTS)
+    by_cell = seeds.groupBy(F.expr(f"(seed >> {_CELL_SHIFT}) & {size - 1}"))
+    filled = by_cell.agg(F.expr(f"bit_or({bits})")).toArrow()
     cells = np.zeros(size, np.int64)
     cells[filled[0].to_numpy()] = filled[1].to_numpy()
     return cells
@@ -124,9 +128,9 @@ def _seeded(block: pa.RecordBatch, masks: Sequence[str], cells: np.ndarray | Non
         at, _ = words.windows(len(mask))
         kept_places = [place for place, mark in enumerate(mask) if mark == "1"]
         seeds = window_hashes(hashes, kept_places).view(np.int64)[at] ^ number
-        if cells is not None:
-            cell = cells[(seeds >> 12) & (len(cells) - 1)]
-            passes = (cell >> (seeds & 63)) & (cell >> (seeds >> 6 & 63)) & 1 == 1
+        for shift in () if cells is None else _BIT_SHIFTS:
+            cell = cells[(seeds >> _CELL_SHIFT) & (len(cells) - 1)]
+            passes = (cell >> (seeds >> shift & 63)) & 1 == 1
             at, seeds = at[passes], seeds[passes]
         found.append((at, seeds))
     at, seeds = np.concatenate(found, axis=1)
