@@ -51,6 +51,12 @@ def test_training_sample_is_bounded_and_covers_every_language(spark):
     assert 1000 < sum(map(len, common)) < 2200
 
 
+def test_training_sample_can_be_restricted_to_some_ids(spark):
+    among = spark.createDataFrame([(1,), (1,), (3,), (None,)], "doc_id long")
+    sample = training_sample(documents(spark, [(1, "one"), (2, "two"), (3, "three")]), 100, among)
+    assert sorted(row.text for row in sample.collect()) == ["one", "three"]
+
+
 def test_prefix_scan_carries_across_chunks(spark):
     values = [5, 3, 9, 1, 7, 2, 8]
     rows = spark.createDataFrame(

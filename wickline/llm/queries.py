@@ -91,7 +91,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures and verdict, by models of the texts labelled good."""
     documents = read_corpus_table(spark, data_dir, "documents")
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
-    return assess_quality(documents, train_fluency_models(documents.join(good, "doc_id", "semi")))
+    return assess_quality(documents, train_fluency_models(documents, good))
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,25 +84,36 @@ def attach(documents: DataFrame, findings: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.col(value)).drop(key, version, value)
 
 
-def training_sample(documents: DataFrame, sample_bytes: int) -> DataFrame:
+def training_sample(
+    documents: DataFrame, sample_bytes: int, among: DataFrame | None = None
+) -> DataFrame:
     """``lang`` and ``text`` of distinct labelled texts, drawn by a hash of the text alone.
 
     The languages get equal shares of ``sample_bytes``. Texts stay whole, so the last one of a
     language may run over its share. A language with no more than its share is taken in full.
+
+    ``among`` restricts the sample to a table's ``doc_id`` values. Unlike a join beforehand, it
+    shuffles only the texts that were drawn.
     """
-    labelled = documents.select(F.col("lang").cast("string"), whole_text())
+
+    def eligible(rows: DataFrame) -> DataFrame:
+        return rows if among is None else rows.join(among.select("doc_id").distinct(), "doc_id")
+
+    labelled = documents.select("doc_id", F.col("lang").cast("string"), whole_text())
     labelled = labelled.where("lang IS NOT NULL AND text != ''").withColumns(
         {"draw": F.xxhash64("text") / 2.0**64 + 0.5, "bytes": F.octet_length("text")}
     )
     share = F.lit(sample_bytes) / F.count("*").over(Window.partitionBy(F.lit(0)))
     languages = (
-        labelled.groupBy("lang")
+        eligible(labelled)
+        .groupBy("lang")
         .agg(F.sum("bytes").alias("total"), F.min("draw").alias("lowest"))
         .withColumn("share", share)
     )
     # Thinning to about twice the share first keeps the exact cut below a small job.
     drawn = lookup(labelled, lasting_table(languages, "languages"), ["lang"])
-    drawn = drawn.where("draw <= greatest(lowest, 2 * share / total)").distinct()
+    drawn = eligible(drawn.where("draw <= greatest(lowest, 2 * share / total)"))
+    drawn = drawn.drop("doc_id").distinct()
     earlier = F.sum("bytes").over(Window.partitionBy("lang").orderBy("draw", "text"))
     fits = earlier - F.col("bytes") < F.col("share")
     return drawn.withColumn("fits", fits).where("fits").select("lang", "text")
