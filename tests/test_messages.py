@@ -105,6 +105,18 @@ def test_trades_decode_as_a_strict_parser_reads_them(log, payloads):
     assert_same_rows(decode_trades(log).select("log_offset", "symbol", "price", "size"), expected)
 
 
+def test_nested_values_keep_the_spelling_of_their_numbers(spark):
+    spelled = {
+        "[1.50, 1e2, -0]": "[1.50,1e2,-0]",
+        '{"s": [2E+3, true, null], "": "7.10"}': '{"s":[2E+3,true,null],"":"7.10"}',
+        r'["s\" 1.0", "", "\\", 0.10]': r'["s\" 1.0","","\\",0.10]',
+        r'"[\"s\", \"1.0\"]"': '["s", "1.0"]',
+    }
+    rows = [message(offset, f'{{"symbol": {value}}}') for offset, value in enumerate(spelled)]
+    decoded = decode_trades(table(spark, rows, schemas.TRADE_LOG))
+    assert_same_rows(decoded.select("log_offset", "symbol"), list(enumerate(spelled.values())))
+
+
 def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     spellings = ["1741485600.421", "1741485600421", "1.50", "-1e2", "0.00003", "1e999"]
     rows = [message(i, f'{{"timestamp": {spelling}}}') for i, spelling in enumerate(spellings)]

@@ -34,7 +34,7 @@ class Kind:
     doubtful: str | None = None
 
 
-TEXT = Kind("string", quoted=None, doubtful=r'-?\d+\.|"|0\z')
+TEXT = Kind("string", quoted=None, doubtful=r'-?\d+\.|[\[{"]|0\z')
 STRING = Kind("string", quoted=True, doubtful=r'[-\d\[{"]|true|false')
 NUMBER = Kind("double", quoted=False)
 INTEGER = Kind("bigint", quoted=False)
@@ -69,22 +69,25 @@ def _tag_strings(text: str) -> str:
     return f"""regexp_replace({text}, r'{_STRING_LITERAL}', '"s$1"')"""
 
 
+def _unmarked(text: str) -> str:
+    """Take the tags off a JSON text's strings, and the quotes off its numbers, which have none."""
+    return rf"""regexp_replace({text}, r'(")s((?:[^"\\]++|\\.)*+")|"([^"]*+)"', '$1$2$3')"""
+
+
 def _read_closely(text: str, fields: Mapping[str, Kind]) -> str:
     """The fields of a valid object, each converted from its text if it is quoted as it should be.
 
-    The tagged reading tells a value's JSON type, the one with all numbers in quotes keeps their
-    spelling, and the plain one gives the text of nested values.
+    The object is parsed with its strings tagged and its numbers in quotes, so that each value
+    shows its JSON type and keeps its spelling. A nested value loses only its white space.
     """
-    as_texts = dict.fromkeys(fields, "string")
-    numbers_quoted = f"""regexp_replace({text}, r'{_STRING_LITERAL}|{_NUMBER_LITERAL}', '"$1$2"')"""
-    readings = f"""struct(
-        {_parse(text, as_texts)} AS plain,
-        {_parse(numbers_quoted, as_texts)} AS spelled,
-        {_parse(_tag_strings(text), {f's{name}': 'string' for name in fields})} AS tagged)"""
+    literal = f"{_STRING_LITERAL}|{_NUMBER_LITERAL}"
+    marked = f"""regexp_replace({_tag_strings(text)}, r'{literal}', '"$1$2"')"""
+    readings = _parse(marked, {f"s{name}": "string" for name in fields})
     values = []
     for name, kind in fields.items():
-        lead = f"substr(texts.tagged.s{name}, 1, 1)"
-        written = f"IF({lead} IN ('[', '{{'), texts.plain.{name}, texts.spelled.{name})"
+        read = f"texts.s{name}"
+        lead = f"substr({read}, 1, 1)"
+        written = f"IF({lead} = 's', substr({read}, 2), {_unmarked(read)})"
         value = f"try_cast({written} AS {kind.spark_type})"
         if kind.quoted is not None:
             value = f"IF(({lead} = 's') = {kind.quoted}, {value}, NULL)"
