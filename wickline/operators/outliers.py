@@ -11,7 +11,7 @@ from wickline.functions import derive, named
 from wickline.functions.times import MINUTE, period_start
 from wickline.operators.candles import usable_trades
 from wickline.operators.series import arrival_series
-from wickline.sources.files import work_folder, write_table
+from wickline.sources.files import materialize, scratch_folder, write_table
 
 _GROUP = ("symbol", "period")
 _TRADE = ("seq", "symbol", "trade_time", "price")
@@ -26,18 +26,18 @@ def clipped_trades(
     plus ``slack`` times the mean. A large print hides smaller ones, so passes go on until one
     removes nothing. A group that loses no trade is settled, and later passes do not read it.
     """
-    folder = work_folder(feed.sparkSession, "clipping")
     series = arrival_series(feed)
     trades = usable_trades(feed).select(*_TRADE, period_start("trade_time", period).alias("period"))
     remaining = series.cut(trades)
-    for number in count(1):
-        judged = _judge_unsettled(remaining, series.chunk, deviations, slack)
-        judged = write_table(judged, f"{folder}/removed_in={number}")
-        if judged.isEmpty():
-            break
-        remaining = judged.where("NOT is_outlier").drop("is_outlier")
-    passes = feed.sparkSession.read.parquet(folder)
-    return passes.where("is_outlier").selectExpr(*_TRADE, "int(removed_in) AS removed_in")
+    with scratch_folder(feed.sparkSession, "clipping") as folder:
+        for number in count(1):
+            judged = _judge_unsettled(remaining, series.chunk, deviations, slack)
+            judged = write_table(judged, f"{folder}/removed_in={number}")
+            if judged.isEmpty():
+                break
+            remaining = judged.where("NOT is_outlier").drop("is_outlier")
+        outliers = feed.sparkSession.read.parquet(folder).where("is_outlier")
+        return materialize(outliers.selectExpr(*_TRADE, "int(removed_in) AS removed_in"), "clipped")
 
 
 def _judge_unsettled(trades: DataFrame, chunk: str, deviations: float, slack: float) -> DataFrame:
