@@ -8,6 +8,7 @@ from datetime import datetime
 from functools import partial
 from itertools import product
 from threading import Event
+from unittest.mock import patch
 
 import pytest
 
@@ -362,6 +363,18 @@ def test_a_running_deployment_gives_signals_and_flushes_when_stopped(spark, benc
     assert not spark.streams.active
 
 
+def test_finishing_closes_windows_without_restarting_their_query(spark, bench, subscriptions):
+    deployment = Deployment(bench.feed(), subscriptions, bench.output)
+    candles = deployment.candles
+    with deployment.running(0.2), patch.object(candles, "_start", wraps=candles._start) as start:
+        deliver(bench.inbox, [trade(number, 10 * number + 1.5) for number in range(4)], FEED_TRADES)
+        for stage in deployment.stages:
+            stage.finish()
+        assert not spark.streams.active
+    assert [call.args[0] for call in start.call_args_list] == ["validate"]
+    assert candles.counts["published"] == deployment.signals.counts["judged"] == 3
+
+
 def test_health_figures_add_up_from_stage_to_stage(spark, odd_dir):
     readings = stream_signal_latency(spark, odd_dir).collect()
     stages = ["ingest", "validate", "candles", "signals"]

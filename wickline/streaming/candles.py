@@ -101,6 +101,8 @@ class CandleService(Service):
     trades as ``taken`` and then as ``folded`` or ``dropped_late``, and candles as ``published``.
     """
 
+    fed = ("candles",)
+
     def __init__(
         self,
         trade_log: MessageLog,

@@ -44,6 +44,9 @@ class Service(ABC):
     holds a journal with the counts of every micro-batch; ``counts`` has their sums for this run.
     """
 
+    # The queries that read only what an earlier query of the same service writes.
+    fed: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, state_dir: str):
         self.spark = spark
         self.state_dir = state_dir
@@ -113,6 +116,22 @@ class Service(ABC):
             query.processAllAvailable()
         self.check()
 
+    def finish(self) -> None:
+        """Let the running queries work off what was received, and stop them.
+
+        Input from outside may never pause, so its queries are cut short and drained. The ``fed``
+        ones run on instead: Spark closes windows in an extra batch, which a restart would put off
+        until new input comes.
+        """
+        for name, writer in self.writers().items():
+            if name in self.fed:
+                self._queries[name].processAllAvailable()
+            else:
+                self._queries[name].stop()
+                self._read_progress()
+                self._start(name, writer.trigger(availableNow=True)).awaitTermination()
+        self.stop()
+
     def stop(self) -> None:
         """Stop the queries. A micro-batch that is cut short is repeated at the next start."""
         for query in self._queries.values():
@@ -180,5 +199,5 @@ def serve_together(services: Sequence[Service], stop: Event, interval: float) ->
             time.sleep(_CHECK_SECONDS)
             for service in services:
                 service.check()
-    for service in services:
-        service.drain()
+        for service in services:
+            service.finish()
