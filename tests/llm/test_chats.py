@@ -1,5 +1,6 @@
 """Snapshot collapse and rendering. All chat turns here are made up."""
 
+import hashlib
 import random
 from collections import defaultdict
 
@@ -36,6 +37,26 @@ def test_only_maximal_conversations_stay(spark, part_turns):
     assert rendered == expected
 
 
+def test_turns_that_share_a_number_or_have_none_are_split_into_parts(spark):
+    roles = ("user", "assistant")
+    rows = [(1, turn, roles[n % 2], f"{turn} {n}") for turn in (3, 4, None) for n in range(200)]
+    rows += [(1, 5, "user", "again")] * 300 + [(2, 0, "user", "only copies")] * 300
+    log = spark.createDataFrame(rows, LOG)
+    *parts, copies = sorted(format_chats(log, PLAIN, part_turns=20).collect())
+
+    def order(row):
+        _, turn, role, text = row
+        return turn is None, turn, role, hashlib.sha256(text.encode()).digest()
+
+    ordered = sorted({row for row in rows if row[0] == 1}, key=order)
+    expected = [f"<{role}>{text};" for _, _, role, text in ordered]
+    assert sum(part.n_turns for part in parts) == len(expected) == 601
+    for part in parts:
+        assert part.n_turns <= 40
+        assert part.text == "".join(expected[part.first_turn :][: part.n_turns])
+    assert copies[:4] == (2, 0, 1, "<user>only copies;")
+
+
 def test_spans_cover_the_assistants_words_and_closing_mark(spark):
     answer = "é" * 1_500_000
     turns = [("user", "Hi 🙂"), ("assistant", "Hello"), ("user", "More"), ("assistant", answer)]

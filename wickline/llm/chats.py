@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.blocks import whole_text
-from wickline.llm.tables import LAST_ID, lasting_table, prefix_scan, scratch_tables
+from wickline.llm.tables import LAST_ID, Store, lasting_table, prefix_scan, scratch_tables
+from wickline.operators.joins import lookup
 
 PART_TURNS = 4096
 UNKNOWN_ROLE = "unknown"
+# A stretch is a range of turn numbers. It makes one part, or several if it is crowded.
+_STRETCH = ["conv_id", "stretch"]
 _PART = ["conv_id", "chunk"]
+_TIE = ["conv_id", "turn", "role"]
 _ORDER = ["turn", "role", "digest"]
 
 
@@ -39,8 +43,9 @@ def format_chats(
 
     Returns ``conv_id``, ``first_turn``, ``n_turns``, ``text`` and ``trained_spans``, the code
     points of each trained turn's text and closing mark. A conversation is one row, unless its turn
-    numbers cross a multiple of ``part_turns``. It then comes in several, so that no task holds an
-    endless one; ``first_turn`` counts the turns before each.
+    numbers cross a multiple of ``part_turns`` or it has more turns than that. It then comes in
+    parts of up to about that many turns, also if they all share one number, so that no task holds
+    an endless one; ``first_turn`` counts the turns before each.
 
     Conversations are compared by their sequence of roles and texts, and of equal ones the least
     ``conv_id`` stays. A repeated row counts once. Turns with the same number go by role and then
@@ -51,40 +56,65 @@ def format_chats(
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_ID))
     turns = log.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.floor(turn / part_turns).alias("chunk"),
+        F.floor(turn / part_turns).alias("stretch"),
         turn.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
         F.unhex(F.sha2(whole_text(), 256)).alias("digest"),
         whole_text(),
     )
-    kept = turns.join(_maximal_parts(turns.drop("text")), _PART)
-    return _rendered(kept.repartition(*_PART).distinct(), template)
+    with scratch_tables(log.sparkSession, "prefixes") as store:
+        distinct = store(turns.groupBy(*_STRETCH, *_ORDER).agg(F.count("*").alias("copies")))
+        ties = lasting_table(_crowded_ties(distinct, part_turns), "ties")
+        parts = _maximal_parts(_with_chunk(distinct, ties, part_turns), store)
+    turns = _with_chunk(turns, ties, part_turns)
+    # Only in a crowded stretch can a row have many copies. They shrink before they meet.
+    turns = turns.where("NOT crowded").union(turns.where("crowded").distinct())
+    return _rendered(turns.join(parts, _PART).repartition(*_PART).distinct(), template)
+
+
+def _crowded_ties(turns: DataFrame, part_turns: int) -> DataFrame:
+    """For stretches with too many rows: the turns of each number and role, and those before."""
+    stretches = turns.groupBy(_STRETCH).agg(F.sum("copies").alias("size"))
+    crowded = lookup(turns, stretches.where(F.col("size") > part_turns), _STRETCH)
+    ties = crowded.groupBy("stretch", *_TIE).agg(F.count("*").alias("tied"))
+    so_far = F.sum("tied").over(Window.partitionBy(_STRETCH).orderBy("turn", "role"))
+    return ties.select(*_TIE, "tied", (so_far - F.col("tied")).alias("earlier"))
+
+
+def _with_chunk(turns: DataFrame, ties: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``crowded`` and ``chunk``, which names a turn's part and rises with the order of turns.
+
+    Digests spread evenly, so their leading bytes tell how far into its tie a turn stands without
+    any task having to sort the tie.
+    """
+    share = F.conv(F.hex(F.substring("digest", 1, 6)), 16, 10).cast("long") / 2**48
+    piece = F.floor((F.col("earlier") + F.floor(share * F.col("tied"))) / part_turns)
+    chunk = F.struct("stretch", F.coalesce(piece, F.lit(0)).alias("piece"))
+    return lookup(turns, ties, _TIE, "left").select(
+        *turns.columns, chunk.alias("chunk"), F.isnotnull("tied").alias("crowded")
+    )
 
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
+def _maximal_parts(turns: DataFrame, store: Store) -> DataFrame:
     """The parts, with ``first_turn``, of the conversations that no other one repeats or extends."""
-    with scratch_tables(turns.sparkSession, "prefixes") as store:
-        distinct = store(turns.distinct()).withColumn("one", F.lit(1))
-        placed = prefix_scan(distinct, "conv_id", _ORDER, place=("sum", "one"))
-        # A prefix's hash is the xor over its turns, each hashed with its place into 128 bits.
-        halves = {
-            half: F.xxhash64(F.lit(half), "place", "role", "digest") for half in ("high", "low")
-        }
-        hashed = store(placed.withColumns(halves).select(*_PART, "place", *halves))
-        rolled = prefix_scan(
-            hashed, "conv_id", ["place"], high_before=("xor", "high"), low_before=("xor", "low")
-        )
-        identity = ["length", "high", "low"]
-        prefixes = rolled.select("place", "high_before", "low_before").toDF(*identity).distinct()
-        maximal = (
-            hashed.groupBy("conv_id")
-            .agg(F.count("*").alias("length"), *(F.bit_xor(half).alias(half) for half in halves))
-            .groupBy(identity)
-            .agg(F.min("conv_id").alias("conv_id"))
-            .join(prefixes, identity, "anti")
-        )
-        parts = hashed.groupBy(_PART).agg(F.min("place").alias("first_turn"))
-        return lasting_table(parts.join(maximal, "conv_id", "semi"), "conversations")
+    placed = prefix_scan(turns.withColumn("one", F.lit(1)), "conv_id", _ORDER, place=("sum", "one"))
+    # A prefix's hash is the xor over its turns, each hashed with its place into 128 bits.
+    halves = {half: F.xxhash64(F.lit(half), "place", "role", "digest") for half in ("high", "low")}
+    hashed = store(placed.withColumns(halves).select(*_PART, "place", *halves))
+    rolled = prefix_scan(
+        hashed, "conv_id", ["place"], high_before=("xor", "high"), low_before=("xor", "low")
+    )
+    identity = ["length", "high", "low"]
+    prefixes = rolled.select("place", "high_before", "low_before").toDF(*identity).distinct()
+    maximal = (
+        hashed.groupBy("conv_id")
+        .agg(F.count("*").alias("length"), *(F.bit_xor(half).alias(half) for half in halves))
+        .groupBy(identity)
+        .agg(F.min("conv_id").alias("conv_id"))
+        .join(prefixes, identity, "anti")
+    )
+    parts = hashed.groupBy(_PART).agg(F.min("place").alias("first_turn"))
+    return lasting_table(parts.join(maximal, "conv_id", "semi"), "conversations")
 
 
 def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
