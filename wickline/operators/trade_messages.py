@@ -147,11 +147,12 @@ def first_copies(messages: DataFrame) -> DataFrame:
     """The first of each set of messages with the same key and payload, and how many there were.
 
     It is an aggregation, so a message that was resent without end shrinks before the shuffle.
+    Spark sorts for it. A hash leads the key, so that it seldom has to compare two payloads.
     """
     first = "min(struct(log_offset, log_partition, topic, log_time))"
     return (
         messages.where("msg_value IS NOT NULL")
-        .groupBy("msg_key", "msg_value")
+        .groupBy(*named(fingerprint="xxhash64(msg_key, msg_value)"), "msg_key", "msg_value")
         .agg(*named(first=first, copies="count(*)", last_logged="max(log_time)"))
         .select("first.*", "msg_key", "msg_value", "copies", "last_logged")
     )
