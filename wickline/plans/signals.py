@@ -16,7 +16,7 @@ from wickline.plans.inputs import feed_trades, stored_candles, stored_indicators
 from wickline.schemas import CANDLE_KEY, CANDLE_VALUES, SIGNAL_RECORD, column_names
 from wickline.session import cached
 from wickline.settings import CANDLE_SECONDS, FRAME_SIZE
-from wickline.sources.files import materialize, work_folder
+from wickline.sources.files import materialize, scratch_folder, work_folder, write_table
 from wickline.sources.tables import read_table
 
 
@@ -121,7 +121,9 @@ def signal_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each symbol's trips: wins, losses, compounded return and deepest drawdown."""
-    return evaluation.backtest(materialize(signal_round_trips(spark, data_dir), "trips"))
+    with scratch_folder(spark, "trips") as folder:
+        trips = write_table(signal_round_trips(spark, data_dir), f"{folder}/trips")
+        return materialize(evaluation.backtest(trips), "backtest")
 
 
 def stale_frame_signals(spark: SparkSession, data_dir: str) -> DataFrame:
