@@ -81,7 +81,21 @@ def test_report_counts_and_digests_the_known_shapes(spark, tmp_path):
     rows = [(1, f"secret={HEX_KEY}"), (2, None)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     report = by_id(secret_findings(spark, str(tmp_path)))
-    known = "assign:7:39,hex:7:39"
+    known = "assign:0:39,hex:7:39"
     digest = hashlib.sha256(known.encode()).hexdigest()
     assert report[1] == (1, 1, 0, 1, digest, f"{known},entropy_hex:7:39")
     assert report[2] == (2, 0, 0, 0, hashlib.sha256().hexdigest(), "")
+
+
+def test_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    expected = {
+        "é🙂 PassWord' : \"hunter22\"": "assign:3:24",
+        "apikey=abcde api_key=abcdef": "assign:13:27",
+        "my_token: AKIA" + "B" * 16: "assign:3:30,access:10:30",
+        "b" * 23 + "apikey=abcdef": "hex:0:24,assign:23:36",
+    }
+    documents(spark, enumerate(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = by_id(secret_findings(spark, str(tmp_path)))
+    for doc_id, spans in enumerate(expected.values()):
+        assert report[doc_id].spans == spans
+        assert report[doc_id].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()

@@ -16,7 +16,7 @@ from wickline.llm.katz import score_documents, train_katz
 from wickline.llm.language import identify_languages, train_language_model
 from wickline.llm.near_duplicates import find_near_duplicates
 from wickline.llm.quality import assess_quality, train_fluency_models
-from wickline.llm.secret_scan import SHAPES, scan_secrets
+from wickline.llm.secret_scan import SHAPES, SecretRules, scan_secrets
 from wickline.llm.substrings import remove_repeated_passages
 from wickline.llm.tables import read_corpus_table
 
@@ -49,7 +49,10 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets: counts and a digest of the known shapes, and all spans."""
+    """Every document's secrets: counts and a digest of the known shapes, and all spans.
+
+    The span of a known shape is its whole match, so that of an assignment includes the keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -59,7 +62,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     kinds = [shape.kind for shape in SHAPES]
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return scan_secrets(documents, SecretRules(whole_matches=True)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -116,16 +116,21 @@ def _random_stretches(candidate: str, rule: CharacterClass) -> list[list[int]]:
 
 @dataclass(frozen=True)
 class SecretRules:
-    """What counts as a secret. The allow-list holds back entropy findings, never known shapes."""
+    """What counts as a secret. The allow-list holds back entropy findings, never known shapes.
+
+    A shape's span is its group, which is the part to hide. With ``whole_matches`` it is all that
+    the pattern matched, so that an assignment begins at its keyword.
+    """
 
     shapes: Sequence[Shape] = SHAPES
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
     def find(self, text: str) -> list[Secret]:
         """A text's secrets by start, then in the order of the rules. Kinds may overlap."""
         found = [
-            Secret(shape.kind, *match.span(shape.group))
+            Secret(shape.kind, *match.span(0 if self.whole_matches else shape.group))
             for shape in self.shapes
             for match in re.finditer(shape.pattern, text, re.ASCII)
             if len(match[shape.group]) >= shape.min_length
