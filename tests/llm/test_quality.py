@@ -1,13 +1,14 @@
 """Quality measures against plain counting, and the n-gram model against its definition."""
 
 import math
+import zlib
 from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stated_rows, words_of
-from wickline.llm.kneser_ney import OPEN_VOCABULARY, model_words, train_kneser_ney
+from wickline.llm.kneser_ney import OPEN_VOCABULARY, model_words, score_texts, train_kneser_ney
 from wickline.llm.quality import COUNTS, assess_quality, train_fluency_models
 from wickline.llm.queries import quality_verdicts
 from wickline.llm.queries_sql import QUALITY_COUNTS
@@ -61,6 +62,43 @@ def test_perplexity_equals_the_definition(spark, sample_dir):
     assert model.perplexities(words.hashes(), words.counts) == pytest.approx(expected, rel=1e-5)
 
 
+def overlapping_texts():
+    return [" ".join(prose(n, 60) + prose(f"shared {n // 5}", 4)) for n in range(80)]
+
+
+def test_every_good_text_is_learned_however_large_the_corpus(spark):
+    # A made-up word of 100,000 letters in each text makes 8 MB of few tokens.
+    good = [f"{text} {'x' * 100_000}{n}" for n, text in enumerate(overlapping_texts())]
+    probes = [good[0], " ".join(prose("not good", 60))]
+    table = documents(spark, enumerate(good + probes))
+    models = train_fluency_models(table, spark.range(len(good) + 1).toDF("doc_id"))
+    assessed = by_id(assess_quality(documents(spark, enumerate(probes)), models))
+    halves = [[text for text in good if zlib.crc32(text.encode()) % 2 == half] for half in (0, 1)]
+    for doc_id, text in enumerate(probes):
+        expected = max(textbook_perplexity(half, text) for half in halves)
+        assert assessed[doc_id].perplexity == pytest.approx(expected, rel=1e-5)
+
+
+def test_near_copies_do_not_make_each_other_boilerplate(spark):
+    rows = [(n, prose(n, 150)) for n in range(80)]
+    rows += [(100 + n, prose(0, 150) + prose(100 + n, 20)) for n in range(12)]
+    table = documents(spark, rows)
+    assert all(row.kept for row in assess_quality(table, train_fluency_models(table)).collect())
+
+
+def test_shards_waves_and_copies_change_no_perplexity(spark):
+    training = overlapping_texts()
+    named = documents(spark, enumerate(training)).selectExpr("lang AS model", "text")
+    models = train_kneser_ney(named, shard_tokens=400)
+    texts = [*training[:4], " ".join(prose("new", 60)), ""]
+    rows = documents(spark, enumerate(texts))
+    rows = rows.selectExpr("doc_id AS id", "0L AS version", "lang AS model", "text")
+    scored = sorted(score_texts(rows, models, wave_bytes=1200, shard_tokens=4).collect())
+    expected = [textbook_perplexity(training, text) for text in texts]
+    assert models.shards > 8
+    assert [row.perplexity for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
 def test_without_models_the_plain_counts_decide(spark):
     nine = prose("nine", 9)
     texts = [*ODD_TEXTS, "a\n\n a\na\n \n \na\r\n<#> é|é", " ".join(prose(1, 250_000) + nine * 2)]

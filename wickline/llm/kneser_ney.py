@@ -1,13 +1,21 @@
-"""Interpolated modified Kneser-Ney n-gram models (Chen and Goodman, 1998).
+"""Interpolated modified Kneser-Ney n-gram models (Chen and Goodman, 1998), without cut-offs.
 
-Spark counts and discounts the n-grams. A finished model is a sorted array of their hashes with two
-numbers beside each, which a task searches for a whole block of texts at once.
+All models share one table, which is dealt over shards by the n-grams' hashes and never leaves the
+executors. A block of text asks once for each of its distinct n-grams and then evaluates its tokens
+itself, so a frequent n-gram weighs no more on its shard than one request from every block.
+
+Training goes from the longest n-grams to the shortest. A shard sums an n-gram's counts and tells
+the sum to just one of the blocks that have it. That block passes it on to the n-gram's context, and
+adds one to the continuation count of its shorter ending.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +23,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import GOLDEN, mix, owners, row_sums
-from wickline.llm.blocks import map_blocks
-from wickline.llm.tables import scratch_tables
+from wickline.llm.arrays import GOLDEN, bounds_of, list_array, mix, row_sums, run_starts
+from wickline.llm.blocks import map_blocks, map_groups, whole_text
+from wickline.llm.lexicon import BLOCK_BYTES
+from wickline.llm.packing import distinct_records, pack, reply, unpack
+from wickline.llm.tables import DOCUMENT_KEY, Store, lasting_table, scratch_tables
 from wickline.llm.words import Words, with_end_marks
+from wickline.session import parallelism
 
 ORDER = 3
 # The lowest order is interpolated with a uniform choice among this many words. A fixed number
 # makes an unknown word about equally dear in small and large models.
 OPEN_VOCABULARY = 10_000_000
+SHARD_TOKENS = 1 << 20
+# Texts are scored in several waves, so that the requests of only one lie on disk at a time.
+WAVE_BYTES = 64 << 20
+_MOST_WAVES = 8
+_HALVES = (0, 1)
+# A tally is the sum of some counts, and then how many of them are 1, 2, 3, 4 and more.
+_TALLY = 6
+# A context's sum of counts, and how many words follow it once, twice and more often.
+_FOLLOWERS = ("total", "once", "twice", "more")
 
 
 def model_words(texts: pa.Array) -> Words:
@@ -31,120 +51,355 @@ def model_words(texts: pa.Array) -> Words:
     return Words.of(pc.utf8_lower(texts))
 
 
-def _ngrams(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """By rising length, the hashes of each token's context and of the n-gram that it ends.
+class _Level(NamedTuple):
+    """For one n-gram length, by half and model: the discounts, and the opening context's sums.
 
-    Texts are padded with start marks. The context of nothing but ``n - 1`` marks has the hash n.
+    That context is the one of a text's first token. For single words it is that of every token.
     """
-    contexts = np.ones(len(tokens), np.uint64)
-    for length in range(1, order + 1):
-        contexts[bounds[:-1]] = length
-        grams = mix(contexts * GOLDEN + tokens)
-        yield contexts, grams
-        contexts = np.roll(grams, 1)
 
+    discounts: np.ndarray
+    total: np.ndarray
+    held_back: np.ndarray
+    has_text: np.ndarray
 
-class NgramModel:
-    """Sorted hashes, each with its discounted ``share`` and its back-off ``weight`` as a context.
+    @classmethod
+    def of(cls, table: DataFrame, n_models: int) -> _Level:
+        """Estimate them from the ``tallies`` of all shards."""
+        tallies = np.zeros((len(_HALVES), n_models, 2, _TALLY))
+        for place, n in table.select(F.posexplode("tallies")).groupBy("pos").sum("col").collect():
+            tallies.flat[place] = n
+        n, opening, times = tallies.sum(axis=2), tallies[:, :, 1], np.arange(1, 4)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ratio = n[..., 1:2] / (n[..., 1:2] + 2 * n[..., 2:3])
+            estimate = times - (times + 1) * ratio * (n[..., 2:5] / n[..., 1:4])
+        discounts = np.zeros((len(_HALVES), n_models, 4))
+        # Too few n-grams give no usable estimate; half the count is then held back.
+        discounts[..., 1:] = np.where((estimate > 0) & (estimate < times), estimate, times / 2)
+        held_back = (opening * discounts[..., np.minimum(np.arange(_TALLY), 3)]).sum(axis=2)
+        return cls(discounts, *_context_sums(opening[..., 0], held_back), opening[..., 0] > 0)
 
-    A token's probability is its n-gram's share, plus the context's weight times the token's
-    probability after a context that is one word shorter.
-    """
 
-    def __init__(self, order: int, hashes: np.ndarray, shares: np.ndarray, weights: np.ndarray):
-        by_hash = np.argsort(hashes)
-        self._order = order
-        # A last entry ends every search and holds the values of an unknown n-gram.
-        self._hashes = np.append(hashes[by_hash], ~np.uint64(0))
-        self._shares = np.append(shares[by_hash], np.float32(0))
-        self._weights = np.append(weights[by_hash], np.float32(1))
-        # Hashes are evenly spread, so their leading bits lead to within a step or two of them.
-        bits = len(self._hashes).bit_length()
-        self._shift = np.uint64(64 - bits)
-        leading = np.arange(1 << bits, dtype=np.uint64) << self._shift
-        self._directory = np.searchsorted(self._hashes, leading).astype(np.int32)
+class _Tokens(NamedTuple):
+    """The tokens of a block: their hashes, their models' numbers and the bounds of the texts."""
+
+    hashes: np.ndarray
+    models: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, block: pa.Table | pa.RecordBatch, names: Sequence[str]) -> _Tokens:
+        words, tokens, lengths = unpack(block, "words", "tokens", "lengths")
+        models = pc.index_in(block["model"][0].values, pa.array(names)).to_numpy().astype(np.intp)
+        return cls(words.view(np.uint64)[tokens], np.repeat(models, lengths), bounds_of(lengths))
+
+    def keys(self, order: int) -> Iterator[np.ndarray]:
+        """By rising length, a hash of each token's model and n-gram. Its last bit is for the half.
+
+        Texts are padded with start marks.
+        """
+        contexts = np.empty_like(self.hashes)
+        for length in range(1, order + 1):
+            opening = self.opening(length)
+            contexts[opening] = self.models[opening] << 32 | length
+            grams = mix(contexts * GOLDEN + self.hashes)
+            yield (grams >> 2 << 1).view(np.int64)
+            contexts = np.roll(grams, 1)
+
+    def opening(self, length: int) -> np.ndarray | slice:
+        """The tokens that have no word in their context."""
+        return self.bounds[:-1] if length > 1 else slice(None)
+
+
+@dataclass(frozen=True, eq=False)
+class NgramModels(Mapping[str, "NgramModel"]):
+    """Models by name: their partitioned table, and the few numbers that every task needs."""
+
+    names: Sequence[str]
+    # A row for each shard: for each length, its sorted keys with their counts and context sums.
+    table: DataFrame
+    shards: int
+    levels: Sequence[_Level]
+
+    def __getitem__(self, name: str) -> NgramModel:
+        if name not in self.names:
+            raise KeyError(name)
+        return NgramModel(self, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.names)
+
+    def __len__(self) -> int:
+        return len(self.names)
+
+
+class NgramModel(NamedTuple):
+    """One of the models, to try a few texts with. A table of them goes to ``score_texts``."""
+
+    models: NgramModels
+    name: str
 
     def perplexities(self, word_hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The perplexity of each text, given as ragged word hashes, over its words and its end."""
-        tokens, bounds = with_end_marks(word_hashes, counts)
-        start_weights = self._weights[self._rows(np.arange(self._order + 1, dtype=np.uint64))]
-        probability, weight = 1 / OPEN_VOCABULARY, np.full(len(tokens), start_weights[1], float)
-        known = np.arange(len(tokens))
-        for length, (_, grams) in enumerate(_ngrams(tokens, bounds, self._order), 1):
-            weight[bounds[:-1]] = start_weights[length]
-            # An n-gram can only be known if its shorter ending is.
-            rows = np.full(len(tokens), -1)
-            rows[known] = self._rows(grams[known])
-            known = np.flatnonzero(rows >= 0)
-            probability = self._shares[rows] + weight * probability
-            weight = np.roll(self._weights[rows], 1)
-        return np.exp(-row_sums(np.log(probability), bounds) / (counts + 1))
-
-    def _rows(self, wanted: np.ndarray) -> np.ndarray:
-        """Where each hash stands, or -1."""
-        rows = self._directory[(wanted >> self._shift).view(np.int64)].astype(np.intp)
-        behind = np.flatnonzero(self._hashes[rows] < wanted)
-        while len(behind):
-            rows[behind] += 1
-            behind = behind[self._hashes[rows[behind]] < wanted[behind]]
-        return np.where(self._hashes[rows] == wanted, rows, -1)
-
-
-def train_kneser_ney(sample: DataFrame, order: int = ORDER) -> dict[str, NgramModel]:
-    """A model for each name in the column ``model``, learned from that name's ``text`` rows.
-
-    The models are collected, with up to ``order`` entries of 16 bytes for every token, so the
-    sample must be bounded.
+        numbers, names = np.arange(len(counts)), pa.repeat(self.name, len(counts))
+        columns = {"shard": [0], "model": list_array(names, np.array([0, len(counts)]))}
+        columns |= dict.fromkeys(DOCUMENT_KEY, [numbers]) | _packed(word_hashes, counts)
+        block = self.models.table.sparkSession.createDataFrame(pa.table(columns))
+        return _score_blocks(block, self.models, 1).toArrow().sort_by("id")["perplexity"].to_numpy()
+
+
+def train_kneser_ney(
+    texts: DataFrame, order: int = ORDER, shard_tokens: int = SHARD_TOKENS
+) -> NgramModels:
+    """A model for each name in the column ``model``, learned from all that name's ``text`` rows.
+
+    With a column ``half`` of 0 or 1, the halves are learned apart and a text later gets the higher
+    of their perplexities. A null text is empty, and a repeated row counts repeatedly. There is a
+    shard for every ``shard_tokens`` of text, which bounds a task's memory and changes no result.
     """
+    spark = texts.sparkSession
+    half = (F.col("half") if "half" in texts.columns else F.lit(0)).alias("half")
+    tables, levels, table = [], [], None
+    with scratch_tables(spark, "blocks") as store:
+        blocks, n_tokens = _stored_blocks(texts.select("model", half, whole_text()), store)
+        names = sorted(name for (name,) in blocks.select(F.explode("model")).distinct().collect())
+        shards = max(parallelism(spark), math.ceil(n_tokens / shard_tokens))
+        for length in range(order, 0, -1):
+            parts = _partial_counts(blocks, table, names, shards, length)
+            summed = _summed_counts(parts, levels[0] if levels else None, len(names))
+            table = lasting_table(summed, "ngrams", shards)
+            levels.insert(0, _Level.of(table, len(names)))
+            kept = (f"{name} AS {name}_{length}" for name in ("key", *_values(length, order)))
+            tables.append(table.selectExpr("shard", *kept).hint("merge"))
+    joined = functools.reduce(lambda left, right: left.join(right, "shard"), tables)
+    return NgramModels(names, joined, shards, levels)
 
-    def spell_out(block: pa.RecordBatch) -> dict:
-        words = model_words(block["text"])
-        tokens, bounds = with_end_marks(words.hashes(), words.counts)
-        columns = {"model": block["model"].take(owners(words.counts + 1))}
-        for length, (contexts, grams) in enumerate(_ngrams(tokens, bounds, order), 1):
-            columns[f"context_{length}"] = contexts.view(np.int64)
-            columns[f"gram_{length}"] = grams.view(np.int64)
-        return columns
-
-    def up_to(length: int) -> list[str]:
-        return [f"{part}_{n}" for n in range(1, length + 1) for part in ("context", "gram")]
-
-    schema = ", ".join(["model string", *(f"{name} long" for name in up_to(order))])
-    rows, by_length = map_blocks(sample, spell_out, schema), []
-    # Counting the distinct longer n-grams gives the shorter ones their continuation counts.
-    for length in range(order, 0, -1):
-        rows = rows.groupBy("model", *up_to(length)).agg(F.count("*").alias("n"))
-        own = rows.select("model", F.lit(length), *up_to(length)[-2:], "n")
-        by_length.append(own.toDF("model", "length", "context", "gram", "n"))
-    with scratch_tables(sample.sparkSession, "ngrams") as store:
-        entries = _entries(store(functools.reduce(DataFrame.union, by_length))).toArrow()
-    models = {}
-    for name in sorted(entries["model"].unique().to_pylist()):
-        own = entries.filter(pc.equal(entries["model"], name))
-        hashes, shares, weights = (own[column].to_numpy() for column in ("gram", "share", "weight"))
-        models[name] = NgramModel(order, hashes.view(np.uint64), shares, weights)
-    return models
-
-
-def _entries(counts: DataFrame) -> DataFrame:
-    """The share and the weight of every hash, from the n-grams' counts."""
-    n = {times: F.count_if(F.col("n") == times) for times in (1, 2, 3, 4)}
-    ratio = F.try_divide(n[1], n[1] + 2 * n[2])
-    discounts = []
-    for times in (1, 2, 3):
-        estimate = times - (times + 1) * ratio * F.try_divide(n[times + 1], n[times])
-        # Too few n-grams give no usable estimate; half the count is then held back.
-        discounts.append(F.when((estimate > 0) & (estimate < times), estimate).otherwise(times / 2))
-    by_count = counts.groupBy("model", "length").agg(F.array(*discounts).alias("discounts"))
-    discounted = counts.join(F.broadcast(by_count), ["model", "length"]).selectExpr(
-        "model", "context", "gram", "n", "discounts[int(least(n, 3)) - 1] AS discount"
-    )
-    contexts = discounted.groupBy("model", "context").agg(
-        F.sum("n").alias("total"), F.sum("discount").alias("held_back")
-    )
-    shares = discounted.join(contexts, ["model", "context"]).selectExpr(
-        "model", "gram", "float((n - discount) / total) AS share", "float(1) AS weight"
-    )
-    weights = contexts.selectExpr("model", "context", "float(0)", "float(held_back / total)")
-    merged = shares.union(weights).groupBy("model", "gram")
-    return merged.agg(F.max("share").alias("share"), F.min("weight").alias("weight"))
+
+def score_texts(
+    texts: DataFrame,
+    models: NgramModels,
+    wave_bytes: int = WAVE_BYTES,
+    shard_tokens: int = SHARD_TOKENS,
+) -> DataFrame:
+    """For every row of ``DOCUMENT_KEY``, ``model`` and ``text``: ``perplexity`` for the text.
+
+    Each row must name one of the models. ``wave_bytes`` is the text that is worth a wave of its
+    own, and ``shard_tokens`` bounds what a task is asked at once. Neither changes a result.
+    """
+    texts, scored = texts.select(*DOCUMENT_KEY, "model", "text"), []
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    waves = min(_MOST_WAVES, math.ceil(n_bytes / wave_bytes))
+    for wave in range(waves):
+        with scratch_tables(texts.sparkSession, "wave") as store:
+            own = texts.where(F.pmod(F.xxhash64("id"), waves) == wave).fillna("", "text")
+            blocks, n_tokens = _stored_blocks(own, store)
+            copies = math.ceil(n_tokens / (models.shards * shard_tokens))
+            scored.append(lasting_table(_score_blocks(blocks, models, copies), "perplexities"))
+    return functools.reduce(DataFrame.union, scored)
+
+
+def _values(length: int, order: int) -> dict[str, int]:
+    """What the table holds of an n-gram, with the values of an unknown one."""
+    return {"count": 0, "total": 1, "held_back": 1} if length < order else {"count": 0}
+
+
+def _context_sums(total: np.ndarray, held_back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums such that a context which nothing follows leaves all to the shorter one."""
+    return total + (total == 0), held_back + (total == 0)
+
+
+def _packed_schema(*columns: str) -> str:
+    return ", ".join(["shard int", *(f"{name} binary" for name in columns)])
+
+
+def _packed(word_hashes: np.ndarray, counts: np.ndarray) -> dict:
+    """A block's distinct ``words``, its ``tokens`` as positions among them, and their sizes."""
+    tokens, bounds = with_end_marks(word_hashes >> np.uint64(1), counts)
+    encoded = pa.array(tokens).dictionary_encode()
+    return {
+        "size": [len(tokens)],
+        "lengths": pack(np.diff(bounds)),
+        "tokens": pack(encoded.indices.to_numpy()),
+        "words": pack(encoded.dictionary.to_numpy()),
+    }
+
+
+def _stored_blocks(texts: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """A row for each block of texts, with their other columns as lists, and the number of tokens.
+
+    A block's number is its ``shard`` in this table, so that replies come to where it lies.
+    """
+    carried = {name: kind for name, kind in texts.dtypes if name != "text"}
+
+    def tokenize(block: pa.RecordBatch) -> dict:
+        words, whole = model_words(block["text"]), np.array([0, len(block)])
+        lists = {name: list_array(block[name], whole) for name in carried}
+        return lists | _packed(words.hashes(), words.counts)
+
+    schema = ", ".join(f"{name} array<{kind}>" for name, kind in carried.items())
+    schema += ", size long, lengths binary, tokens binary, words binary"
+    blocks = map_blocks(texts, tokenize, schema, size=BLOCK_BYTES)
+    blocks = blocks.withColumn("shard", F.monotonically_increasing_id())
+    blocks = store(blocks, parallelism(texts.sparkSession))
+    return blocks, blocks.agg(F.sum("size")).first()[0] or 0
+
+
+def _shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Cut sorted keys into equal ranges. The two halves of an n-gram fall into the same one."""
+    return np.append(np.searchsorted(keys, np.arange(shards) * (2**62 // shards) * 2), len(keys))
+
+
+def _addresses(block: pa.Table | pa.RecordBatch, shards: int) -> dict:
+    return {"shard": np.arange(shards), "sender": np.full(shards, block["shard"][0].as_py())}
+
+
+def _to_senders(replies: DataFrame) -> DataFrame:
+    """Address replies to the blocks that asked. The shard that answered becomes the ``origin``."""
+    return replies.withColumnRenamed("shard", "origin").withColumnRenamed("sender", "shard")
+
+
+def _partial_counts(
+    blocks: DataFrame, longer: DataFrame | None, names: Sequence[str], shards: int, length: int
+) -> DataFrame:
+    """What each block adds to the n-grams of a length, given the table of the next longer ones.
+
+    An n-gram's ``kind`` is twice its model's number, plus one if it has the opening context.
+    """
+
+    def send(block: pa.Table | pa.RecordBatch, replies: pa.Table | None = None) -> dict:
+        tokens, terms = _Tokens.of(block, names), {"count": None}
+        halves = np.repeat(block["half"][0].values.to_numpy(), np.diff(tokens.bounds))
+        by_length = list(tokens.keys(length + (replies is not None)))
+        if replies is not None:
+            told, (places, _) = np.zeros(len(halves)), distinct_records(by_length.pop() | halves)
+            (told[places],) = unpack(replies.sort_by("origin"), "told")
+            after = np.roll(told, -1)
+            after[tokens.bounds[1:] - 1] = 0
+            followers = after, after == 1, after == 2, after > 2
+            terms = {"count": told > 0, **dict(zip(_FOLLOWERS, followers))}
+        keys, kinds = by_length.pop() | halves, tokens.models * 2
+        kinds[tokens.opening(length)] += 1
+        places, rows = distinct_records(keys)
+        records = {name: np.bincount(rows, term).astype(np.int64) for name, term in terms.items()}
+        records |= {"key": keys[places], "kind": kinds[places]}
+        bounds = _shard_bounds(records["key"], shards)
+        return _addresses(block, shards) | {name: pack(x, bounds) for name, x in records.items()}
+
+    counted = ("key", "kind", "count", *(() if longer is None else _FOLLOWERS))
+    schema = f"sender long, {_packed_schema(*counted)}"
+    if longer is None:
+        return map_blocks(blocks, send, schema, weigh=None, size=1)
+    replies = _to_senders(longer.select("shard", F.inline(F.arrays_zip("sender", "told"))))
+    return map_groups([blocks, replies], "shard", send, schema)
+
+
+def _summed_counts(parts: DataFrame, longer: _Level | None, n_models: int) -> DataFrame:
+    """A row for each shard: its n-grams, their tallies, and what each ``sender`` is ``told``."""
+
+    def total(own: pa.Table) -> dict:
+        keys, kinds = unpack(own, "key", "kind")
+        places, rows = distinct_records(keys)
+        keys, kinds, halves = keys[places], kinds[places], keys[places] & 1
+
+        def summed(name: str) -> np.ndarray:
+            return np.bincount(rows, *unpack(own, name)).astype(np.int64)
+
+        counts, told = summed("count"), np.zeros(len(rows), np.int64)
+        told[places] = counts
+        replies, columns = reply(own, "key", {"told": told}), {"key": keys, "count": counts}
+        if longer is not None:
+            totals, *followers = map(summed, _FOLLOWERS)
+            discounts = longer.discounts[halves, kinds // 2]
+            held_back = sum(n * discounts[:, times] for times, n in enumerate(followers, 1))
+            columns["total"], columns["held_back"] = _context_sums(totals, held_back)
+        cells, size = (halves * n_models * 2 + kinds) * _TALLY, len(_HALVES) * n_models * 2 * _TALLY
+        tallies = np.bincount(cells, counts, size).astype(np.int64)
+        tallies += np.bincount(cells + np.minimum(counts, _TALLY - 1), minlength=size)
+        return {name: pack(values) for name, values in columns.items()} | {
+            "shard": [own["shard"][0].as_py()],
+            "tallies": [tallies],
+            "sender": [replies["sender"]],
+            "told": [replies["told"]],
+        }
+
+    schema = _packed_schema("key", "count", *(() if longer is None else ("total", "held_back")))
+    schema += ", tallies array<long>, sender array<long>, told array<binary>"
+    return map_groups([parts], "shard", total, schema)
+
+
+def _score_blocks(blocks: DataFrame, models: NgramModels, copies: int) -> DataFrame:
+    """The blocks' perplexities. Where much text asks a small model, its shards have ``copies``."""
+    names, shards, levels, order = models.names, models.shards, models.levels, len(models.levels)
+    lengths = range(1, order + 1)
+
+    def answered(length: int, half: int) -> list[str]:
+        return [f"{name}_{length}_{half}" for name in _values(length, order)]
+
+    def ask(block: pa.RecordBatch) -> dict:
+        requests = _addresses(block, shards)
+        for length, keys in enumerate(_Tokens.of(block, names).keys(order), 1):
+            keys.sort()
+            keys = keys[run_starts(keys)]
+            requests[f"asked_{length}"] = pack(keys, _shard_bounds(keys, shards))
+        return requests
+
+    def answer(requests: pa.Table, own: pa.Table) -> dict:
+        replies = {}
+        for length in lengths:
+            (asked,), (keys,) = unpack(requests, f"asked_{length}"), unpack(own, f"key_{length}")
+            columns = [
+                np.append(*unpack(own, f"{name}_{length}"), unknown)
+                for name, unknown in _values(length, order).items()
+            ]
+            at, keys, answers = np.searchsorted(keys, asked), np.append(keys, -1), {}
+            for half in _HALVES:
+                found = keys[at] == asked + half
+                rows = (at + 1) * found - 1
+                answers.update(zip(answered(length, half), (values[rows] for values in columns)))
+                at += found
+            replies |= reply(requests, f"asked_{length}", answers)
+        return replies
+
+    def evaluate(block: pa.Table, replies: pa.Table) -> dict:
+        tokens, replies = _Tokens.of(block, names), replies.sort_by("origin")
+        ranks = [distinct_records(keys)[1] for keys in tokens.keys(order)]
+        by_half = []
+        for half in _HALVES:
+            known = (
+                [values[rows] for values in unpack(replies, *answered(length, half))]
+                for length, rows in zip(lengths, ranks)
+            )
+            by_half.append(_perplexities(tokens, known, levels, half))
+        carried = {name: block[name][0].values for name in (*DOCUMENT_KEY, "model")}
+        return carried | {"perplexity": np.max(by_half, axis=0)}
+
+    asking = _packed_schema(*(f"asked_{length}" for length in lengths))
+    replying = _packed_schema(*(name for n in lengths for h in _HALVES for name in answered(n, h)))
+    requests = map_blocks(blocks, ask, f"sender long, {asking}", weigh=None, size=1)
+    table, key = models.table, "shard"
+    if copies > 1:
+        key, first = "copy", F.col("shard").cast("long") * copies
+        requests = requests.withColumn(key, first + F.pmod(F.xxhash64("sender"), copies))
+        table = table.withColumn(key, F.explode(F.sequence(first, first + copies - 1)))
+    replies = map_groups([requests, table], key, answer, f"sender long, {replying}")
+    scores = "id long, version long, model string, perplexity double"
+    return map_groups([blocks, _to_senders(replies)], "shard", evaluate, scores)
+
+
+def _perplexities(
+    tokens: _Tokens, known: Iterator[list[np.ndarray]], levels: Sequence[_Level], half: int
+) -> np.ndarray:
+    """Each text's perplexity in one half of its model, or zero if that half has learned nothing.
+
+    A token's probability is its n-gram's discounted share of the context, plus the share that the
+    context holds back times the token's probability after a context that is one word shorter.
+    """
+    probability, sums = 1 / OPEN_VOCABULARY, np.empty((2, len(tokens.models)))
+    for length, (level, (counts, *as_context)) in enumerate(zip(levels, known), 1):
+        (total, held_back), opening = sums, tokens.opening(length)
+        total[opening] = level.total[half][tokens.models[opening]]
+        held_back[opening] = level.held_back[half][tokens.models[opening]]
+        discount = level.discounts[half].take(tokens.models * 4 + np.minimum(counts, 3))
+        probability = (counts - discount + held_back * probability) / total
+        sums = [np.roll(values, 1) for values in as_context]
+    mean = row_sums(np.log(probability), tokens.bounds) / np.diff(tokens.bounds)
+    return np.exp(-mean) * levels[0].has_text[half][tokens.models[tokens.bounds[:-1]]]

@@ -4,64 +4,51 @@ A text far more surprising than is usual in its language is noise, and one far l
 boilerplate. So each language gets a band around its median perplexity in the corpus.
 
 A model finds its own training texts, and their copies, unsurprising. Each language therefore has
-two models, from halves of the sample that have no near copies in common, and a text gets the
-higher of their perplexities.
+two models, from halves of its training texts that have no near copies in common, and a text gets
+the higher of their perplexities.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import covered, mix, row_sums, run_starts
-from wickline.llm.blocks import annotate, map_blocks, whole_text
-from wickline.llm.kneser_ney import ORDER, NgramModel, model_words, train_kneser_ney
+from wickline.llm.blocks import map_blocks, whole_text
+from wickline.llm.components import component_roots, with_root
+from wickline.llm.kneser_ney import ORDER, NgramModels, score_texts, train_kneser_ney
 from wickline.llm.order_minhash import Shingles, Similarity
-from wickline.llm.tables import lasting_table, scratch_tables, training_sample
+from wickline.llm.tables import DOCUMENT_KEY, document_id, lasting_table, scratch_tables
 from wickline.llm.words import Words, window_hashes
-from wickline.session import parallelism
 
-SAMPLE_BYTES = 6 << 20
 BAND_RATIO = 10.0
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_ALIKE = Similarity(threshold=0.5, sketch_shingles=1, miss_chance=0.01)
-
-# The models of each language.
-FluencyModels = dict[str, list[NgramModel]]
+# A sketch of a single shingle would join most texts of a large corpus through common phrases.
+_ALIKE = Similarity(threshold=0.5, sketch_shingles=3, miss_chance=0.01)
 
 
 def train_fluency_models(
-    documents: DataFrame,
-    good: DataFrame | None = None,
-    order: int = ORDER,
-    sample_bytes: int = SAMPLE_BYTES,
-) -> FluencyModels:
+    documents: DataFrame, good: DataFrame | None = None, order: int = ORDER
+) -> NgramModels:
     """Learn each ``lang`` from the documents whose ``doc_id`` is in ``good``, or else from all.
 
-    They are fitted on a ``training_sample`` of ``sample_bytes``, which bounds what is broadcast.
+    Every distinct text of a language counts once, but for empty ones. The models are partitioned
+    tables, so there is no limit to how much they learn.
     """
-    spark = documents.sparkSession
-    with scratch_tables(spark, "sample") as store:
-        sample = _without_near_copies(store(training_sample(documents, sample_bytes, good)))
-        halves = sample.select(F.concat(F.crc32("text") % 2, "lang").alias("model"), "text")
-        by_name = train_kneser_ney(store(halves).repartition(parallelism(spark), "text"), order)
-    models = defaultdict(list)
-    for name, model in by_name.items():
-        models[name[1:]].append(model)
-    return dict(sorted(models.items()))
+    texts = _keyed(documents).where("lang IS NOT NULL AND text != ''")
+    chosen = texts if good is None else texts.join(good.select("doc_id"), "doc_id", "semi")
+    halved = texts.drop("doc_id").join(_halves(chosen), DOCUMENT_KEY).distinct()
+    return train_kneser_ney(halved.withColumnRenamed("lang", "model"), order)
 
 
 def assess_quality(
-    documents: DataFrame, models: FluencyModels, band_ratio: float = BAND_RATIO
+    documents: DataFrame, models: NgramModels, band_ratio: float = BAND_RATIO
 ) -> DataFrame:
     """For every row of ``doc_id``, ``text`` and ``lang``: its measures and whether it is ``kept``.
 
@@ -77,16 +64,15 @@ def assess_quality(
     Without any model the last four are null and the base rules decide alone. Repeated rows stay
     and count repeatedly; other columns are not returned.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(models)
+    keys = ("doc_id", *DOCUMENT_KEY)
 
     def measure(block: pa.RecordBatch) -> dict:
-        counts, fluency = _counts(block["text"]), _fluency(block, shared.value)
-        return {"doc_id": block["doc_id"], **counts, **fluency}
+        return {name: block[name] for name in keys} | _counts(block["text"])
 
-    rows = documents.select("doc_id", F.col("lang").cast("string"), whole_text())
-    counted = ", ".join(f"{name} long" for name in ("doc_id", *COUNTS))
+    rows = _keyed(documents)
+    counted = map_blocks(rows, measure, ", ".join(f"{name} long" for name in (*keys, *COUNTS)))
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    measured = map_blocks(rows, measure, f"{counted}, model_lang string, perplexity double")
+    measured = counted.join(_fluency(rows, models), DOCUMENT_KEY, "left").drop(*DOCUMENT_KEY)
     measured = lasting_table(measured.withColumn("base_failed", F.expr(failed)), "measures")
     # Rounded logarithms take few values, so the median is a small histogram that merges exactly.
     median = F.pow(10.0, F.median(F.round(F.log10("perplexity"), 2)))
@@ -98,7 +84,7 @@ def assess_quality(
             (median * band_ratio).alias("max_perplexity"),
         )
     )
-    # There is at most one band for each of the models, which are broadcast already.
+    # There is at most one band for each language.
     return measured.join(F.broadcast(bands), "model_lang", "left").selectExpr(
         *("doc_id", *COUNTS, "base_failed"),
         "NOT base_failed AND (perplexity BETWEEN min_perplexity AND max_perplexity) IS NOT FALSE"
@@ -107,17 +93,34 @@ def assess_quality(
     )
 
 
-def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """The texts of a bounded sample that come first among all that share a min-hash with them."""
+def _keyed(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``lang`` and ``text`` with a ``DOCUMENT_KEY`` whose version covers both."""
+    lang = F.col("lang").cast("string")
+    version = F.xxhash64(whole_text(), lang).alias("version")
+    return documents.select("doc_id", document_id(), version, lang, whole_text())
 
-    def sketch(block: pa.RecordBatch) -> dict:
-        return {"sketches": list(Shingles.of(block["text"], _ALIKE.shingle_words).sketches(_ALIKE))}
 
-    sketched = annotate(sample, sketch, "sketches array<long>", F.col("text"))
-    first = F.min("own").over(Window.partitionBy("sketch"))
-    later = sketched.select(F.xxhash64("text").alias("own"), F.explode("sketches").alias("sketch"))
-    later = later.withColumn("first", first).where("own > first")
-    return sample.join(later, F.xxhash64("text") == F.col("own"), "anti")
+def _halves(texts: DataFrame) -> DataFrame:
+    """One ``DOCUMENT_KEY`` of each distinct text, with its ``half``.
+
+    Texts that are connected by shared sketches go to the half that the first of them draws.
+    """
+
+    def sketch(block: pa.RecordBatch) -> dict:
+        sketches = Shingles.of(block["text"], _ALIKE.shingle_words).sketches(_ALIKE)
+        return {"sketches": list(sketches)} | {key: block[key] for key in (*DOCUMENT_KEY, "node")}
+
+    numbered = texts.withColumn("node", F.expr("xxhash64(text) & -2 | crc32(text) % 2"))
+    schema = "id long, version long, node long, sketches array<long>"
+    with scratch_tables(texts.sparkSession, "sketches") as store:
+        nodes = store(map_blocks(numbered, sketch, schema))
+        members = nodes.select("node", F.explode("sketches").alias("sketch"))
+        ends = members.groupBy("sketch").agg(F.min("node").alias("low"), F.max("node").alias("top"))
+        links = members.join(store(ends.where("low < top").drop("top")), "sketch")
+        roots = component_roots(links.where("node > low").select("node", "low").distinct(), store)
+        distinct = nodes.groupBy("version", "node").agg(F.min("id").alias("id"))
+        rooted = with_root(distinct, roots, "node", "root")
+        return lasting_table(rooted.selectExpr(*DOCUMENT_KEY, "pmod(root, 2) AS half"), "halves")
 
 
 def _counts(texts: pa.Array) -> dict:
@@ -141,19 +144,13 @@ def _counts(texts: pa.Array) -> dict:
     }
 
 
-def _fluency(block: pa.RecordBatch, models: FluencyModels) -> dict:
-    words, languages = model_words(block["text"]), pa.array(list(models), pa.string())
-    hashes = words.hashes()
-    given = pc.index_in(block["lang"], languages).fill_null(-1).to_numpy()
-    lowest, best = np.full(len(block), np.inf), np.full(len(block), -1)
-    for number, halves in enumerate(models.values()):
-        tried = (given == number) | (given < 0)
-        own = hashes[np.repeat(tried, words.counts)], words.counts[tried]
-        perplexity = np.full(len(block), np.inf)
-        perplexity[tried] = np.max([half.perplexities(*own) for half in halves], axis=0)
-        best[perplexity < lowest] = number
-        lowest = np.minimum(lowest, perplexity)
-    return {
-        "model_lang": languages.take(pa.array(best, mask=best < 0)),
-        "perplexity": pa.array(lowest, mask=best < 0),
-    }
+def _fluency(rows: DataFrame, models: NgramModels) -> DataFrame:
+    """``model_lang`` and ``perplexity`` for each ``DOCUMENT_KEY``; no rows without a model."""
+    if not models:
+        nothing = "string(NULL) AS model_lang", "double(NULL) AS perplexity"
+        return rows.limit(0).selectExpr(*DOCUMENT_KEY, *nothing)
+    languages = list(models)
+    tried = F.when(F.col("lang").isin(languages), F.array("lang")).otherwise(F.lit(languages))
+    scored = score_texts(rows.withColumn("model", F.explode(tried)), models)
+    best = scored.groupBy(DOCUMENT_KEY).agg(F.min(F.struct("perplexity", "model")).alias("best"))
+    return best.selectExpr(*DOCUMENT_KEY, "best.model AS model_lang", "best.perplexity")
