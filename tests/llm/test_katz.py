@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, words_of
+from wickline.llm import katz
 from wickline.llm.katz import good_turing_discounts, score_documents, train_katz
-from wickline.llm.packing import distinct_records, pack, unpack
+from wickline.llm.packing import distinct_records, find_records, look_up, pack, unpack
 
 START, END = " start", " end"
 
@@ -120,3 +121,28 @@ def test_records_too_wide_for_one_key_are_still_sorted_exactly():
     sample, ranks = distinct_records(*columns)
     distinct, expected = np.unique(columns, axis=1, return_inverse=True)
     assert (columns[:, sample] == distinct).all() and (ranks == expected).all()
+
+
+@pytest.mark.parametrize("largest", [9, 2**40])
+def test_records_are_found_whether_or_not_two_columns_fit_one_key(largest):
+    wanted = np.random.default_rng(1).choice([0, 3, 7, largest], (3, 200))
+    known = np.unique(wanted[:, :12], axis=1)
+    for width, rows in zip((2, 3), find_records(known, wanted), strict=True):
+        records = known[:width].T.tolist()
+        sought = wanted[:width].T.tolist()
+        assert rows.tolist() == [records.index(x) if x in records else -1 for x in sought]
+
+
+def test_routing_looks_up_few_ordinary_pairs_and_spreads_a_hot_one(monkeypatch):
+    first, middle, last = np.random.default_rng(1).integers(2, 10**6, (3, 100_000))
+    middle[:10_000], last[:10_000] = 2, 3
+    grams, looked_up = katz._Grams(first, middle, last), []
+
+    def counting(wanted, *table):
+        looked_up.append(len(wanted))
+        return look_up(wanted, *table)
+
+    monkeypatch.setattr(katz, "look_up", counting)
+    sizes = np.bincount(katz._Routing(20, grams.pair_keys()[:1], np.array([9])).shard_of(grams))
+    assert len(sizes) == 20 and sizes.max() < 1.1 * sizes.mean()
+    assert 10_000 <= sum(looked_up) < 12_000

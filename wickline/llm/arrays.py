@@ -8,16 +8,21 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# So many values stay in the processor's cache from one step to the next.
+_CACHED_VALUES = 1 << 14
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one-to-one into well-spread 64-bit hashes."""
-    mixed = values.astype(np.uint64) + GOLDEN
-    mixed ^= mixed >> 30
-    mixed *= _MIX_1
-    mixed ^= mixed >> 27
-    mixed *= _MIX_2
-    mixed ^= mixed >> 31
+    mixed = values.astype(np.uint64, order="C")
+    for start in range(0, mixed.size, _CACHED_VALUES):
+        part = mixed.reshape(-1)[start : start + _CACHED_VALUES]
+        part += GOLDEN
+        part ^= part >> 30
+        part *= _MIX_1
+        part ^= part >> 27
+        part *= _MIX_2
+        part ^= part >> 31
     return mixed
 
 

@@ -6,6 +6,8 @@ the batches are cut and joined into blocks of about one size. A longer text make
 
 from __future__ import annotations
 
+import functools
+import gc
 import io
 import uuid
 import zipfile
@@ -77,6 +79,7 @@ def map_groups(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(*groups: pa.Table) -> pa.Table:
+        _freeze_imports()
         return pa.Table.from_batches([_as_batch(function(*groups), arrow_schema)])
 
     ship_library(tables[0].sparkSession)
@@ -128,6 +131,13 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
+@functools.cache
+def _freeze_imports() -> None:
+    """Once in a worker, spare the garbage collection after each task from scanning the modules."""
+    gc.collect()
+    gc.freeze()
+
+
 def _as_batch(columns: Mapping[str, Any], schema: pa.Schema) -> pa.RecordBatch:
     def typed(values: Any, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

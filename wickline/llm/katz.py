@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import bounds_of, mix, row_sums, run_starts
+from wickline.llm.arrays import GOLDEN, bounds_of, mix, row_sums, run_starts
 from wickline.llm.blocks import map_blocks, map_groups
 from wickline.llm.lexicon import NO_WORD, SPECTRUM, Lexicon, spectrum, token_blocks
 from wickline.llm.packing import (
@@ -46,6 +46,8 @@ from wickline.session import parallelism
 MAX_DISCOUNTED = 5
 SHARD_TOKENS = 1 << 20
 _MOST_HOT_PAIRS = 1 << 20
+# The sieve that clears most pairs of being hot has at least so many cells for each hot one.
+_SIEVE_CELLS = 64
 # Texts are scored in several waves, so that the requests of only one lie on disk at a time.
 _FEWEST_WAVES = 4
 _WORDS = ("first", "middle", "last")
@@ -73,12 +75,12 @@ class _Grams(NamedTuple):
 
     def distinct(self, *more: _Grams) -> tuple[_Grams, np.ndarray]:
         """These and more n-grams once each, by last word, and the row that each one went to."""
-        every = _Grams(*map(np.concatenate, zip(self, *more)))
+        every = _Grams(*map(np.concatenate, zip(self, *more))) if more else self
         sample, rows = distinct_records(*reversed(every))
         return every.take(sample), rows
 
     def pair_keys(self) -> np.ndarray:
-        return mix(mix(self.middle) + self.last.view(np.uint64))
+        return mix(self.middle.view(np.uint64) * GOLDEN + self.last.view(np.uint64))
 
 
 class _Routing(NamedTuple):
@@ -88,20 +90,33 @@ class _Routing(NamedTuple):
     hot_keys: np.ndarray
     hot_counts: np.ndarray
 
-    def hot_count(self, grams: _Grams) -> np.ndarray:
-        """The count of each n-gram's last pair if that is hot, else zero."""
-        return look_up(grams.pair_keys(), self.hot_keys, self.hot_counts)[0]
+    def hot_pairs(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the pair keys that are hot, and the counts of those pairs."""
+        sieve = np.zeros(_SIEVE_CELLS << len(self.hot_keys).bit_length(), bool)
+        sieve[self.hot_keys.view(np.int64) & (len(sieve) - 1)] = True
+        rows = np.flatnonzero(sieve[keys.view(np.int64) & (len(sieve) - 1)])
+        (counts,) = look_up(keys[rows], self.hot_keys, self.hot_counts)
+        return rows[counts > 0], counts[counts > 0]
 
     def shard_of(self, grams: _Grams) -> np.ndarray:
-        spread = (grams.first * (self.hot_count(grams) > 0)).view(np.uint64)
-        return (mix(grams.pair_keys() + spread) % np.uint64(self.shards)).view(np.int64)
+        keys = grams.pair_keys()
+        hot, _ = self.hot_pairs(keys)
+        keys[hot] += grams.first[hot].view(np.uint64) * GOLDEN
+        # Scaling the upper half of a key is much cheaper than taking its remainder.
+        keys >>= 32
+        keys *= np.uint64(self.shards)
+        keys >>= 32
+        return keys.view(np.int64)
 
     def pair_counts(self, grams: _Grams, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For a shard's sorted rows, the count of the last pair, and one row for each own pair."""
-        opens, hot = run_starts(grams.middle, grams.last), self.hot_count(grams)
-        pair = np.cumsum(opens) - 1
-        totals = np.where(hot > 0, hot, np.bincount(pair, counts).astype(np.int64)[pair])
-        return totals, np.flatnonzero(opens & ((hot == 0) | (grams.first == NO_WORD)))
+        firsts = np.flatnonzero(run_starts(grams.middle, grams.last))
+        bounds, pairs = np.append(firsts, len(counts)), grams.take(firsts)
+        totals = np.diff(bounds_of(counts)[bounds])
+        hot, hot_counts = self.hot_pairs(pairs.pair_keys())
+        totals[hot] = hot_counts
+        foreign = hot[pairs.first[hot] != NO_WORD]
+        return np.repeat(totals, np.diff(bounds)), np.delete(firsts, foreign)
 
 
 @dataclass(frozen=True)
@@ -246,7 +261,7 @@ def _count_trigrams(blocks: DataFrame, routing: Broadcast) -> DataFrame:
     def send(block: pa.RecordBatch) -> dict:
         grams, words = _token_grams(block)
         # A hot pair gets a row without a count in its own shard, which answers for the bigram.
-        hot = routing.value.hot_count(grams) > 0
+        hot, _ = routing.value.hot_pairs(grams.pair_keys())
         distinct, rows = grams.distinct(_Grams.ending(*grams.take(hot)[1:]))
         counts = np.bincount(rows[: len(words)], minlength=len(distinct.last))
         records = {"count": counts, "word": spread_over(rows, np.append(words, words[hot]))}
@@ -335,7 +350,7 @@ def _probabilities(levels: Sequence[_Level]) -> np.ndarray:
 
 def _requests(block: pa.Table, grams: _Grams, routing: _Routing) -> tuple[_Grams, tuple]:
     """What a block asks, and for each token the rows about its word, its pair and its triple."""
-    hot = np.flatnonzero(routing.hot_count(grams))
+    hot, _ = routing.hot_pairs(grams.pair_keys())
     tokens, ids = unpack(block, "tokens", "ids")
     asked, rows = grams.distinct(_Grams.ending(*grams.take(hot)[1:]), _Grams.ending(ids))
     triple, hot_pair, word = np.split(rows, [len(grams.last), len(grams.last) + len(hot)])
@@ -356,8 +371,8 @@ def _score_blocks(blocks: DataFrame, model: KatzModel) -> DataFrame:
     def answer(requests: pa.Table, own: pa.Table) -> dict:
         asked, grams = _Grams.unpacked(requests), _Grams.unpacked(own)
         (counts,) = unpack(own, "count")
-        _, pair, triple = find_records(grams[::-1], asked[::-1])
-        _, context = find_records(unpack(own, *_CONTEXT[::-1]), asked[::-1])
+        pair, triple = find_records(grams[::-1], asked[::-1])
+        (context,) = find_records(unpack(own, *_CONTEXT[::-1]), asked[::-1])
         found = [(counts, triple), (routing.value.pair_counts(grams, counts)[0], pair)]
         found += [(sums, context) for sums in unpack(own, *_SUMS)]
         answers = (np.append(values, 0)[rows] for values, rows in found)

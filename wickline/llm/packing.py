@@ -15,6 +15,9 @@ import zstandard
 
 from wickline.llm.arrays import bounds_of, run_starts
 
+# Short repeats among the bytes of numbers are chance. Coding them takes time and saves no space.
+_CODING = {"min_match": 7, "hash_log": 8}
+
 
 def pack(values: np.ndarray, bounds: np.ndarray | None = None) -> list[bytes]:
     """Compress numbers, whole or cut at the bounds. Integers must not be negative.
@@ -26,7 +29,8 @@ def pack(values: np.ndarray, bounds: np.ndarray | None = None) -> list[bytes]:
     kind = np.dtype("f4") if fractions else np.min_scalar_type(values.max(initial=0))
     planes = values.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T.copy()
     bounds = [0, len(values)] if bounds is None else bounds.tolist()
-    compressor, packed = zstandard.ZstdCompressor(level=1), []
+    coding = zstandard.ZstdCompressionParameters.from_level(1, **_CODING)
+    compressor, packed = zstandard.ZstdCompressor(compression_params=coding), []
     for start, stop in zip(bounds, bounds[1:]):
         stream = compressor.compressobj((stop - start) * kind.itemsize)
         coded = [
@@ -53,7 +57,12 @@ def _joined(column: pa.Array) -> np.ndarray:
     for packed in column.to_pylist():
         kind, size = _layout(packed)
         planes = np.frombuffer(decompressor.decompress(memoryview(packed)[3:]), np.uint8)
-        arrays.append(np.stack(planes.reshape(kind.itemsize, size), axis=1).view(kind).ravel())
+        *lower, top = planes.reshape(kind.itemsize, size)
+        values = top.astype(f"<u{kind.itemsize}", copy=False)
+        for plane in reversed(lower):
+            values <<= 8
+            values |= plane
+        arrays.append(values.view(kind))
     wide = float if arrays[-1].dtype.kind == "f" else np.int64
     return np.concatenate(arrays, dtype=wide, casting="unsafe")
 
@@ -66,10 +75,11 @@ def dealing_order(shards: np.ndarray) -> np.ndarray:
 def deal(shards: np.ndarray, records: Mapping[str, np.ndarray], sender: int | None = None) -> dict:
     """A row for each shard that gets records, with the packed columns and who awaits a reply."""
     order = dealing_order(shards)
-    firsts = np.flatnonzero(run_starts(shards[order]))
-    bounds = np.append(firsts, len(order))
+    sizes = np.bincount(shards)
+    served = np.flatnonzero(sizes)
+    bounds = bounds_of(sizes[served])
     packed = {name: pack(values[order], bounds) for name, values in records.items()}
-    return {"shard": shards[order[firsts]], "sender": [sender] * len(firsts), **packed}
+    return {"shard": served, "sender": [sender] * len(served), **packed}
 
 
 def reply(requests: pa.Table, asked: str, answers: Mapping[str, np.ndarray]) -> dict:
@@ -93,12 +103,19 @@ def distinct_records(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     digits carry their position in the low bits.
     """
     places = np.arange(len(columns[0]))
-    place_bits, order = len(places).bit_length(), places
+    place_bits, order, digits = len(places).bit_length(), None, []
     for digit in _digits(columns, 63 - place_bits):
-        order = order[np.sort(digit[order] << place_bits | places) & ((1 << place_bits) - 1)]
-    opens, ranks = run_starts(*(column[order] for column in columns)), np.empty_like(places)
+        digit = digit if order is None else digit[order]
+        digit <<= place_bits
+        digit |= places
+        digit.sort()
+        step = digit & ((1 << place_bits) - 1)
+        digit >>= place_bits
+        order = step if order is None else order[step]
+        digits = [digit, *(lower[step] for lower in digits)]
+    opens, ranks = run_starts(*digits), np.empty_like(places)
     ranks[order] = np.cumsum(opens) - 1
-    return order[opens], ranks
+    return order[np.flatnonzero(opens)], ranks
 
 
 def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
@@ -114,22 +131,23 @@ def _digits(columns: Sequence[np.ndarray], width: int) -> Iterator[np.ndarray]:
 
 
 def find_records(known: Sequence[np.ndarray], wanted: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Walk sorted records as a trie, one column at a time.
+    """Walk sorted records as a trie, taking the first two columns in one step if they fit a key.
 
-    After each column, every wanted record has the first known row that agrees so far, or -1.
+    After each column from the second on, every wanted record has the first known row that agrees
+    so far, or -1.
     """
-    known_node, node, rows = 0, 0, []
-    for column, values in zip(known, wanted):
-        span = max(column.max(initial=0), values.max(initial=0)) + 1
-        keys, sought = known_node * span + column, node * span + values
-        opens = run_starts(keys)
-        firsts = np.flatnonzero(opens)
-        branches = np.append(keys[firsts], np.iinfo(np.int64).max)
-        node = np.searchsorted(branches, sought)
-        node[branches[node] != sought] = -1
-        known_node = np.cumsum(opens) - 1
-        rows.append(np.append(firsts, -1)[node])
-    return rows
+    spans = [int(max(a.max(initial=0), b.max(initial=0))) + 1 for a, b in zip(known, wanted)]
+    skipped = int(spans[0] * spans[1] < 2**63)
+    known_node, node = (known[0], wanted[0]) if skipped else (0, 0)
+    rows = []
+    for at in range(skipped, len(spans)):
+        keys, sought = known_node * spans[at] + known[at], node * spans[at] + wanted[at]
+        node = np.searchsorted(keys, sought)
+        node = (node + 1) * (np.append(keys, np.iinfo(np.int64).max)[node] == sought) - 1
+        rows.append(node)
+        if at + 1 < len(spans):
+            known_node = np.maximum.accumulate(np.arange(len(keys)) * run_starts(keys))
+    return rows[1 - skipped :]
 
 
 def look_up(wanted: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
