@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, words_of
+from wickline.llm.arrays import bounds_of
 from wickline.llm.blocks import map_blocks
-from wickline.llm.tables import prefix_scan, scratch_tables, training_sample
+from wickline.llm.packing import pack, pack_sorted, unpack_sorted
+from wickline.llm.tables import possibly_among, prefix_scan, scratch_tables, training_sample
 from wickline.llm.words import Words
 from wickline.sources.files import Location
 
@@ -57,6 +59,29 @@ def test_training_sample_can_be_restricted_to_some_ids(spark):
     assert sorted(row.text for row in sample.collect()) == ["one", "three"]
 
 
+def test_the_id_filter_passes_every_listed_document_once_and_few_others(spark):
+    rows, listed = spark.range(-2000, 2000).toDF("doc_id"), set(range(-2000, 2000, 4))
+    among = spark.createDataFrame([(doc_id,) for doc_id in (*listed, 0, None)], "doc_id int")
+    passed = [row.doc_id for row in possibly_among(rows, among).collect()]
+    assert listed <= set(passed) and len(passed) == len(set(passed)) < len(listed) + 60
+    assert possibly_among(rows, among, most_cells=1).count() == 4000
+    assert possibly_among(rows, among.limit(0)).isEmpty()
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1), max_size=5), max_size=5))
+def test_sorted_integers_survive_packing_however_they_are_cut(parts):
+    values = np.array(sorted(itertools.chain(*parts)), np.int64)
+    for bounds in (None, bounds_of([len(part) for part in parts])):
+        rows = pa.table({"values": pack_sorted(values, bounds)})
+        assert unpack_sorted(rows, "values").tolist() == values.tolist()
+
+
+def test_sorted_hashes_pack_smaller_as_gaps():
+    hashes = np.sort(np.random.default_rng(1).integers(2**63, size=500_000))
+    assert len(pack_sorted(hashes)[0]) < 0.96 * len(pack(hashes)[0])
+
+
 def test_prefix_scan_carries_across_chunks(spark):
     values = [5, 3, 9, 1, 7, 2, 8]
     rows = spark.createDataFrame(

@@ -1,17 +1,23 @@
 """Quality measures against plain counting, and the n-gram model against its definition."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
+from contextlib import suppress
+from functools import partial
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stated_rows, words_of
+from wickline.llm import quality, tables
 from wickline.llm.kneser_ney import OPEN_VOCABULARY, model_words, score_texts, train_kneser_ney
 from wickline.llm.quality import COUNTS, assess_quality, train_fluency_models
 from wickline.llm.queries import quality_verdicts
 from wickline.llm.queries_sql import QUALITY_COUNTS
+from wickline.session import setting
 
 
 def plain_counts(text):
@@ -79,6 +85,43 @@ def test_every_good_text_is_learned_however_large_the_corpus(spark):
         assert assessed[doc_id].perplexity == pytest.approx(expected, rel=1e-5)
 
 
+def shuffle_sizes(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for folder in folders:
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def test_texts_that_are_not_learned_stay_out_of_the_shuffles(spark, monkeypatch):
+    good = overlapping_texts()
+    # 8 MB of noise, made up for the test, that a shuffle cannot compress.
+    others = [random.Random(n).randbytes(20_000).hex() for n in range(200)]
+    table, earlier = documents(spark, enumerate(good + others)), shuffle_sizes(spark)
+    monkeypatch.setattr(tables, "_RELEASE_SHUFFLES", "without.effect")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        train_fluency_models(table, spark.range(len(good)).toDF("doc_id"))
+    written = sum(size for file, size in shuffle_sizes(spark).items() if file not in earlier)
+    assert 0 < written < 2_000_000
+
+
+def test_only_good_texts_are_learned_when_their_filter_is_full(spark, monkeypatch):
+    monkeypatch.setattr(quality, "possibly_among", partial(tables.possibly_among, most_cells=1))
+    good, other = overlapping_texts(), " ".join(prose("not good", 60))
+    # Texts in both halves, so that learning them would lower the higher perplexity.
+    rows = [*enumerate(good), *((80 + n, other.split()[n : n + 4]) for n in range(57))]
+    ids = [*range(80), *range(1000, 1500), 0, 0, None]
+    labels = spark.createDataFrame([(doc_id,) for doc_id in ids], "doc_id int")
+    models = train_fluency_models(documents(spark, [*rows, (None, other)]), labels)
+    halves = [[text for text in good if zlib.crc32(text.encode()) % 2 == half] for half in (0, 1)]
+    expected = max(textbook_perplexity(half, other) for half in halves)
+    words = model_words(pa.array([other]))
+    (perplexity,) = models["xa"].perplexities(words.hashes(), words.counts)
+    assert perplexity == pytest.approx(expected, rel=1e-5)
+
+
 def test_near_copies_do_not_make_each_other_boilerplate(spark):
     rows = [(n, prose(n, 150)) for n in range(80)]
     rows += [(100 + n, prose(0, 150) + prose(100 + n, 20)) for n in range(12)]

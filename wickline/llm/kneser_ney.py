@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from wickline.llm.arrays import GOLDEN, bounds_of, list_array, mix, row_sums, run_starts
 from wickline.llm.blocks import map_blocks, map_groups, whole_text
 from wickline.llm.lexicon import BLOCK_BYTES
-from wickline.llm.packing import distinct_records, pack, reply, unpack
+from wickline.llm.packing import distinct_records, pack, pack_sorted, reply, unpack, unpack_sorted
 from wickline.llm.tables import DOCUMENT_KEY, Store, lasting_table, scratch_tables
 from wickline.llm.words import Words, with_end_marks
 from wickline.session import parallelism
@@ -42,8 +42,9 @@ _MOST_WAVES = 8
 _HALVES = (0, 1)
 # A tally is the sum of some counts, and then how many of them are 1, 2, 3, 4 and more.
 _TALLY = 6
-# A context's sum of counts, and how many words follow it once, twice and more often.
-_FOLLOWERS = ("total", "once", "twice", "more")
+# How many words follow a context once, twice and more often, and their counts beyond three. These
+# small integers pack far tighter than the sums that are derived from them.
+_FOLLOWERS = ("once", "twice", "more", "beyond")
 
 
 def model_words(texts: pa.Array) -> Words:
@@ -78,6 +79,16 @@ class _Level(NamedTuple):
         held_back = (opening * discounts[..., np.minimum(np.arange(_TALLY), 3)]).sum(axis=2)
         return cls(discounts, *_context_sums(opening[..., 0], held_back), opening[..., 0] > 0)
 
+    def sums(
+        self, half: int, models: np.ndarray, followers: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For other contexts: their total counts, and in single precision what they hold back."""
+        once, twice, more, beyond = followers
+        discounts = self.discounts[half].T
+        held_back = sum(n * discounts[k][models] for k, n in enumerate((once, twice, more), 1))
+        total, held_back = _context_sums(once + 2 * twice + 3 * more + beyond, held_back)
+        return total, held_back.astype(np.float32).astype(float)
+
 
 class _Tokens(NamedTuple):
     """The tokens of a block: their hashes, their models' numbers and the bounds of the texts."""
@@ -115,7 +126,7 @@ class NgramModels(Mapping[str, "NgramModel"]):
     """Models by name: their partitioned table, and the few numbers that every task needs."""
 
     names: Sequence[str]
-    # A row for each shard: for each length, its sorted keys with their counts and context sums.
+    # A row for each shard: for each length, its sorted keys with their counts and followers.
     table: DataFrame
     shards: int
     levels: Sequence[_Level]
@@ -158,14 +169,16 @@ def train_kneser_ney(
     """
     spark = texts.sparkSession
     half = (F.col("half") if "half" in texts.columns else F.lit(0)).alias("half")
+    # Texts of one model and half share words and n-grams, which a block stores and sends once.
+    texts = texts.select("model", half, whole_text()).sortWithinPartitions("model", "half")
     tables, levels, table = [], [], None
     with scratch_tables(spark, "blocks") as store:
-        blocks, n_tokens = _stored_blocks(texts.select("model", half, whole_text()), store)
+        blocks, n_tokens = _stored_blocks(texts, store)
         names = sorted(name for (name,) in blocks.select(F.explode("model")).distinct().collect())
         shards = max(parallelism(spark), math.ceil(n_tokens / shard_tokens))
         for length in range(order, 0, -1):
             parts = _partial_counts(blocks, table, names, shards, length)
-            summed = _summed_counts(parts, levels[0] if levels else None, len(names))
+            summed = _summed_counts(parts, _values(length, order), len(names))
             table = lasting_table(summed, "ngrams", shards)
             levels.insert(0, _Level.of(table, len(names)))
             kept = (f"{name} AS {name}_{length}" for name in ("key", *_values(length, order)))
@@ -197,9 +210,9 @@ def score_texts(
     return functools.reduce(DataFrame.union, scored)
 
 
-def _values(length: int, order: int) -> dict[str, int]:
-    """What the table holds of an n-gram, with the values of an unknown one."""
-    return {"count": 0, "total": 1, "held_back": 1} if length < order else {"count": 0}
+def _values(length: int, order: int) -> tuple[str, ...]:
+    """What the table holds of an n-gram. For an unknown one they are all zero."""
+    return ("count", *_FOLLOWERS) if length < order else ("count",)
 
 
 def _context_sums(total: np.ndarray, held_back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -274,15 +287,16 @@ def _partial_counts(
             (told[places],) = unpack(replies.sort_by("origin"), "told")
             after = np.roll(told, -1)
             after[tokens.bounds[1:] - 1] = 0
-            followers = after, after == 1, after == 2, after > 2
+            followers = after == 1, after == 2, after > 2, np.maximum(after - 3, 0)
             terms = {"count": told > 0, **dict(zip(_FOLLOWERS, followers))}
         keys, kinds = by_length.pop() | halves, tokens.models * 2
         kinds[tokens.opening(length)] += 1
         places, rows = distinct_records(keys)
         records = {name: np.bincount(rows, term).astype(np.int64) for name, term in terms.items()}
-        records |= {"key": keys[places], "kind": kinds[places]}
-        bounds = _shard_bounds(records["key"], shards)
-        return _addresses(block, shards) | {name: pack(x, bounds) for name, x in records.items()}
+        keys, records["kind"] = keys[places], kinds[places]
+        bounds = _shard_bounds(keys, shards)
+        packed = {name: pack(values, bounds) for name, values in records.items()}
+        return _addresses(block, shards) | packed | {"key": pack_sorted(keys, bounds)}
 
     counted = ("key", "kind", "count", *(() if longer is None else _FOLLOWERS))
     schema = f"sender long, {_packed_schema(*counted)}"
@@ -292,36 +306,29 @@ def _partial_counts(
     return map_groups([blocks, replies], "shard", send, schema)
 
 
-def _summed_counts(parts: DataFrame, longer: _Level | None, n_models: int) -> DataFrame:
+def _summed_counts(parts: DataFrame, counted: Sequence[str], n_models: int) -> DataFrame:
     """A row for each shard: its n-grams, their tallies, and what each ``sender`` is ``told``."""
 
     def total(own: pa.Table) -> dict:
-        keys, kinds = unpack(own, "key", "kind")
+        keys, (kinds,) = unpack_sorted(own, "key"), unpack(own, "kind")
         places, rows = distinct_records(keys)
         keys, kinds, halves = keys[places], kinds[places], keys[places] & 1
-
-        def summed(name: str) -> np.ndarray:
-            return np.bincount(rows, *unpack(own, name)).astype(np.int64)
-
-        counts, told = summed("count"), np.zeros(len(rows), np.int64)
+        columns = {name: np.bincount(rows, *unpack(own, name)).astype(np.int64) for name in counted}
+        counts, told = columns["count"], np.zeros(len(rows), np.int64)
         told[places] = counts
-        replies, columns = reply(own, "key", {"told": told}), {"key": keys, "count": counts}
-        if longer is not None:
-            totals, *followers = map(summed, _FOLLOWERS)
-            discounts = longer.discounts[halves, kinds // 2]
-            held_back = sum(n * discounts[:, times] for times, n in enumerate(followers, 1))
-            columns["total"], columns["held_back"] = _context_sums(totals, held_back)
+        replies = reply(own, "key", {"told": told})
         cells, size = (halves * n_models * 2 + kinds) * _TALLY, len(_HALVES) * n_models * 2 * _TALLY
         tallies = np.bincount(cells, counts, size).astype(np.int64)
         tallies += np.bincount(cells + np.minimum(counts, _TALLY - 1), minlength=size)
         return {name: pack(values) for name, values in columns.items()} | {
             "shard": [own["shard"][0].as_py()],
+            "key": pack_sorted(keys),
             "tallies": [tallies],
             "sender": [replies["sender"]],
             "told": [replies["told"]],
         }
 
-    schema = _packed_schema("key", "count", *(() if longer is None else ("total", "held_back")))
+    schema = _packed_schema("key", *counted)
     schema += ", tallies array<long>, sender array<long>, told array<binary>"
     return map_groups([parts], "shard", total, schema)
 
@@ -339,16 +346,16 @@ def _score_blocks(blocks: DataFrame, models: NgramModels, copies: int) -> DataFr
         for length, keys in enumerate(_Tokens.of(block, names).keys(order), 1):
             keys.sort()
             keys = keys[run_starts(keys)]
-            requests[f"asked_{length}"] = pack(keys, _shard_bounds(keys, shards))
+            requests[f"asked_{length}"] = pack_sorted(keys, _shard_bounds(keys, shards))
         return requests
 
     def answer(requests: pa.Table, own: pa.Table) -> dict:
         replies = {}
         for length in lengths:
-            (asked,), (keys,) = unpack(requests, f"asked_{length}"), unpack(own, f"key_{length}")
+            asked = unpack_sorted(requests, f"asked_{length}")
+            keys = unpack_sorted(own, f"key_{length}")
             columns = [
-                np.append(*unpack(own, f"{name}_{length}"), unknown)
-                for name, unknown in _values(length, order).items()
+                np.append(*unpack(own, f"{name}_{length}"), 0) for name in _values(length, order)
             ]
             at, keys, answers = np.searchsorted(keys, asked), np.append(keys, -1), {}
             for half in _HALVES:
@@ -361,14 +368,15 @@ def _score_blocks(blocks: DataFrame, models: NgramModels, copies: int) -> DataFr
 
     def evaluate(block: pa.Table, replies: pa.Table) -> dict:
         tokens, replies = _Tokens.of(block, names), replies.sort_by("origin")
-        ranks = [distinct_records(keys)[1] for keys in tokens.keys(order)]
-        by_half = []
-        for half in _HALVES:
-            known = (
-                [values[rows] for values in unpack(replies, *answered(length, half))]
-                for length, rows in zip(lengths, ranks)
-            )
-            by_half.append(_perplexities(tokens, known, levels, half))
+        distinct = [distinct_records(keys) for keys in tokens.keys(order)]
+
+        def known(half: int) -> Iterator[list[np.ndarray]]:
+            for length, (places, rows) in zip(lengths, distinct):
+                counts, *followers = unpack(replies, *answered(length, half))
+                sums = followers and levels[length].sums(half, tokens.models[places], followers)
+                yield [values[rows] for values in (counts, *sums)]
+
+        by_half = [_perplexities(tokens, known(half), levels, half) for half in _HALVES]
         carried = {name: block[name][0].values for name in (*DOCUMENT_KEY, "model")}
         return carried | {"perplexity": np.max(by_half, axis=0)}
 

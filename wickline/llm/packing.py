@@ -46,6 +46,27 @@ def unpack(rows: pa.Table | pa.RecordBatch, *columns: str) -> list[np.ndarray]:
     return [_joined(rows[column]) for column in columns]
 
 
+def pack_sorted(values: np.ndarray, bounds: np.ndarray | None = None) -> list[bytes]:
+    """Like ``pack``, for rising integers. Only their gaps are kept, which take fewer bits."""
+    gaps = np.diff(values, prepend=0)
+    if bounds is not None:
+        firsts = bounds[bounds < len(values)]
+        gaps[firsts] = values[firsts]
+    return pack(gaps, bounds)
+
+
+def unpack_sorted(rows: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
+    """The arrays of all rows as one, for a column that ``pack_sorted`` made."""
+    values = _joined(rows[column])
+    for own in np.split(values, _row_bounds(rows[column])[1:-1]):
+        np.cumsum(own, out=own)
+    return values
+
+
+def _row_bounds(column: pa.Array) -> np.ndarray:
+    return bounds_of([_layout(packed)[1] for packed in column.to_pylist()])
+
+
 def _layout(packed: bytes) -> tuple[np.dtype, int]:
     """The type and the number of the packed values."""
     kind = np.dtype(packed[:3].decode())
@@ -84,8 +105,8 @@ def deal(shards: np.ndarray, records: Mapping[str, np.ndarray], sender: int | No
 
 def reply(requests: pa.Table, asked: str, answers: Mapping[str, np.ndarray]) -> dict:
     """Rows that return an answer to the sender of every record in the column ``asked``."""
-    sizes = [_layout(packed)[1] for packed in requests[asked].to_pylist()]
-    packed = {name: pack(values, bounds_of(sizes)) for name, values in answers.items()}
+    bounds = _row_bounds(requests[asked])
+    packed = {name: pack(values, bounds) for name, values in answers.items()}
     return {name: requests[name].to_numpy() for name in ("shard", "sender")} | packed
 
 

@@ -20,7 +20,13 @@ from wickline.llm.blocks import map_blocks, whole_text
 from wickline.llm.components import component_roots, with_root
 from wickline.llm.kneser_ney import ORDER, NgramModels, score_texts, train_kneser_ney
 from wickline.llm.order_minhash import Shingles, Similarity
-from wickline.llm.tables import DOCUMENT_KEY, document_id, lasting_table, scratch_tables
+from wickline.llm.tables import (
+    DOCUMENT_KEY,
+    document_id,
+    lasting_table,
+    possibly_among,
+    scratch_tables,
+)
 from wickline.llm.words import Words, window_hashes
 
 BAND_RATIO = 10.0
@@ -42,9 +48,12 @@ def train_fluency_models(
     tables, so there is no limit to how much they learn.
     """
     texts = _keyed(documents).where("lang IS NOT NULL AND text != ''")
-    chosen = texts if good is None else texts.join(good.select("doc_id"), "doc_id", "semi")
-    halved = texts.drop("doc_id").join(_halves(chosen), DOCUMENT_KEY).distinct()
-    return train_kneser_ney(halved.withColumnRenamed("lang", "model"), order)
+    with scratch_tables(documents.sparkSession, "good") as store:
+        if good is not None:
+            good = store(good.select("doc_id"))
+            texts = possibly_among(texts, good)
+        halved = texts.drop("doc_id").join(_halves(texts, good), DOCUMENT_KEY).distinct()
+        return train_kneser_ney(halved.withColumnRenamed("lang", "model"), order)
 
 
 def assess_quality(
@@ -100,20 +109,23 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", document_id(), version, lang, whole_text())
 
 
-def _halves(texts: DataFrame) -> DataFrame:
-    """One ``DOCUMENT_KEY`` of each distinct text, with its ``half``.
+def _halves(texts: DataFrame, good: DataFrame | None) -> DataFrame:
+    """One ``DOCUMENT_KEY`` of each distinct good text, with its ``half``.
 
-    Texts that are connected by shared sketches go to the half that the first of them draws.
+    Texts that are connected by shared sketches go to the half that the first of them draws. The
+    good ones are picked after sketching, so that no text is shuffled.
     """
+    carried = ("doc_id", *DOCUMENT_KEY, "node")
 
     def sketch(block: pa.RecordBatch) -> dict:
         sketches = Shingles.of(block["text"], _ALIKE.shingle_words).sketches(_ALIKE)
-        return {"sketches": list(sketches)} | {key: block[key] for key in (*DOCUMENT_KEY, "node")}
+        return {"sketches": list(sketches)} | {name: block[name] for name in carried}
 
     numbered = texts.withColumn("node", F.expr("xxhash64(text) & -2 | crc32(text) % 2"))
-    schema = "id long, version long, node long, sketches array<long>"
+    schema = f"{numbered.select(*carried).schema.toNullable().toDDL()}, sketches array<long>"
+    sketched = map_blocks(numbered, sketch, schema)
     with scratch_tables(texts.sparkSession, "sketches") as store:
-        nodes = store(map_blocks(numbered, sketch, schema))
+        nodes = store(sketched if good is None else sketched.join(good, "doc_id", "semi"))
         members = nodes.select("node", F.explode("sketches").alias("sketch"))
         ends = members.groupBy("sketch").agg(F.min("node").alias("low"), F.max("node").alias("top"))
         links = members.join(store(ends.where("low < top").drop("top")), "sketch")
